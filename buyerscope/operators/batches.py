@@ -2,31 +2,82 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+import buyerscope
 
 Batches = Iterator[pa.RecordBatch]
 
+# Rows that a task works on at a time: enough for each of many interleaved groups to get some.
+BLOCK_ROWS = 200_000
+# Entries of a distance matrix that are computed at a time, so that it stays in the CPU's cache.
+MATRIX_ENTRIES = 100_000
+# Up to this many sites, distances come from differences and match Spark's own bit for bit.
+FEW_SITES = 32
+
 
-def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` that ships the function's helpers too, so executors need no install."""
-    package = sys.modules[__name__.partition(".")[0]]
-    cloudpickle.register_pickle_by_value(package)
+    cloudpickle.register_pickle_by_value(buyerscope)
     return df.mapInArrow(function, schema)
 
 
+def in_blocks(batches: Batches) -> Batches:
+    """The same rows in batches of about ``BLOCK_ROWS``."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= BLOCK_ROWS:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Double columns as a matrix with one row per record, NaN for null."""
     return np.column_stack([np.asarray(batch[name]) for name in columns])
 
 
-def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def rows_by_value(values: np.ndarray | pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value of an integer array, with the positions that hold it."""
+    values = np.asarray(values)
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def row_slices(nb_rows: int, nb_columns: int) -> Iterator[slice]:
+    """Cuts the rows of a matrix into pieces of about ``MATRIX_ENTRIES``."""
+    step = max(1, MATRIX_ENTRIES // nb_columns)
+    return (slice(start, start + step) for start in range(0, nb_rows, step))
+
+
+def squared_distances(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """From each point (rows) to each site (columns). Rounding may leave one just below 0."""
+    if len(sites) <= FEW_SITES:
+        return sum((site[:, None] - x) ** 2 for x, site in zip(points.T.copy(), sites.T)).T
+    left = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
+    right = np.vstack([-2 * sites.T, np.ones(len(sites)), np.einsum("ij,ij->i", sites, sites)])
+    return left @ right
+
+
+def nearest_site(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest site, the lowest on a tie."""
+    nearest = np.empty(len(points), dtype=np.int32)
+    for rows in row_slices(len(points), min(len(sites), 256)):
+        nearest[rows] = squared_distances(points[rows], sites).argmin(axis=1)
+    return nearest
+
+
+def sum_by_label(labels: np.ndarray, values: np.ndarray, nb_labels: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each label."""
+    return np.column_stack([np.bincount(labels, column, nb_labels) for column in values.T])

@@ -19,6 +19,9 @@ from buyerscope.sources.marketplace import Tables
 from buyerscope.sources.schemas import AMOUNT, DOUBLE, LONG, TEXT, schema_of
 from buyerscope.sources.storage import materialize
 
+SNAPSHOT = "snapshot"
+RFMS_INPUTS = ["customers", "market_orders", "order_payments", "order_reviews"]
+
 # A backtest runs this many steps of this many days.
 STEPS, STEP_DAYS = 16, 7
 # The recent backtest starts this many days before the last purchase.
@@ -110,7 +113,7 @@ def snapshots(orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     return (
         periods.agg(*_combined())
         .select(PERSON, *_combined(in_time), valid_at.alias("valid_at"))
-        .select(F.explode("valid_at").alias("snapshot"), PERSON, *RFMS)
+        .select(F.explode("valid_at").alias(SNAPSHOT), PERSON, *RFMS)
     )
 
 

@@ -11,6 +11,7 @@ from buyerscope.sources.storage import materialize
 
 ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -71,3 +72,9 @@ def join_lookup(
 def measured(summary: DataFrame) -> DataFrame:
     """Store the aggregate of a large table, so that ``join_lookup`` sees its own size."""
     return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """Spread an input too small for Spark to split, ahead of work that is heavy per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df

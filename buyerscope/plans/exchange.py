@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators.orders import merge_orders
 from buyerscope.operators.profiling import load_report
 from buyerscope.operators.reshape import union_labelled
+from buyerscope.session import side_by_side
 from buyerscope.sources.csv_files import read_csv, read_fields, write_csv
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS
@@ -32,15 +35,15 @@ def ingest_raw_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     ``output_dir`` then serves as the input folder of all other jobs. A missing column or a
     malformed value stops the load.
     """
-    exports = {
-        name: read_csv(
-            spark, f"{input_dir}/{name}.csv", schema, multi_line=name not in SINGLE_LINE_TABLES
-        )
-        for name, schema in RAW_SCHEMAS.items()
-    }
     output = OutputFolder(spark, output_dir)
-    reports = {name: load_report(output.write(f"{name}.parquet", exports[name])) for name in exports}
-    return union_labelled(reports, "table_name")
+
+    def load(name: str) -> DataFrame:
+        path = f"{input_dir}/{name}.csv"
+        typed = read_csv(spark, path, RAW_SCHEMAS[name], multi_line=name not in SINGLE_LINE_TABLES)
+        return load_report(output.write(f"{name}.parquet", typed))
+
+    reports = side_by_side(spark, *(partial(load, name) for name in RAW_SCHEMAS))
+    return union_labelled(dict(zip(RAW_SCHEMAS, reports)), "table_name")
 
 
 def export_clean_orders_csv(

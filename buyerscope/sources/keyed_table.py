@@ -69,6 +69,9 @@ class KeyedTable:
         """
         if version <= self.version:
             return
+        if self.version < 0:
+            self.replace(rows.where(~F.col(deleted)) if deleted else rows, version)
+            return
         changes = rows.select(
             *self.schema.names,
             (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"),
@@ -98,7 +101,9 @@ class KeyedTable:
         if not versions:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*(self._path(kind, v) for v in versions))
-        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
+        if keys is None:
+            return rows
+        return rows.join(keys.select(self.key), self.key, "left_semi").select(*schema.names)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._path(kind, version))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.sources.schemas import INPUT_SCHEMAS, check_schema
+from buyerscope.sources.storage import fingerprint
 
 Tables = Mapping[str, DataFrame]
 
@@ -27,6 +28,10 @@ class Marketplace(Mapping[str, DataFrame]):
         for name in names:
             check_schema(name, self.spark.read.parquet(self.path(name)).schema, INPUT_SCHEMAS[name])
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest by which a rerun can tell whether these tables have changed."""
+        return fingerprint(self.spark, [self.path(name) for name in names])
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.sources.literals import small_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,12 +19,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
-
-
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in a folder whose write has been committed."""
     filesystem, location = _locate(spark, folder)
@@ -34,9 +30,9 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str], *parameters: object) -> str:
-    """A digest that changes when the files under ``paths`` or the parameters do."""
-    facts = list(parameters)
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest that changes when the files under ``paths`` do."""
+    facts = []
     for path in paths:
         filesystem, location = _locate(spark, path)
         content = filesystem.getContentSummary(location)
@@ -99,6 +95,13 @@ class OutputFolder:
         """A stored table."""
         return self.spark.read.parquet(self.path(name))
 
+    def read_finished(self, schema: str) -> DataFrame:
+        """The rows of all committed tables in the folder, which must share one schema."""
+        paths = [self.path(name) for name in finished_tables(self.spark, self.folder)]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def stage(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a table, unless a run with the same ``stamp`` has finished it."""
         filesystem, marker = _locate(self.spark, f"{self.path(name)}/_FINISHED_{stamp}")

@@ -1,6 +1,8 @@
 """The jobs whose results can be stated in SQL, each with its statement."""
 
 from buyerscope.plans import (
+    backtest,
+    backtest_sql,
     cleaning,
     cleaning_sql,
     exchange,
@@ -9,8 +11,12 @@ from buyerscope.plans import (
     exploration_sql,
     features,
     features_sql,
+    maintenance,
+    maintenance_sql,
     quality,
     quality_sql,
+    scoring,
+    scoring_sql,
     updates,
     updates_sql,
 )
@@ -62,4 +68,17 @@ STATED_JOBS = {
     features.scale_rfms_frozen: features_sql.FROZEN_SCALED_RFMS,
     features.encode_customer_state: features_sql.ENCODED_STATES,
     features.encode_customer_features: features_sql.MODEL_MATRIX,
+    scoring.assign_segments: scoring_sql.ASSIGNED_SEGMENTS,
+    scoring.segment_inertia: scoring_sql.SEGMENT_INERTIA,
+    scoring.davies_bouldin_score: scoring_sql.DAVIES_BOULDIN,
+    scoring.segment_profile: scoring_sql.SEGMENT_PROFILE,
+    scoring.segment_histograms: scoring_sql.SEGMENT_HISTOGRAMS,
+    scoring.segment_state_counts: scoring_sql.SEGMENT_STATES,
+    scoring.segment_box_stats: scoring_sql.SEGMENT_BOXES,
+    scoring.segment_bivariate: scoring_sql.SEGMENT_GRIDS,
+    backtest.backtest_schedule: backtest_sql.SCHEDULE,
+    backtest.rfms_snapshots: backtest_sql.SNAPSHOTS,
+    backtest.segment_stability: backtest_sql.STABILITY,
+    backtest.segment_migration: backtest_sql.MIGRATION,
+    maintenance.upsert_customer_rfms: maintenance_sql.WEEKLY_RFMS,
 }
