@@ -17,7 +17,7 @@ def _number(value: float) -> str:
 
 
 def _sum_of_squares(terms: Iterable[str]) -> Column:
-    return F.expr(" + ".join(f"({term}) * ({term})" for term in terms))
+    return F.expr(" + ".join(f"pow({term}, 2D)" for term in terms))
 
 
 def squared_distance(first: Sequence[str], second: Sequence[str]) -> Column:
@@ -25,6 +25,11 @@ def squared_distance(first: Sequence[str], second: Sequence[str]) -> Column:
     return _sum_of_squares(f"`{a}` - `{b}`" for a, b in zip(first, second, strict=True))
 
 
+def squared_distance_to(point: Sequence[str], centre: Sequence[float]) -> Column:
+    """From a point given by its column names to a constant."""
+    return _sum_of_squares(f"`{x}` - {_number(c)}" for x, c in zip(point, centre, strict=True))
+
+
 def least_squared_distance(
     low_a: Sequence[str], high_a: Sequence[str], low_b: Sequence[str], high_b: Sequence[str]
 ) -> Column:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-import buyerscope
+from buyerscope.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
+# Gives each point (first argument) the index of a site (second argument).
+ChooseSite = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Rows that a task works on at a time: enough for each of many interleaved groups to get some.
 BLOCK_ROWS = 200_000
@@ -20,13 +22,15 @@ BLOCK_ROWS = 200_000
 MATRIX_ENTRIES = 100_000
 # Up to this many sites, distances come from differences and match Spark's own bit for bit.
 FEW_SITES = 32
+# Beyond this many sites, ``close_site`` searches in two steps.
+MANY_SITES = 512
 
 
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` that ships the function's helpers too, so executors need no install."""
-    cloudpickle.register_pickle_by_value(buyerscope)
+    """``mapInArrow`` with a function from this package."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -73,11 +77,28 @@ def squared_distances(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
 def nearest_site(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
     """The index of each point's nearest site, the lowest on a tie."""
     nearest = np.empty(len(points), dtype=np.int32)
-    for rows in row_slices(len(points), min(len(sites), 256)):
+    for rows in row_slices(len(points), len(sites)):
         nearest[rows] = squared_distances(points[rows], sites).argmin(axis=1)
     return nearest
 
 
+def close_site(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """A site near each point, nearly always the nearest, in time that grows as √(sites).
+
+    Points and sites are first dealt to a few pivots and then compared only under their own.
+    The choice depends on nothing but the point, and a point that is a site gets itself.
+    """
+    if len(sites) <= MANY_SITES:
+        return nearest_site(points, sites)
+    pivots = sites[:: math.isqrt(len(sites))]
+    used, pivot_of_site = np.unique(nearest_site(sites, pivots), return_inverse=True)
+    chosen = np.empty(len(points), dtype=np.int32)
+    for pivot, rows in rows_by_value(nearest_site(points, pivots[used])):
+        candidates = np.flatnonzero(pivot_of_site == pivot)
+        chosen[rows] = candidates[nearest_site(points[rows], sites[candidates])]
+    return chosen
+
+
 def sum_by_label(labels: np.ndarray, values: np.ndarray, nb_labels: int) -> np.ndarray:
     """The sum of the rows of ``values`` for each label."""
     return np.column_stack([np.bincount(labels, column, nb_labels) for column in values.T])

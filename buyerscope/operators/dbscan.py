@@ -15,30 +15,24 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.functions.geometry import (
-    greatest_squared_distance,
-    least_squared_distance,
-    squared_distance,
-)
+from buyerscope.functions.geometry import greatest_squared_distance, squared_distance
 from buyerscope.operators.components import connected_components, relabel
+from buyerscope.operators.grid import Grid, other, within_eps
 from buyerscope.operators.joins import join_lookup, measured, over_all_cores
 from buyerscope.operators.ordering import number_rows
 from buyerscope.operators.points import CLUSTER, NOISE
 from buyerscope.operators.reshape import union_all
+from buyerscope.sources.literals import small_frame
 from buyerscope.sources.storage import materialize
 
 SETTING = "setting"
-# The members of a cell are compared with outside points in blocks of about this size.
-BLOCK_SIZE = 5_000
 # Two cells are compared point by point only if one has at most this many; else both are split.
 LIGHT_CELL = 500
-# Nearby cells are found through regions of this many eps, over the first few dimensions.
-REGION_WIDTH = 2.0
-INDEXED_DIMENSIONS = 4
 
+_POINT = ["scope", "key"]
 _LINK = ["component", "other_component"]
 
 
@@ -49,131 +43,14 @@ class Density(NamedTuple):
     min_samples: int
 
 
-def _other(names: Sequence[str]) -> list[str]:
-    return [f"other_{name}" for name in names]
-
-
-def _within_eps(squared: Column) -> Column:
-    return squared <= F.expr("eps * eps")
-
-
-class _Grid:
-    """Points in cubic cells, with a stored summary of each occupied cell.
-
-    The points have ``key``, coordinates ``x0...``, ``eps``, ``min_samples``, the cells' ``side``
-    and a ``scope`` within which they are gridded: the setting, or the coarser cell being split.
-    """
-
-    def __init__(self, points: DataFrame, width: int):
-        self.width = width
-        self.x, self.index, self.low, self.high = (
-            [f"{prefix}{i}" for i in range(width)] for prefix in ("x", "index", "low", "high")
-        )
-        self.address = ["scope", *self.index]
-        self.outline = ["cell", "weight", *self.x, *self.low, *self.high]
-        places = (f"floor({x} / side) as {index}" for x, index in zip(self.x, self.index))
-        self.points = points.selectExpr("*", *places)
-        cells = self.summarise(self.points).withColumn("cell", F.monotonically_increasing_id())
-        self.cells = materialize(cells)
-
-    def summarise(self, points: DataFrame, *also_by: str) -> DataFrame:
-        """Each cell's weight, its bounding box and, as ``x``, the member nearest its middle."""
-        off_middle = " + ".join(f"abs({x} / side - {i} - 0.5D)" for x, i in zip(self.x, self.index))
-        parts = ["count(*) as weight"]
-        for x, low, high in zip(self.x, self.low, self.high):
-            parts += [f"min_by({x}, off_middle) as {x}", f"min({x}) as {low}", f"max({x}) as {high}"]
-        return (
-            points.selectExpr("*", f"{off_middle} as off_middle")
-            .groupBy(*self.address, "eps", "min_samples", *also_by)
-            .agg(*map(F.expr, parts))
-        )
-
-    def members(self, cells: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """The points of some cells, with ``columns`` of their cell."""
-        lookup = measured(cells.select(*self.address, *columns))
-        return join_lookup(self.points, lookup, self.address, ["key"], how)
-
-    def as_other(self, cells: DataFrame, *keep: str) -> DataFrame:
-        """The outline of cells under the names of the far side of a pair."""
-        return cells.selectExpr(*keep, *(f"{name} as other_{name}" for name in self.outline))
-
-    def may_touch(self, low: Sequence[str], high: Sequence[str]) -> Column:
-        """Whether a box comes within eps of the other cell's."""
-        return _within_eps(least_squared_distance(low, high, _other(self.low), _other(self.high)))
-
-    def nearby(
-        self, boxes: DataFrame, low: Sequence[str], high: Sequence[str], cells: DataFrame
-    ) -> DataFrame:
-        """Each box with the cells within eps of it, by an equi-join on regions of few cells."""
-        regions = [f"region{i}" for i in range(min(self.width, INDEXED_DIMENSIONS))]
-        # A cell is filed under its low corner, which may be one side further away than the rest.
-        below, above = 1.001 + 1 / math.sqrt(self.width), 1.001
-
-        def region(corner: str, shift: float = 0.0) -> str:
-            return f"floor(({corner} / eps + {shift}D) / {REGION_WIDTH}D)"
-
-        for name, start, end in zip(regions, low, high):
-            span = f"sequence({region(start, -below)}, {region(end, above)})"
-            boxes = boxes.selectExpr("*", f"explode({span}) as {name}")
-        homes = (f"{region(corner)} as {name}" for name, corner in zip(regions, self.low))
-        pairs = boxes.join(self.as_other(cells, "scope", *homes), ["scope", *regions])
-        return pairs.where(self.may_touch(low, high)).drop(*regions)
-
-    def cells_in(self, pairs: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
-        """The cells that ``columns`` of the pairs name."""
-        named = pairs.select(F.explode(F.array(*columns)).alias("cell")).distinct()
-        return cells.join(named, "cell", "left_semi")
-
-    def neighbours(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        """A probe row for each member of its other cell that is within eps of its point."""
-        blocks = f"ceil(other_weight / {BLOCK_SIZE})"
-        probes = probes.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) as block")
-        members = members.selectExpr(
-            "cell as other_cell",
-            f"pmod(xxhash64(key), ceil(weight / {BLOCK_SIZE})) as block",
-            *(f"{x} as member_{x}" for x in self.x),
-        )
-        gap = squared_distance(self.x, [f"member_{x}" for x in self.x])
-        return probes.join(members, ["other_cell", "block"]).where(_within_eps(gap))
-
-
-def _judge_sparse_cells(grid: _Grid) -> DataFrame:
-    """The points of the cells that are too light to be core as a whole, with ``is_core``."""
-    loose = grid.members(grid.cells.where("weight < min_samples"), "cell")
-    covers = _within_eps(
-        greatest_squared_distance(grid.x, grid.x, _other(grid.low), _other(grid.high))
-    )
-    bounded = materialize(
-        grid.nearby(loose, grid.x, grid.x, grid.cells)
-        .groupBy(*loose.columns)
-        .agg(
-            F.sum(F.when(covers, F.col("other_weight")).otherwise(0)).alias("at_least"),
-            F.sum("other_weight").alias("at_most"),
-        )
-    )
-    doubtful = bounded.where("at_least < min_samples and at_most >= min_samples")
-    probes = grid.nearby(doubtful, grid.x, grid.x, grid.cells).where(~covers)
-    members = grid.members(grid.cells_in(probes, grid.cells, "other_cell"), "cell", "weight")
-    further = grid.neighbours(probes, members).groupBy("scope", "key").count()
-    is_core = F.expr("at_least + coalesce(count, 0) >= min_samples as is_core")
-    return materialize(
-        bounded.join(further, ["scope", "key"], "left").select(*loose.columns, is_core)
-    )
-
-
-def _core_members(grid: _Grid, fringe: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
-    members = grid.members(cells, *columns)
-    return members.join(fringe.select("scope", "key"), ["scope", "key"], "left_anti")
-
-
-def _oriented(pairs: DataFrame, grid: _Grid) -> DataFrame:
+def _oriented(pairs: DataFrame, grid: Grid) -> DataFrame:
     """Each pair once, the lighter cell first, with whether their witnesses already link them."""
-    return pairs.where("(weight, cell) < (other_weight, other_cell)").withColumn(
-        "witnessed", _within_eps(squared_distance(grid.x, _other(grid.x)))
+    return pairs.where("if(weight = other_weight, cell < other_cell, weight < other_weight)").select(
+        "*", within_eps(squared_distance(grid.x, other(grid.x))).alias("witnessed")
     )
 
 
-def _bridges(grid: _Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _bridges(grid: Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of components that some two core points join.
 
     ``pairs`` are the cells that may do so and ``members`` their core points. Heavy pairs are
@@ -182,7 +59,9 @@ def _bridges(grid: _Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
     found = []
     while True:
         light = pairs.where(f"weight <= {LIGHT_CELL} and not witnessed")
-        probes = light.select("cell", *_LINK, *_other(grid.outline)).join(members, "cell")
+        probes = light.select("cell", *_LINK, *other(grid.outline)).join(
+            members.where(f"weight <= {LIGHT_CELL}"), "cell"
+        )
         touching = grid.neighbours(probes.where(grid.may_touch(grid.x, grid.x)), members)
         links = touching.select(*_LINK).union(pairs.where("witnessed").select(*_LINK))
         found.append(materialize(links.distinct()))
@@ -196,7 +75,7 @@ def _bridges(grid: _Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
             "cell as scope", "key", "eps", "min_samples", "side / 2 as side", *grid.x
         )
         split = measured(sides.select("scope").distinct())
-        grid = _Grid(materialize(join_lookup(inner, split, ["scope"], ["key"], "inner")), grid.width)
+        grid = Grid(materialize(join_lookup(inner, split, ["scope"], ["key"], "inner")), grid.width)
         finer = sides.join(grid.cells, "scope").join(
             grid.as_other(grid.cells, "scope as other_scope"), "other_scope"
         )
@@ -204,93 +83,137 @@ def _bridges(grid: _Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
         members = grid.members(grid.cells, "cell", "weight")
 
 
-def _connect(grid: _Grid, cores: DataFrame, fringe: DataFrame) -> DataFrame:
-    """The core cells with the ``component`` that their core points form."""
-
-    def neighbouring(cells: DataFrame) -> DataFrame:
-        return _oriented(grid.nearby(over_all_cores(cells), grid.low, grid.high, cores), grid)
-
-    witnessed = materialize(neighbouring(cores).where("witnessed").select("cell", "other_cell"))
-    islands = connected_components(witnessed)
-    cells = relabel(cores.withColumn("component", F.col("cell")), "component", islands)
-    pairs = neighbouring(cells).withColumn("other_component", F.col("other_cell"))
-    pairs = relabel(pairs, "other_component", islands).where("component != other_component")
-    pairs = materialize(
-        pairs.withColumns({"component": F.least(*_LINK), "other_component": F.greatest(*_LINK)})
-    )
-    if pairs.isEmpty():
-        return cells
-    undecided = grid.cells_in(pairs, cores, "cell", "other_cell")
-    bridges = _bridges(grid, pairs, _core_members(grid, fringe, undecided, "cell", "weight"))
-    return relabel(cells, "component", connected_components(bridges))
-
-
-def _number_clusters(grid: _Grid, cells: DataFrame, fringe: DataFrame) -> DataFrame:
-    """The core cells with their ``cluster``, numbered in order of the smallest core key."""
-    founders = (
-        _core_members(grid, fringe, cells, "component")
-        .groupBy("component")
-        .agg(F.min("scope").alias("scope"), F.min("key").alias("founder"))
-    )
-    numbers = number_rows(founders, ["founder"], ["scope"])
-    numbers = numbers.selectExpr("component", f"int(row_rank - 1) as {CLUSTER}")
-    return materialize(join_lookup(cells, numbers, ["component"], ["cell"], "inner"))
-
-
-def _label_fringe(grid: _Grid, cells: DataFrame, fringe: DataFrame) -> DataFrame:
-    """Each point that is not core with the lowest cluster within eps of it, or as noise."""
-    probes = grid.nearby(fringe, grid.x, grid.x, cells)
-    reached = grid.cells_in(probes, cells, "other_cell")
-    hits = grid.neighbours(probes, _core_members(grid, fringe, reached, "cell", "weight"))
-    border = (
-        hits.join(cells.selectExpr("cell as other_cell", CLUSTER), "other_cell")
-        .groupBy("scope", "key")
-        .agg(F.min(CLUSTER).alias("fringe_label"))
-    )
-    labelled = fringe.select("scope", "key").join(border, ["scope", "key"], "left")
-    return materialize(labelled.fillna({"fringe_label": NOISE}))
-
+class Dbscan:
+    """The density clusters of a stored table under several settings, which share all jobs."""
+
+    def __init__(
+        self, df: DataFrame, key: str, coordinates: Sequence[str], settings: Sequence[Density]
+    ):
+        if not settings or any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
+            raise ValueError("Give at least one setting, each with eps > 0 and min_samples >= 1.")
+        self.settings = settings
+        # A hair under eps / √d, so that rounding cannot stretch a cell's diagonal past eps.
+        scopes = ", ".join(
+            f"struct({scope}L as scope, {float(eps)!r}D as eps, {min_samples:d} as min_samples,"
+            f" {float(eps) / math.sqrt(len(coordinates)) * (1 - 1e-6)!r}D as side)"
+            for scope, (eps, min_samples) in enumerate(settings)
+        )
+        points = df.selectExpr(
+            "struct(*) as row",
+            f"`{key}` as key",
+            *(f"double(`{name}`) as x{i}" for i, name in enumerate(coordinates)),
+            f"inline(array({scopes}))",
+        )
+        self._grid = grid = Grid(points, len(coordinates))
+        loose = self._loose_points()
+        self._contacts = self._fringe_contacts(loose.where("at_least < min_samples"))
+        self._fringe = self._contacts.where("cell = other_cell").select(*_POINT)
+        self._loose_cores = loose.join(self._fringe, _POINT, "left_anti")
+        dense = grid.cells.where("weight >= min_samples")
+        self._cores = self._connect(
+            materialize(dense.unionByName(grid.summarise(self._loose_cores, "cell")))
+        )
 
-def dbscan(
-    df: DataFrame, key: str, coordinates: Sequence[str], settings: Sequence[Density]
-) -> DataFrame:
-    """The rows of a stored table once per ``setting``, with ``cluster`` and ``is_core``.
+    def labels(self) -> DataFrame:
+        """The table's rows once per ``setting``, with ``cluster`` and ``is_core``.
 
-    Clusters are numbered from 0 in order of their smallest core key, and noise is -1. A border
-    point takes the lowest cluster in reach, so the labels do not depend on the row order. All
-    settings share the same Spark jobs.
-    """
-    if not settings or any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
-        raise ValueError("Give at least one setting, each with eps > 0 and min_samples >= 1.")
-    width = len(coordinates)
-    # A hair smaller than eps / sqrt(width), so that rounding cannot stretch a diagonal past eps.
-    scopes = ", ".join(
-        f"struct({scope}L as scope, {float(eps)!r}D as eps, {min_samples:d} as min_samples,"
-        f" {eps / math.sqrt(width) * (1 - 1e-6)!r}D as side)"
-        for scope, (eps, min_samples) in enumerate(settings)
-    )
-    points = df.selectExpr(
-        "struct(*) as row",
-        f"`{key}` as key",
-        *(f"double(`{name}`) as x{i}" for i, name in enumerate(coordinates)),
-        f"inline(array({scopes}))",
-    )
-    grid = _Grid(points, width)
-    sparse = _judge_sparse_cells(grid)
-    fringe = sparse.where("not is_core")
-    cores = materialize(
-        grid.cells.where("weight >= min_samples").unionByName(
-            grid.summarise(sparse.where("is_core"), "cell")
+        Clusters are numbered from 0 in order of their smallest core key, and noise is -1. A
+        border point takes the lowest cluster in reach, so row order changes nothing.
+        """
+        founders = (
+            self._core_members(self._cores, "component")
+            .groupBy("component")
+            .agg(F.expr("min(scope) as scope"), F.expr("min(key) as founder"))
         )
-    )
-    cells = _number_clusters(grid, _connect(grid, cores, fringe), fringe)
-    return (
-        grid.members(cells, CLUSTER, how="left")
-        .join(_label_fringe(grid, cells, fringe), ["scope", "key"], "left")
-        .selectExpr(
+        numbers = number_rows(founders, ["founder"], ["scope"])
+        numbers = numbers.selectExpr("component", f"int(row_rank - 1) as {CLUSTER}")
+        cells = join_lookup(self._cores, numbers, ["component"], ["cell"], "inner")
+        cells = materialize(cells.select(*self._grid.address, "cell", CLUSTER))
+        fringe = measured(self._label_fringe(cells))
+        members = self._grid.members(cells, CLUSTER, how="left")
+        return join_lookup(members, fringe, _POINT, ["key"]).selectExpr(
             f"int(scope) as {SETTING}",
             "row.*",
             f"coalesce(fringe_label, {CLUSTER}) as {CLUSTER}",
             "fringe_label is null as is_core",
         )
-    )
+
+    def counts(self) -> DataFrame:
+        """Each setting's clusters, core points and noise points, without labelling any row."""
+        cores = self._cores.groupBy("scope").agg(
+            F.expr("int(count_if(cell = component)) as nb_clusters"), F.expr("sum(weight) nb_core")
+        )
+        noise = (
+            self._label_fringe(self._cores.withColumn(CLUSTER, F.lit(0)))
+            .groupBy("scope")
+            .agg(F.expr(f"count_if(fringe_label = {NOISE}) as nb_noise"))
+        )
+        settings = small_frame(
+            self._cores.sparkSession,
+            [(scope, *setting) for scope, setting in enumerate(self.settings)],
+            "scope long, eps double, min_samples int",
+        )
+        counted = settings.join(cores, "scope", "left").join(noise, "scope", "left")
+        return counted.fillna(0).drop("scope")
+
+    def _loose_points(self) -> DataFrame:
+        """The points of cells too light to be core as a whole, with ``at_least`` neighbours."""
+        grid = self._grid
+        loose = over_all_cores(grid.members(grid.cells.where("weight < min_samples"), "cell"))
+        reach = greatest_squared_distance(grid.x, grid.x, other(grid.low), other(grid.high))
+        return materialize(
+            grid.nearby(loose, grid.x, grid.x, grid.cells)
+            .where(within_eps(reach))
+            .groupBy(*loose.drop("row").columns)
+            .agg(F.sum("other_weight").alias("at_least"))
+        )
+
+    def _fringe_contacts(self, doubtful: DataFrame) -> DataFrame:
+        """Each point that proves not to be core, once for every cell that holds a neighbour."""
+        grid = self._grid
+        probes = grid.nearby(over_all_cores(doubtful), grid.x, grid.x, grid.cells)
+        members = grid.members(grid.cells_in(probes, grid.cells, "other_cell"), "cell", "weight")
+        return materialize(
+            grid.neighbours(probes, members)
+            .groupBy(*_POINT, *grid.x, "eps", "min_samples", "cell", "other_cell", "other_weight")
+            .count()
+            .withColumn("count", F.sum("count").over(Window.partitionBy("key", "scope")))
+            .where("count < min_samples")
+        )
+
+    def _core_members(self, cells: DataFrame, *columns: str) -> DataFrame:
+        return self._grid.members(cells, *columns).join(self._fringe, _POINT, "left_anti")
+
+    def _connect(self, cores: DataFrame) -> DataFrame:
+        """The core cells with their ``component``: first by witnesses, then by a closer look."""
+        grid = self._grid
+        adjacent = _oriented(grid.nearby(over_all_cores(cores), grid.low, grid.high, cores), grid)
+        adjacent = materialize(adjacent.select("cell", "other_cell", "witnessed"))
+        islands = connected_components(adjacent.where("witnessed").drop("witnessed"))
+        cells = relabel(cores.withColumn("component", F.col("cell")), "component", islands)
+        pairs = adjacent.selectExpr("*", "cell as a", "other_cell as b").where("not witnessed")
+        pairs = relabel(relabel(pairs, "a", islands), "b", islands).where("a != b")
+        if pairs.isEmpty():
+            return cells
+        pairs = materialize(
+            pairs.selectExpr("*", "least(a, b) as component", "greatest(a, b) as other_component")
+            .join(cores, "cell")
+            .join(grid.as_other(cores), "other_cell")
+        )
+        undecided = grid.cells_in(pairs, cores, "cell", "other_cell")
+        bridges = _bridges(grid, pairs, self._core_members(undecided, "cell", "weight"))
+        return relabel(cells, "component", connected_components(bridges))
+
+    def _label_fringe(self, cells: DataFrame) -> DataFrame:
+        """Each point that is not core with the lowest cluster within eps of it, or as noise."""
+        x = self._grid.x
+        loose_cores = self._loose_cores.select("cell", *x).toDF(*other(["cell", *x]))
+        # In a dense cell every neighbour is core; in a light one it takes a second look.
+        meets_core = F.expr("other_weight >= min_samples") | within_eps(squared_distance(x, other(x)))
+        lowest = F.min(F.when(meets_core, F.col(CLUSTER)))
+        return (
+            self._contacts.join(loose_cores, "other_cell", "left")
+            .join(cells.selectExpr("cell as other_cell", CLUSTER), "other_cell", "left")
+            .groupBy(*_POINT)
+            .agg(F.coalesce(lowest, F.lit(NOISE)).alias("fringe_label"))
+        )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.numeric import MONEY
 from buyerscope.functions.time import timestamp_literal, to_epoch_seconds
 from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
+from buyerscope.operators.joins import over_all_cores
 from buyerscope.operators.orders import merge_orders
 from buyerscope.sources.marketplace import Tables
 from buyerscope.sources.schemas import AMOUNT, DOUBLE, LONG, TEXT, schema_of
@@ -111,7 +112,7 @@ def snapshots(orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     length = F.lead("period", 1, len(cutoffs)).over(in_time) - F.col("period")
     valid_at = F.slice(F.lit(by_time).cast("array<int>"), F.col("period") + 1, length)
     return (
-        periods.agg(*_combined())
+        over_all_cores(periods.agg(*_combined()), PERSON)
         .select(PERSON, *_combined(in_time), valid_at.alias("valid_at"))
         .select(F.explode("valid_at").alias(SNAPSHOT), PERSON, *RFMS)
     )

@@ -20,7 +20,7 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def is_small(df: DataFrame) -> bool:
     """Whether a DataFrame that multiplies no rows is within the session's broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return input_bytes(df) <= limit
@@ -64,17 +64,17 @@ def join_lookup(
     how: str = "left",
 ) -> DataFrame:
     """Join possibly skewed facts to a lookup: by broadcast if it is small, else salted."""
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return join_salted(facts, lookup, on, spread_by, how)
 
 
 def measured(summary: DataFrame) -> DataFrame:
     """Store the aggregate of a large table, so that ``join_lookup`` sees its own size."""
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return summary if is_small(summary) else materialize(summary)
 
 
-def over_all_cores(df: DataFrame) -> DataFrame:
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input too small for Spark to split, ahead of work that is heavy per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df
+    return df.repartition(cores, *keys) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df

@@ -1,7 +1,7 @@
 """Euclidean k-means for many groups and many values of k at once.
 
-Restarts compete on micro-clusters, and Lloyd's algorithm then runs over all points until no
-centre moves. MLlib's ``KMeans`` is not used because it has no restarts, so that a few extreme
+Restarts compete on micro-clusters, and Lloyd's algorithm then runs over all points until the
+centres rest. MLlib's ``KMeans`` is not used because it has no restarts, so that a few extreme
 spenders often leave it in a poor optimum; because its result changes with the partitioning,
 which a backtest would mistake for drift; and because it scans the data anew for every model.
 """
@@ -9,20 +9,23 @@ which a backtest would mistake for drift; and because it scans the data anew for
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from buyerscope.operators.batches import squared_distances, sum_by_label
-from buyerscope.operators.microclusters import micro_clusters
+from buyerscope.operators.batches import nearest_site, squared_distances, sum_by_label
+from buyerscope.operators.microclusters import coarsen, micro_clusters
 from buyerscope.operators.points import Points, Tally, tally
 
-MICRO_CLUSTERS = 1_000
-RESTARTS = 16
+MICRO_CLUSTERS = 4_000
+# Restarts run on a rougher sketch of the micro-clusters; only the best few go on to all of them.
+RESTARTS, SKETCH_SIZE, FINALISTS = 16, 500, 2
 MAX_ITERATIONS = 300
-# A fit is done when every centre is this near to the mean of its members.
-TOLERANCE = 0.01
+# A fit is done when no point can be more than MAX_MISFIT nearer to another cluster's mean than
+# to its own, and one more pass would lower the mean squared distance by less than MIN_GAIN.
+# Both suit standardised features.
+MAX_MISFIT, MIN_GAIN = 0.05, 1e-4
 
 
 class KMeansFit(NamedTuple):
@@ -32,10 +35,15 @@ class KMeansFit(NamedTuple):
     sizes: list[int]
     inertia: float
 
+    def label(self, points: np.ndarray) -> np.ndarray:
+        """The nearest centre of each point (rows), the lowest on a tie."""
+        return nearest_site(points, self.centres)
 
-def _spread_out(summary: Tally, k: int, restarts: int, rng: np.random.Generator) -> np.ndarray:
+
+def _spread_out(
+    weights: np.ndarray, places: np.ndarray, k: int, restarts: int, rng: np.random.Generator
+) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): ``k`` starting centres per restart."""
-    places, weights = summary.centres, summary.weights
     trials = 2 + int(math.log(k))
     each = np.arange(restarts)
     chosen = [rng.choice(len(places), restarts, p=weights / weights.sum())]
@@ -52,34 +60,42 @@ def _spread_out(summary: Tally, k: int, restarts: int, rng: np.random.Generator)
     return places[np.column_stack(chosen)]
 
 
-def _settle(summary: Tally, centres: np.ndarray, tolerance: float) -> tuple[float, np.ndarray]:
-    """Lloyd's algorithm on the micro-clusters; returns the cost and the centres."""
-    places, weights = summary.centres, summary.weights
-    masses = np.column_stack([weights, places * weights[:, None]]).copy(order="F")
-    for _ in range(MAX_ITERATIONS):
-        labels = ((centres**2).sum(axis=1) / 2 - places @ centres.T).argmin(axis=1)
-        sums = sum_by_label(labels, masses, len(centres))
-        before, centres = centres, np.divide(
-            sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0
-        )
-        if np.abs(centres - before).max() <= tolerance:
-            break
-    return float(weights @ ((places - centres[labels]) ** 2).sum(axis=1)), centres
-
-
-def _best_start(summary: Tally, k: int, seed: int, restarts: int, tolerance: float) -> np.ndarray:
+def _settle(
+    weights: np.ndarray, places: np.ndarray, starts: Iterable[np.ndarray], tolerance: float
+) -> list[np.ndarray]:
+    """Run Lloyd's algorithm on weighted places from each start; the results, cheapest first."""
+    masses = np.asfortranarray(np.column_stack([weights, places * weights[:, None]]))
+    results = []
+    for centres in starts:
+        for _ in range(MAX_ITERATIONS):
+            labels = (places @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+            sizes, sums = np.hsplit(sum_by_label(labels, masses, len(centres)), [1])
+            before, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+            if np.abs(centres - before).max() <= tolerance:
+                break
+        # In single precision, so that rounding noise cannot reorder equally good results.
+        cost = np.float32(weights @ ((places - centres[labels]) ** 2).sum(axis=1))
+        results.append((cost, centres))
+    return [centres for _, centres in sorted(results, key=lambda result: result[0])]
+
+
+def _best_start(summary: Tally, k: int, seed: int, restarts: int) -> np.ndarray:
     """The centres of the best restart, in an order that does not depend on which one won."""
-    if len(summary.centres) <= k:
-        centres = summary.centres
-    else:
-        starts = _spread_out(summary, k, restarts, np.random.default_rng([seed, k]))
-        costs, settled = zip(*(_settle(summary, start, tolerance) for start in starts))
-        # The first of equally good restarts wins, whatever the rounding noise in their costs.
-        winner = np.flatnonzero(np.array(costs) <= min(costs) * (1 + 1e-9))[0]
-        _, centres = _settle(summary, settled[winner], 0.0)
+    centres = summary.centres
+    if len(centres) > k:
+        rng = np.random.default_rng([seed, k])
+        weights, places, _ = coarsen(summary, max(SKETCH_SIZE, 10 * k), rng)
+        rough = _settle(weights, places, _spread_out(weights, places, k, restarts, rng), 0.01)
+        centres = _settle(summary.weights, summary.centres, rough[:FINALISTS], 0.001)[0]
     return centres[np.lexsort(centres.round(6).T[::-1])]
 
 
+def _is_settled(found: Tally) -> bool:
+    shifts = np.linalg.norm(found.centres - found.sites, axis=1)
+    misfit, gain = np.sort(shifts)[-2:].sum(), np.average(shifts**2, weights=found.weights)
+    return found.weights.all() and misfit < MAX_MISFIT and gain < MIN_GAIN
+
+
 def _next_centres(found: Tally) -> np.ndarray:
     """The members' means. A centre without members moves to a badly served point."""
     centres = found.centres.copy()
@@ -93,7 +109,6 @@ def fit_kmeans(
     models: Sequence[tuple[int, int]],
     seed: int = 0,
     restarts: int = RESTARTS,
-    tolerance: float = TOLERANCE,
     summary_size: int = MICRO_CLUSTERS,
 ) -> dict[tuple[int, int], KMeansFit]:
     """Fit each pair of group and k. A fit depends only on its points, its k and the seed.
@@ -105,7 +120,7 @@ def fit_kmeans(
         raise ValueError("k must be at least 1.")
     summaries = micro_clusters(points, summary_size, seed, max((k for _, k in models), default=1))
     moving = {
-        (group, k): _best_start(summaries[group], k, seed, restarts, tolerance)
+        (group, k): _best_start(summaries[group], k, seed, restarts)
         for group, k in models
         if group in summaries
     }
@@ -113,8 +128,7 @@ def fit_kmeans(
     for _ in range(MAX_ITERATIONS):
         tallies = tally(points, [(group, centres) for (group, _), centres in moving.items()])
         for model, found in zip(list(moving), tallies):
-            shift = np.linalg.norm(found.centres - found.sites, axis=1).max()
-            if shift <= tolerance and found.weights.all():
+            if _is_settled(found):
                 sizes = found.weights.astype(int).tolist()
                 fits[model] = KMeansFit(moving.pop(model), sizes, float(found.costs.sum()))
             else:

@@ -1,6 +1,6 @@
 """Condensing any number of points into a fixed number of weighted micro-clusters.
 
-Every point counts towards the size, mean and spread of its nearest site. Sites are drawn half
+Every point counts towards the size, mean and spread of a site near it. Sites are drawn half
 by density and half by squared distance from the mean (Bachem, Lucic and Krause, 2018), so that
 the bulk is finely resolved and rare big spenders still get sites of their own.
 """
@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.geometry import squared_distance
 from buyerscope.functions.numeric import seeded_uniform
-from buyerscope.operators.batches import as_matrix, rows_by_value
+from buyerscope.operators.batches import (
+    as_matrix,
+    close_site,
+    nearest_site,
+    rows_by_value,
+    sum_by_label,
+)
 from buyerscope.operators.points import GROUP, Moments, Points, Tally, group_moments, tally
 from buyerscope.sources.literals import small_frame
 
@@ -74,7 +80,7 @@ def micro_clusters(
     summaries: dict[int, Tally] = {}
     pending = _draw_sites(points, moments, size, seed)
     while pending:
-        tallies = tally(points, list(pending.items()))
+        tallies = tally(points, list(pending.items()), close_site)
         summaries |= {group: found.occupied() for group, found in zip(pending, tallies)}
         # Where nearly all points are copies, the draw can miss the few that differ.
         pending = {
@@ -83,3 +89,27 @@ def micro_clusters(
             if len(found.sites) < at_least and found.reach.any()
         }
     return summaries
+
+
+def spread_of(summary: Tally) -> np.ndarray:
+    """The summed squared distances of each micro-cluster's members to the mean of all."""
+    offsets = summary.centres - np.average(summary.centres, axis=0, weights=summary.weights)
+    return summary.squares + summary.weights * (offsets**2).sum(axis=1)
+
+
+def coarsen(
+    summary: Tally, size: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge micro-clusters into up to ``size`` larger ones, drawn as they themselves were.
+
+    Returns the new weights and centres, and where each old micro-cluster went.
+    """
+    if len(summary.weights) <= size:
+        return summary.weights, summary.centres, np.arange(len(summary.weights))
+    spread = spread_of(summary)
+    chance = summary.weights / summary.weights.sum() + spread / spread.sum()
+    drawn = summary.centres[np.argsort(rng.random(len(chance)) / chance)[:size]]
+    _, merged_into = np.unique(nearest_site(summary.centres, drawn), return_inverse=True)
+    weights = np.bincount(merged_into, summary.weights)
+    sums = sum_by_label(merged_into, summary.centres * summary.weights[:, None], len(weights))
+    return weights, sums / weights[:, None], merged_into

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from buyerscope.functions.constants import constant_for
+from buyerscope.operators.joins import is_small
 from buyerscope.sources.storage import materialize
 
 SortKeys = Sequence[Column | str]
@@ -21,42 +24,47 @@ def sort_rows(df: DataFrame, by: Sequence[str], descending: Sequence[str] = ())
 
 def preview(df: DataFrame, by: Sequence[str], size: int = 5) -> DataFrame:
     """The first rows in ascending order, numbered in ``row_rank``."""
-    first = sort_rows(df, by).limit(size)
-    rank = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, by)))
-    return first.select(rank.alias("row_rank"), "*")
+    order = F.struct(*(key for name in by for key in (F.isnull(name), F.col(name))))
+    rows = F.sort_array(F.collect_list(F.struct(order, F.struct("*").alias("row"))))["row"]
+    first = sort_rows(df, by).limit(size).agg(rows.alias("rows"))
+    return first.select(F.posexplode("rows")).selectExpr("pos + 1 as row_rank", "col.*")
+
+
+def _so_far(by: Sequence[str], order_by: SortKeys) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(*order_by)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _with_carry(sliced: DataFrame, by: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``_carried``, the total of the row's group in all earlier slices."""
+    totals = sliced.groupBy("_slice", *by).agg(F.sum(amount).alias("_amount"))
+    if not by:
+        amounts = dict(sorted(totals.collect()))
+        starts = dict(zip(amounts, accumulate(amounts.values(), initial=0)))
+        return sliced.withColumn("_carried", constant_for("_slice", starts, "bigint"))
+    piece = F.struct("_slice", *by).alias("_piece")
+    earlier = F.sum("_amount").over(_so_far(by, ["_slice"])) - F.col("_amount")
+    # Only the first group of a slice can have begun earlier: at most one row for each slice.
+    carried = totals.select(piece, earlier.alias("_carried")).where("_carried != 0")
+    joined = sliced.select("*", piece).join(F.broadcast(carried), "_piece", "left")
+    return joined.fillna({"_carried": 0})
 
 
 def running_total(
     df: DataFrame, by: Sequence[str], order_by: SortKeys, amount: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row, within its ``by`` group.
+    """Add the sum of a whole ``amount`` up to and including each row, within its ``by`` group.
 
-    The rows are cut into sorted slices of even size, whatever the size of the groups. Each
-    slice sums on its own, and a group that began in earlier slices adds their totals.
+    Unless the input is known to be small, the rows are cut into sorted slices of even size,
+    whatever the size of the groups. Each slice sums on its own and adds what came before it.
     """
+    if by and is_small(df):
+        return df.withColumn(name, F.sum(amount).over(_so_far(by, order_by)))
     sliced = materialize(
         df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_piece", F.struct("_slice", *by))
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier: at most one row for each slice.
-    carried = (
-        sliced.groupBy("_slice", *by)
-        .agg(F.sum(amount).alias("_amount"))
-        .select(
-            F.struct("_slice", *by).alias("_piece"),
-            F.sum("_amount").over(earlier).alias("_carried"),
-        )
-        .where("_carried is not null")
-    )
-    so_far = (
-        Window.partitionBy("_slice", *by)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))
-    return sliced.join(F.broadcast(carried), "_piece", "left").select(
-        *df.columns, total.alias(name)
     )
+    total = F.sum(amount).over(_so_far(["_slice", *by], order_by)) + F.col("_carried")
+    return _with_carry(sliced, by, amount).select(*df.columns, total.alias(name))
 
 
 def number_rows(

@@ -6,7 +6,7 @@ one Spark job serves them all, so forty fits take as many passes as one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from buyerscope.functions.geometry import squared_distance_to
 from buyerscope.operators.batches import (
     Batches,
+    ChooseSite,
     as_matrix,
     in_blocks,
     map_batches,
@@ -32,6 +34,9 @@ NOISE = -1
 # Summaries of more groups than this are refused rather than collected.
 MAX_GROUPS = 20_000
 
+# A group, and the sites (rows) among which its points are to be shared out.
+Request = tuple[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Points:
@@ -58,21 +63,24 @@ class Points:
         Smaller spaces are padded with zeros, which changes no distance.
         """
         coordinates = [f"x{i}" for i in range(max(map(len, spaces)))]
-
-        def by_group(choices: Sequence[str], name: str) -> str:
-            if len(set(choices)) == 1:
-                return f"{choices[0]} as {name}"
-            cases = " ".join(f"when {number} then {c}" for number, c in enumerate(choices))
-            return f"case `{GROUP}` {cases} end as {name}"
-
-        columns = [
-            by_group([f"double(`{space[i]}`)" if i < len(space) else "0D" for space in spaces], x)
-            for i, x in enumerate(coordinates)
-        ]
-        if labels:
-            columns.append(by_group([f"`{name}`" for name in labels], CLUSTER))
-        stacked = df.withColumn(GROUP, F.expr(f"explode(sequence(0L, {len(spaces) - 1}L))"))
-        return cls(stacked.selectExpr(f"`{GROUP}`", key, *columns), key, tuple(coordinates))
+        columns = []
+        for i, x in enumerate(coordinates):
+            groups_using: dict[str, list[str]] = {}
+            for number, space in enumerate(spaces):
+                source = f"double(`{space[i]}`)" if i < len(space) else "0D"
+                groups_using.setdefault(source, []).append(str(number))
+            value, *others = groups_using
+            for source in others:
+                value = f"if(_number in ({', '.join(groups_using[source])}), {source}, {value})"
+            columns.append(f"{value} as {x}")
+        per_group = ", ".join([f"`{name}`" for name in labels] or ["0"] * len(spaces))
+        stacked = df.selectExpr("*", f"posexplode(array({per_group})) as (_number, _label)")
+        columns += [f"bigint(_number) as `{GROUP}`", f"_label as {CLUSTER}"]
+        return cls(stacked.selectExpr(key, *columns), key, tuple(coordinates))
+
+    def rows_of(self, groups: Iterable[int]) -> DataFrame:
+        """The rows of some groups."""
+        return self.rows.where(f"`{GROUP}` in ({', '.join(map(str, groups))})")
 
     def regrouped(self, number: Column) -> Points:
         """The same points under other group numbers."""
@@ -124,7 +132,7 @@ class Tally(NamedTuple):
         return Tally(*(values[self.weights > 0] for values in self))
 
 
-def _task_tallies(points: Points, requests: Sequence[tuple[int, np.ndarray]]) -> DataFrame:
+def _task_tallies(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
     """Sums over each task's points, one row per request and site that has any."""
     coordinates = points.coordinates
     width = len(coordinates)
@@ -135,7 +143,7 @@ def _task_tallies(points: Points, requests: Sequence[tuple[int, np.ndarray]]) ->
         requests_of.setdefault(group, []).append(request)
 
     def add(members: np.ndarray, sites: np.ndarray, totals: np.ndarray) -> None:
-        nearest = nearest_site(members, sites)
+        nearest = choose(members, sites)
         offsets = members - sites[nearest]
         costs = np.einsum("ij,ij->i", offsets, offsets)
         added, outermost = totals[:, : len(sums)], totals[:, len(sums) :]
@@ -160,12 +168,13 @@ def _task_tallies(points: Points, requests: Sequence[tuple[int, np.ndarray]]) ->
         used = np.flatnonzero(totals[:, 0])
         yield pa.record_batch([used, *totals[used].T], ["site", *sums, *extremes])
 
-    wanted = points.rows.where(f"`{GROUP}` in ({', '.join(map(str, requests_of))})")
     schema = ", ".join(["site long", *(f"{name} double" for name in sums + extremes)])
-    return map_batches(wanted.select(GROUP, *coordinates), count, schema)
+    return map_batches(points.rows_of(requests_of).select(GROUP, *coordinates), count, schema)
 
 
-def tally(points: Points, requests: Sequence[tuple[int, np.ndarray]]) -> list[Tally]:
+def tally(
+    points: Points, requests: Sequence[Request], choose: ChooseSite = nearest_site
+) -> list[Tally]:
     """For each group and set of sites, give every point to its nearest site; all in one pass.
 
     Tasks emit sums per site, so the shuffle and the result grow with the sites, not the points.
@@ -174,15 +183,13 @@ def tally(points: Points, requests: Sequence[tuple[int, np.ndarray]]) -> list[Ta
         return []
     offsets = [f"offset{i}" for i in range(len(points.coordinates))]
     far = [f"far{i}" for i in range(len(points.coordinates))]
+    totals = [f"sum({name}) as {name}" for name in ["weight", "cost", *offsets]]
+    totals += ["max(reach) as reach", *(f"max_by({name}, reach) as {name}" for name in far)]
     found = (
-        _task_tallies(points, requests)
+        _task_tallies(points, requests, choose)
         .groupBy("site")
-        .agg(
-            F.expr(f"struct({', '.join(f'sum({c}) as {c}' for c in ['weight', 'cost', *offsets])})")
-            .alias("sums"),
-            F.expr(f"max(struct(reach, {', '.join(far)}))").alias("extremes"),
-        )
-        .select("site", "sums.*", "extremes.*")
+        .agg(F.expr(f"struct({', '.join(totals)}) as totals"))
+        .select("site", "totals.*")
         .toArrow()
     )
     sites = np.concatenate([sites for _, sites in requests])
@@ -197,41 +204,35 @@ def tally(points: Points, requests: Sequence[tuple[int, np.ndarray]]) -> list[Ta
     return [Tally(*part) for part in zip(*(np.split(values, ends) for values in whole))]
 
 
-def label_nearest(
-    df: DataFrame, labellings: Mapping[str, tuple[Sequence[str], np.ndarray]]
+def label_points(
+    df: DataFrame, labellers: Mapping[str, tuple[Sequence[str], Callable[[np.ndarray], np.ndarray]]]
 ) -> DataFrame:
-    """Add a column for each named choice of coordinates and sites: the nearest site's index.
+    """Add a column for each named choice of coordinates and function that labels a matrix of them.
 
-    This suits many sites or many models. A single small model is faster in ``assign_nearest``.
+    This suits many sites or many models. One small model is faster in ``nearest_centre``.
     """
-    labellings = dict(labellings)
+    labellers = dict(labellers)
 
     def label(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, (coordinates, sites) in labellings.items():
-                nearest = nearest_site(as_matrix(batch, coordinates), sites)
-                batch = batch.append_column(name, pa.array(nearest))
+        for batch in in_blocks(batches):
+            for name, (coordinates, labeller) in labellers.items():
+                labels = labeller(as_matrix(batch, coordinates))
+                batch = batch.append_column(name, pa.array(labels, pa.int32()))
             yield batch
 
-    added = [StructField(name, IntegerType()) for name in labellings]
+    added = [StructField(name, IntegerType()) for name in labellers]
     return map_batches(df, label, StructType([*df.schema, *added]))
 
 
-def assign_nearest(df: DataFrame, coordinates: Sequence[str], centres: Column, k: int) -> DataFrame:
-    """Add ``cluster``, the nearest centre and the lowest on a tie, and ``squared_distance``.
-
-    ``centres`` holds up to ``k`` arrays of coordinates, and may differ from row to row.
-    """
-    names = [f"_distance{i}" for i in range(k)]
-    distances = []
-    for i, name in enumerate(names):
-        gaps = (f"(`{x}` - get(_centres, {i})[{j}])" for j, x in enumerate(coordinates))
-        distances.append(f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} as {name}")
-    cases = " ".join(f"when {name} then {i}" for i, name in enumerate(names))
+def nearest_centre(
+    df: DataFrame, coordinates: Sequence[str], centres: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Add ``cluster``, the nearest centre and the lowest on a tie, and ``squared_distance``."""
+    distances = F.array(*(squared_distance_to(coordinates, centre) for centre in centres))
+    # Never null, or Spark would copy the whole expression into a null check before every join.
+    cluster = "int(coalesce(array_position(_distances, array_min(_distances)), 0)) - 1"
     return (
-        df.withColumn("_centres", centres)
-        .selectExpr("*", *distances)
-        .selectExpr("*", f"least({', '.join(names)}, null) as _least")
-        .selectExpr("*", f"case _least {cases} end as {CLUSTER}", "_least as squared_distance")
-        .drop("_centres", "_least", *names)
+        df.withColumn("_distances", distances if len(centres) else F.expr("array(double(null))"))
+        .selectExpr("*", f"{cluster} as {CLUSTER}", "array_min(_distances) as squared_distance")
+        .drop("_distances")
     )

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.constants import VECTOR, constant, constant_for
 from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.ordering import number_rows
 from buyerscope.operators.profiling import category_counts
@@ -44,11 +45,15 @@ def _statistics(features: Sequence[str]) -> list[Column]:
     ]
 
 
-def _standardised(features: Sequence[str]) -> list[str]:
-    return [
-        f"coalesce((double(`{name}`) - _means[{i}]) / _deviations[{i}], 0D) as `{scaled}`"
-        for i, (name, scaled) in enumerate(zip(features, scaled_names(features)))
-    ]
+def _standardise(
+    df: DataFrame, features: Sequence[str], means: Column, deviations: Column
+) -> DataFrame:
+    scaled = (
+        f"coalesce((double(`{name}`) - _means[{i}]) / _deviations[{i}], 0D) as `{z}`"
+        for i, (name, z) in enumerate(zip(features, scaled_names(features)))
+    )
+    statistics = {"_means": means, "_deviations": deviations}
+    return df.withColumns(statistics).selectExpr("*", *scaled).drop(*statistics)
 
 
 @dataclass(frozen=True)
@@ -96,25 +101,17 @@ class Scaling:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add a ``z_`` column for each feature."""
-        statistics = {
-            "_means": F.lit(list(self.means)).cast("array<double>"),
-            "_deviations": F.lit(list(self.deviations)),
-        }
-        scaled = df.withColumns(statistics).selectExpr("*", *_standardised(self.features))
-        return scaled.drop(*statistics)
+        means, deviations = constant(self.means, VECTOR), constant(self.deviations, VECTOR)
+        return _standardise(df, self.features, means, deviations)
 
 
 def scale_groups(
     df: DataFrame, features: Sequence[str], group: str, scalings: Mapping[int, Scaling]
 ) -> DataFrame:
-    """Add ``z_`` columns by each group's own scaling, leaving out groups that have none."""
-    statistics = small_frame(
-        df.sparkSession,
-        [(number, scaling.means, scaling.deviations) for number, scaling in scalings.items()],
-        f"{group} int, _means array<double>, _deviations array<double>",
-    )
-    scaled = df.join(F.broadcast(statistics), group).selectExpr("*", *_standardised(features))
-    return scaled.drop("_means", "_deviations")
+    """Add ``z_`` columns by the scaling of each row's numbered group."""
+    means = constant_for(group, {n: scaling.means for n, scaling in scalings.items()}, VECTOR)
+    deviations = {n: scaling.deviations for n, scaling in scalings.items()}
+    return _standardise(df, features, means, constant_for(group, deviations, VECTOR))
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.operators.agreement import adjusted_rand_index
+from buyerscope.operators.batches import nearest_site, rows_by_value
 from buyerscope.operators.kmeans import fit_kmeans
-from buyerscope.operators.points import CLUSTER, Points, assign_nearest
+from buyerscope.operators.points import Points, label_points, nearest_centre
 from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names
 from buyerscope.sources.literals import small_frame
 
@@ -20,17 +24,6 @@ MODEL_SCHEMA = (
 )
 
 
-def nearest_centre(
-    df: DataFrame, coordinates: Sequence[str], centres: Sequence[Sequence[float]]
-) -> DataFrame:
-    """Add ``cluster``, the nearest of fixed centres, and the ``squared_distance`` to it."""
-    if any(len(centre) != len(coordinates) for centre in centres):
-        raise ValueError(f"Every centre needs {len(coordinates)} coordinates.")
-    arrays = (f"array({', '.join(f'{float(x)!r}D' for x in centre)})" for centre in centres)
-    literal = F.expr(f"cast(array({', '.join(arrays)}) as array<array<double>>)")
-    return assign_nearest(df, coordinates, literal, max(len(centres), 1))
-
-
 @dataclass(frozen=True)
 class SegmentModel:
     """Centres in the space of a scaling, with the size of each segment when it was fitted."""
@@ -76,6 +69,11 @@ class SegmentModel:
         coordinates = scaled_names(self.scaling.features)
         return nearest_centre(self.scaling.transform(df), coordinates, self.centres)
 
+    def label(self, values: np.ndarray) -> np.ndarray:
+        """The same clusters for a matrix of unscaled features, with NaN for null."""
+        scaled = (values - np.array(self.scaling.means, dtype=float)) / self.scaling.deviations
+        return nearest_site(np.nan_to_num(scaled), np.array(self.centres))
+
 
 def fit_models(
     df: DataFrame, key: str, features: Sequence[str], group: str, k: int, seed: int = 0
@@ -90,22 +88,26 @@ def fit_models(
     }
 
 
-def label_groups(
+def _label_by_group(values: np.ndarray, models: Mapping[int, SegmentModel]) -> np.ndarray:
+    labels = np.empty(len(values), dtype=np.int32)
+    for number, rows in rows_by_value(values[:, 0].astype(int)):
+        labels[rows] = models[number].label(values[rows, 1:])
+    return labels
+
+
+def compare_models(
     df: DataFrame,
     features: Sequence[str],
     group: str,
-    models: Mapping[int, SegmentModel],
-    name: str,
+    earlier: Mapping[int, SegmentModel],
+    later: Mapping[int, SegmentModel],
 ) -> DataFrame:
-    """Add each row's segment under its group's model, leaving out groups that have none."""
-    centres = small_frame(
-        df.sparkSession,
-        [(number, model.centres) for number, model in models.items()],
-        f"{group} int, _centres array<array<double>>",
+    """The agreement of two models on the rows of each numbered group that has both."""
+    values = df.where(F.col(group).isin(*(earlier.keys() & later.keys()))).selectExpr(
+        group, *(f"double(`{name}`) as `{name}`" for name in features)
     )
-    scaled = scale_groups(df, features, group, {n: model.scaling for n, model in models.items()})
-    k = max((len(model.centres) for model in models.values()), default=1)
-    labelled = assign_nearest(
-        scaled.join(F.broadcast(centres), group), scaled_names(features), F.col("_centres"), k
-    )
-    return labelled.select(*df.columns, F.col(CLUSTER).alias(name))
+    labellers = {
+        name: (values.columns, partial(_label_by_group, models=models))
+        for name, models in {"earlier": earlier, "later": later}.items()
+    }
+    return adjusted_rand_index(label_points(values, labellers), "earlier", "later", [group])

@@ -114,8 +114,8 @@ def _estimates(clusterings: Clusterings, groups: list[int], size: int, keep: lis
                     scores[:, part] = _score(values[part], labels[part], outlines[group])
             yield pa.record_batch([*batch.select(keep).columns, *scores], names)
 
-    wanted = clusterings.points.rows.where(f"`{GROUP}` in ({', '.join(map(str, groups))})")
-    wanted = wanted.select(*dict.fromkeys([*keep, GROUP, CLUSTER, *coordinates]))
+    needed = dict.fromkeys([*keep, GROUP, CLUSTER, *coordinates])
+    wanted = clusterings.points.rows_of(groups).select(*needed)
     return map_batches(wanted, estimate, StructType([*wanted.schema[: len(keep)], *added]))
 
 

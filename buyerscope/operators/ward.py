@@ -13,8 +13,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from buyerscope.operators.batches import nearest_site, sum_by_label
-from buyerscope.operators.microclusters import micro_clusters
+from buyerscope.operators.batches import close_site
+from buyerscope.operators.microclusters import coarsen, micro_clusters, spread_of
 from buyerscope.operators.points import Points, Tally
 
 MICRO_CLUSTERS = 2_000
@@ -34,12 +34,12 @@ class WardTree:
     # The two children and the height of each node that is not a leaf.
     children: dict[int, tuple[int, int]]
     heights: dict[int, float]
-    # A point belongs to the leaf of its nearest site.
+    # A point belongs to the leaf of the site close to it.
     sites: np.ndarray
     leaf_of_site: np.ndarray
 
-    def cut(self, k: int) -> list[int]:
-        """The cluster of each site when ``k`` groups remain."""
+    def label(self, points: np.ndarray, k: int) -> np.ndarray:
+        """The cluster of each point (rows) when ``k`` groups remain."""
         nodes = len(self.weights)
         labels = np.zeros(nodes, dtype=int)
         for node in sorted(self.children, reverse=True):
@@ -47,7 +47,7 @@ class WardTree:
             undone = nodes - node
             labels[first] = labels[node]
             labels[second] = undone if undone < k else labels[node]
-        return labels[self.leaf_of_site].tolist()
+        return labels[self.leaf_of_site[close_site(points, self.sites)]]
 
     def top_levels(self, depth: int) -> list[tuple[int, int, list[float], float | None]]:
         """Place, size, centre and height of the nodes down to ``depth`` splits below the root.
@@ -110,14 +110,10 @@ def _grow(weights: np.ndarray, centres: np.ndarray) -> WardTree:
     return WardTree(np.array(sizes), np.array(means), children, heights, centres, leaves)
 
 
-def _candidate(summary: Tally, spread: np.ndarray, rng: np.random.Generator) -> WardTree:
-    """A tree over one random grouping of the micro-clusters, drawn as they were."""
-    chance = summary.weights / summary.weights.sum() + spread / spread.sum()
-    drawn = np.argsort(rng.random(len(chance)) / chance)[:LEAVES]
-    _, leaves = np.unique(nearest_site(summary.centres, summary.centres[drawn]), return_inverse=True)
-    weights = np.bincount(leaves, summary.weights)
-    sums = sum_by_label(leaves, summary.centres * summary.weights[:, None], len(weights))
-    return replace(_grow(weights, sums / weights[:, None]), sites=summary.sites, leaf_of_site=leaves)
+def _candidate(summary: Tally, rng: np.random.Generator) -> WardTree:
+    """A tree over one random grouping of the micro-clusters."""
+    weights, centres, leaves = coarsen(summary, LEAVES, rng)
+    return replace(_grow(weights, centres), sites=summary.sites, leaf_of_site=leaves)
 
 
 def fit_ward(
@@ -132,14 +128,13 @@ def fit_ward(
         return _grow(np.empty(0), np.empty((0, len(points.coordinates))))
     if not summary.reach.any():
         return _grow(summary.weights, summary.sites)
-    offsets = summary.centres - np.average(summary.centres, axis=0, weights=summary.weights)
-    spread = summary.squares + summary.weights * (offsets**2).sum(axis=1)
+    total = spread_of(summary).sum()
     rng = np.random.default_rng(seed)
-    trees = [_candidate(summary, spread, rng) for _ in range(CANDIDATES)]
+    trees = [_candidate(summary, rng) for _ in range(CANDIDATES)]
 
     def share_left_by_cuts(tree: WardTree) -> np.ndarray:
         highest = np.array([0, *reversed(tree.heights.values()), *[0] * max_clusters])
-        return np.maximum(1 - np.cumsum(highest[:max_clusters] ** 2 / 2) / spread.sum(), 1e-12)
+        return np.maximum(1 - np.cumsum(highest[:max_clusters] ** 2 / 2) / total, 1e-12)
 
     left = np.array([share_left_by_cuts(tree) for tree in trees])
     return trees[(left / left.min(axis=0)).max(axis=1).round(9).argmin()]

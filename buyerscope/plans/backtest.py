@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import accumulate, batched
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.numeric import round_half_even
 from buyerscope.functions.time import shift_days
-from buyerscope.operators.agreement import adjusted_rand_index, first_drop
+from buyerscope.operators.agreement import first_drop
 from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.operators.history import (
     BACKTEST_DATE_SCHEMA,
@@ -26,13 +26,28 @@ from buyerscope.operators.history import (
 )
 from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.preprocessing import Scaling
-from buyerscope.operators.segment_model import MODEL_SCHEMA, SegmentModel, fit_models, label_groups
+from buyerscope.operators.segment_model import (
+    MODEL_SCHEMA,
+    SegmentModel,
+    compare_models,
+    fit_models,
+)
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.storage import OutputFolder, finished_tables, materialize
 
+__all__ = [
+    "backtest_schedule",
+    "rfms_snapshots",
+    "fit_anchor_models",
+    "segment_drift",
+    "maintenance_horizon",
+    "segment_stability",
+    "segment_migration",
+]
+
 # A frozen model is obsolete once its agreement with a refitted one falls below this.
 ARI_THRESHOLD = 0.8
 NEWCOMER = -1
@@ -49,15 +64,6 @@ def _snapshots_at(history: History, dates: Sequence[BacktestDate]) -> DataFrame:
     return snapshots(history.orders, [date.cutoff for date in dates])
 
 
-def compare_models(
-    persons: DataFrame, earlier: Mapping[int, SegmentModel], later: Mapping[int, SegmentModel]
-) -> DataFrame:
-    """The agreement of two models on the persons of each snapshot that has both."""
-    labelled = label_groups(persons, RFMS, SNAPSHOT, earlier, "earlier")
-    labelled = label_groups(labelled, RFMS, SNAPSHOT, later, "later")
-    return adjusted_rand_index(labelled, "earlier", "later", [SNAPSHOT])
-
-
 def backtest_schedule(
     spark: SparkSession, input_dir: str, step_days: int = STEP_DAYS, steps: int = STEPS
 ) -> DataFrame:
@@ -129,7 +135,8 @@ def _refit(
     models = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
     frozen |= {dates[n].anchor: model for n, model in models.items() if dates[n].step == 0}
     earlier = {n: frozen[dates[n].anchor] for n in models if dates[n].anchor in frozen}
-    agreement = dict(compare_models(persons, earlier, models).select(SNAPSHOT, "ari").collect())
+    compared = compare_models(persons, RFMS, SNAPSHOT, earlier, models)
+    agreement = dict(compared.select(SNAPSHOT, "ari").collect())
     return [
         (*date, agreement.get(n), *(models[n].to_row() if n in models else SegmentModel.NO_ROW))
         for n, date in enumerate(dates)
@@ -233,7 +240,7 @@ def segment_stability(
     return (
         _numbered(spark, dates)
         .where("step > 0")
-        .join(compare_models(persons, frozen, current), SNAPSHOT, "left")
+        .join(compare_models(persons, RFMS, SNAPSHOT, frozen, current), SNAPSHOT, "left")
         .fillna({"nb_rows": 0, "nb_changed": 0, "ari": 1.0})
         .withColumnRenamed("nb_rows", "nb_customers")
         .withColumn("first_below", first_below)

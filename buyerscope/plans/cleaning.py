@@ -10,6 +10,18 @@ from buyerscope.sources.marketplace import Marketplace, Tables
 from buyerscope.sources.schemas import RAW_SCHEMAS
 from buyerscope.sources.storage import OutputFolder
 
+__all__ = [
+    "zip_centroids",
+    "geocode_customers",
+    "translate_categories",
+    "order_item_rollup",
+    "order_payment_rollup",
+    "dedup_reviews",
+    "cleaning_report",
+    "clean_orders",
+    "rejected_orders",
+]
+
 # Sellers are loaded and profiled, but say nothing about a buyer.
 CLEANING_INPUTS = [name for name in RAW_SCHEMAS if name != "sellers"]
 

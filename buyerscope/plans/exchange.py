@@ -15,6 +15,8 @@ from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS
 from buyerscope.sources.storage import OutputFolder
 
+__all__ = ["ingest_raw_csv", "export_clean_orders_csv", "reload_clean_orders_csv"]
+
 # These hold only ids, numbers and times. Without line breaks in fields, one file can be split.
 SINGLE_LINE_TABLES = {"geolocation", "order_items"}
 

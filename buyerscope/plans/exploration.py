@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType
+from pyspark.sql.types import ArrayType, NumericType, TimestampNTZType
 
 from buyerscope.functions.time import from_epoch_seconds, mean_timestamp, to_epoch_seconds
 from buyerscope.operators import distributions, profiling
@@ -26,6 +26,25 @@ from buyerscope.sources.schemas import (
 )
 from buyerscope.sources.storage import materialize
 
+__all__ = [
+    "table_shapes",
+    "column_cardinalities",
+    "approx_cardinalities",
+    "null_profile",
+    "numeric_summary",
+    "timestamp_summary",
+    "categorical_values",
+    "city_spelling_variants",
+    "preview_clean_orders",
+    "approx_payment_quartiles",
+    "payment_box_stats",
+    "order_histograms",
+    "customer_distributions",
+    "order_value_shares",
+    "order_count_distribution",
+    "correlation_matrix",
+]
+
 NUMERIC_COLUMNS = columns_of_type(CLEAN_ORDERS, NumericType)
 TIME_COLUMNS = columns_of_type(CLEAN_ORDERS, TimestampNTZType)
 MEASURES = [name for name in NUMERIC_COLUMNS if name != ZIP_PREFIX]
@@ -83,7 +102,11 @@ def approx_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the values still missing in each column of the cleaned orders."""
     structural = F.col("column_name").isin(STRUCTURAL_COLUMNS).alias("is_structural")
-    return profiling.null_counts(_cleaned(spark, input_dir, CLEAN_ORDERS.names)).select(
+    # An order has id lists exactly if it has items, so the lists need not be built to be counted.
+    cleaned = _cleaned(spark, input_dir, CLEAN_ORDERS.names).withColumns(
+        {name: F.col("nb_items") for name in columns_of_type(CLEAN_ORDERS, ArrayType)}
+    )
+    return profiling.null_counts(cleaned).select(
         "column_name", "nb_null", "share_null", structural, "total_null"
     )
 

@@ -9,11 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.operators import customers
 from buyerscope.operators.customers import PERSON, RFMS, STATE, derive_features
 from buyerscope.operators.history import History
+from buyerscope.operators.joins import over_all_cores
 from buyerscope.operators.keys import seeded_split
 from buyerscope.operators.preprocessing import Categories, Scaling, model_matrix, scaled_names
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.storage import OutputFolder, materialize
 
+__all__ = [
+    "customer_features",
+    "customer_rfms",
+    "customer_order_timing",
+    "customer_basket_features",
+    "customer_review_features",
+    "customer_payment_features",
+    "scale_rfms",
+    "scale_rfms_frozen",
+    "encode_customer_state",
+    "encode_customer_features",
+    "split_customers",
+]
+
 Z_RFMS = scaled_names(RFMS)
 STATE_CODE = "state_code"
 
@@ -34,6 +49,13 @@ def scaled_persons(
     return Scaling.fit(persons, features).transform(persons)
 
 
+def spread_persons(spark: SparkSession, input_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """The scaled persons, stored across all cores for methods that do much work per person."""
+    features = derive_features(Marketplace(spark, input_dir), [*RFMS, *also])
+    persons = materialize(over_all_cores(features))
+    return Scaling.fit(persons, RFMS).transform(persons)
+
+
 def with_state_code(persons: DataFrame) -> DataFrame:
     """Fill in missing states and add their ordinal code."""
     return Categories.fit(persons, [STATE]).ordinal(persons, PERSON, STATE, STATE_CODE)

@@ -20,8 +20,13 @@ from buyerscope.operators.history import (
     order_totals,
     snapshots,
 )
-from buyerscope.operators.segment_model import MODEL_SCHEMA, SegmentModel, fit_models
-from buyerscope.plans.backtest import compare_models, deployed_model
+from buyerscope.operators.segment_model import (
+    MODEL_SCHEMA,
+    SegmentModel,
+    compare_models,
+    fit_models,
+)
+from buyerscope.plans.backtest import deployed_model
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
 from buyerscope.sources.keyed_table import KeyedTable
@@ -30,6 +35,8 @@ from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, schema_of
 from buyerscope.sources.storage import OutputFolder, materialize
 
+__all__ = ["freeze_deployed_model", "monthly_refit", "upsert_customer_rfms"]
+
 _MONTH_SCHEMA = (
     f"month string, cutoff timestamp_ntz, nb_customers bigint, ari_previous double, {MODEL_SCHEMA}"
 )
@@ -72,7 +79,8 @@ def _fit_months(
     models |= {month: fitted.get(number) for number, month in enumerate(pending)}
     before = dict(zip(sorted(models)[1:], map(models.get, sorted(models))))
     previous = {number: before[month] for number, month in enumerate(pending) if before.get(month)}
-    agreement = dict(compare_models(persons, previous, fitted).select(SNAPSHOT, "ari").collect())
+    compared = compare_models(persons, RFMS, SNAPSHOT, previous, fitted)
+    agreement = dict(compared.select(SNAPSHOT, "ari").collect())
     for number, month in enumerate(pending):
         model = models[month]
         size, values = (sum(model.cluster_sizes), model.to_row()) if model else (0, SegmentModel.NO_ROW)

@@ -18,6 +18,20 @@ from buyerscope.operators.reshape import union_all, union_labelled
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import CLEAN_ORDERS, columns_of_type
 
+__all__ = [
+    "missing_keys",
+    "customer_key_check",
+    "orphan_orders",
+    "duplicate_key_report",
+    "further_payments",
+    "conflicting_reviews",
+    "sample_multi_item_orders",
+    "payment_reconciliation",
+    "range_checks",
+    "far_shipping_limits",
+    "missing_deliveries_by_status",
+]
+
 # Each check looks for values of the first table and column that the second lacks.
 KEY_CHECKS = {
     "zip_without_location": (

@@ -23,6 +23,22 @@ from buyerscope.operators.silhouette import mean_silhouettes, point_silhouettes
 from buyerscope.plans.features import Z_RFMS, scaled_persons, stored_persons
 from buyerscope.sources.literals import small_frame
 
+__all__ = [
+    "assign_segments",
+    "segment_inertia",
+    "silhouette_score",
+    "silhouette_profile",
+    "davies_bouldin_score",
+    "segment_profile",
+    "segment_profile_formatted",
+    "segment_histograms",
+    "segment_state_counts",
+    "segment_box_stats",
+    "segment_bivariate",
+    "pca_axes",
+    "pca_projection",
+]
+
 Centres = Sequence[Sequence[float]]
 
 # The deployed centres: standardised order count, recency, spend and satisfaction of

@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerscope.operators import describe
-from buyerscope.operators.customers import (
-    MODEL_FEATURES,
-    PERSON,
-    RFM,
-    RFMS,
-    STATE,
-    derive_features,
-    person_features,
-)
-from buyerscope.operators.dbscan import Density, dbscan
-from buyerscope.operators.joins import over_all_cores
+from buyerscope.operators.customers import MODEL_FEATURES, PERSON, RFM, RFMS, STATE, person_features
+from buyerscope.operators.dbscan import Dbscan, Density
 from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.orders import merge_orders
-from buyerscope.operators.points import CLUSTER, Points, label_nearest
-from buyerscope.operators.preprocessing import Scaling, scaled_names
+from buyerscope.operators.points import CLUSTER, Points, label_points, nearest_centre
+from buyerscope.operators.preprocessing import scaled_names
 from buyerscope.operators.reshape import union_labelled
-from buyerscope.operators.segment_model import SegmentModel, nearest_centre
+from buyerscope.operators.segment_model import SegmentModel
 from buyerscope.operators.ward import WardTree, fit_ward
 from buyerscope.plans.cleaning import CLEANING_INPUTS
 from buyerscope.plans.features import (
@@ -40,6 +29,17 @@ from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.storage import OutputFolder, materialize
 
+__all__ = [
+    "segment_customers",
+    "segment_report",
+    "kmeans_rfm_segments",
+    "kmeans_state_segments",
+    "dbscan_segments",
+    "dbscan_profile",
+    "ward_segments",
+    "ward_dendrogram",
+]
+
 # The retained number of segments, density setting and cuts of the hierarchy.
 SEGMENTS = 5
 DENSITY = Density(eps=1.5, min_samples=50)
@@ -141,11 +141,9 @@ def kmeans_state_segments(
     return labelled.select(PERSON, *Z_RFMS, STATE, STATE_CODE, CLUSTER)
 
 
-def spread_persons(spark: SparkSession, input_dir: str, also: Sequence[str] = ()) -> DataFrame:
-    """The scaled persons, stored across all cores for methods that do much work per person."""
-    features = derive_features(Marketplace(spark, input_dir), [*RFMS, *also])
-    persons = materialize(over_all_cores(features))
-    return Scaling.fit(persons, RFMS).transform(persons)
+def density_labels(persons: DataFrame, setting: Density = DENSITY) -> DataFrame:
+    """Scaled persons with their density ``cluster`` and ``is_core``."""
+    return Dbscan(persons, PERSON, Z_RFMS, [setting]).labels()
 
 
 def dbscan_segments(
@@ -155,7 +153,7 @@ def dbscan_segments(
     min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
     """Find density-based segments, and noise (-1), among all persons."""
-    labelled = dbscan(scaled_persons(spark, input_dir), PERSON, Z_RFMS, [Density(eps, min_samples)])
+    labelled = density_labels(scaled_persons(spark, input_dir), Density(eps, min_samples))
     return labelled.select(PERSON, CLUSTER, "is_core")
 
 
@@ -167,7 +165,7 @@ def dbscan_profile(
     min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
     """Describe the density-based segments, and store ``dbscan_box_stats`` with noise included."""
-    labelled = dbscan(scaled_persons(spark, input_dir), PERSON, Z_RFMS, [Density(eps, min_samples)])
+    labelled = density_labels(scaled_persons(spark, input_dir), Density(eps, min_samples))
     labelled = materialize(labelled.select(CLUSTER, *RFMS))
     boxes = describe.cluster_boxes(labelled, RFMS)
     OutputFolder(spark, output_dir).write("dbscan_box_stats", boxes)
@@ -179,21 +177,15 @@ def ward_tree(persons: DataFrame, seed: int = 0) -> WardTree:
     return fit_ward(Points.of(persons, PERSON, Z_RFMS), max(WARD_CUTS), seed)
 
 
-def with_ward_labels(persons: DataFrame, tree: WardTree, prefix: str) -> DataFrame:
-    """Add each person's cluster at every cut k as ``<prefix>_<k>``."""
-    cuts = (f"array({str(tree.cut(k) or [0])[1:-1]})[_site] as {prefix}_{k}" for k in WARD_CUTS)
-    placed = label_nearest(persons, {"_site": (Z_RFMS, tree.sites)})
-    return placed.selectExpr("*", *cuts).drop("_site")
-
-
 def ward_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Cut Ward's hierarchy at five and at four segments, and store ``ward_segment_profile``."""
     persons = scaled_persons(spark, input_dir)
-    labelled = with_ward_labels(persons, ward_tree(persons, seed), CLUSTER)
-    labelled = materialize(labelled.drop(*Z_RFMS))
+    tree = ward_tree(persons, seed)
     labels = {k: f"{CLUSTER}_{k}" for k in WARD_CUTS}
+    cuts = {name: (Z_RFMS, partial(tree.label, k=k)) for k, name in labels.items()}
+    labelled = materialize(label_points(persons, cuts).drop(*Z_RFMS))
     profiles = {
         k: describe.cluster_profile(labelled.withColumnRenamed(name, CLUSTER), RFMS)
         for k, name in labels.items()

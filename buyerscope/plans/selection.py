@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,23 +13,24 @@ from pyspark.sql import functions as F
 from buyerscope.operators.agreement import adjusted_rand_index
 from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.customers import PERSON, STATE
-from buyerscope.operators.dbscan import SETTING, Density, dbscan
+from buyerscope.operators.dbscan import SETTING, Dbscan, Density
 from buyerscope.operators.kmeans import KMeansFit, fit_kmeans
-from buyerscope.operators.points import CLUSTER, NOISE, Points, label_nearest
+from buyerscope.operators.points import CLUSTER, NOISE, Points, label_points
 from buyerscope.operators.silhouette import mean_silhouettes
-from buyerscope.plans.features import Z_RFMS, with_state_code
-from buyerscope.plans.segmentation import (
-    DENSITY,
-    SPACES,
-    WARD_CUTS,
-    spread_persons,
-    ward_tree,
-    with_ward_labels,
-)
+from buyerscope.plans.features import Z_RFMS, spread_persons, with_state_code
+from buyerscope.plans.segmentation import DENSITY, SPACES, WARD_CUTS, density_labels, ward_tree
 from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.storage import OutputFolder, materialize
 
+__all__ = [
+    "kmeans_sweep",
+    "dbscan_eps_scan",
+    "dbscan_sweep",
+    "compare_segmentations",
+    "segmentation_agreement",
+]
+
 # The values that the sweeps try.
 SWEPT_K = tuple(range(2, 16))
 SCANNED_EPS = (50.0, 25.0, 12.0, 6.0, 3.0, 1.5, 0.75, 0.5)
@@ -57,8 +59,8 @@ def _all_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _fit_runs(
     persons: DataFrame, runs: dict[str, tuple[str, int]], seed: int
-) -> tuple[dict[str, KMeansFit], DataFrame]:
-    """Fit each named feature set and k; also return the persons with a label column for each."""
+) -> dict[str, KMeansFit]:
+    """Fit each named pair of feature set and k."""
     groups = {space: group for group, space in enumerate(SPACES)}
     points = Points.in_spaces(persons, PERSON, list(SPACES.values()))
     found = fit_kmeans(points, [(groups[space], k) for space, k in runs.values()], seed)
@@ -67,8 +69,7 @@ def _fit_runs(
     for name, (space, k) in runs.items():
         fit = found.get((groups[space], k), of_nobody)
         fits[name] = fit._replace(centres=fit.centres[:, : len(SPACES[space])])
-    labellings = {name: (SPACES[space], fits[name].centres) for name, (space, _) in runs.items()}
-    return fits, label_nearest(persons, labellings)
+    return fits
 
 
 def kmeans_sweep(
@@ -79,8 +80,10 @@ def kmeans_sweep(
     With fewer than k distinct points, centres and scores are null.
     """
     runs = {f"{space}_{k}": (space, k) for space in SPACES for k in ks}
-    fits, labelled = _fit_runs(_all_coordinates(spark, input_dir), runs, seed)
+    persons = _all_coordinates(spark, input_dir)
+    fits = _fit_runs(persons, runs, seed)
     spaces = [SPACES[space] for space, _ in runs.values()]
+    labelled = label_points(persons, {n: (space, fits[n].label) for n, space in zip(runs, spaces)})
     clusterings = Clusterings(Points.in_spaces(materialize(labelled), PERSON, spaces, list(runs)))
     silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
     rows = []
@@ -106,17 +109,8 @@ def dbscan_eps_scan(
 ) -> DataFrame:
     """Count the density clusters at shrinking radii, to find the useful range of eps."""
     settings = [Density(eps, min_samples) for eps in eps_values]
-    counts = (
-        dbscan(spread_persons(spark, input_dir), PERSON, Z_RFMS, settings)
-        .groupBy(SETTING)
-        .agg(
-            (F.max(CLUSTER) + 1).alias("nb_clusters"),
-            F.count_if("is_core").alias("nb_core"),
-            F.count_if(F.col(CLUSTER) == NOISE).alias("nb_noise"),
-        )
-    )
-    radii = small_frame(spark, enumerate(eps_values), f"{SETTING} int, eps double")
-    return radii.join(counts, SETTING, "left").fillna(0).drop(SETTING)
+    found = Dbscan(spread_persons(spark, input_dir), PERSON, Z_RFMS, settings)
+    return found.counts().drop("min_samples")
 
 
 def dbscan_sweep(
@@ -127,7 +121,7 @@ def dbscan_sweep(
 ) -> DataFrame:
     """Score settings of density clustering, with noise as one more cluster, to choose one."""
     settings = [Density(eps, least) for least in min_samples_values for eps in eps_values]
-    labelled = dbscan(spread_persons(spark, input_dir), PERSON, Z_RFMS, settings)
+    labelled = Dbscan(spread_persons(spark, input_dir), PERSON, Z_RFMS, settings).labels()
     labelled = materialize(labelled.select(SETTING, PERSON, *Z_RFMS, CLUSTER))
     clusterings = Clusterings(Points.of(labelled, PERSON, Z_RFMS, SETTING))
     silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
@@ -148,17 +142,16 @@ def dbscan_sweep(
 def _label_candidates(spark: SparkSession, input_dir: str, seed: int) -> DataFrame:
     """The persons' coordinates, and their label in a column for each candidate."""
     persons = _all_coordinates(spark, input_dir)
-    (fits, _), by_density, tree = side_by_side(
+    fits, by_density, tree = side_by_side(
         spark,
         lambda: _fit_runs(persons, KMEANS_CANDIDATES, seed),
-        lambda: dbscan(persons, PERSON, Z_RFMS, [DENSITY]),
+        lambda: density_labels(persons),
         lambda: ward_tree(persons, seed),
     )
-    labelled = label_nearest(
-        by_density.select(*persons.columns, F.col(CLUSTER).alias("dbscan")),
-        {name: (SPACES[CANDIDATES[name]], fit.centres) for name, fit in fits.items()},
-    )
-    return with_ward_labels(labelled, tree, "ward").select(*persons.columns, *CANDIDATES)
+    labellers = {name: (SPACES[CANDIDATES[name]], fit.label) for name, fit in fits.items()}
+    labellers |= {f"ward_{k}": (Z_RFMS, partial(tree.label, k=k)) for k in WARD_CUTS}
+    by_density = by_density.select(*persons.columns, F.col(CLUSTER).alias("dbscan"))
+    return label_points(by_density, labellers).select(*persons.columns, *CANDIDATES)
 
 
 def compare_segmentations(

@@ -12,6 +12,8 @@ from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import LONG, ORDER_UPDATES, RAW_SCHEMAS, TEXT, schema_of
 from buyerscope.sources.storage import OutputFolder, materialize
 
+__all__ = ["parse_order_timestamps", "upsert_order_updates"]
+
 
 def order_table(output: OutputFolder) -> KeyedTable:
     """The stored orders, each with the number of the update it came from."""

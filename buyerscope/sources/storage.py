@@ -6,6 +6,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file to a new scratch folder and return its full address."""
+    filesystem, location = _locate(spark, f"{scratch_folder(spark)}/{name}")
+    with closing(filesystem.create(location)) as stream:
+        stream.write(content)
+    return filesystem.makeQualified(location).toString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and continue from a scratch table.
 

@@ -49,7 +49,7 @@ def _running_totals(orders: DataFrame, tables: Tables) -> DataFrame:
     return combine_totals(order_totals(counted))
 
 
-def stream_customer_rfms(
+def maintain_rfms(
     orders: DataFrame, tables: Tables, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``live_rfms`` current from a stream of orders; the other tables are static."""
@@ -57,7 +57,7 @@ def stream_customer_rfms(
     return run_into(_running_totals(orders, tables), table, table.upsert, interval)
 
 
-def stream_segment_scoring(
+def maintain_segments(
     orders: DataFrame,
     tables: Tables,
     model_path: str,

@@ -25,7 +25,7 @@ def mismatch_table(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output.spark, output.path("open_mismatches"), schema, "order_id")
 
 
-def stream_payment_reconciliation(
+def maintain_mismatches(
     items: DataFrame,
     payments: DataFrame,
     output_dir: str | None = None,

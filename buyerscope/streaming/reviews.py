@@ -22,7 +22,7 @@ def review_table(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output.spark, output.path("live_reviews"), _SCHEMA, "review_id")
 
 
-def stream_dedup_reviews(
+def maintain_reviews(
     records: DataFrame, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``live_reviews``: each order's first record, and of those each review's first.

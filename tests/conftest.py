@@ -1,43 +1,31 @@
-"""One local Spark session, and the folders of sample tables."""
+"""Spark sessions and folders of tables."""
 
 import os
 
 import pytest
 
 from buyerscope.session import build_session
+from tests.marketplaces import odd_rows, write_marketplace
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Make small inputs take the paths of large ones: no broadcast, and many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small inputs take the paths of large ones, in a zone with summer time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +36,8 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_marketplace(tmp_path_factory.mktemp("odd"), odd_rows())
