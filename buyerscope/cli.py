@@ -45,6 +45,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _json_or_text(argument: str) -> object:
+    try:
+        return json.loads(argument)
+    except json.JSONDecodeError:
+        return argument
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:
@@ -55,7 +62,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     else:
         command.add_argument(
-            flag, type=json.loads, default=default, help=f"default: {json.dumps(default)}"
+            flag, type=_json_or_text, default=default, help=f"default: {json.dumps(default)}"
         )
 
 
@@ -84,7 +91,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(folder)
         result = spark.read.parquet(folder)
     result.show(rows, truncate=False)
-
-
-if __name__ == "__main__":
-    main()

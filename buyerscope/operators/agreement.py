@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def adjusted_rand_index(df: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
+def adjusted_rand_index(
+    df: DataFrame, first: str, second: str, by: Sequence[str] = ()
+) -> DataFrame:
     """``nb_rows``, ``nb_changed`` and ``ari`` (Hubert and Arabie, 1985) of each group.
 
     The index is 1 for the same partition under any numbering, about 0 for unrelated ones, and
@@ -42,15 +44,3 @@ def adjusted_rand_index(df: DataFrame, first: str, second: str, by: Sequence[str
             ),
         )
     )
-
-
-def first_drop(series: DataFrame, by: str, threshold: float) -> DataFrame:
-    """For each series of ``step``, ``cutoff`` and ``ari``: its values and its first low step.
-
-    ``first_low`` is the first row strictly below ``threshold``, even if later ones recover.
-    """
-    entry = F.struct("step", "cutoff", "ari")
-    return series.groupBy(by).agg(
-        F.sort_array(F.collect_list(entry))["ari"].alias("ari_series"),
-        F.min(F.when(F.col("ari") < threshold, entry)).alias("first_low"),
-    )

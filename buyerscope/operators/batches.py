@@ -7,12 +7,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from buyerscope.session import ship_package
+import buyerscope
 
 Batches = Iterator[pa.RecordBatch]
+# Gives each row of a matrix a label.
+Labeller = Callable[[np.ndarray], np.ndarray]
 # Gives each point (first argument) the index of a site (second argument).
 ChooseSite = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -29,8 +32,11 @@ MANY_SITES = 512
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with a function from this package."""
-    ship_package(df.sparkSession)
+    """``mapInArrow`` that sends the function's helpers along, so executors need no install.
+
+    The function should therefore hold plain arrays, not the models that they came from.
+    """
+    cloudpickle.register_pickle_by_value(buyerscope)
     return df.mapInArrow(function, schema)
 
 

@@ -45,9 +45,8 @@ class Density(NamedTuple):
 
 def _oriented(pairs: DataFrame, grid: Grid) -> DataFrame:
     """Each pair once, the lighter cell first, with whether their witnesses already link them."""
-    return pairs.where("if(weight = other_weight, cell < other_cell, weight < other_weight)").select(
-        "*", within_eps(squared_distance(grid.x, other(grid.x))).alias("witnessed")
-    )
+    once = pairs.where("if(weight = other_weight, cell < other_cell, weight < other_weight)")
+    return once.withColumn("witnessed", within_eps(squared_distance(grid.x, other(grid.x))))
 
 
 def _bridges(grid: Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -209,8 +208,8 @@ class Dbscan:
         x = self._grid.x
         loose_cores = self._loose_cores.select("cell", *x).toDF(*other(["cell", *x]))
         # In a dense cell every neighbour is core; in a light one it takes a second look.
-        meets_core = F.expr("other_weight >= min_samples") | within_eps(squared_distance(x, other(x)))
-        lowest = F.min(F.when(meets_core, F.col(CLUSTER)))
+        is_dense = F.expr("other_weight >= min_samples")
+        lowest = F.min(F.when(is_dense | within_eps(squared_distance(x, other(x))), F.col(CLUSTER)))
         return (
             self._contacts.join(loose_cores, "other_cell", "left")
             .join(cells.selectExpr("cell as other_cell", CLUSTER), "other_cell", "left")

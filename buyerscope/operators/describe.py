@@ -60,13 +60,13 @@ def category_spread(labelled: DataFrame, category: str) -> DataFrame:
     )
 
 
-def _leading_value(labelled: DataFrame, category: str) -> DataFrame:
+def _leading_value(labelled: DataFrame, cluster: Sequence[str], category: str) -> DataFrame:
     votes = F.when(F.isnotnull(category), F.col("count"))
     ranking = F.when(F.isnotnull(category), F.struct(-F.col("count"), category))
     return (
-        labelled.groupBy(CLUSTER, category)
+        labelled.groupBy(*cluster, category)
         .count()
-        .groupBy(CLUSTER)
+        .groupBy(*cluster)
         .agg(
             F.min_by(category, ranking).alias(f"mode_{category}"),
             (F.max(votes) / F.sum("count")).alias(f"mode_share_{category}"),
@@ -78,27 +78,29 @@ def cluster_profile(
     labelled: DataFrame,
     features: Sequence[str],
     categories: Sequence[str] = (),
+    by: Sequence[str] = (),
     times: Collection[str] = EPOCH_FEATURES,
 ) -> DataFrame:
     """Each cluster's size, share, feature ranges and leading categories.
 
-    Noise has no row but counts in the shares.
+    Noise has no row but counts in the shares. The ``by`` columns tell apart several labellings
+    of the same persons.
     """
+    cluster = [*by, CLUSTER]
     ranges = [column for name in features for column in _range_of(name, name in times)]
-    found = (
-        labelled.groupBy(CLUSTER)
-        .agg(F.count("*").alias("nb_customers"), *ranges)
-        .where(F.col(CLUSTER) != NOISE)
+    found = labelled.groupBy(*cluster).agg(
+        F.count("*").alias("size"), F.struct(*ranges).alias("ranges")
     )
-    profile = found.select(
-        CLUSTER,
+    everybody = labelled.groupBy(*by).count().select(F.max("count")).scalar()
+    profile = found.where(F.col(CLUSTER) != NOISE).select(
+        *cluster,
         F.expr(f"concat('Cluster ', {CLUSTER} + 1) as cluster_name"),
-        "nb_customers",
-        (F.col("nb_customers") / labelled.select(F.count("*")).scalar()).alias("prop_customers"),
-        *found.columns[2:],
+        F.col("size").alias("nb_customers"),
+        (F.col("size") / everybody).alias("prop_customers"),
+        "ranges.*",
     )
     for category in categories:
-        profile = profile.join(_leading_value(labelled, category), CLUSTER)
+        profile = profile.join(_leading_value(labelled, cluster, category), cluster)
     return profile
 
 

@@ -53,9 +53,9 @@ class Grid:
         off_middle = " + ".join(f"abs({x} / side - {i} - 0.5D)" for x, i in zip(self.x, self.index))
         parts = ["count(*) as weight"]
         for x, low, high in zip(self.x, self.low, self.high):
-            parts += [f"min_by({x}, off_middle) as {x}", f"min({x}) as {low}", f"max({x}) as {high}"]
+            parts += [f"min({x}) as {low}", f"max({x}) as {high}", f"min_by({x}, offset) as {x}"]
         return (
-            points.selectExpr("*", f"{off_middle} as off_middle")
+            points.selectExpr("*", f"{off_middle} as offset")
             .groupBy(*self.address, "eps", "min_samples", *also_by)
             .agg(*map(F.expr, parts))
         )

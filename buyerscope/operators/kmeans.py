@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from buyerscope.operators.batches import nearest_site, squared_distances, sum_by_label
+from buyerscope.operators.batches import Labeller, nearest_site, squared_distances, sum_by_label
 from buyerscope.operators.microclusters import coarsen, micro_clusters
 from buyerscope.operators.points import Points, Tally, tally
 
@@ -35,9 +36,9 @@ class KMeansFit(NamedTuple):
     sizes: list[int]
     inertia: float
 
-    def label(self, points: np.ndarray) -> np.ndarray:
-        """The nearest centre of each point (rows), the lowest on a tie."""
-        return nearest_site(points, self.centres)
+    def labeller(self) -> Labeller:
+        """Gives each point its nearest centre, the lowest on a tie."""
+        return partial(nearest_site, sites=self.centres)
 
 
 def _spread_out(

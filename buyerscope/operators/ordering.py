@@ -64,7 +64,10 @@ def running_total(
         df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id())
     )
     total = F.sum(amount).over(_so_far(["_slice", *by], order_by)) + F.col("_carried")
-    return _with_carry(sliced, by, amount).select(*df.columns, total.alias(name))
+    # Hashing the slice numbers would stack several slices on one task and leave others idle.
+    nb_slices = max(len(sliced.inputFiles()), 1)
+    one_each = _with_carry(sliced, by, amount).repartitionById(nb_slices, "_slice")
+    return one_each.select(*df.columns, total.alias(name))
 
 
 def number_rows(

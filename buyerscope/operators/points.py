@@ -6,7 +6,7 @@ one Spark job serves them all, so forty fits take as many passes as one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from buyerscope.functions.geometry import squared_distance_to
 from buyerscope.operators.batches import (
     Batches,
     ChooseSite,
+    Labeller,
     as_matrix,
     in_blocks,
     map_batches,
@@ -32,7 +33,7 @@ GROUP = "group"
 CLUSTER = "cluster"
 NOISE = -1
 # Summaries of more groups than this are refused rather than collected.
-MAX_GROUPS = 20_000
+MAX_GROUPS = 200_000
 
 # A group, and the sites (rows) among which its points are to be shared out.
 Request = tuple[int, np.ndarray]
@@ -205,9 +206,9 @@ def tally(
 
 
 def label_points(
-    df: DataFrame, labellers: Mapping[str, tuple[Sequence[str], Callable[[np.ndarray], np.ndarray]]]
+    df: DataFrame, labellers: Mapping[str, tuple[Sequence[str], Labeller]]
 ) -> DataFrame:
-    """Add a column for each named choice of coordinates and function that labels a matrix of them.
+    """Add a label column for each name, from a labeller and the columns that it is given.
 
     This suits many sites or many models. One small model is faster in ``nearest_centre``.
     """

@@ -164,12 +164,12 @@ class Categories:
         for column in self.columns:
             starts += [F.lit(column), F.lit(first_slot)]
             first_slot += self._outline.get(column, (0, None))[0]
-        held = self.fill(df).unpivot(key, list(self.columns), "column_name", "category_value")
-        coded = join_lookup(held, self.vocabulary, ["column_name", "category_value"], [key], "inner")
-        return coded.select(
+        entry = ["column_name", "category_value"]
+        held = self.fill(df).unpivot(key, list(self.columns), *entry)
+        return join_lookup(held, self.vocabulary, entry, [key], "inner").select(
             key,
             (F.create_map(*starts)[F.col("column_name")] + F.col("code")).alias("slot"),
-            F.concat_ws("=", "column_name", "category_value").alias("feature"),
+            F.concat_ws("=", *entry).alias("feature"),
             F.lit(1.0).alias("feature_value"),
         )
 

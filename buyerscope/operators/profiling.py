@@ -25,12 +25,13 @@ def per_column(
     return df.selectExpr(f"array({', '.join(rows)}) as measures").selectExpr("inline(measures)")
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row with the numbers of rows and columns, and the schema as text."""
+def table_shape(df: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """One row with the numbers of rows and columns, and the schema, its own by default, as text."""
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in schema or df.schema]
     return df.select(
         F.count("*").alias("nb_rows"),
-        F.lit(len(df.columns)).alias("nb_columns"),
-        F.lit(", ".join(f"{name} {kind}" for name, kind in df.dtypes)).alias("schema_text"),
+        F.lit(len(columns)).alias("nb_columns"),
+        F.lit(", ".join(columns)).alias("schema_text"),
     )
 
 

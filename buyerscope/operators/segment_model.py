@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators.agreement import adjusted_rand_index
-from buyerscope.operators.batches import nearest_site, rows_by_value
+from buyerscope.operators.batches import Labeller, nearest_site, rows_by_value
 from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.points import Points, label_points, nearest_centre
 from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names
@@ -32,9 +30,6 @@ class SegmentModel:
     centres: Sequence[Sequence[float]]
     cluster_sizes: Sequence[int] = ()
 
-    # What stands in a table in place of ``to_row`` where there is no model.
-    NO_ROW: ClassVar[tuple] = (None,) * 5
-
     @classmethod
     def fit(
         cls, df: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0
@@ -55,24 +50,28 @@ class SegmentModel:
         [row] = spark.read.schema(MODEL_SCHEMA).parquet(path).take(2)
         return cls.from_row(row)
 
-    def to_row(self) -> tuple:
-        """The values for ``MODEL_SCHEMA``."""
-        scaling = self.scaling
-        return scaling.features, scaling.means, scaling.deviations, self.centres, self.cluster_sizes
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row that holds the whole model."""
-        return small_frame(spark, [self.to_row()], MODEL_SCHEMA)
+        return small_frame(spark, [model_values(self)], MODEL_SCHEMA)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the ``z_`` columns, ``cluster`` and ``squared_distance``. Works on streams too."""
         coordinates = scaled_names(self.scaling.features)
         return nearest_centre(self.scaling.transform(df), coordinates, self.centres)
 
-    def label(self, values: np.ndarray) -> np.ndarray:
-        """The same clusters for a matrix of unscaled features, with NaN for null."""
-        scaled = (values - np.array(self.scaling.means, dtype=float)) / self.scaling.deviations
-        return nearest_site(np.nan_to_num(scaled), np.array(self.centres))
+    def labeller(self) -> Labeller:
+        """Gives the same clusters to a matrix of unscaled features, with NaN for null."""
+        means = np.array(self.scaling.means, dtype=float)
+        deviations, centres = np.array(self.scaling.deviations), np.array(self.centres)
+        return lambda values: nearest_site(np.nan_to_num((values - means) / deviations), centres)
+
+
+def model_values(model: SegmentModel | None) -> tuple:
+    """The values for ``MODEL_SCHEMA``, all null where there is no model."""
+    if model is None:
+        return (None,) * 5
+    scaling = model.scaling
+    return scaling.features, scaling.means, scaling.deviations, model.centres, model.cluster_sizes
 
 
 def fit_models(
@@ -80,7 +79,8 @@ def fit_models(
 ) -> dict[int, SegmentModel]:
     """A model for each numbered group of a stored table, all fitted in the same passes."""
     scalings = Scaling.fit_groups(df, features, group)
-    points = Points.of(scale_groups(df, features, group, scalings), key, scaled_names(features), group)
+    scaled = scale_groups(df, features, group, scalings)
+    points = Points.of(scaled, key, scaled_names(features), group)
     fits = fit_kmeans(points, [(number, k) for number in scalings], seed)
     return {
         number: SegmentModel(scalings[number], fit.centres.tolist(), fit.sizes)
@@ -88,11 +88,17 @@ def fit_models(
     }
 
 
-def _label_by_group(values: np.ndarray, models: Mapping[int, SegmentModel]) -> np.ndarray:
-    labels = np.empty(len(values), dtype=np.int32)
-    for number, rows in rows_by_value(values[:, 0].astype(int)):
-        labels[rows] = models[number].label(values[rows, 1:])
-    return labels
+def _by_group(models: Mapping[int, SegmentModel]) -> Labeller:
+    """Labels each row by the model that its first column names."""
+    labellers = {number: model.labeller() for number, model in models.items()}
+
+    def label(values: np.ndarray) -> np.ndarray:
+        labels = np.empty(len(values), dtype=np.int32)
+        for number, rows in rows_by_value(values[:, 0].astype(int)):
+            labels[rows] = labellers[number](values[rows, 1:])
+        return labels
+
+    return label
 
 
 def compare_models(
@@ -107,7 +113,7 @@ def compare_models(
         group, *(f"double(`{name}`) as `{name}`" for name in features)
     )
     labellers = {
-        name: (values.columns, partial(_label_by_group, models=models))
-        for name, models in {"earlier": earlier, "later": later}.items()
+        "earlier": (values.columns, _by_group(earlier)),
+        "later": (values.columns, _by_group(later)),
     }
     return adjusted_rand_index(label_points(values, labellers), "earlier", "later", [group])

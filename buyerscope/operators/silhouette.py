@@ -9,7 +9,8 @@ and at most their root mean square distance. Those bounds give every estimate it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +29,13 @@ from buyerscope.operators.batches import (
     squared_distances,
 )
 from buyerscope.operators.clusterings import Clusterings
+from buyerscope.operators.microclusters import MAX_SITES
 from buyerscope.operators.points import CLUSTER, GROUP
 from buyerscope.sources.schemas import DOUBLE, schema_of
 from buyerscope.sources.storage import materialize
 
 # Where the estimate lies between the bounds: only the spread across the line of sight, two of
-# three directions in a round micro-cluster, adds to the mean distance.
+# three directions in a ball-shaped micro-cluster, adds to the mean distance.
 BLEND = 2 / 3
 
 
@@ -85,7 +87,7 @@ def _score(points: np.ndarray, labels: np.ndarray, outline: _Outline) -> np.ndar
     return np.array([estimate, np.maximum(estimate - least, most - estimate)])
 
 
-def _outlines(clusterings: Clusterings, groups: list[int], size: int) -> dict[int, _Outline]:
+def _outlines(clusterings: Clusterings, groups: Sequence[int], size: int) -> dict[int, _Outline]:
     summaries = clusterings.micro_clusters(groups, size)
     outlines = {}
     for group in groups:
@@ -97,7 +99,9 @@ def _outlines(clusterings: Clusterings, groups: list[int], size: int) -> dict[in
     return outlines
 
 
-def _estimates(clusterings: Clusterings, groups: list[int], size: int, keep: list[str]) -> DataFrame:
+def _estimates(
+    clusterings: Clusterings, groups: Sequence[int], size: int, keep: list[str]
+) -> DataFrame:
     """The ``keep`` columns, ``silhouette`` and ``error_bound`` of the points of ``groups``."""
     outlines = _outlines(clusterings, groups, size)
     coordinates = clusterings.points.coordinates
@@ -134,13 +138,19 @@ def _comparable(clusterings: Clusterings) -> list[int]:
 
 
 def mean_silhouettes(clusterings: Clusterings, tolerance: float) -> dict[int, float]:
-    """The mean silhouette, within ``tolerance``, of each group that has at least two labels."""
+    """The mean silhouette, within ``tolerance``, of each group that has at least two labels.
+
+    Groups share their passes as far as their micro-clusters together may be sent to the tasks.
+    """
     means: dict[int, float] = {}
     sizes = _summary_sizes(tolerance)
     while pending := [group for group in _comparable(clusterings) if group not in means]:
-        scores = _estimates(clusterings, pending, next(sizes), [GROUP])
-        rows = scores.groupBy(GROUP).agg(F.avg("silhouette"), F.avg("error_bound")).collect()
-        means |= {group: mean for group, mean, bound in rows if bound <= tolerance}
+        size = next(sizes)
+        most_sites = size * max(len(clusterings.moments[group]) for group in pending)
+        for groups in batched(pending, max(MAX_SITES // most_sites, 1)):
+            scores = _estimates(clusterings, groups, size, [GROUP])
+            rows = scores.groupBy(GROUP).agg(F.avg("silhouette"), F.avg("error_bound")).collect()
+            means |= {group: mean for group, mean, bound in rows if bound <= tolerance}
     return means
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from buyerscope.operators.batches import close_site
+from buyerscope.operators.batches import Labeller, close_site
 from buyerscope.operators.microclusters import coarsen, micro_clusters, spread_of
 from buyerscope.operators.points import Points, Tally
 
@@ -38,8 +38,8 @@ class WardTree:
     sites: np.ndarray
     leaf_of_site: np.ndarray
 
-    def label(self, points: np.ndarray, k: int) -> np.ndarray:
-        """The cluster of each point (rows) when ``k`` groups remain."""
+    def labeller(self, k: int) -> Labeller:
+        """Gives each point its cluster when ``k`` groups remain."""
         nodes = len(self.weights)
         labels = np.zeros(nodes, dtype=int)
         for node in sorted(self.children, reverse=True):
@@ -47,7 +47,8 @@ class WardTree:
             undone = nodes - node
             labels[first] = labels[node]
             labels[second] = undone if undone < k else labels[node]
-        return labels[self.leaf_of_site[close_site(points, self.sites)]]
+        sites, label_of_site = self.sites, labels[self.leaf_of_site]
+        return lambda points: label_of_site[close_site(points, sites)]
 
     def top_levels(self, depth: int) -> list[tuple[int, int, list[float], float | None]]:
         """Place, size, centre and height of the nodes down to ``depth`` splits below the root.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.numeric import round_half_even
 from buyerscope.functions.time import shift_days
-from buyerscope.operators.agreement import first_drop
 from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.operators.history import (
     BACKTEST_DATE_SCHEMA,
@@ -31,6 +30,7 @@ from buyerscope.operators.segment_model import (
     SegmentModel,
     compare_models,
     fit_models,
+    model_values,
 )
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
@@ -131,16 +131,49 @@ def _refit(
     seed: int,
 ) -> list[tuple]:
     """Fit and compare a batch of dates. Anchors among them are added to ``frozen``."""
-    persons = materialize(_snapshots_at(history, dates))
+    # Dates past the last purchase all see the same orders, so one fit serves them.
+    end = history.span[1] + timedelta(seconds=1)
+    views = [(date.anchor, min(date.cutoff, end)) for date in dates]
+    distinct = list(dict.fromkeys(views))
+    numbers = {date: distinct.index(view) for date, view in zip(dates, views)}
+
+    persons = materialize(snapshots(history.orders, [cutoff for _, cutoff in distinct]))
     models = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
-    frozen |= {dates[n].anchor: model for n, model in models.items() if dates[n].step == 0}
-    earlier = {n: frozen[dates[n].anchor] for n in models if dates[n].anchor in frozen}
+    frozen |= {d.anchor: models[n] for d, n in numbers.items() if d.step == 0 and n in models}
+    earlier = {n: frozen[date.anchor] for date, n in numbers.items() if date.anchor in frozen}
     compared = compare_models(persons, RFMS, SNAPSHOT, earlier, models)
     agreement = dict(compared.select(SNAPSHOT, "ari").collect())
-    return [
-        (*date, agreement.get(n), *(models[n].to_row() if n in models else SegmentModel.NO_ROW))
-        for n, date in enumerate(dates)
-    ]
+    return [(*date, agreement.get(n), *model_values(models.get(n))) for date, n in numbers.items()]
+
+
+def _finished(progress: OutputFolder, dates: Sequence[BacktestDate]) -> DataFrame:
+    """The stored rows of those dates that have been fitted."""
+    stored = progress.read_finished(_PROGRESS_SCHEMA)
+    return _numbered(progress.spark, dates).join(stored, list(BacktestDate._fields))
+
+
+def _catch_up(
+    progress: OutputFolder,
+    history: History,
+    dates: Sequence[BacktestDate],
+    k: int,
+    seed: int,
+    dates_per_batch: int,
+) -> None:
+    """Fit the dates that are not in ``progress`` yet, storing each batch as it is done."""
+    nb_batches = len(finished_tables(progress.spark, progress.folder))
+    rows = _finished(progress, dates).collect() if nb_batches else []
+    done = {dates[row[SNAPSHOT]]: row for row in rows}
+    frozen = {
+        date.anchor: SegmentModel.from_row(row)
+        for date, row in done.items()
+        if date.step == 0 and row.centres
+    }
+    pending = [date for date in dates if date not in done]
+    for number, batch in enumerate(batched(pending, dates_per_batch), start=nb_batches):
+        results = _refit(history, batch, frozen, k, seed)
+        table = small_frame(progress.spark, results, _PROGRESS_SCHEMA)
+        progress.write(f"batch-{number:05d}", table.coalesce(1))
 
 
 def segment_drift(
@@ -164,24 +197,13 @@ def segment_drift(
     progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}"))
     history = History.of(tables)
     dates = history.schedule(step_days, steps)
+    _catch_up(progress, history, dates, k, seed, dates_per_batch)
 
-    def finished() -> DataFrame:
-        stored = progress.read_finished(_PROGRESS_SCHEMA)
-        return _numbered(spark, dates).join(stored, list(BacktestDate._fields))
-
-    nb_batches = len(finished_tables(spark, progress.folder))
-    done = finished().drop("cutoff").collect() if nb_batches else []
-    frozen = {row.anchor: SegmentModel.from_row(row) for row in done if row.centres and not row.step}
-    skipped = {dates[row[SNAPSHOT]] for row in done}
-    pending = [date for date in dates if date not in skipped]
-    for number, batch in enumerate(batched(pending, dates_per_batch), start=nb_batches):
-        rows = small_frame(spark, _refit(history, batch, frozen, k, seed), _PROGRESS_SCHEMA)
-        progress.write(f"batch-{number:05d}", rows.coalesce(1))
-
-    series = finished().select(
+    from_anchor = Window.partitionBy("anchor").orderBy("step")
+    series = _finished(progress, dates).select(
         *BacktestDate._fields,
         F.expr("coalesce(aggregate(cluster_sizes, 0L, (a, b) -> a + b), 0) as nb_customers"),
-        F.first("centres").over(Window.partitionBy("anchor").orderBy("step")).alias("frozen_centres"),
+        F.first("centres").over(from_anchor).alias("frozen_centres"),
         F.col("centres").alias("refit_centres"),
         "ari",
     )
@@ -189,19 +211,25 @@ def segment_drift(
 
 
 def horizons(series: DataFrame, step_days: int, threshold: float) -> DataFrame:
-    """When each anchor's agreement series first falls strictly below ``threshold``."""
-    starts = series.groupBy("anchor").agg(
-        F.min(shift_days(F.col("cutoff"), -step_days * F.col("step"))).alias("reference_date")
-    )
+    """When each anchor's agreement first falls strictly below ``threshold``, recover or not."""
+    entry = F.struct("step", "cutoff", "ari")
     nb_days = F.col("first_low.step") * step_days
-    return starts.join(first_drop(series, "anchor", threshold), "anchor").select(
-        "anchor",
-        "reference_date",
-        "ari_series",
-        F.col("first_low.cutoff").alias("obsolete_date"),
-        F.col("first_low.ari").alias("obsolete_ari"),
-        nb_days.alias("nb_days"),
-        round_half_even(nb_days / 7).alias("nb_weeks"),
+    return (
+        series.groupBy("anchor")
+        .agg(
+            F.min(shift_days(F.col("cutoff"), -step_days * F.col("step"))).alias("reference_date"),
+            F.sort_array(F.collect_list(entry))["ari"].alias("ari_series"),
+            F.min(F.when(F.col("ari") < threshold, entry)).alias("first_low"),
+        )
+        .select(
+            "anchor",
+            "reference_date",
+            "ari_series",
+            F.col("first_low.cutoff").alias("obsolete_date"),
+            F.col("first_low.ari").alias("obsolete_ari"),
+            nb_days.alias("nb_days"),
+            round_half_even(nb_days / 7).alias("nb_weeks"),
+        )
     )
 
 

@@ -65,6 +65,11 @@ PREVIEW_COLUMNS = [
     "order_purchase_timestamp",
     "total_payment_value",
 ]
+PERSON_MEASURES = {
+    "total_nb_items": "items",
+    "total_payment_value": "spend",
+    "mean_review_score": "score",
+}
 # The ranges over which items bought and money spent per person are charted.
 PERSON_RANGES = [("items", 0.0, 8.0), ("spend", 0.0, 1500.0)]
 
@@ -82,10 +87,13 @@ def _each_table(
 def table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the size of every table and how far it is from the number of orders."""
     tables = Marketplace(spark, input_dir)
-    frames = {name: tables[name] for name in RAW_SCHEMAS} | {"clean_orders": merge_orders(tables)}
-    shapes = union_labelled({n: profiling.table_shape(df) for n, df in frames.items()}, "table_name")
+    shapes = {name: profiling.table_shape(tables[name]) for name in RAW_SCHEMAS}
+    # Orders and payments alone decide which rows the cleaned table has.
+    shapes["clean_orders"] = profiling.table_shape(merge_orders(tables, ["order_id"]), CLEAN_ORDERS)
     gap = F.col("nb_rows") - tables["market_orders"].select(F.count("*")).scalar()
-    return shapes.select("table_name", "nb_rows", "nb_columns", gap.alias("row_gap"), "schema_text")
+    return union_labelled(shapes, "table_name").select(
+        "table_name", "nb_rows", "nb_columns", gap.alias("row_gap"), "schema_text"
+    )
 
 
 def column_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -99,16 +107,17 @@ def approx_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
     return _each_table(tables, RAW_SCHEMAS, profiling.estimated_distinct_counts)
 
 
-def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, input_dir: str, only_missing: bool = False) -> DataFrame:
     """Count the values still missing in each column of the cleaned orders."""
     structural = F.col("column_name").isin(STRUCTURAL_COLUMNS).alias("is_structural")
     # An order has id lists exactly if it has items, so the lists need not be built to be counted.
     cleaned = _cleaned(spark, input_dir, CLEAN_ORDERS.names).withColumns(
         {name: F.col("nb_items") for name in columns_of_type(CLEAN_ORDERS, ArrayType)}
     )
-    return profiling.null_counts(cleaned).select(
-        "column_name", "nb_null", "share_null", structural, "total_null"
-    )
+    counts = profiling.null_counts(cleaned)
+    if only_missing:
+        counts = counts.where("nb_null > 0")
+    return counts.select("column_name", "nb_null", "share_null", structural, "total_null")
 
 
 def _summarise_columns(df: DataFrame, *aggregates: Column) -> DataFrame:
@@ -215,9 +224,8 @@ def order_histograms(spark: SparkSession, input_dir: str, bins: int = BINS) -> D
 
 def customer_distributions(spark: SparkSession, input_dir: str, bins: int = BINS) -> DataFrame:
     """Show how items bought, money spent and mean review score are distributed over persons."""
-    names = {"total_nb_items": "items", "total_payment_value": "spend", "mean_review_score": "score"}
-    persons = derive_features(Marketplace(spark, input_dir), list(names))
-    persons = materialize(persons.select(*names).withColumnsRenamed(names))
+    persons = derive_features(Marketplace(spark, input_dir), list(PERSON_MEASURES))
+    persons = materialize(persons.select(*PERSON_MEASURES).withColumnsRenamed(PERSON_MEASURES))
     values = numeric_values(persons, persons.columns, "measure")
     ranges = small_frame(spark, PERSON_RANGES, "measure string, low double, high double").union(
         distributions.own_ranges(numeric_values(persons, ["score"], "measure"), ["measure"])

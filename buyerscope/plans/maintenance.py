@@ -25,6 +25,7 @@ from buyerscope.operators.segment_model import (
     SegmentModel,
     compare_models,
     fit_models,
+    model_values,
 )
 from buyerscope.plans.backtest import deployed_model
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
@@ -82,10 +83,10 @@ def _fit_months(
     compared = compare_models(persons, RFMS, SNAPSHOT, previous, fitted)
     agreement = dict(compared.select(SNAPSHOT, "ari").collect())
     for number, month in enumerate(pending):
-        model = models[month]
-        size, values = (sum(model.cluster_sizes), model.to_row()) if model else (0, SegmentModel.NO_ROW)
-        row = f"{month:%Y-%m}", month, size, agreement.get(number), *values
-        versions.write(f"{month:%Y-%m}", small_frame(versions.spark, [row], _MONTH_SCHEMA))
+        name, model = f"{month:%Y-%m}", models[month]
+        size = sum(model.cluster_sizes) if model else 0
+        row = name, month, size, agreement.get(number), *model_values(model)
+        versions.write(name, small_frame(versions.spark, [row], _MONTH_SCHEMA))
 
 
 def monthly_refit(
@@ -142,8 +143,11 @@ def upsert_customer_rfms(
     history = History.of(Marketplace(spark, input_dir))
     cutoffs = [date.cutoff for date in history.schedule(steps=steps) if date.anchor == "recent"]
     totals = order_totals(history.orders, first_cutoff_after(cutoffs).alias("step"))
+    if table.version < 0:
+        merge_batch(table, totals.where("step = 0"), 0)
     # Filed by week, so that each batch reads only its own orders.
-    weeks = OutputFolder(spark).write("weeks", totals.where(F.col("step") > table.version), ["step"])
+    unmerged = totals.where(F.col("step") > table.version)
+    weeks = OutputFolder(spark).write("weeks", unmerged, partition_by=["step"])
     for (step,) in sorted(weeks.select("step").distinct().collect()):
         merge_batch(table, weeks.where(f"step = {step}"), step)
     return table.read().select(PERSON, *RFMS, "first_step", "last_step")

@@ -23,6 +23,7 @@ __all__ = [
     "customer_key_check",
     "orphan_orders",
     "duplicate_key_report",
+    "repeat_customer_rows",
     "further_payments",
     "conflicting_reviews",
     "sample_multi_item_orders",
@@ -121,6 +122,12 @@ def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def repeat_customer_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every customer row after a person's first by id: the rows of those who came back."""
+    customers = Marketplace(spark, input_dir)["customers"]
+    return keys.duplicate_rows(customers, ["customer_unique_id"], ["customer_id"])
+
+
 def further_payments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every payment row after an order's first, telling split payments from repeats."""
     payments = Marketplace(spark, input_dir)["order_payments"]
@@ -211,10 +218,12 @@ def far_shipping_limits(
         "seller_id",
     ]
     tables = Marketplace(spark, input_dir)
-    is_far = F.col("shipping_limit_date") > timestamp_literal(datetime(last_year, 12, 31, 23, 59, 59))
+    period_end = timestamp_literal(datetime(last_year, 12, 31, 23, 59, 59))
+    is_far = F.col("shipping_limit_date") > period_end
     # Only an order with some far deadline can qualify, and that filter reaches the scan.
     items = tables["order_items"]
-    suspects = items.join(measured(items.where(is_far).select("order_id")), "order_id", "left_semi")
+    far_orders = measured(items.where(is_far).select("order_id").distinct())
+    suspects = join_lookup(items, far_orders, ["order_id"], ["order_item_id"], "left_semi")
     return orders.merge_orders(ChainMap({"order_items": suspects}, tables), columns).where(is_far)
 
 

@@ -47,6 +47,11 @@ DUPLICATE_KEYS = " union all ".join(
     for table, columns in MERGE_KEYS
 )
 
+REPEAT_CUSTOMER_ROWS = """
+select *, row_number() over (partition by customer_unique_id order by customer_id) as occurrence
+from customers qualify occurrence > 1
+"""
+
 FURTHER_PAYMENTS = """
 with numbered as (
   select order_id, (row_number() over w)::int as occurrence, * exclude (order_id),
@@ -77,7 +82,7 @@ where payment_check > 1
 
 _VERDICTS = " union all ".join(
     [f"select '{c}', {c} {PLAUSIBLE.get(c, '> 0')} from cleaned" for c in NUMERIC_COLUMNS]
-    + [f"select '{c}', {c} >= '2016-01-01' and {c} < '2019-01-01' from cleaned" for c in TIME_COLUMNS]
+    + [f"select '{c}', year({c}) in (2016, 2017, 2018) from cleaned" for c in TIME_COLUMNS]
 )
 
 RANGE_VIOLATIONS = f"""

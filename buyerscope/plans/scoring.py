@@ -1,6 +1,7 @@
 """Applying a model that already exists: who is in which segment, and what the segments are like.
 
-The centres are a parameter of every job here. The persons are scaled by their own statistics.
+A ``model`` is either the path of a stored one, such as ``segment_model``, or just centres. With
+centres alone, the persons are scaled by their own statistics.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ __all__ = [
 ]
 
 Centres = Sequence[Sequence[float]]
+Model = Centres | str
 
 # The deployed centres: standardised order count, recency, spend and satisfaction of
 # lapsed, dissatisfied, loyal, recent and big-spending buyers.
@@ -54,46 +56,56 @@ DEPLOYED_CENTRES = (
 PLOT_AXES = ["nb_orders", "total_payment_value", "last_order_time", "mean_review_score"]
 
 
+def _apply(
+    spark: SparkSession, input_dir: str, model: Model, also: Sequence[str] = ()
+) -> tuple[SegmentModel, DataFrame]:
+    persons = stored_persons(spark, input_dir, [*RFMS, *also])
+    if isinstance(model, str):
+        ready = SegmentModel.load(spark, model)
+    else:
+        ready = SegmentModel(Scaling.fit(persons, RFMS), model)
+    return ready, ready.transform(persons)
+
+
 def _labelled(
-    spark: SparkSession, input_dir: str, centres: Centres, also: Sequence[str] = ()
+    spark: SparkSession, input_dir: str, model: Model, also: Sequence[str] = ()
 ) -> DataFrame:
-    persons = stored_persons(spark, input_dir, [*RFMS, *also])
-    return SegmentModel(Scaling.fit(persons, RFMS), centres).transform(persons)
+    return _apply(spark, input_dir, model, also)[1]
 
 
-def _clustering(spark: SparkSession, input_dir: str, centres: Centres) -> Clusterings:
-    return Clusterings(Points.of(_labelled(spark, input_dir, centres), PERSON, Z_RFMS))
+def _clustering(spark: SparkSession, input_dir: str, model: Model) -> Clusterings:
+    return Clusterings(Points.of(_labelled(spark, input_dir, model), PERSON, Z_RFMS))
 
 
 def assign_segments(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give every person the nearest centre, the lowest on a tie."""
-    return _labelled(spark, input_dir, centres).select(PERSON, CLUSTER, "squared_distance")
+    return _labelled(spark, input_dir, model).select(PERSON, CLUSTER, "squared_distance")
 
 
 def segment_inertia(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Measure how tightly persons sit around the centres, per segment and in total."""
+    ready, labelled = _apply(spark, input_dir, model)
     segments = ", ".join(
         f"struct({number} as {CLUSTER}, count_if({CLUSTER} = {number}) as nb_customers,"
         f" coalesce(sum(squared_distance) filter (where {CLUSTER} = {number}), 0) as inertia,"
         " coalesce(sum(squared_distance), 0) as total_inertia)"
-        for number in range(len(centres))
+        for number in range(len(ready.centres))
     )
-    labelled = _labelled(spark, input_dir, centres)
     return labelled.selectExpr(f"array({segments}) as segments").selectExpr("inline(segments)")
 
 
 def silhouette_score(
     spark: SparkSession,
     input_dir: str,
-    centres: Centres = DEPLOYED_CENTRES,
+    model: Model = DEPLOYED_CENTRES,
     tolerance: float = 0.01,
 ) -> DataFrame:
     """Score the segmentation by its mean Euclidean silhouette over all persons."""
-    clustering = _clustering(spark, input_dir, centres)
+    clustering = _clustering(spark, input_dir, model)
     sizes = clustering.sizes(0)
     row = sum(sizes.values()), len(sizes), mean_silhouettes(clustering, tolerance).get(0)
     return small_frame(spark, [row], "nb_customers bigint, nb_clusters int, silhouette double")
@@ -102,11 +114,11 @@ def silhouette_score(
 def silhouette_profile(
     spark: SparkSession,
     input_dir: str,
-    centres: Centres = DEPLOYED_CENTRES,
+    model: Model = DEPLOYED_CENTRES,
     tolerance: float = 0.02,
 ) -> DataFrame:
     """Rank each segment's members by their silhouette, to spot weak segments and stray persons."""
-    scores = point_silhouettes(_clustering(spark, input_dir, centres), tolerance)
+    scores = point_silhouettes(_clustering(spark, input_dir, model), tolerance)
     scores = scores.select(PERSON, CLUSTER, "silhouette")
     means = scores.groupBy(CLUSTER).agg(F.avg("silhouette").alias("cluster_mean"))
     ranked = number_rows(scores, [F.desc("silhouette"), PERSON], [CLUSTER])
@@ -114,59 +126,60 @@ def silhouette_profile(
 
 
 def davies_bouldin_score(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Score the segmentation by the Davies-Bouldin index, with each segment's contribution."""
-    clustering = _clustering(spark, input_dir, centres)
+    clustering = _clustering(spark, input_dir, model)
     sizes, index = clustering.sizes(0), clustering.davies_bouldin(0)
+    separations = clustering.separations(0)
     return small_frame(
         spark,
-        [(label, sizes[label], *found, index) for label, found in clustering.separations(0).items()],
+        [(label, size, *separations[label], index) for label, size in sizes.items()],
         "cluster int, nb_customers bigint, scatter double, worst_ratio double,"
         " davies_bouldin double",
     )
 
 
 def segment_profile(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Describe each segment by its size, share, feature ranges and leading state."""
-    return describe.cluster_profile(_labelled(spark, input_dir, centres, [STATE]), RFMS, [STATE])
+    return describe.cluster_profile(_labelled(spark, input_dir, model, [STATE]), RFMS, [STATE])
 
 
 def segment_profile_formatted(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Render the segment profile as display text for a business report."""
-    return describe.format_profile(segment_profile(spark, input_dir, centres))
+    return describe.format_profile(segment_profile(spark, input_dir, model))
 
 
 def segment_histograms(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give each feature's histogram within each segment, over that segment's own range."""
-    return describe.cluster_histograms(_labelled(spark, input_dir, centres), RFMS)
+    return describe.cluster_histograms(_labelled(spark, input_dir, model), RFMS)
 
 
 def segment_state_counts(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Show how the members of each segment spread over the states."""
-    return describe.category_spread(_labelled(spark, input_dir, centres, [STATE]), STATE)
+    return describe.category_spread(_labelled(spark, input_dir, model, [STATE]), STATE)
 
 
 def segment_box_stats(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give exact box plots and outlier counts of each feature within each segment."""
-    return describe.cluster_boxes(_labelled(spark, input_dir, centres), RFMS)
+    return describe.cluster_boxes(_labelled(spark, input_dir, model), RFMS)
 
 
 def segment_bivariate(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give the joint distribution of each pair of features per segment, as grid counts."""
-    return describe.cluster_grids(_labelled(spark, input_dir, centres), PLOT_AXES)
+    return describe.cluster_grids(_labelled(spark, input_dir, model), PLOT_AXES)
 
 
 def pca_axes(spark: SparkSession, input_dir: str, components: int = 2) -> DataFrame:
@@ -186,9 +199,9 @@ def pca_axes(spark: SparkSession, input_dir: str, components: int = 2) -> DataFr
 
 
 def pca_projection(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Place every person and their segment on the two principal axes, for a map."""
-    labelled = _labelled(spark, input_dir, centres)
+    labelled = _labelled(spark, input_dir, model)
     placed = PrincipalAxes.fit(labelled, Z_RFMS).transform(labelled)
     return placed.select(PERSON, CLUSTER, "pc1", "pc2")

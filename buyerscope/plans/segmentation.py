@@ -13,7 +13,6 @@ from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.orders import merge_orders
 from buyerscope.operators.points import CLUSTER, Points, label_points, nearest_centre
 from buyerscope.operators.preprocessing import scaled_names
-from buyerscope.operators.reshape import union_labelled
 from buyerscope.operators.segment_model import SegmentModel
 from buyerscope.operators.ward import WardTree, fit_ward
 from buyerscope.plans.cleaning import CLEANING_INPUTS
@@ -183,18 +182,17 @@ def ward_segments(
     """Cut Ward's hierarchy at five and at four segments, and store ``ward_segment_profile``."""
     persons = scaled_persons(spark, input_dir)
     tree = ward_tree(persons, seed)
-    labels = {k: f"{CLUSTER}_{k}" for k in WARD_CUTS}
-    cuts = {name: (Z_RFMS, partial(tree.label, k=k)) for k, name in labels.items()}
+    cuts = {f"{CLUSTER}_{k}": (Z_RFMS, tree.labeller(k)) for k in WARD_CUTS}
     labelled = materialize(label_points(persons, cuts).drop(*Z_RFMS))
-    profiles = {
-        k: describe.cluster_profile(labelled.withColumnRenamed(name, CLUSTER), RFMS)
-        for k, name in labels.items()
-    }
-    OutputFolder(spark, output_dir).write("ward_segment_profile", union_labelled(profiles, "cut"))
-    return labelled.select(PERSON, *labels.values())
+    stacked = labelled.unpivot(RFMS, list(cuts), "cut", CLUSTER)
+    profile = describe.cluster_profile(stacked, RFMS, by=["cut"])
+    OutputFolder(spark, output_dir).write("ward_segment_profile", profile)
+    return labelled.select(PERSON, *cuts)
 
 
-def ward_dendrogram(spark: SparkSession, input_dir: str, depth: int = 4, seed: int = 0) -> DataFrame:
+def ward_dendrogram(
+    spark: SparkSession, input_dir: str, depth: int = 4, seed: int = 0
+) -> DataFrame:
     """Give the top of Ward's merge tree; node n has the children 2n and 2n + 1."""
     nodes = ward_tree(scaled_persons(spark, input_dir), seed).top_levels(depth)
     schema = "node int, nb_customers bigint, centre array<double>, height double"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators.agreement import adjusted_rand_index
 from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.customers import PERSON, STATE
+from buyerscope.operators.customers import PERSON, RFMS, STATE
 from buyerscope.operators.dbscan import SETTING, Dbscan, Density
+from buyerscope.operators.describe import cluster_profile
 from buyerscope.operators.kmeans import KMeansFit, fit_kmeans
 from buyerscope.operators.points import CLUSTER, NOISE, Points, label_points
 from buyerscope.operators.silhouette import mean_silhouettes
@@ -28,6 +28,7 @@ __all__ = [
     "dbscan_eps_scan",
     "dbscan_sweep",
     "compare_segmentations",
+    "candidate_profiles",
     "segmentation_agreement",
 ]
 
@@ -53,8 +54,7 @@ CANDIDATES = {
 
 
 def _all_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
-    persons = with_state_code(spread_persons(spark, input_dir, [STATE]))
-    return materialize(persons.select(PERSON, *SPACES["rfms_state"]))
+    return materialize(with_state_code(spread_persons(spark, input_dir, [STATE])))
 
 
 def _fit_runs(
@@ -83,8 +83,9 @@ def kmeans_sweep(
     persons = _all_coordinates(spark, input_dir)
     fits = _fit_runs(persons, runs, seed)
     spaces = [SPACES[space] for space, _ in runs.values()]
-    labelled = label_points(persons, {n: (space, fits[n].label) for n, space in zip(runs, spaces)})
-    clusterings = Clusterings(Points.in_spaces(materialize(labelled), PERSON, spaces, list(runs)))
+    labellers = {name: (space, fits[name].labeller()) for name, space in zip(runs, spaces)}
+    labelled = materialize(label_points(persons.drop(*RFMS, STATE), labellers))
+    clusterings = Clusterings(Points.in_spaces(labelled, PERSON, spaces, list(runs)))
     silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
     rows = []
     for run, ((space, k), fit) in enumerate(zip(runs.values(), fits.values())):
@@ -148,8 +149,8 @@ def _label_candidates(spark: SparkSession, input_dir: str, seed: int) -> DataFra
         lambda: density_labels(persons),
         lambda: ward_tree(persons, seed),
     )
-    labellers = {name: (SPACES[CANDIDATES[name]], fit.label) for name, fit in fits.items()}
-    labellers |= {f"ward_{k}": (Z_RFMS, partial(tree.label, k=k)) for k in WARD_CUTS}
+    labellers = {name: (SPACES[CANDIDATES[name]], fit.labeller()) for name, fit in fits.items()}
+    labellers |= {f"ward_{k}": (Z_RFMS, tree.labeller(k)) for k in WARD_CUTS}
     by_density = by_density.select(*persons.columns, F.col(CLUSTER).alias("dbscan"))
     return label_points(by_density, labellers).select(*persons.columns, *CANDIDATES)
 
@@ -182,6 +183,13 @@ def compare_segmentations(
     return output.write("candidate_comparison", comparison.coalesce(1))
 
 
+def candidate_profiles(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
+    """Describe the segments of all seven candidates, to judge which make business sense."""
+    labelled = materialize(_label_candidates(spark, input_dir, seed).select(*RFMS, *CANDIDATES))
+    stacked = labelled.unpivot(RFMS, list(CANDIDATES), "run_name", CLUSTER)
+    return cluster_profile(stacked, RFMS, by=["run_name"])
+
+
 def segmentation_agreement(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
     """Measure how far each two candidate segmentations put the same persons together."""
     pairs = ", ".join(

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from buyerscope.sources.storage import scratch_file
-
 # These suit the jobs, but no result depends on them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,9 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_ARCHIVE = "buyerscope.zip"
-_SHIPPING = threading.Lock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,20 +33,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed there."""
-    package = Path(__file__).parent
-    with _SHIPPING:
-        # Imported from an archive, the package came with --py-files and is there already.
-        if not package.is_dir() or any(f.endswith(_ARCHIVE) for f in spark.sparkContext.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(scratch_file(spark, _ARCHIVE, content.getvalue()))
-
-
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that the tail of one job does not idle the cluster."""
     with ThreadPoolExecutor(len(steps) or 1) as pool:

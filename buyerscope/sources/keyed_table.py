@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.storage import finished_tables
+from buyerscope.sources.storage import OwnFolder, finished_tables
 
 _FULL, _CHANGES = "full", "changes"
 _CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
@@ -19,7 +19,9 @@ class KeyedTable:
     An update writes only the rows that changed; after ``compact_after`` updates they are folded
     into a new full copy. Readers see a folder once its write is committed, so a stopped job
     never leaves a half-written table, and a committed version is never written again.
-    Superseded folders are left for the storage's own retention rules.
+
+    A writer clears away the folders that it wrote itself once two newer full copies exist. Those
+    of earlier runs are left to the storage's retention rules.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class KeyedTable:
         self.key = key
         self.compact_after = compact_after
         self._versions: dict[str, list[int]] = {_FULL: [], _CHANGES: []}
+        self._written: list[tuple[int, OwnFolder]] = []
         for name in finished_tables(spark, folder):
             kind, version = name.split("-")
             self._versions[kind].append(int(version))
@@ -103,8 +106,15 @@ class KeyedTable:
         rows = self.spark.read.schema(schema).parquet(*(self._path(kind, v) for v in versions))
         if keys is None:
             return rows
-        return rows.join(keys.select(self.key), self.key, "left_semi").select(*schema.names)
+        wanted = keys.select(self.key).distinct()
+        return rows.join(wanted, self.key, "left_semi").select(*schema.names)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._path(kind, version))
+        path = self._path(kind, version)
+        rows.write.mode("overwrite").parquet(path)
         self._versions[kind].append(version)
+        self._written.append((version, OwnFolder(self.spark, path)))
+        # The previous full copy stays, for readers that are still busy with it.
+        oldest_needed = self._versions[_FULL][-2:][0]
+        while self._written[0][0] < oldest_needed:
+            self._written.pop(0)[1].discard()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +63,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
-    """Write a file to a new scratch folder and return its full address."""
-    filesystem, location = _locate(spark, f"{scratch_folder(spark)}/{name}")
-    with closing(filesystem.create(location)) as stream:
-        stream.write(content)
-    return filesystem.makeQualified(location).toString()
+class OwnFolder(NamedTuple):
+    """A folder that this application has made. Nothing else is ever deleted."""
+
+    spark: SparkSession
+    path: str
+
+    def discard(self) -> None:
+        """Delete it now."""
+        filesystem, location = _locate(self.spark, self.path)
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+
+def _store(df: DataFrame, new_folder: str) -> DataFrame:
+    df.write.mode("append").parquet(new_folder)
+    return df.sparkSession.read.schema(df.schema).parquet(new_folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -76,10 +87,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors and cuts the lineage. Unlike an RDD
     checkpoint, it is columnar and tells the optimizer its true size.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark)
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for applications that never end."""
+    path = scratch_folder(df.sparkSession)
+    try:
+        yield _store(df, path)
+    finally:
+        OwnFolder(df.sparkSession, path).discard()
 
 
 class OutputFolder:

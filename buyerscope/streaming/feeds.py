@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import INPUT_SCHEMAS
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
 
 def read_feed(
-    spark: SparkSession, feed_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, feed_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in ``<feed_dir>/<table>``, in the table's declared schema."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{feed_dir}/{table}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{feed_dir}/{table}")
 
 
 def run_into(

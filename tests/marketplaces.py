@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from buyerscope.operators.orders import EXTRA_TRANSLATIONS
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.schemas import INPUT_SCHEMAS
 
@@ -27,7 +28,7 @@ AWKWARD_TEXTS = [
     "📦 ação",
     "long " * 7_000,
 ]
-CITIES = [None, "Rio", "rio", " RIO\t", "\N{NO-BREAK SPACE}rio", "Río", "São Bento", "SÃO BENTO", " "]
+CITIES = [None, "Rio", "rio", " RIO\t", "\N{NO-BREAK SPACE}rio", "Río", "São Luz", "SÃO LUZ", " "]
 MALFORMED_TIMES = [
     "2018-02-30 10:00:00",
     "31/12/2017",
@@ -95,7 +96,7 @@ def odd_rows(nb_orders=240):
 
     rows["category_translation"] = [("a", "Apples"), ("b", "éclairs"), ("c", "Apples")]
     rows["category_translation"].append(("pc_gamer", "gaming"))
-    categories = [None, "a", "A", "b", "c", "pc_gamer", "portateis_cozinha_e_preparadores_de_alimentos"]
+    categories = [None, "a", "A", "b", "c", *EXTRA_TRANSLATIONS]
     for number in range(20):
         measures = [maybe(float(draw.randrange(50))) for _ in range(6)]
         rows["products"].append((f"p{number}", draw.choice(categories), *measures, maybe(3.0)))
@@ -110,7 +111,8 @@ def odd_rows(nb_orders=240):
         state = draw.choice([None, "AA", "AA", "aa", "BB", "ÉÉ"])
         address = 1000 + int(skewed("", 8)), draw.choice(CITIES), state
         rows["customers"].append((customer, skewed("u", nb_orders), *address))
-        bought = SKIPPED_HOUR + timedelta(seconds=number % 9 and draw.randint(-20**6 // 3, 20**6 // 3))
+        offset = draw.randint(-21_000_000, 21_000_000) if number % 9 else 0
+        bought = SKIPPED_HOUR + timedelta(seconds=offset)
         later = [bought + timedelta(seconds=draw.randint(-9_000, 900_000)) for _ in range(6)]
         status = draw.choice(["delivered"] * 5 + ["Delivered", "cancelled"])
         buyer = draw.choice([customer] * 8 + ["c0", "nobody"])

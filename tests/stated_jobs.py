@@ -38,6 +38,7 @@ STATED_JOBS = {
     quality.customer_key_check: quality_sql.CUSTOMER_KEY_CHECK,
     quality.orphan_orders: quality_sql.ORPHAN_ORDERS,
     quality.duplicate_key_report: quality_sql.DUPLICATE_KEYS,
+    quality.repeat_customer_rows: quality_sql.REPEAT_CUSTOMER_ROWS,
     quality.further_payments: quality_sql.FURTHER_PAYMENTS,
     quality.conflicting_reviews: quality_sql.CONFLICTING_REVIEWS,
     quality.payment_reconciliation: quality_sql.PAYMENT_MISMATCHES,

@@ -64,7 +64,7 @@ def assert_exact_dbscan(spark, values, settings):
 def test_dbscan_counts_a_distance_of_exactly_eps_and_shares_no_border(spark):
     # The point at 2 borders both clusters of the second setting and must not join them.
     values = np.array([[4, 3.5, 3, 3.25, 2, 1, 0.5, 0, 0.75, 10, 11, 12, 30.0]]).T
-    assert_exact_dbscan(spark, values, [Density(1, 3), Density(1, 4), Density(1, 1), Density(1, 99)])
+    assert_exact_dbscan(spark, values, [Density(1, min_samples) for min_samples in (3, 4, 1, 99)])
 
 
 def test_dbscan_is_exact_on_skewed_points_with_the_plans_of_large_tables(large_spark, monkeypatch):
@@ -97,7 +97,8 @@ def test_dbscan_refuses_a_radius_of_zero(spark):
 def test_components_of_a_long_path_a_hub_and_a_pair(spark, small_graph):
     path = np.random.default_rng(0).permutation(200).tolist()
     edges = [*zip(path, path[1:]), *((500, n) for n in range(300, 400)), (900, 901), (900, 901)]
-    found = connected_components(materialize(small_frame(spark, edges, "a long, b long")), small_graph)
+    stored = materialize(small_frame(spark, edges, "a long, b long"))
+    found = connected_components(stored, small_graph)
     members = found.toPandas().groupby("component").node.apply(set)
     assert sorted(members, key=len) == [{900, 901}, {500, *range(300, 400)}, set(path)]
     assert all(component in nodes for component, nodes in members.items())
@@ -150,8 +151,8 @@ def test_nearest_centre_takes_the_lowest_on_a_tie(spark):
 def test_ward_tree_of_four_points(spark):
     tree = fit_ward(as_points(spark, LINE))
     assert list(tree.heights.values()) == pytest.approx([1, 2, 6.363961])
-    assert tree.label(LINE, 2).tolist() in ([0, 0, 1, 1], [1, 1, 0, 0])
-    assert sorted(tree.label(LINE, 9)) == [0, 1, 2, 3]
+    assert tree.labeller(2)(LINE).tolist() in ([0, 0, 1, 1], [1, 1, 0, 0])
+    assert sorted(tree.labeller(9)(LINE)) == [0, 1, 2, 3]
     assert [row[:2] for row in tree.top_levels(1)] == [(1, 4), (2, 2), (3, 2)]
 
 
@@ -167,7 +168,7 @@ def test_ward_on_a_summary_is_as_tight_as_the_exact_tree(spark):
     tree = fit_ward(as_points(spark, values), summary_size=700)
     exact = brute_force.ward_heights(values)
     for k in range(2, 6):
-        found = brute_force.inertia(values, tree.label(values, k))
+        found = brute_force.inertia(values, tree.labeller(k)(values))
         assert found <= 1.15 * brute_force.ward_inertia(exact, k)
 
 
@@ -210,7 +211,8 @@ def test_adjusted_rand_index_of_known_labellings(spark):
         "one row": ([0], [3], 1),
     }
     rows = [(name, *pair) for name, (a, b, _) in cases.items() for pair in zip(a, b)]
-    found = adjusted_rand_index(small_frame(spark, rows, "name string, p int, q int"), "p", "q", ["name"])
+    labels = small_frame(spark, rows, "name string, p int, q int")
+    found = adjusted_rand_index(labels, "p", "q", ["name"])
     expected = {name: ari for name, (_, _, ari) in cases.items()}
     assert {row.name: row.ari for row in found.collect()} == pytest.approx(expected)
 

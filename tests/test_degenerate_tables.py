@@ -48,7 +48,10 @@ EXPECTED = {
     ("twins", "silhouette_profile"): {"silhouette": [None] * 3, "row_rank": [1, 2, 3]},
     ("twins", "davies_bouldin_score"): {"scatter": [0], "davies_bouldin": [None]},
     ("twins", "segment_migration"): {"from_cluster": [-1], "share": [1]},
-    ("twins", "segment_stability"): {"nb_customers": [3] * 16 + [0] * 11 + [3] * 5, "ari": [1] * 32},
+    ("twins", "segment_stability"): {
+        "nb_customers": [3] * 16 + [0] * 11 + [3] * 5,
+        "ari": [1] * 32,
+    },
     ("brief", "monthly_refit"): {"nb_customers": [0, 0, 0, 9], "ari_previous": [None] * 4},
     ("twins", "maintenance_horizon"): {"ari_series": [[None] * 16] * 2, "nb_days": [None] * 2},
     ("brief", "upsert_customer_rfms"): {"first_step": [11] * 5 + [12] * 4},

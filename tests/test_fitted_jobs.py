@@ -28,7 +28,7 @@ class Sample:
         self.points = self.spaces["rfms"]
         self.between = {name: brute_force.distances(x, x) for name, x in self.spaces.items()}
         self.deployed = brute_force.nearest(self.points, DEPLOYED_CENTRES)
-        self.orders = self.sql(f"select * replace (paid::double as paid) from ({features_sql.COUNTED_ORDERS})")
+        self.orders = self.sql(features_sql.COUNTED_ORDERS).astype({"paid": float})
 
     def sql(self, text):
         return run_sql(self.folder, text).to_pandas()
@@ -208,6 +208,12 @@ def test_comparison_scores_the_labels_of_the_single_jobs(case, result, sample, c
         sample.assert_scores(row, space, labels)
 
 
+@job("candidate_profiles")
+def test_every_candidate_is_described(case, result, sample, candidates):
+    for name, (_, labels) in candidates.items():
+        sample.assert_profile(result(case)[result(case).run_name == name], labels)
+
+
 @job("segmentation_agreement")
 def test_agreement_covers_every_pair_of_candidates(case, result, candidates):
     assert len(result(case)) == 21
@@ -295,15 +301,17 @@ def test_each_month_is_compared_with_the_one_before(case, result, sample):
             before = months.iloc[row.Index - 1]
             as_then = brute_force.standardise(values, sample.snapshot(before.cutoff))
             earlier = brute_force.nearest(as_then, matrix(before.centres))
-            assert row.ari_previous == pytest.approx(brute_force.adjusted_rand_index(earlier, labels))
+            agreement = brute_force.adjusted_rand_index(earlier, labels)
+            assert row.ari_previous == pytest.approx(agreement)
 
 
 @job("split_customers")
 def test_halves_are_alike(case, result, sample):
     first, second = (sample.points[result(case).half == half] for half in (1, 2))
-    assert len(first) + len(second) == len(sample.points)
-    assert abs(len(first) - len(second)) <= 5 * np.sqrt(len(sample.points))
-    assert np.abs(first.mean(axis=0) - second.mean(axis=0)).max() <= 10 / np.sqrt(len(sample.points))
+    size = len(sample.points)
+    assert len(first) + len(second) == size
+    assert abs(len(first) - len(second)) <= 5 * np.sqrt(size)
+    assert np.abs(first.mean(axis=0) - second.mean(axis=0)).max() <= 10 / np.sqrt(size)
 
 
 @job("sample_multi_item_orders")

@@ -1,7 +1,6 @@
 """Column expressions at their edges, in a session whose time zone has summer time."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F

@@ -50,7 +50,7 @@ def test_numbering_spreads_a_hot_group_and_counts_null_as_a_group(skewed):
     numbered = number_rows(skewed, [F.desc("id")], ["k"])
     plain = F.expr("bigint(row_number() over (partition by k order by id desc)) as row_rank")
     assert_same_table(numbered, skewed.select("*", plain))
-    assert largest_task_share(numbered.where("row_rank > 0")) < 0.8
+    assert largest_task_share(numbered.where("row_rank > 0")) < 0.5
 
 
 def test_nulls_sort_last_in_both_directions(spark):
@@ -78,7 +78,7 @@ def test_random_draws_depend_on_the_seed_and_not_on_the_row_order(spark):
 
 def test_an_order_can_lose_its_only_review(spark):
     records = enumerate([("r1", "o1"), ("r1", "o2"), ("r2", "o2")])
-    rows = [{"row_seq": n, "review_id": review, "order_id": order} for n, (review, order) in records]
+    rows = [{"row_seq": n, "review_id": r, "order_id": o} for n, (r, o) in records]
     kept = orders.single_reviews(raw_frame(spark, "order_reviews", rows))
     assert kept.select("review_id", "order_id").collect() == [("r1", "o1")]
 
@@ -167,8 +167,8 @@ def test_code_is_zero_when_nobody_has_a_category(spark):
 
 def test_profile_leaves_noise_out_of_the_rows_but_in_the_shares(spark):
     rows = [(0, 1.0, "x"), (0, None, None), (1, None, None), (-1, 9.0, "x")]
-    profile = cluster_profile(small_frame(spark, rows, "cluster int, v double, c string"), ["v"], ["c"])
-    assert sorted(profile.collect()) == [
+    labelled = small_frame(spark, rows, "cluster int, v double, c string")
+    assert sorted(cluster_profile(labelled, ["v"], ["c"]).collect()) == [
         (0, "Cluster 1", 2, 0.5, 1.0, 1.0, 1.0, "x", 0.5),
         (1, "Cluster 2", 1, 0.25, None, None, None, None, None),
     ]

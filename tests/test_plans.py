@@ -30,7 +30,8 @@ def test_id_lists_are_built_only_where_they_are_returned(spark, tiny_dir, plan_o
 
 
 def test_far_deadlines_are_filtered_in_the_scan(spark, tiny_dir, plan_of):
-    assert "GreaterThan(shipping_limit_date" in plan_of(quality.far_shipping_limits(spark, tiny_dir))
+    plan = plan_of(quality.far_shipping_limits(spark, tiny_dir))
+    assert "GreaterThan(shipping_limit_date" in plan
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large_spark, tiny_dir, plan_of):

@@ -16,6 +16,7 @@ from buyerscope.plans import (
     features,
     maintenance,
     maintenance_sql,
+    scoring,
     segmentation,
     updates,
     updates_sql,
@@ -84,6 +85,15 @@ def test_keyed_table_versions(spark, tmp_path):
     assert state(version=1, keys=small_frame(spark, [[1], [3]], "k int")) == {1: "a", 3: "d"}
 
 
+def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
+    rows = small_frame(spark, [[1]], "k int")
+    KeyedTable(spark, str(tmp_path), rows.schema, "k").replace(rows, 0)
+    later_run = KeyedTable(spark, str(tmp_path), rows.schema, "k")
+    for version in 1, 2, 3:
+        later_run.replace(rows, version)
+    assert sorted(int(folder.name[-1]) for folder in tmp_path.iterdir()) == [0, 2, 3]
+
+
 def test_cleaning_refuses_a_table_with_a_missing_or_retyped_column(spark, tmp_path):
     folder = write_marketplace(tmp_path, {})
     path = tmp_path / "geolocation.parquet"
@@ -129,17 +139,24 @@ def test_the_backtest_fits_only_unfinished_dates(spark, tiny_dir, tmp_path, monk
 def test_a_stored_anchor_model_labels_later_persons(spark, tiny_dir, tmp_path):
     backtest.fit_anchor_models(spark, tiny_dir, str(tmp_path))
     model = SegmentModel.load(spark, str(tmp_path / "anchor_models" / "middle"))
-    labels = [row.cluster for row in model.transform(features.customer_rfms(spark, tiny_dir)).collect()]
+    labels = model.transform(features.customer_rfms(spark, tiny_dir)).toPandas().cluster
     assert len(labels) > sum(model.cluster_sizes) and set(labels) <= set(range(5))
 
 
+def test_scoring_with_the_stored_model_repeats_its_labels(spark, tiny_dir, tmp_path):
+    fitted = segmentation.segment_customers(spark, tiny_dir, str(tmp_path))
+    scored = scoring.assign_segments(spark, tiny_dir, str(tmp_path / "segment_model"))
+    assert_same_table(scored.select(PERSON, "cluster"), fitted.select(PERSON, "cluster"))
+
+
 def test_one_snapshot_can_be_read_alone(spark, tiny_dir, tmp_path):
     everything = backtest.rfms_snapshots(spark, tiny_dir, str(tmp_path), steps=1)
     alone = spark.read.parquet(str(tmp_path / "rfms_snapshots" / "anchor=recent" / "step=1"))
-    assert_same_table(alone, everything.where("anchor = 'recent' and step = 1").select(alone.columns))
+    expected = everything.where("anchor = 'recent' and step = 1").drop("anchor", "step")
+    assert_same_table(alone, expected)
 
 
-def test_the_monthly_refit_publishes_only_when_all_is_stored(spark, tiny_dir, tmp_path, monkeypatch):
+def test_the_monthly_refit_publishes_only_when_complete(spark, tiny_dir, tmp_path, monkeypatch):
     output = OutputFolder(spark, str(tmp_path))
     stop_at_call(monkeypatch, OutputFolder, "write", 2)
     with pytest.raises(Stop):

@@ -27,7 +27,8 @@ def deliver(tmp_path):
         for name, rows in tables.items():
             folder = tmp_path / "feed" / name
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+            number = len(list(folder.iterdir()))
+            pq.write_table(arrow_table(name, rows), folder / f"{number}.parquet")
 
     return put
 
