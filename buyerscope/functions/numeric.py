@@ -34,9 +34,10 @@ def most_frequent(value: Column | str) -> Column:
     return F.mode(value, deterministic=True)
 
 
-def seeded_uniform(key: Column | str, seed: int) -> Column:
-    """A random draw in [0, 1) that depends only on the key and the seed.
+def seeded_uniform(key: Column | str, seed: int, purpose: str) -> Column:
+    """A random draw in [0, 1) that depends only on the key, the seed and its purpose.
 
-    Unlike ``rand``, it is the same under any row order, partitioning or task retry.
+    Unlike ``rand``, it is the same under any row order, partitioning or task retry. Draws for
+    different purposes are independent even under the same seed.
     """
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), key), 11) / float(2**53)

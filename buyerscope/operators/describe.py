@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions import formatting
@@ -145,3 +145,31 @@ def cluster_grids(labelled: DataFrame, features: Sequence[str], bins: int = BINS
     )
     cells = labelled.select(CLUSTER, *places).selectExpr(CLUSTER, f"inline(array({pairs}))")
     return cells.dropna().groupBy(*cells.columns).agg(F.count("*").alias("nb_customers"))
+
+
+def cluster_contrasts(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far each cluster's mean of each feature is from everybody's, skipping nulls.
+
+    ``contrast`` is that gap in standard deviations. ``explained_share`` is the part of the
+    feature's variance that lies between the clusters. Both are null for a constant feature.
+    """
+    feature = Window.partitionBy("feature")
+
+    def overall(value: Column) -> Column:
+        return F.sum(F.col("nb_values") * value).over(feature) / F.sum("nb_values").over(feature)
+
+    gap = F.col("mean_value") - F.col("overall_mean")
+    variance = overall(F.col("variance") + gap * gap)
+    return (
+        numeric_values(labelled, features, "feature", [CLUSTER])
+        .groupBy(CLUSTER, "feature")
+        .agg(
+            F.count("*").alias("nb_values"),
+            F.avg("value").alias("mean_value"),
+            F.var_pop("value").alias("variance"),
+        )
+        .withColumn("overall_mean", overall(F.col("mean_value")))
+        .withColumn("contrast", F.try_divide(gap, F.sqrt(variance)))
+        .withColumn("explained_share", F.try_divide(overall(gap * gap), variance))
+        .drop("variance")
+    )

@@ -23,6 +23,7 @@ from buyerscope.sources.storage import materialize
 SNAPSHOT = "snapshot"
 RFMS_INPUTS = ["customers", "market_orders", "order_payments", "order_reviews"]
 
+ANCHORS = ("middle", "recent")
 # A backtest runs this many steps of this many days.
 STEPS, STEP_DAYS = 16, 7
 # The recent backtest starts this many days before the last purchase.
@@ -146,7 +147,7 @@ class History:
         first, last = self.span
         if first is None:
             return {}
-        return {"middle": first + (last - first) / 2, "recent": last - timedelta(RECENT_DAYS)}
+        return dict(zip(ANCHORS, (first + (last - first) / 2, last - timedelta(RECENT_DAYS))))
 
     def schedule(self, step_days: int = STEP_DAYS, steps: int = STEPS) -> list[BacktestDate]:
         """The anchors and the dates that follow each."""

@@ -1,59 +1,68 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Size checks, and joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.sources.literals import small_frame
 from buyerscope.sources.storage import materialize
 
-ROWS_PER_SALT = 500_000
+# Of the keys too large for one task, this many of the largest are salted.
 MAX_HOT_KEYS = 10_000
+# A key that just fills a task shows up about this often in the sample that looks for hot keys.
+SIGHTINGS_PER_TASK = 200
+TYPICAL_ROW_BYTES = 128
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+def _bytes_setting(df: DataFrame, name: str) -> int:
+    text = df.sparkSession.conf.get(name).lower().removesuffix("b")
+    power = "kmgtp".find(text[-1]) + 1
+    return int(text[:-1] if power else text) * 1024**power
+
+
 def input_bytes(df: DataFrame) -> int:
-    """The size of everything that a DataFrame reads. No job is run."""
+    """The size of the tables that a DataFrame reads, as Spark knows it without running a job."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.computeStats().sizeInBytes()) for table in tables.values())
 
 
 def is_small(df: DataFrame) -> bool:
     """Whether a DataFrame that multiplies no rows is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(df) <= limit
+    return input_bytes(df) <= _bytes_setting(df, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def join_salted(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """A left, inner, semi or anti shuffle join that spreads each hot key over several tasks.
+def measured(df: DataFrame) -> DataFrame:
+    """Store what is left of large tables after a filter or aggregate, so that its size is known."""
+    return df if is_small(df) else materialize(df)
+
+
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread an input too small for Spark to split, ahead of work that is heavy per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df
 
-    Only the lookup rows of hot keys are replicated. The salt is a hash of the ``spread_by``
-    columns, not a random number, so a retried task sends each row where its first attempt did.
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that would overfill a task, with the number of ``_salts`` that each needs.
+
+    The sample only decides how the work is spread. It never changes the result of a join.
     """
-    hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot_keys, list(on), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
-    )
-    replicated = lookup.join(hot_keys, list(on), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    task_bytes = _bytes_setting(facts, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_rows = task_bytes / TYPICAL_ROW_BYTES
+    share = min(SIGHTINGS_PER_TASK / task_rows, 1.0)
+    counted = (
+        facts.select(*on)
+        .sample(share, seed=0)
+        .groupBy(*on)
+        .agg(F.ceil(F.count("*") / (share * task_rows)).alias("_salts"))
     )
-    return spread.drop("_salts").join(replicated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    rows = counted.where("_salts > 1").orderBy(F.desc("_salts")).take(MAX_HOT_KEYS)
+    return small_frame(facts.sparkSession, rows, counted.schema) if rows else None
 
 
 def join_lookup(
@@ -63,18 +72,26 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join possibly skewed facts to a lookup: by broadcast if it is small, else salted."""
+    """A left, inner, semi or anti join of possibly skewed facts to a lookup.
+
+    A small lookup is broadcast. Otherwise each hot key of the facts is spread over several tasks
+    and only its lookup rows are replicated. The salt is a hash of the ``spread_by`` columns, not
+    a random number, so a retried task sends each row where its first attempt did. Exact copies
+    therefore share a salt; adaptive execution splits those by their input file.
+    """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return join_salted(facts, lookup, on, spread_by, how)
-
-
-def measured(summary: DataFrame) -> DataFrame:
-    """Store the aggregate of a large table, so that ``join_lookup`` sees its own size."""
-    return summary if is_small(summary) else materialize(summary)
-
-
-def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread an input too small for Spark to split, ahead of work that is heavy per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df
+    hot_keys = _hot_keys(facts, on)
+    if hot_keys is None:
+        return facts.join(lookup, list(on), how)
+    # As a struct, a null key can be hot too.
+    key = F.struct(*on).alias("_key")
+    salts = F.broadcast(hot_keys.select(key, "_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key).join(salts, "_key", "left").fillna({"_salts": 1})
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), "_salts"))
+    replicated = salted(lookup, F.expr("explode(sequence(0, _salts - 1))"))
+    return spread.join(replicated, [*on, "_salt"], how).drop("_salt")

@@ -88,10 +88,11 @@ def flag_orphans(parents: DataFrame, children: DataFrame, key: str, name: str) -
 def sample_repeated_keys(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """All rows of ``size`` keys drawn at random from those on more than one row."""
     repeated = df.groupBy(key).count().where("count > 1")
-    drawn = repeated.orderBy(seeded_uniform(key, seed), key).limit(size)
+    drawn = repeated.orderBy(seeded_uniform(key, seed, "sample"), key).limit(size)
     return df.join(F.broadcast(drawn), key, "left_semi")
 
 
 def seeded_split(df: DataFrame, key: str, fraction: float = 0.5, seed: int = 0) -> DataFrame:
     """Add ``half``: 1 with probability ``fraction``, else 2. A key keeps it as the table grows."""
-    return df.withColumn("half", F.when(seeded_uniform(key, seed) < fraction, 1).otherwise(2))
+    in_first = seeded_uniform(key, seed, "split") < fraction
+    return df.withColumn("half", F.when(in_first, 1).otherwise(2))

@@ -47,11 +47,10 @@ def _draw_sites(
 ) -> dict[int, np.ndarray]:
     """Up to ``size`` distinct points of each group, by priority sampling on a hash of the key."""
     chance = F.expr("1 / _size + coalesce(try_divide(_squared, _squares), 0)")
+    turn = seeded_uniform(points.key, seed, "sites") / chance
     drawn = (
         distances_to_mean(points, moments)
-        .select(
-            GROUP, *points.coordinates, (seeded_uniform(points.key, seed) / chance).alias("_turn")
-        )
+        .select(GROUP, *points.coordinates, turn.alias("_turn"))
         # Between size and twice as many rows are expected to pass, so little is shuffled.
         .where(F.col("_turn") < max(size, 64))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(GROUP).orderBy("_turn")))

@@ -39,8 +39,10 @@ class SegmentModel:
         return models.get(0, cls(Scaling.without_rows(features), []))
 
     @classmethod
-    def from_row(cls, row: Row) -> SegmentModel:
-        """Restore a model from a row that has the columns of ``MODEL_SCHEMA``."""
+    def from_row(cls, row: Row) -> SegmentModel | None:
+        """Undo ``model_values``."""
+        if row.features is None:
+            return None
         scaling = Scaling(tuple(row.features), tuple(row.means), tuple(row.deviations))
         return cls(scaling, row.centres, row.cluster_sizes)
 

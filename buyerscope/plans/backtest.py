@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buyerscope.functions.numeric import round_half_even
+from buyerscope.functions.numeric import money_sum, round_half_even
 from buyerscope.functions.time import shift_days
 from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.operators.history import (
+    ANCHORS,
     BACKTEST_DATE_SCHEMA,
     RFMS_INPUTS,
     SNAPSHOT,
@@ -25,6 +27,7 @@ from buyerscope.operators.history import (
 )
 from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.preprocessing import Scaling
+from buyerscope.operators.reshape import union_all
 from buyerscope.operators.segment_model import (
     MODEL_SCHEMA,
     SegmentModel,
@@ -34,6 +37,7 @@ from buyerscope.operators.segment_model import (
 )
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
+from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.storage import OutputFolder, finished_tables, materialize
@@ -45,7 +49,9 @@ __all__ = [
     "segment_drift",
     "maintenance_horizon",
     "segment_stability",
+    "feature_drift",
     "segment_migration",
+    "segment_repurchase",
 ]
 
 # A frozen model is obsolete once its agreement with a refitted one falls below this.
@@ -124,56 +130,46 @@ def fit_anchor_models(
 
 
 def _refit(
-    history: History,
-    dates: Sequence[BacktestDate],
-    frozen: dict[str, SegmentModel],
-    k: int,
-    seed: int,
-) -> list[tuple]:
-    """Fit and compare a batch of dates. Anchors among them are added to ``frozen``."""
+    history: History, dates: Sequence[BacktestDate], frozen: SegmentModel | None, k: int, seed: int
+) -> list[tuple[SegmentModel | None, float | None]]:
+    """Each date's model and its agreement with ``frozen``, or with step 0 if that is among them."""
     # Dates past the last purchase all see the same orders, so one fit serves them.
-    end = history.span[1] + timedelta(seconds=1)
-    views = [(date.anchor, min(date.cutoff, end)) for date in dates]
-    distinct = list(dict.fromkeys(views))
-    numbers = {date: distinct.index(view) for date, view in zip(dates, views)}
-
-    persons = materialize(snapshots(history.orders, [cutoff for _, cutoff in distinct]))
+    views = [min(date.cutoff, history.span[1] + timedelta(seconds=1)) for date in dates]
+    cutoffs = sorted(set(views))
+    persons = materialize(snapshots(history.orders, cutoffs))
     models = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
-    frozen |= {d.anchor: models[n] for d, n in numbers.items() if d.step == 0 and n in models}
-    earlier = {n: frozen[date.anchor] for date, n in numbers.items() if date.anchor in frozen}
+    frozen = models.get(0) if dates[0].step == 0 else frozen
+    earlier = dict.fromkeys(models, frozen) if frozen else {}
     compared = compare_models(persons, RFMS, SNAPSHOT, earlier, models)
     agreement = dict(compared.select(SNAPSHOT, "ari").collect())
-    return [(*date, agreement.get(n), *model_values(models.get(n))) for date, n in numbers.items()]
+    return [(models.get(number), agreement.get(number)) for number in map(cutoffs.index, views)]
 
 
-def _finished(progress: OutputFolder, dates: Sequence[BacktestDate]) -> DataFrame:
-    """The stored rows of those dates that have been fitted."""
-    stored = progress.read_finished(_PROGRESS_SCHEMA)
-    return _numbered(progress.spark, dates).join(stored, list(BacktestDate._fields))
-
-
-def _catch_up(
+def _replay(
     progress: OutputFolder,
     history: History,
     dates: Sequence[BacktestDate],
     k: int,
     seed: int,
     dates_per_batch: int,
-) -> None:
-    """Fit the dates that are not in ``progress`` yet, storing each batch as it is done."""
+) -> DataFrame:
+    """The stored rows of one anchor's dates, after fitting those that are not there yet."""
+
+    def finished() -> DataFrame:
+        stored = progress.read_finished(_PROGRESS_SCHEMA)
+        return stored.join(_numbered(progress.spark, dates), list(BacktestDate._fields), "semi")
+
     nb_batches = len(finished_tables(progress.spark, progress.folder))
-    rows = _finished(progress, dates).collect() if nb_batches else []
-    done = {dates[row[SNAPSHOT]]: row for row in rows}
-    frozen = {
-        date.anchor: SegmentModel.from_row(row)
-        for date, row in done.items()
-        if date.step == 0 and row.centres
-    }
-    pending = [date for date in dates if date not in done]
+    models = {row.step: SegmentModel.from_row(row) for row in finished().collect()}
+    pending = [date for date in dates if date.step not in models]
     for number, batch in enumerate(batched(pending, dates_per_batch), start=nb_batches):
-        results = _refit(history, batch, frozen, k, seed)
-        table = small_frame(progress.spark, results, _PROGRESS_SCHEMA)
+        rows = []
+        for date, (model, ari) in zip(batch, _refit(history, batch, models.get(0), k, seed)):
+            models[date.step] = model
+            rows.append((*date, ari, *model_values(model)))
+        table = small_frame(progress.spark, rows, _PROGRESS_SCHEMA)
         progress.write(f"batch-{number:05d}", table.coalesce(1))
+    return finished()
 
 
 def segment_drift(
@@ -194,13 +190,17 @@ def segment_drift(
     tables = Marketplace(spark, input_dir)
     output = OutputFolder(spark, output_dir)
     stamp = f"{tables.fingerprint(RFMS_INPUTS)}-k{k}-seed{seed}"
-    progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}"))
     history = History.of(tables)
-    dates = history.schedule(step_days, steps)
-    _catch_up(progress, history, dates, k, seed, dates_per_batch)
+    schedule = history.schedule(step_days, steps)
+
+    def backtest_from(anchor: str) -> DataFrame:
+        progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}/{anchor}"))
+        dates = [date for date in schedule if date.anchor == anchor]
+        return _replay(progress, history, dates, k, seed, dates_per_batch)
 
+    backtests = side_by_side(spark, *(partial(backtest_from, anchor) for anchor in ANCHORS))
     from_anchor = Window.partitionBy("anchor").orderBy("step")
-    series = _finished(progress, dates).select(
+    series = union_all(backtests).select(
         *BacktestDate._fields,
         F.expr("coalesce(aggregate(cluster_sizes, 0L, (a, b) -> a + b), 0) as nb_customers"),
         F.first("centres").over(from_anchor).alias("frozen_centres"),
@@ -276,29 +276,79 @@ def segment_stability(
     )
 
 
+def feature_drift(
+    spark: SparkSession, input_dir: str, step_days: int = STEP_DAYS, steps: int = STEPS
+) -> DataFrame:
+    """Show which feature ages a frozen model: how its mean and spread move after each anchor.
+
+    ``mean_shift`` and ``deviation_ratio`` are in units of the anchor's deviation.
+    """
+    history = History.of(Marketplace(spark, input_dir))
+    dates = history.schedule(step_days, steps)
+    scalings = Scaling.fit_groups(_snapshots_at(history, dates), RFMS, SNAPSHOT)
+    rows = []
+    for number, now in scalings.items():
+        date = dates[number]
+        if date.step and (then := scalings.get(number - date.step)):
+            learned = zip(RFMS, now.means, now.deviations, then.means, then.deviations)
+            rows += [(*date, *values) for values in learned]
+    schema = "feature string, mean_value double, deviation double, m double, d double"
+    return (
+        small_frame(spark, rows, f"{BACKTEST_DATE_SCHEMA}, {schema}")
+        .selectExpr("*", "(mean_value - m) / d as mean_shift", "deviation / d as deviation_ratio")
+        .drop("m", "d")
+    )
+
+
 def deployed_model(history: History, centres: Centres = DEPLOYED_CENTRES) -> SegmentModel:
     """The given centres with the scaling of mid-history."""
     return SegmentModel(Scaling.fit(history.totals("middle"), RFMS), centres)
 
 
+def _then_and_now(spark: SparkSession, input_dir: str, centres: Centres) -> DataFrame:
+    """Each person's segment, orders and spend at mid-history (``from_``) and today (``to_``)."""
+    history = History.of(Marketplace(spark, input_dir))
+    cutoffs = {"from": history.anchors.get("middle", datetime.min), "to": datetime.max}
+    scored = deployed_model(history, centres).transform(
+        snapshots(history.orders, list(cutoffs.values()))
+    )
+    return scored.groupBy(PERSON).agg(
+        *(
+            F.expr(f"max({name}) filter (where {SNAPSHOT} = {number}) as {prefix}_{name}")
+            for number, prefix in enumerate(cutoffs)
+            for name in (CLUSTER, "nb_orders", "total_payment_value")
+        )
+    )
+
+
 def segment_migration(
     spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Count the moves between segments since mid-history; newcomers come from segment -1."""
-    history = History.of(Marketplace(spark, input_dir))
-    middle = history.anchors.get("middle", datetime.min)
-    then_and_now = snapshots(history.orders, [middle, datetime.max])
-
-    def segment_at(number: int) -> Column:
-        return F.max(F.when(F.col(SNAPSHOT) == number, F.col(CLUSTER)).otherwise(NEWCOMER))
-
     same_origin = F.sum("nb_customers").over(Window.partitionBy("from_cluster"))
     return (
-        deployed_model(history, centres)
-        .transform(then_and_now)
-        .groupBy(PERSON)
-        .agg(segment_at(0).alias("from_cluster"), segment_at(1).alias("to_cluster"))
+        _then_and_now(spark, input_dir, centres)
+        .fillna({"from_cluster": NEWCOMER})
         .groupBy("from_cluster", "to_cluster")
         .agg(F.count("*").alias("nb_customers"))
         .withColumn("share", F.col("nb_customers") / same_origin)
     )
+
+
+def segment_repurchase(
+    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+) -> DataFrame:
+    """Test whether segments foretell anything: what their mid-history members bought since."""
+    later_orders = F.col("to_nb_orders") - F.col("from_nb_orders")
+    later_spend = F.col("to_total_payment_value") - F.col("from_total_payment_value")
+    return (
+        _then_and_now(spark, input_dir, centres)
+        .where("from_cluster is not null")
+        .groupBy(F.col("from_cluster").alias(CLUSTER))
+        .agg(
+            F.count("*").alias("nb_customers"),
+            F.avg((later_orders > 0).cast("int")).alias("share_returning"),
+            F.sum(later_orders).alias("nb_later_orders"),
+            money_sum(later_spend).alias("later_payment_value"),
+        )
+    )

@@ -1,5 +1,6 @@
 """The results of the backtest jobs that fit no model, in DuckDB SQL."""
 
+from buyerscope.operators.customers import RFMS
 from buyerscope.plans.cleaning_sql import CLEANED_ORDERS
 from buyerscope.plans.features_sql import (
     COUNTED_ORDERS,
@@ -80,3 +81,29 @@ from (select coalesce(earlier.cluster, -1) as from_cluster, today.cluster as to_
       from ({nearest_sql(FROZEN_SCALED_RFMS)}) today
       left join ({nearest_sql(_SCALED_THEN)}) earlier using (customer_unique_id) group by all)
 """
+
+REPURCHASE = f"""
+select cluster, count(*) as nb_customers, count(orders) / count(*) as share_returning,
+       coalesce(sum(orders), 0)::bigint as nb_later_orders,
+       coalesce(sum(spend), 0)::decimal(18, 2) as later_payment_value
+from ({nearest_sql(_SCALED_THEN)})
+left join (select customer_unique_id, count(*) as orders, sum(paid) as spend
+           from ({COUNTED_ORDERS}) where order_purchase_timestamp >= ({MIDDLE_OF_HISTORY})
+           group by all) using (customer_unique_id)
+group by cluster
+"""
+
+_BY_FEATURE = " union all ".join(
+    f"select anchor, step, cutoff, '{name}' as feature, m_{name} as mean_value,"
+    f" d_{name} as deviation from learned"
+    for name in RFMS
+)
+
+FEATURE_DRIFT = f"""
+with learned as materialized ({statistics_sql(SNAPSHOTS, "anchor, step, cutoff")}),
+listed as ({_BY_FEATURE})
+select later.*, (later.mean_value - frozen.mean_value) / frozen.deviation as mean_shift,
+       later.deviation / frozen.deviation as deviation_ratio
+from listed later join listed frozen using (anchor, feature)
+where later.step > 0 and frozen.step = 0
+"""

@@ -106,7 +106,7 @@ def monthly_refit(
     history = History.of(Marketplace(spark, input_dir))
     months = history.month_starts()
     models = {
-        datetime.strptime(row.month, "%Y-%m"): SegmentModel.from_row(row) if row.centres else None
+        datetime.strptime(row.month, "%Y-%m"): SegmentModel.from_row(row)
         for row in versions.read_finished(_MONTH_SCHEMA).collect()
     }
     if pending := [month for month in months if month not in models]:

@@ -99,7 +99,7 @@ def orphan_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     flagged = tables["market_orders"]
     for children, flag in ("order_items", "lacks_items"), ("order_payments", "lacks_payment"):
         flagged = keys.flag_orphans(flagged, tables[children], "order_id", flag)
-    orphans = flagged.where("lacks_items or lacks_payment")
+    orphans = measured(flagged.where("lacks_items or lacks_payment"))
     return join_lookup(orphans, tables["customers"], ["customer_id"], ["order_id"]).select(
         "order_id",
         "customer_unique_id",
@@ -153,11 +153,11 @@ def conflicting_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the review records that share a review or an order, and which of them survive."""
     tables = Marketplace(spark, input_dir)
     reviews = tables["order_reviews"]
-    conflicts = reviews
+    conflicts = reviews.select("row_seq", "review_id", "order_id", "review_score")
     for key, name in ("review_id", "nb_same_review"), ("order_id", "nb_same_order"):
         repeated = reviews.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
         conflicts = join_lookup(conflicts, measured(repeated), [key], ["row_seq"]).fillna({name: 1})
-    conflicts = conflicts.where("nb_same_review > 1 or nb_same_order > 1")
+    conflicts = measured(conflicts.where("nb_same_review > 1 or nb_same_order > 1"))
     for table, key in ("market_orders", "order_id"), ("customers", "customer_id"):
         conflicts = join_lookup(conflicts, tables[table], [key], ["row_seq"])
     dropped = keys.flag_orphans(conflicts, orders.single_reviews(reviews), "row_seq", "is_dropped")
@@ -178,8 +178,9 @@ def sample_multi_item_orders(
 ) -> DataFrame:
     """Draw a few orders with several item rows and show all their rows, for inspection."""
     tables = Marketplace(spark, input_dir)
-    drawn = keys.sample_repeated_keys(tables["order_items"], "order_id", size, seed)
-    products = orders.translate(tables["products"], tables["category_translation"])
+    drawn = measured(keys.sample_repeated_keys(tables["order_items"], "order_id", size, seed))
+    sold = tables["products"].join(drawn.select("product_id").distinct(), "product_id", "left_semi")
+    products = orders.translate(sold, tables["category_translation"])
     return orders.describe_items(drawn, products).select(*drawn.columns, orders.CATEGORY)
 
 

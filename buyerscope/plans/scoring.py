@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators import describe
 from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.customers import PERSON, RFMS, STATE
+from buyerscope.operators.customers import NUMERIC_FEATURES, PERSON, RFMS, STATE
 from buyerscope.operators.ordering import number_rows
 from buyerscope.operators.pca import PrincipalAxes
 from buyerscope.operators.points import CLUSTER, Points
@@ -32,6 +32,8 @@ __all__ = [
     "davies_bouldin_score",
     "segment_profile",
     "segment_profile_formatted",
+    "segment_personas",
+    "segment_contrasts",
     "segment_histograms",
     "segment_state_counts",
     "segment_box_stats",
@@ -52,6 +54,13 @@ DEPLOYED_CENTRES = (
     (-0.2, 0.7, -0.2, 0.5),
     (0.2, 0.1, 3.5, 0.0),
 )
+# What a segment is called whose mean of a feature is clearly low, near the average or clearly high.
+TRAITS = {
+    "nb_orders": ("rare", "occasional", "frequent"),
+    "last_order_time": ("lapsed", "fairly recent", "recent"),
+    "total_payment_value": ("low spend", "ordinary spend", "high spend"),
+    "mean_review_score": ("dissatisfied", "fairly satisfied", "satisfied"),
+}
 # The order in which features are paired up as the axes of scatter plots.
 PLOT_AXES = ["nb_orders", "total_payment_value", "last_order_time", "mean_review_score"]
 
@@ -154,6 +163,32 @@ def segment_profile_formatted(
     return describe.format_profile(segment_profile(spark, input_dir, model))
 
 
+def segment_personas(
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES, margin: float = 0.35
+) -> DataFrame:
+    """Put each segment into words, which stay comparable when a refit renumbers the segments.
+
+    A trait is clearly low or high beyond ``margin`` standard deviations from the average.
+    """
+    words = []
+    for name, (low, average, high) in TRAITS.items():
+        mean = F.avg(f"z_{name}")
+        words.append(F.when(mean < -margin, low).when(mean > margin, high).otherwise(average))
+    return (
+        _labelled(spark, input_dir, model)
+        .groupBy(CLUSTER)
+        .agg(F.count("*").alias("nb_customers"), F.concat_ws(", ", *words).alias("persona"))
+    )
+
+
+def segment_contrasts(
+    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+) -> DataFrame:
+    """Show what sets each segment apart on all numeric features, fitted on or not."""
+    others = [name for name in NUMERIC_FEATURES if name not in RFMS]
+    return describe.cluster_contrasts(_labelled(spark, input_dir, model, others), NUMERIC_FEATURES)
+
+
 def segment_histograms(
     spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:

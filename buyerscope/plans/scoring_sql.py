@@ -2,12 +2,17 @@
 
 from itertools import combinations
 
-from buyerscope.operators.customers import RFMS
+from buyerscope.operators.customers import NUMERIC_FEATURES, RFMS
 from buyerscope.plans.cleaning_sql import most_frequent_sql
 from buyerscope.plans.exploration_sql import BIN_SQL, box_sql, histogram_sql, range_sql
 from buyerscope.plans.features import Z_RFMS
-from buyerscope.plans.features_sql import CUSTOMER_RFMS, FIRST_ADDRESSES, SCALED_RFMS
-from buyerscope.plans.scoring import DEPLOYED_CENTRES, PLOT_AXES
+from buyerscope.plans.features_sql import (
+    CUSTOMER_FEATURES,
+    CUSTOMER_RFMS,
+    FIRST_ADDRESSES,
+    SCALED_RFMS,
+)
+from buyerscope.plans.scoring import DEPLOYED_CENTRES, PLOT_AXES, TRAITS
 
 
 def nearest_sql(scaled: str) -> str:
@@ -106,3 +111,29 @@ select cluster, x.feature as feature_x, y.feature as feature_y, x.bin as bin_x,
 from placed x join placed y using (customer_unique_id, cluster)
 where (x.feature, y.feature) in {tuple(combinations(PLOT_AXES, 2))} group by all
 """
+
+_WORDS = ", ".join(
+    f"{list(words)}[1 + (avg(z_{name}) >= -0.35)::int + (avg(z_{name}) > 0.35)::int]"
+    for name, words in TRAITS.items()
+)
+
+SEGMENT_PERSONAS = f"""
+with {_MEMBERS}
+select cluster, count(*) as nb_customers, concat_ws(', ', {_WORDS}) as persona
+from members group by cluster
+"""
+
+SEGMENT_CONTRASTS = f"""
+with numbers as (
+  select cluster, {", ".join(f"{name}::double as {name}" for name in NUMERIC_FEATURES)}
+  from ({CUSTOMER_FEATURES}) join ({ASSIGNED_SEGMENTS}) using (customer_unique_id)),
+cells as materialized (
+  select *, avg(v) over (partition by cluster, feature) as own_mean
+  from (unpivot numbers on columns(* exclude (cluster)) into name feature value v)),
+overall as (
+  select feature, avg(v) as overall_mean, nullif(var_pop(v), 0) as total, var_pop(own_mean) as apart
+  from cells group by all)
+select cluster, feature, count(*) as nb_values, avg(v) as mean_value, overall_mean,
+       (avg(v) - overall_mean) / sqrt(total) as contrast, apart / total as explained_share
+from cells join overall using (feature) group by cluster, feature, overall_mean, total, apart
+"""

@@ -14,6 +14,7 @@ from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.customers import PERSON, RFMS, STATE
 from buyerscope.operators.dbscan import SETTING, Dbscan, Density
 from buyerscope.operators.describe import cluster_profile
+from buyerscope.operators.keys import seeded_split
 from buyerscope.operators.kmeans import KMeansFit, fit_kmeans
 from buyerscope.operators.points import CLUSTER, NOISE, Points, label_points
 from buyerscope.operators.silhouette import mean_silhouettes
@@ -25,6 +26,7 @@ from buyerscope.sources.storage import OutputFolder, materialize
 
 __all__ = [
     "kmeans_sweep",
+    "kmeans_replication",
     "dbscan_eps_scan",
     "dbscan_sweep",
     "compare_segmentations",
@@ -102,6 +104,23 @@ def kmeans_sweep(
     )
 
 
+def kmeans_replication(
+    spark: SparkSession, input_dir: str, ks: Sequence[int] = SWEPT_K, seed: int = 0
+) -> DataFrame:
+    """Tell for each k whether the segments are real: do fits on two random halves agree?"""
+    persons = seeded_split(spread_persons(spark, input_dir), PERSON, seed=seed)
+    points = Points.of(persons, PERSON, Z_RFMS, "half")
+    fits = fit_kmeans(points, [(half, k) for half in (1, 2) for k in ks], seed)
+    ks = [k for k in ks if (1, k) in fits and (2, k) in fits]
+    if not ks:
+        return small_frame(spark, [], "k int, nb_customers bigint, ari double")
+    labellers = {f"by_{half}_{k}": (Z_RFMS, fit.labeller()) for (half, k), fit in fits.items()}
+    pairs = ", ".join(f"struct({k} as k, by_1_{k} as first, by_2_{k} as second)" for k in ks)
+    labels = label_points(persons.select(*Z_RFMS), labellers).selectExpr(f"inline(array({pairs}))")
+    agreement = adjusted_rand_index(labels, "first", "second", ["k"])
+    return agreement.selectExpr("k", "nb_rows as nb_customers", "ari")
+
+
 def dbscan_eps_scan(
     spark: SparkSession,
     input_dir: str,

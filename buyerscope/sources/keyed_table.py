@@ -51,14 +51,15 @@ class KeyedTable:
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of a version, the newest by default; with ``keys``, only those keys."""
         full, pending = self._parts(self.version if version is None else version)
-        rows = self._scan(_FULL, full, self.schema, keys)
+        rows = self._scan(_FULL, full, self.schema)
         if not pending:
-            return rows
-        changes = self._scan(_CHANGES, pending, StructType([*self.schema, *_CHANGE_FIELDS]), keys)
-        newest = F.max_by(F.struct(*self.schema.names, "_deleted"), "_version").alias("row")
-        current = changes.groupBy(self.key).agg(newest).select("row.*").where("not _deleted")
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-        return current.drop("_deleted").unionByName(untouched)
+            return rows if keys is None else self._among(rows, keys)
+        changes = self._scan(_CHANGES, pending, StructType([*self.schema, *_CHANGE_FIELDS]))
+        if keys is None:
+            untouched = rows.join(changes.select(self.key), self.key, "left_anti")
+            return self._newest(changes).unionByName(untouched)
+        everything = changes.union(rows.selectExpr("*", "false", "-1L"))
+        return self._newest(self._among(everything, keys))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. A version that is already there changes nothing."""
@@ -98,16 +99,18 @@ class KeyedTable:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}-{version:012d}"
 
-    def _scan(
-        self, kind: str, versions: list[int], schema: StructType, keys: DataFrame | None
-    ) -> DataFrame:
+    def _scan(self, kind: str, versions: list[int], schema: StructType) -> DataFrame:
         if not versions:
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*(self._path(kind, v) for v in versions))
-        if keys is None:
-            return rows
+        return self.spark.read.schema(schema).parquet(*(self._path(kind, v) for v in versions))
+
+    def _among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         wanted = keys.select(self.key).distinct()
-        return rows.join(wanted, self.key, "left_semi").select(*schema.names)
+        return rows.join(wanted, self.key, "left_semi").selectExpr(*rows.columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(self.key).agg(F.expr("max_by(struct(*), _version) as row"))
+        return newest.select("row.*").where("not _deleted").drop("_deleted", "_version")
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         path = self._path(kind, version)

@@ -73,6 +73,8 @@ STATED_JOBS = {
     scoring.segment_inertia: scoring_sql.SEGMENT_INERTIA,
     scoring.davies_bouldin_score: scoring_sql.DAVIES_BOULDIN,
     scoring.segment_profile: scoring_sql.SEGMENT_PROFILE,
+    scoring.segment_personas: scoring_sql.SEGMENT_PERSONAS,
+    scoring.segment_contrasts: scoring_sql.SEGMENT_CONTRASTS,
     scoring.segment_histograms: scoring_sql.SEGMENT_HISTOGRAMS,
     scoring.segment_state_counts: scoring_sql.SEGMENT_STATES,
     scoring.segment_box_stats: scoring_sql.SEGMENT_BOXES,
@@ -81,5 +83,7 @@ STATED_JOBS = {
     backtest.rfms_snapshots: backtest_sql.SNAPSHOTS,
     backtest.segment_stability: backtest_sql.STABILITY,
     backtest.segment_migration: backtest_sql.MIGRATION,
+    backtest.segment_repurchase: backtest_sql.REPURCHASE,
+    backtest.feature_drift: backtest_sql.FEATURE_DRIFT,
     maintenance.upsert_customer_rfms: maintenance_sql.WEEKLY_RFMS,
 }

@@ -1,5 +1,6 @@
 """The jobs that fit, estimate or draw at random, against brute force on the sample tables."""
 
+from datetime import timedelta
 from functools import cached_property
 from itertools import combinations
 
@@ -11,10 +12,12 @@ from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.plans import backtest_sql, cleaning_sql, features_sql, scoring_sql
 from buyerscope.plans.scoring import DEPLOYED_CENTRES
 from buyerscope.plans.segmentation import SPACES
+from buyerscope.plans.selection import kmeans_replication
 from buyerscope.sources.schemas import RAW_SCHEMAS
 from tests import brute_force
 from tests.ahead import run_ahead
 from tests.comparing import run_sql
+from tests.marketplaces import SKIPPED_HOUR, plain_rows, write_marketplace
 
 
 class Sample:
@@ -120,6 +123,18 @@ def test_sweep_scores_follow_from_sound_centres(case, result, sample):
         sample.assert_scores(row, row.feature_set, labels)
 
 
+def test_only_the_planted_number_of_segments_replicates(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    kinds = [(0, 10, 5), (300, 10, 1), (300, 900, 5)]
+    purchases = [
+        (f"u{n}", SKIPPED_HOUR + timedelta(rng.normal(day)), f"{rng.normal(spend, 3):.2f}", score)
+        for n, (day, spend, score) in enumerate(kinds * 100)
+    ]
+    folder = write_marketplace(tmp_path, plain_rows(purchases))
+    agreement = {row.k: row.ari for row in kmeans_replication(spark, folder, [3, 10]).collect()}
+    assert agreement[3] == 1 and agreement[10] < 0.9
+
+
 @job("dbscan_segments")
 def test_density_segments_are_exact(case, result, sample):
     labels, is_core = brute_force.dbscan(sample.between["rfms"], 1.5, 50)

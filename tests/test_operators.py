@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerscope.operators import distributions, keys, orders
 from buyerscope.operators.correlation import pairwise_correlations
 from buyerscope.operators.describe import cluster_profile
-from buyerscope.operators.joins import join_salted
+from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.order_updates import parse_updates
 from buyerscope.operators.ordering import number_rows, preview, sort_rows
 from buyerscope.operators.preprocessing import Categories, Scaling
@@ -37,13 +37,14 @@ def skewed(large_spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_salted_join_equals_the_plain_one(large_spark, skewed, how):
     lookup = large_spark.range(40).selectExpr("id % 30 as k", "id as payload")
-    salted = join_salted(skewed, lookup, ["k"], ["id"], how, rows_per_salt=100)
+    salted = join_lookup(skewed, lookup, ["k"], ["id"], how)
     assert_same_table(salted, skewed.join(lookup, "k", how))
 
 
-def test_salted_join_spreads_a_hot_key(large_spark, skewed):
-    lookup = large_spark.range(70).selectExpr("id as k")
-    assert largest_task_share(join_salted(skewed, lookup, ["k"], ["id"], rows_per_salt=100)) < 0.5
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salted_join_spreads_a_hot_key(large_spark, skewed, hot_key):
+    facts, lookup = skewed.replace({0: hot_key}, subset="k"), large_spark.range(70).toDF("k")
+    assert largest_task_share(join_lookup(facts, lookup, ["k"], ["id"])) < 0.5
 
 
 def test_numbering_spreads_a_hot_group_and_counts_null_as_a_group(skewed):

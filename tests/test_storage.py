@@ -127,12 +127,20 @@ def test_the_report_resumes_after_a_stop_and_starts_over_on_new_input(spark, tmp
 
 def test_the_backtest_fits_only_unfinished_dates(spark, tiny_dir, tmp_path, monkeypatch):
     uninterrupted = backtest.segment_drift(spark, tiny_dir, step_days=30, steps=2)
-    calls = stop_at_call(monkeypatch, backtest, "_refit", 2)
-    options = {"step_days": 30, "steps": 2, "dates_per_batch": 4}
+    refit, fitted = backtest._refit, []
+
+    def stop_once(history, dates, *rest):
+        fitted.append([(date.anchor, date.step) for date in dates])
+        if fitted.count([("recent", 2)]) == 1 and dates[0][:2] == ("recent", 2):
+            raise Stop
+        return refit(history, dates, *rest)
+
+    monkeypatch.setattr(backtest, "_refit", stop_once)
+    options = {"step_days": 30, "steps": 2, "dates_per_batch": 2}
     with pytest.raises(Stop):
         backtest.segment_drift(spark, tiny_dir, str(tmp_path), **options)
     resumed = backtest.segment_drift(spark, tiny_dir, str(tmp_path), **options)
-    assert [len(dates) for _, dates, *_ in calls] == [4, 2, 2]
+    assert fitted[4:] == [[("recent", 2)]]
     assert_same_table(resumed, uninterrupted)
 
 
