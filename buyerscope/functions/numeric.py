@@ -25,8 +25,12 @@ def money_sum(amount: Column | str) -> Column:
 
 
 def money_mean(amount: Column | str) -> Column:
-    """The unrounded mean of an amount; ``avg`` of a decimal would stop at six places."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    """The double nearest to the mean of an amount.
+
+    ``avg`` of a decimal would stop at six places. Whole cents are exact as doubles, so only the
+    division rounds, and the mean of equal prices is that price.
+    """
+    return F.try_divide((F.sum(amount) * 100).cast("double"), F.count(amount) * 100)
 
 
 def most_frequent(value: Column | str) -> Column:

@@ -14,7 +14,9 @@ _OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 
 def normalize_text(text: Column) -> Column:
     """Lower-case without outer white space; ``trim`` would miss tabs and no-break spaces."""
-    return F.lower(F.regexp_replace(text, _OUTER_SPACE, ""))
+    # Without a collation, the case rules would be those of the JVM's locale.
+    trimmed = F.collate(F.regexp_replace(text, _OUTER_SPACE, ""), "UNICODE")
+    return F.collate(F.lower(trimmed), "UTF8_BINARY").cast("string")
 
 
 def mark_absent(value: Column) -> Column:

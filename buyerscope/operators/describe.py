@@ -5,11 +5,12 @@ The inputs have a ``cluster`` column and unscaled features.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
 from buyerscope.functions import formatting
 from buyerscope.functions.numeric import money_mean
@@ -43,10 +44,12 @@ REPORT_FORMATS = {
 }
 
 
-def _range_of(name: str, is_time: bool) -> list[Column]:
-    value = F.col(name)
-    mean, high, low = money_mean(value), F.max(value), F.min(value)
-    if is_time:
+def _range_of(field: StructField) -> list[Column]:
+    name, value = field.name, F.col(field.name)
+    mean, high, low = F.avg(value), F.max(value), F.min(value)
+    if isinstance(field.dataType, DecimalType):
+        mean = money_mean(value)
+    elif name in EPOCH_FEATURES:
         mean, high, low = mean_timestamp(value), from_epoch_seconds(high), from_epoch_seconds(low)
     return [mean.alias(f"mean_{name}"), high.alias(f"max_{name}"), low.alias(f"min_{name}")]
 
@@ -79,7 +82,6 @@ def cluster_profile(
     features: Sequence[str],
     categories: Sequence[str] = (),
     by: Sequence[str] = (),
-    times: Collection[str] = EPOCH_FEATURES,
 ) -> DataFrame:
     """Each cluster's size, share, feature ranges and leading categories.
 
@@ -87,7 +89,7 @@ def cluster_profile(
     of the same persons.
     """
     cluster = [*by, CLUSTER]
-    ranges = [column for name in features for column in _range_of(name, name in times)]
+    ranges = [column for name in features for column in _range_of(labelled.schema[name])]
     found = labelled.groupBy(*cluster).agg(
         F.count("*").alias("size"), F.struct(*ranges).alias("ranges")
     )

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from buyerscope.functions.constants import constant
 from buyerscope.functions.numeric import MONEY
 from buyerscope.functions.time import timestamp_literal, to_epoch_seconds
 from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
@@ -102,21 +103,21 @@ def first_cutoff_after(cutoffs: Sequence[datetime]) -> Column:
 def snapshots(orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     """Each person's features at each cutoff, whose index is in ``snapshot``.
 
-    Orders are summed once per person and period between cutoffs, and the sums carried forward,
-    so no shuffle grows with the number of cutoffs. Only the purchase time is compared: a
-    review counts even if it was answered after the cutoff.
+    Orders are summed once per person and period between cutoffs. Each state of a person is stored
+    once and repeated on reading, so neither shuffles nor storage grow with the number of cutoffs.
+    Only the purchase time is compared: a review counts even if it was answered after the cutoff.
     """
     by_time = sorted(range(len(cutoffs)), key=cutoffs.__getitem__)
     period = first_cutoff_after(sorted(cutoffs)).alias("period")
     periods = order_totals(orders, period).where("period is not null").groupBy(PERSON, "period")
     in_time = Window.partitionBy(PERSON).orderBy("period")
     length = F.lead("period", 1, len(cutoffs)).over(in_time) - F.col("period")
-    valid_at = F.slice(F.lit(by_time).cast("array<int>"), F.col("period") + 1, length)
-    return (
-        over_all_cores(periods.agg(*_combined()), PERSON)
-        .select(PERSON, *_combined(in_time), valid_at.alias("valid_at"))
-        .select(F.explode("valid_at").alias(SNAPSHOT), PERSON, *RFMS)
+    states = over_all_cores(periods.agg(*_combined()), PERSON).select(
+        PERSON, *_combined(in_time), "period", length.alias("length")
     )
+    stored = materialize(states.select(PERSON, *RFMS, "period", "length"))
+    valid_at = F.slice(constant(by_time, "array<int>"), F.col("period") + 1, "length")
+    return stored.select(F.explode(valid_at).alias(SNAPSHOT), PERSON, *RFMS)
 
 
 @dataclass(frozen=True)

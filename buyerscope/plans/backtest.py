@@ -40,7 +40,7 @@ from buyerscope.plans.segmentation import SEGMENTS
 from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
-from buyerscope.sources.storage import OutputFolder, finished_tables, materialize
+from buyerscope.sources.storage import OutputFolder, finished_tables
 
 __all__ = [
     "backtest_schedule",
@@ -114,7 +114,7 @@ def fit_anchor_models(
     output = OutputFolder(spark, output_dir)
     history = History.of(Marketplace(spark, input_dir))
     dates = history.schedule(steps=0)
-    persons = materialize(_snapshots_at(history, dates))
+    persons = _snapshots_at(history, dates)
     rows = []
     for number, model in fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed).items():
         anchor, _, cutoff = dates[number]
@@ -136,7 +136,7 @@ def _refit(
     # Dates past the last purchase all see the same orders, so one fit serves them.
     views = [min(date.cutoff, history.span[1] + timedelta(seconds=1)) for date in dates]
     cutoffs = sorted(set(views))
-    persons = materialize(snapshots(history.orders, cutoffs))
+    persons = snapshots(history.orders, cutoffs)
     models = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
     frozen = models.get(0) if dates[0].step == 0 else frozen
     earlier = dict.fromkeys(models, frozen) if frozen else {}

@@ -34,7 +34,7 @@ from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, schema_of
-from buyerscope.sources.storage import OutputFolder, materialize
+from buyerscope.sources.storage import OutputFolder
 
 __all__ = ["freeze_deployed_model", "monthly_refit", "upsert_customer_rfms"]
 
@@ -75,7 +75,7 @@ def _fit_months(
     seed: int,
 ) -> None:
     """Fit the ``pending`` months together, add them to ``models`` and store each."""
-    persons = materialize(snapshots(history.orders, pending))
+    persons = snapshots(history.orders, pending)
     fitted = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
     models |= {month: fitted.get(number) for number, month in enumerate(pending)}
     before = dict(zip(sorted(models)[1:], map(models.get, sorted(models))))
@@ -99,7 +99,8 @@ def monthly_refit(
     """Refit at each recent month start, keep every model and publish the latest segments.
 
     Models go to ``monthly_models/<yyyy-MM>``, where finished months are skipped, and labels to
-    ``current_segments``, where readers see a month only once it is whole.
+    ``current_segments``, where readers see a month only once it is whole. A stored month is
+    final, so run this when the month's orders are in.
     """
     output = OutputFolder(spark, output_dir)
     versions = OutputFolder(spark, output.path("monthly_models"))

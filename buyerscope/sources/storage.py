@@ -113,7 +113,7 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of any earlier one of that name, and read it back."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
             self.path(name), partitionBy=list(partition_by)
         )
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)

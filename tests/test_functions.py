@@ -49,6 +49,12 @@ def test_most_frequent_skips_nulls_and_takes_the_smallest_on_a_tie(spark):
     assert dict(modes.collect()) == {1: "Z", 2: None}
 
 
+def test_the_mean_of_equal_prices_is_that_price(spark):
+    prices = spark.range(21_000).selectExpr("cast(id % 3000 / 100 as decimal(18, 2)) as price")
+    means = prices.groupBy("price").agg(numeric.money_mean("price")).collect()
+    assert all(float(price) == mean for price, mean in means)
+
+
 def test_mean_timestamp_rounds_down(spark):
     mean = spark.range(-2, 0).select(time.mean_timestamp(F.col("id")).cast("string"))
     assert mean.first()[0] == "1969-12-31 23:59:58"
