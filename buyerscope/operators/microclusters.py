@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.functions.geometry import squared_distance
@@ -32,14 +32,15 @@ MAX_SITES = 1_500_000
 def distances_to_mean(points: Points, moments: Mapping[int, Moments]) -> DataFrame:
     """The rows of the given groups with ``_size``, ``_squares`` and their ``_squared`` distance."""
     means = [f"_mean{i}" for i in range(len(points.coordinates))]
-    summary = small_frame(
-        points.rows.sparkSession,
-        [(group, m.size, m.squares, *m.mean) for group, m in moments.items()],
-        f"`{GROUP}` long, _size long, _squares double, {', '.join(f'{m} double' for m in means)}",
-    )
-    return points.rows.join(F.broadcast(summary), GROUP).withColumn(
-        "_squared", squared_distance(points.coordinates, means)
-    )
+    names = ["_size", "_squares", *means]
+    rows = [(group, float(m.size), m.squares, *m.mean.tolist()) for group, m in moments.items()]
+    if len(rows) == 1:
+        known = points.rows_of(moments).withColumns(dict(zip(names, map(F.lit, rows[0][1:]))))
+    else:
+        schema = ", ".join([f"`{GROUP}` long", *(f"{name} double" for name in names)])
+        summary = small_frame(points.rows.sparkSession, rows, schema)
+        known = points.rows.join(F.broadcast(summary), GROUP)
+    return known.withColumn("_squared", squared_distance(points.coordinates, means))
 
 
 def _draw_sites(
@@ -47,14 +48,16 @@ def _draw_sites(
 ) -> dict[int, np.ndarray]:
     """Up to ``size`` distinct points of each group, by priority sampling on a hash of the key."""
     chance = F.expr("1 / _size + coalesce(try_divide(_squared, _squares), 0)")
-    turn = seeded_uniform(points.key, seed, "sites") / chance
+    first_in_turn = F.slice(F.sort_array(F.collect_list("site")), 1, size)
     drawn = (
         distances_to_mean(points, moments)
-        .select(GROUP, *points.coordinates, turn.alias("_turn"))
-        # Between size and twice as many rows are expected to pass, so little is shuffled.
+        .withColumn("_turn", seeded_uniform(points.key, seed, "sites") / chance)
+        # The chances add up to 2, so about twice ``size`` rows pass, however large the group.
         .where(F.col("_turn") < max(size, 64))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(GROUP).orderBy("_turn")))
-        .where(F.col("_rank") <= size)
+        .select(GROUP, F.struct("_turn", *points.coordinates).alias("site"))
+        .groupBy(GROUP)
+        .agg(first_in_turn.alias("sites"))
+        .select(GROUP, F.inline("sites"))
         .toArrow()
     )
     values = as_matrix(drawn, points.coordinates)

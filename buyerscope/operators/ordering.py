@@ -65,8 +65,8 @@ def running_total(
     )
     total = F.sum(amount).over(_so_far(["_slice", *by], order_by)) + F.col("_carried")
     # Hashing the slice numbers would stack several slices on one task and leave others idle.
-    nb_slices = max(len(sliced.inputFiles()), 1)
-    one_each = _with_carry(sliced, by, amount).repartitionById(nb_slices, "_slice")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_each = _with_carry(sliced, by, amount).repartitionById(tasks, "_slice")
     return one_each.select(*df.columns, total.alias(name))
 
 

@@ -109,7 +109,7 @@ def segment_report(
         partial(output.stage, name, fitted, partial(build, labelled, RFMS))
         for name, build in descriptions.items()
     ]
-    return side_by_side(spark, *steps)[0]
+    return side_by_side(spark, *steps)[0].orderBy(CLUSTER)
 
 
 def kmeans_rfm_segments(
