@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators import orders
+from buyerscope.session import side_by_side
 from buyerscope.sources.marketplace import Marketplace, Tables
 from buyerscope.sources.schemas import RAW_SCHEMAS
 from buyerscope.sources.storage import OutputFolder
@@ -93,8 +94,11 @@ def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     tables = Marketplace(spark, input_dir)
     tables.check(CLEANING_INPUTS)
     output = OutputFolder(spark, output_dir)
-    cleaned = output.write("clean_orders", orders.merge_orders(tables))
-    output.write("cleaning_report", removal_counts(tables))
+    cleaned, _ = side_by_side(
+        spark,
+        lambda: output.write("clean_orders", orders.merge_orders(tables)),
+        lambda: output.write("cleaning_report", removal_counts(tables)),
+    )
     return cleaned
 
 

@@ -13,7 +13,7 @@ from buyerscope.session import side_by_side
 from buyerscope.sources.csv_files import read_csv, read_fields, write_csv
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS
-from buyerscope.sources.storage import OutputFolder
+from buyerscope.sources.storage import OutputFolder, materialize
 
 __all__ = ["ingest_raw_csv", "export_clean_orders_csv", "reload_clean_orders_csv"]
 
@@ -35,16 +35,19 @@ def ingest_raw_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Load the nine ``<table>.csv`` exports into typed tables and report what arrived.
 
     ``output_dir`` then serves as the input folder of all other jobs. A missing column or a
-    malformed value stops the load.
+    malformed value stops the load before any table of an earlier load is replaced.
     """
     output = OutputFolder(spark, output_dir)
 
-    def load(name: str) -> DataFrame:
-        path = f"{input_dir}/{name}.csv"
-        typed = read_csv(spark, path, RAW_SCHEMAS[name], multi_line=name not in SINGLE_LINE_TABLES)
-        return load_report(output.write(f"{name}.parquet", typed))
+    def parse(name: str) -> DataFrame:
+        path, multi_line = f"{input_dir}/{name}.csv", name not in SINGLE_LINE_TABLES
+        return materialize(read_csv(spark, path, RAW_SCHEMAS[name], multi_line=multi_line))
 
-    reports = side_by_side(spark, *(partial(load, name) for name in RAW_SCHEMAS))
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        return load_report(output.write(f"{name}.parquet", table))
+
+    parsed = side_by_side(spark, *(partial(parse, name) for name in RAW_SCHEMAS))
+    reports = side_by_side(spark, *(partial(publish, *pair) for pair in zip(RAW_SCHEMAS, parsed)))
     return union_labelled(dict(zip(RAW_SCHEMAS, reports)), "table_name")
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerscope.operators.customers import PERSON, RFMS
+from buyerscope.functions.numeric import floor_div
+from buyerscope.functions.time import seconds_between, timestamp_literal, whole_days
+from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
 from buyerscope.operators.history import (
     RFMS_TOTALS,
     SNAPSHOT,
-    STEPS,
     History,
     combine_totals,
-    first_cutoff_after,
     order_totals,
+    orders_before,
     snapshots,
 )
 from buyerscope.operators.segment_model import (
@@ -78,7 +80,7 @@ def _fit_months(
     persons = snapshots(history.orders, pending)
     fitted = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
     models |= {month: fitted.get(number) for number, month in enumerate(pending)}
-    before = dict(zip(sorted(models)[1:], map(models.get, sorted(models))))
+    before = {month: models[earlier] for earlier, month in pairwise(sorted(models))}
     previous = {number: before[month] for number, month in enumerate(pending) if before.get(month)}
     compared = compare_models(persons, RFMS, SNAPSHOT, previous, fitted)
     agreement = dict(compared.select(SNAPSHOT, "ari").collect())
@@ -121,7 +123,7 @@ def monthly_refit(
     )
 
 
-def merge_batch(table: KeyedTable, totals: DataFrame, step: int) -> None:
+def merge_batch(table: KeyedTable, totals: DataFrame, step: int, version: int) -> None:
     """Add a batch of order totals to its persons' rows. A replayed batch changes nothing."""
     new = totals.selectExpr(*RFMS_TOTALS.names, f"{step} as first_step", f"{step} as last_step")
     merged = combine_totals(
@@ -129,26 +131,39 @@ def merge_batch(table: KeyedTable, totals: DataFrame, step: int) -> None:
         F.expr("min(first_step) as first_step"),
         F.expr("max(last_step) as last_step"),
     )
-    table.upsert(merged, step)
+    table.upsert(merged, version)
+
+
+def _first_week_start(output: OutputFolder, history: History) -> datetime | None:
+    """The recent anchor as the first run saw it; it must not move when new orders come in."""
+    if not history.anchors:
+        return None
+    anchor = small_frame(output.spark, [[history.anchors["recent"].isoformat()]], "start string")
+    stored = output.stage("weekly_rfms_start", "once", lambda: anchor)
+    return datetime.fromisoformat(stored.first().start)
 
 
 def upsert_customer_rfms(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, steps: int = STEPS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Start ``weekly_rfms`` at the recent anchor and merge in each following week's orders.
 
-    Only the persons who ordered in a week are rewritten. A rerun goes on after the last
-    finished batch.
+    Only the persons who ordered in a week are rewritten. The table's version is the second up to
+    which it has seen purchases, so a rerun, after a stop or on a newer export, goes on from there.
+    Orders that turn up later with an older purchase time need the streaming job instead.
     """
-    table = feature_table(OutputFolder(spark, output_dir))
+    output = OutputFolder(spark, output_dir)
+    table = feature_table(output)
     history = History.of(Marketplace(spark, input_dir))
-    cutoffs = [date.cutoff for date in history.schedule(steps=steps) if date.anchor == "recent"]
-    totals = order_totals(history.orders, first_cutoff_after(cutoffs).alias("step"))
-    if table.version < 0:
-        merge_batch(table, totals.where("step = 0"), 0)
-    # Filed by week, so that each batch reads only its own orders.
-    unmerged = totals.where(F.col("step") > table.version)
-    weeks = OutputFolder(spark).write("weeks", unmerged, partition_by=["step"])
-    for (step,) in sorted(weeks.select("step").distinct().collect()):
-        merge_batch(table, weeks.where(f"step = {step}"), step)
+    if start := _first_week_start(output, history):
+        if table.version < 0:
+            merge_batch(table, order_totals(orders_before(history.orders, start)), 0, 0)
+        elapsed = seconds_between(timestamp_literal(start), F.col(PURCHASE))
+        second = (floor_div(elapsed, 1) + 1).alias("second")
+        week = (floor_div(whole_days(elapsed), 7) + 1).alias("step")
+        unmerged = order_totals(history.orders, second, week).where(f"second > {table.version}")
+        # Filed by week, so that each batch reads only its own orders.
+        weeks = OutputFolder(spark).write("weeks", unmerged, partition_by=["step"])
+        for step, version in sorted(weeks.groupBy("step").max("second").collect()):
+            merge_batch(table, weeks.where(f"step = {step}"), step, version)
     return table.read().select(PERSON, *RFMS, "first_step", "last_step")

@@ -15,7 +15,7 @@ from buyerscope.operators.points import CLUSTER, Points, label_points, nearest_c
 from buyerscope.operators.preprocessing import scaled_names
 from buyerscope.operators.segment_model import SegmentModel
 from buyerscope.operators.ward import WardTree, fit_ward
-from buyerscope.plans.cleaning import CLEANING_INPUTS
+from buyerscope.plans.cleaning import CLEANING_INPUTS, removal_counts
 from buyerscope.plans.features import (
     STATE_CODE,
     Z_RFMS,
@@ -80,9 +80,9 @@ def segment_report(
 ) -> DataFrame:
     """Go from the raw tables to a description of the fitted segments.
 
-    Stores ``clean_orders``, ``customer_features``, ``segment_model``, ``customer_segments``,
-    ``segment_profile``, ``segment_box_stats`` and ``segment_histograms``. A rerun skips the
-    stages that were finished for the same input files and parameters.
+    Stores ``clean_orders``, ``cleaning_report``, ``customer_features``, ``segment_model``,
+    ``customer_segments``, ``segment_profile``, ``segment_box_stats`` and ``segment_histograms``.
+    A rerun skips the stages that were finished for the same input files and parameters.
     """
     tables = Marketplace(spark, input_dir)
     tables.check(CLEANING_INPUTS)
@@ -90,7 +90,11 @@ def segment_report(
     inputs = tables.fingerprint(CLEANING_INPUTS)
     fitted = f"{inputs}-k{k}-seed{seed}"
 
-    orders = output.stage("clean_orders", inputs, lambda: merge_orders(tables))
+    orders, _ = side_by_side(
+        spark,
+        lambda: output.stage("clean_orders", inputs, partial(merge_orders, tables)),
+        lambda: output.stage("cleaning_report", inputs, partial(removal_counts, tables)),
+    )
     persons = output.stage(
         "customer_features", inputs, lambda: person_features(orders, MODEL_FEATURES)
     )

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators.agreement import adjusted_rand_index
-from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.customers import PERSON, RFMS, STATE
 from buyerscope.operators.dbscan import SETTING, Dbscan, Density
 from buyerscope.operators.describe import cluster_profile
 from buyerscope.operators.keys import seeded_split
 from buyerscope.operators.kmeans import KMeansFit, fit_kmeans
-from buyerscope.operators.points import CLUSTER, NOISE, Points, label_points
-from buyerscope.operators.silhouette import mean_silhouettes
+from buyerscope.operators.points import CLUSTER, Points, label_points
+from buyerscope.operators.scorecard import SCORECARD_SCHEMA, scorecards
 from buyerscope.plans.features import Z_RFMS, spread_persons, with_state_code
 from buyerscope.plans.segmentation import DENSITY, SPACES, WARD_CUTS, density_labels, ward_tree
 from buyerscope.session import side_by_side
@@ -39,7 +38,6 @@ SWEPT_K = tuple(range(2, 16))
 SCANNED_EPS = (50.0, 25.0, 12.0, 6.0, 3.0, 1.5, 0.75, 0.5)
 SWEPT_EPS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
 SWEPT_MIN_SAMPLES = (50, 100)
-SILHOUETTE_TOLERANCE = 0.02
 
 # The k-means candidates with their feature set and k, and all candidates with their feature set.
 KMEANS_CANDIDATES = {
@@ -87,15 +85,13 @@ def kmeans_sweep(
     spaces = [SPACES[space] for space, _ in runs.values()]
     labellers = {name: (space, fits[name].labeller()) for name, space in zip(runs, spaces)}
     labelled = materialize(label_points(persons.drop(*RFMS, STATE), labellers))
-    clusterings = Clusterings(Points.in_spaces(labelled, PERSON, spaces, list(runs)))
-    silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
+    cards = scorecards(Points.in_spaces(labelled, PERSON, spaces, list(runs)), len(runs))
     rows = []
-    for run, ((space, k), fit) in enumerate(zip(runs.values(), fits.values())):
+    for (space, k), fit, card in zip(runs.values(), fits.values(), cards):
         scores = [None] * 4
         if len(fit.centres) == k:
-            quality = silhouettes.get(run), clusterings.davies_bouldin(run)
-            scores = fit.centres.tolist(), fit.inertia, *quality
-        rows.append((space, k, sum(fit.sizes), *scores))
+            scores = fit.centres.tolist(), fit.inertia, card.silhouette, card.davies_bouldin
+        rows.append((space, k, card.nb_customers, *scores))
     return small_frame(
         spark,
         rows,
@@ -143,19 +139,10 @@ def dbscan_sweep(
     settings = [Density(eps, least) for least in min_samples_values for eps in eps_values]
     labelled = Dbscan(spread_persons(spark, input_dir), PERSON, Z_RFMS, settings).labels()
     labelled = materialize(labelled.select(SETTING, PERSON, *Z_RFMS, CLUSTER))
-    clusterings = Clusterings(Points.of(labelled, PERSON, Z_RFMS, SETTING))
-    silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
-    rows = []
-    for run, (eps, min_samples) in enumerate(settings):
-        sizes = clusterings.sizes(run)
-        nb_noise = sizes.pop(NOISE, 0)
-        quality = silhouettes.get(run), clusterings.davies_bouldin(run)
-        rows.append((min_samples, eps, len(sizes), nb_noise, *quality))
-    return small_frame(
-        spark,
-        rows,
-        "min_samples int, eps double, nb_clusters int, nb_noise bigint, silhouette double,"
-        " davies_bouldin double",
+    cards = scorecards(Points.of(labelled, PERSON, Z_RFMS, SETTING), len(settings))
+    rows = [(*setting, *card) for setting, card in zip(settings, cards)]
+    return small_frame(spark, rows, f"eps double, min_samples int, {SCORECARD_SCHEMA}").select(
+        "min_samples", "eps", "nb_clusters", "nb_noise", "silhouette", "davies_bouldin"
     )
 
 
@@ -184,21 +171,9 @@ def compare_segmentations(
     output = OutputFolder(spark, output_dir)
     labelled = output.write("candidate_labels", _label_candidates(spark, input_dir, seed))
     spaces = [SPACES[space] for space in CANDIDATES.values()]
-    clusterings = Clusterings(Points.in_spaces(labelled, PERSON, spaces, list(CANDIDATES)))
-    silhouettes = mean_silhouettes(clusterings, SILHOUETTE_TOLERANCE)
-    rows = []
-    for run, (name, space) in enumerate(zip(CANDIDATES, spaces)):
-        sizes = clusterings.sizes(run)
-        nb_customers, nb_noise = sum(sizes.values()), sizes.pop(NOISE, 0)
-        counts = nb_customers, len(sizes), nb_noise, min(sizes.values(), default=None)
-        quality = clusterings.inertia(run), silhouettes.get(run), clusterings.davies_bouldin(run)
-        rows.append((name, len(space), *counts, *quality))
-    comparison = small_frame(
-        spark,
-        rows,
-        "run_name string, nb_features int, nb_customers bigint, nb_clusters int, nb_noise bigint,"
-        " smallest_cluster bigint, inertia double, silhouette double, davies_bouldin double",
-    )
+    cards = scorecards(Points.in_spaces(labelled, PERSON, spaces, list(CANDIDATES)), len(spaces))
+    rows = [(name, len(space), *card) for name, space, card in zip(CANDIDATES, spaces, cards)]
+    comparison = small_frame(spark, rows, f"run_name string, nb_features int, {SCORECARD_SCHEMA}")
     return output.write("candidate_comparison", comparison.coalesce(1))
 
 

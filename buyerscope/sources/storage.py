@@ -64,7 +64,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 class OwnFolder(NamedTuple):
-    """A folder that this application has made. Nothing else is ever deleted."""
+    """A folder that this application has made, and may therefore delete."""
 
     spark: SparkSession
     path: str

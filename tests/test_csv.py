@@ -27,7 +27,7 @@ from buyerscope.sources.schemas import (
     schema_of,
 )
 from tests.comparing import assert_same_table
-from tests.marketplaces import AWKWARD_TEXTS
+from tests.marketplaces import AWKWARD_TEXTS, write_marketplace
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -98,6 +98,17 @@ def test_raw_tables_come_back_unchanged_and_a_rerun_adds_nothing(large_spark, od
         assert total_length == (sum(map(len, known)) if isinstance(known[0], str) else None)
 
 
+def test_a_bad_export_leaves_the_loaded_tables_alone(spark, tmp_path):
+    for name, schema in RAW_SCHEMAS.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(schema.names) + "\n")
+    with (tmp_path / "geolocation.csv").open("a") as export:
+        export.write("1001,north,west\n")
+    loaded = write_marketplace(tmp_path, {"geolocation": [(1001, 1.0, 2.0)]})
+    with pytest.raises(PySparkException, match="Malformed double in geolocation_lat: north"):
+        exchange.ingest_raw_csv(spark, str(tmp_path), loaded)
+    assert Marketplace(spark, loaded)["geolocation"].collect() == [(1001, 1.0, 2.0)]
+
+
 def test_the_hand_off_loses_only_empty_and_marker_text(large_spark, odd_dir, tmp_path):
     write_csv(large_spark.range(3), str(tmp_path), "clean_orders")
     exchange.export_clean_orders_csv(large_spark, odd_dir, str(tmp_path))

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from buyerscope.operators import describe
-from buyerscope.operators.customers import PERSON
+from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.operators.segment_model import SegmentModel
 from buyerscope.plans import (
     backtest,
     cleaning,
     features,
+    features_sql,
     maintenance,
     maintenance_sql,
     scoring,
@@ -186,10 +187,19 @@ def test_weekly_features_resume_and_ignore_a_replay(spark, tiny_dir, tmp_path, m
         maintenance.upsert_customer_rfms(spark, tiny_dir, str(tmp_path))
     maintenance.merge_batch(*calls[2])
     final = maintenance.upsert_customer_rfms(spark, tiny_dir, str(tmp_path))
-    assert [step for *_, step in calls[:6]] == [0, 1, 2, 3, 2, 3]
+    assert [step for _, _, step, _ in calls[:6]] == [0, 1, 2, 3, 2, 3]
     assert_matches_sql(final, tiny_dir, maintenance_sql.WEEKLY_RFMS)
 
 
+def test_weekly_features_take_in_a_newer_export(spark, tmp_path):
+    days = [0, 50, 100, 101, 130, 400]
+    purchases = [(f"u{n % 2}", datetime(2017, 1, 1) + timedelta(n), "5.10", n % 3) for n in days]
+    for known in 3, 6:
+        folder = write_marketplace(tmp_path, plain_rows(purchases[:known]))
+        table = maintenance.upsert_customer_rfms(spark, folder, str(tmp_path / "out"))
+        assert_matches_sql(table.select(PERSON, *RFMS), folder, features_sql.CUSTOMER_RFMS)
+
+
 def test_order_updates_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_path):
     rows, output = odd_rows(), OutputFolder(spark, str(tmp_path / "out"))
     newest_first = sorted(rows["order_updates"], key=lambda row: -row[0])
