@@ -21,7 +21,7 @@ from buyerscope.operators.points import Points, Tally, tally
 
 MICRO_CLUSTERS = 4_000
 # Restarts run on a rougher sketch of the micro-clusters; only the best few go on to all of them.
-RESTARTS, SKETCH_SIZE, FINALISTS = 16, 500, 2
+RESTARTS, SKETCH_SIZE, FINALISTS = 32, 500, 3
 MAX_ITERATIONS = 300
 # A fit is done when no point can be more than MAX_MISFIT nearer to another cluster's mean than
 # to its own, and one more pass would lower the mean squared distance by less than MIN_GAIN.

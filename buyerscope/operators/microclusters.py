@@ -80,16 +80,16 @@ def micro_clusters(
     if sum(min(size, m.size) for m in moments.values()) > MAX_SITES:
         raise ValueError(f"More than {MAX_SITES} micro-clusters; pass fewer groups at a time.")
     summaries: dict[int, Tally] = {}
-    pending = _draw_sites(points, moments, size, seed)
-    while pending:
-        tallies = tally(points, list(pending.items()), close_site)
-        summaries |= {group: found.occupied() for group, found in zip(pending, tallies)}
-        # Where nearly all points are copies, the draw can miss the few that differ.
-        pending = {
-            group: np.concatenate([found.sites, found.farthest[found.reach > 0]])
-            for group, found in summaries.items()
-            if len(found.sites) < at_least and found.reach.any()
-        }
+    requests = list(_draw_sites(points, moments, size, seed).items())
+    while requests:
+        tallies = zip(requests, tally(points, requests, close_site))
+        requests = []
+        for (group, _), found in tallies:
+            summaries[group] = found.occupied()
+            # Where nearly all points are copies, the draw can miss the few that differ.
+            missed = found.farthest[found.reach > 0]
+            if len(missed) and len(found.sites) < at_least and found.weights.all():
+                requests.append((group, np.concatenate([found.sites, missed])))
     return summaries
 
 

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from buyerscope.operators.microclusters import distances_to_mean
+from buyerscope.operators.points import Points, group_moments
 from buyerscope.plans import cleaning, exploration, features, quality
 
 
@@ -38,3 +40,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large_spark, tiny_d
     small, large = (plan_of(cleaning.geocode_customers(s, tiny_dir)) for s in (spark, large_spark))
     assert "BroadcastHashJoin" in small and "_salt" not in small
     assert "SortMergeJoin" in large and "_salt" in large
+
+
+def test_a_single_group_meets_its_mean_without_a_join(spark, plan_of):
+    points = Points.of(spark.range(9).selectExpr("id", "id / 2 as x"), "id", ["x"])
+    assert "Join" not in plan_of(distances_to_mean(points, group_moments(points)))
+
+
+def test_a_global_rank_never_gathers_the_rows_in_one_task(spark, tiny_dir, plan_of):
+    assert "SinglePartition" not in plan_of(quality.payment_reconciliation(spark, tiny_dir))
