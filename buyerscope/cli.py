@@ -23,6 +23,7 @@ from buyerscope.plans import (
     updates,
 )
 from buyerscope.session import build_session
+from buyerscope.sources.marketplace import Marketplace
 from buyerscope.streaming import jobs as streaming_jobs
 
 _MODULES = (
@@ -82,10 +83,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
+    """Check the input tables, run one job and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, rows, folder = (options.pop(name) for name in ("job", "master", "rows", "save"))
     spark = build_session(master)
+    if "input_dir" in options:
+        # Jobs read with declared schemas, under which a missing column would pass as nulls.
+        tables = Marketplace(spark, options["input_dir"])
+        tables.check(tables.keys())
     result = JOBS[job](spark, **options)
     if folder:
         result.write.parquet(folder)

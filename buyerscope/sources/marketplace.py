@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.sources.schemas import INPUT_SCHEMAS, check_schema
-from buyerscope.sources.storage import fingerprint
+from buyerscope.sources.storage import exists, fingerprint
 
 Tables = Mapping[str, DataFrame]
 
@@ -36,7 +36,7 @@ class Marketplace(Mapping[str, DataFrame]):
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(INPUT_SCHEMAS)
+        return (name for name in INPUT_SCHEMAS if exists(self.spark, self.path(name)))
 
     def __len__(self) -> int:
-        return len(INPUT_SCHEMAS)
+        return sum(1 for _ in self)

@@ -1,7 +1,7 @@
 """Each person's features and segment, kept current as orders stream in.
 
 There is no watermark: an order counts however late it comes, so the state is one small row per
-person. With many persons, choose Spark's RocksDB state store.
+person. ``build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations

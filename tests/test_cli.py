@@ -3,6 +3,7 @@
 import pytest
 
 from buyerscope import cli
+from buyerscope.sources.schemas import SchemaError
 
 
 def test_options_follow_the_parameters_of_the_job():
@@ -24,3 +25,9 @@ def test_a_result_is_saved_and_shown(spark, tiny_dir, tmp_path, capsys):
     cli.main(["--save", folder, "preview_clean_orders", tiny_dir, "--size", "2"])
     assert spark.read.parquet(folder).count() == 2
     assert "row_rank" in capsys.readouterr().out
+
+
+def test_no_job_starts_on_a_table_that_lacks_a_column(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "geolocation.parquet"))
+    with pytest.raises(SchemaError, match="geolocation_lat should be double but is missing"):
+        cli.main(["zip_centroids", str(tmp_path)])

@@ -1,14 +1,11 @@
-"""The clustering operators against known answers and brute force, on points built here."""
+"""k-means, Ward and the scores against known answers and brute force, on points built here."""
 
 import numpy as np
 import pytest
 
-from buyerscope.operators import dbscan, grid
 from buyerscope.operators.agreement import adjusted_rand_index
 from buyerscope.operators.batches import close_site
 from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.components import connected_components
-from buyerscope.operators.dbscan import Dbscan, Density
 from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.microclusters import micro_clusters, spread_of
 from buyerscope.operators.pca import PrincipalAxes
@@ -16,94 +13,12 @@ from buyerscope.operators.points import Points, nearest_centre
 from buyerscope.operators.silhouette import mean_silhouettes, point_silhouettes
 from buyerscope.operators.ward import fit_ward
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.storage import materialize
 from tests import brute_force
+from tests.point_clouds import as_points, frame, names, skewed_cloud
 
 LINE = np.array([[0.0], [1.0], [4.0], [6.0]])
 
 
-def names(values):
-    return [f"x{i}" for i in range(values.shape[1])]
-
-
-def frame(spark, values, labels=None, groups=None):
-    nothing = [0] * len(values)
-    columns = [range(len(values)), *(nothing if c is None else c for c in (labels, groups))]
-    schema = "id long, cluster int, part int, " + ", ".join(f"{x} double" for x in names(values))
-    return materialize(small_frame(spark, zip(*columns, *values.T), schema))
-
-
-def as_points(spark, values, labels=None, groups=None):
-    return Points.of(frame(spark, values, labels, groups), "id", names(values), "part")
-
-
-def skewed_cloud(size, seed=0):
-    """Heavy tails, a discrete coordinate, and one point that a third of the rows repeat."""
-    rng = np.random.default_rng(seed)
-    values = np.column_stack(
-        [rng.lognormal(0, 1, size), rng.normal(size=size), rng.integers(0, 3, size) * 0.8]
-    )
-    values[::3] = values[0]
-    return values
-
-
-def assert_exact_dbscan(spark, values, settings):
-    found = Dbscan(frame(spark, values).drop("cluster"), "id", names(values), settings)
-    labelled = found.labels().toPandas().sort_values("id")
-    counts = {(row.eps, row.min_samples): row[2:] for row in found.counts().collect()}
-    between = brute_force.distances(values, values)
-    for number, setting in enumerate(settings):
-        labels, is_core = brute_force.dbscan(between, *setting)
-        rows = labelled[labelled.setting == number]
-        assert rows.cluster.tolist() == labels.tolist()
-        assert rows.is_core.tolist() == is_core.tolist()
-        assert counts[setting] == (labels.max() + 1, is_core.sum(), (labels < 0).sum())
-    return counts
-
-
-def test_dbscan_counts_a_distance_of_exactly_eps_and_shares_no_border(spark):
-    # The point at 2 borders both clusters of the second setting and must not join them.
-    values = np.array([[4, 3.5, 3, 3.25, 2, 1, 0.5, 0, 0.75, 10, 11, 12, 30.0]]).T
-    assert_exact_dbscan(spark, values, [Density(1, min_samples) for min_samples in (3, 4, 1, 99)])
-
-
-def test_dbscan_is_exact_on_skewed_points_with_the_plans_of_large_tables(large_spark, monkeypatch):
-    monkeypatch.setattr(grid, "BLOCK_SIZE", 50)
-    settings = [Density(0.15, 4), Density(0.4, 25), Density(0.81, 10), Density(9, 50)]
-    assert_exact_dbscan(large_spark, skewed_cloud(1_500), settings)
-
-
-def test_dbscan_splits_heavy_cells_that_almost_touch(spark, monkeypatch):
-    monkeypatch.setattr(dbscan, "LIGHT_CELL", 30)
-    along = np.random.default_rng(0).uniform(0, 2, (2, 400))
-    stripes = np.concatenate([np.column_stack([t + shift, -t]) for t, shift in zip(along, (0, 1))])
-    stripes = np.concatenate([stripes, stripes[[0, -1] * 100]])
-    apart, joined = Density(0.7070, 5), Density(0.7072, 5)
-    counts = assert_exact_dbscan(spark, stripes, [apart, joined])
-    assert (counts[apart][0], counts[joined][0]) == (2, 1)
-
-
-def test_dbscan_is_exact_in_more_dimensions_than_it_indexes(spark):
-    values = np.random.default_rng(0).normal(size=(300, 6))
-    assert_exact_dbscan(spark, values, [Density(1.3, 4)])
-
-
-def test_dbscan_refuses_a_radius_of_zero(spark):
-    with pytest.raises(ValueError, match="eps > 0"):
-        Dbscan(spark.range(1), "id", ["id"], [Density(0, 5)])
-
-
-@pytest.mark.parametrize("small_graph", [60, 10_000])
-def test_components_of_a_long_path_a_hub_and_a_pair(spark, small_graph):
-    path = np.random.default_rng(0).permutation(200).tolist()
-    edges = [*zip(path, path[1:]), *((500, n) for n in range(300, 400)), (900, 901), (900, 901)]
-    stored = materialize(small_frame(spark, edges, "a long, b long"))
-    found = connected_components(stored, small_graph)
-    members = found.toPandas().groupby("component").node.apply(set)
-    assert sorted(members, key=len) == [{900, 901}, {500, *range(300, 400)}, set(path)]
-    assert all(component in nodes for component, nodes in members.items())
-
-
 def test_micro_clusters_keep_the_size_mean_and_spread_of_all_points(spark):
     values = skewed_cloud(5_000)
     [summary] = micro_clusters(as_points(spark, values), 700).values()

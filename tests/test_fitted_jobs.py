@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 from functools import cached_property
+from inspect import signature
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from buyerscope.cli import JOBS
-from buyerscope.operators.customers import PERSON, RFMS
+from buyerscope.operators.customers import PERSON, RFM, RFMS
 from buyerscope.plans import backtest_sql, cleaning_sql, features_sql, scoring_sql
 from buyerscope.plans.scoring import DEPLOYED_CENTRES
 from buyerscope.plans.segmentation import SPACES
@@ -54,10 +56,10 @@ class Sample:
         index = brute_force.davies_bouldin(self.spaces[space], labels)
         assert row.davies_bouldin == pytest.approx(index)
 
-    def assert_profile(self, profile, labels):
+    def assert_profile(self, profile, labels, features=RFMS):
         assert sorted(profile.cluster) == sorted(set(labels) - {-1})
         for row in profile.to_dict("records"):
-            members = self.persons[labels == row["cluster"]][RFMS].astype(float)
+            members = self.persons[labels == row["cluster"]][features].astype(float)
             assert row["cluster_name"] == f"Cluster {row['cluster'] + 1}"
             assert row["nb_customers"] == len(members)
             assert row["prop_customers"] == pytest.approx(len(members) / len(labels))
@@ -75,9 +77,23 @@ def sample(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def result(request, spark, sample_dir):
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture
+def stored(outputs, case, result):
+    """Read a table that the job under test has stored."""
+    result(case)
+    return lambda name: pd.read_parquet(outputs / case / name)
+
+
+@pytest.fixture(scope="module")
+def result(request, spark, sample_dir, outputs):
     def run(name):
-        found = JOBS[name](spark, sample_dir).toArrow().to_pandas()
+        stores = "output_dir" in signature(JOBS[name]).parameters
+        options = {"output_dir": str(outputs / name)} if stores else {}
+        found = JOBS[name](spark, sample_dir, **options).toArrow().to_pandas()
         return found.sort_values(list(found.columns[:2]), ignore_index=True)
 
     with run_ahead(request, "result", run) as lookup:
@@ -111,6 +127,41 @@ def test_other_feature_sets_get_sound_fits(case, space, result, sample):
     brute_force.assert_sound_kmeans(sample.spaces[space], result(case).cluster.to_numpy(), 4)
 
 
+@job("kmeans_rfm_segments")
+def test_stored_profile_without_reviews(case, result, stored, sample):
+    sample.assert_profile(stored("rfm_segment_profile"), result(case).cluster, RFM)
+
+
+@job("kmeans_state_segments")
+def test_stored_profile_names_the_leading_state(case, result, stored, sample):
+    profile = stored("state_segment_profile")
+    sample.assert_profile(profile, result(case).cluster)
+    leading = result(case).groupby("cluster").customer_state.agg(lambda states: states.mode()[0])
+    assert dict(zip(profile.cluster, profile.mode_customer_state)) == leading.to_dict()
+
+
+@job("ward_segments")
+def test_stored_profiles_cover_both_cuts(case, result, stored, sample):
+    profiles = stored("ward_segment_profile")
+    for cut in "cluster_5", "cluster_4":
+        sample.assert_profile(profiles[profiles.cut == cut], result(case)[cut])
+
+
+@job("dbscan_profile")
+def test_stored_box_plots_include_the_noise(case, result, stored, sample):
+    boxes = stored("dbscan_box_stats").query("feature == 'total_payment_value'")
+    spend = sample.persons.total_payment_value.astype(float)
+    medians = spend.groupby(result("dbscan_segments").cluster).median().to_dict()
+    assert -1 in medians and dict(zip(boxes.cluster, boxes["median"])) == pytest.approx(medians)
+
+
+@job("compare_segmentations")
+def test_stored_labels_are_those_of_the_single_jobs(case, stored, candidates):
+    table = stored("candidate_labels").sort_values(PERSON)
+    for name, (_, labels) in candidates.items():
+        assert table[name].tolist() == labels.tolist()
+
+
 @job("kmeans_sweep")
 def test_sweep_scores_follow_from_sound_centres(case, result, sample):
     assert len(result(case)) == 42
