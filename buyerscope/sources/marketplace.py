@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.session import side_by_side
 from buyerscope.sources.schemas import INPUT_SCHEMAS, check_schema
 from buyerscope.sources.storage import exists, fingerprint
 
@@ -25,9 +27,12 @@ class Marketplace(Mapping[str, DataFrame]):
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` unless the files hold the declared columns and types."""
-        for name in names:
+
+        def check_table(name: str) -> None:
             check_schema(name, self.spark.read.parquet(self.path(name)).schema, INPUT_SCHEMAS[name])
 
+        side_by_side(self.spark, *(partial(check_table, name) for name in names))
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest by which a rerun can tell whether these tables have changed."""
         return fingerprint(self.spark, [self.path(name) for name in names])

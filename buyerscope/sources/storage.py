@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.sources.literals import small_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "buyerscope.scratch.scope"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -61,11 +62,16 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint folder. It goes when the application ends."""
-    path = f"{_shared_folder(spark)}/buyerscope-{uuid.uuid4().hex}"
+    """Make a new folder in the shared checkpoint folder.
+
+    It goes when the surrounding ``scratch_scope`` ends, or else when the application does.
+    """
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope or _shared_folder(spark)}/buyerscope-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    if not scope:
+        filesystem.deleteOnExit(location)
     return path
 
 
@@ -97,13 +103,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, for applications that never end."""
-    path = scratch_folder(df.sparkSession)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, for long-lived applications.
+
+    DataFrames made in the block may read scratch tables, so store or collect them within it.
+    """
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCOPE_PROPERTY), OwnFolder(spark, scratch_folder(spark))
+    context.setLocalProperty(_SCOPE_PROPERTY, own.path)
     try:
-        yield _store(df, path)
+        yield
     finally:
-        OwnFolder(df.sparkSession, path).discard()
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        own.discard()
 
 
 class OutputFolder:

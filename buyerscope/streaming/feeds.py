@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import INPUT_SCHEMAS
+from buyerscope.sources.storage import scratch_scope
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
@@ -36,7 +37,8 @@ def run_into(
 
     def process(batch: DataFrame, number: int) -> None:
         if number > table.version:
-            apply(batch, number)
+            with scratch_scope(batch.sparkSession):
+                apply(batch, number)
         else:
             # The batch must still run, or the stream's own state would not advance past it.
             batch.write.format("noop").mode("append").save()

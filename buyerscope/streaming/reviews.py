@@ -10,7 +10,7 @@ from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.keys import keep_first
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import RAW_SCHEMAS, REVIEW_COLUMNS
-from buyerscope.sources.storage import OutputFolder, temporary_table
+from buyerscope.sources.storage import OutputFolder, materialize
 from buyerscope.streaming.feeds import run_into
 
 _SCHEMA = StructType(
@@ -40,10 +40,9 @@ def maintain_reviews(
         held = firsts.read(number - 1, keys=batch)
         contenders = batch.select(*_SCHEMA.names).unionByName(held)
         firsts.upsert(keep_first(contenders, ["order_id"], ["row_seq"]), number)
-        with temporary_table(contenders.select("review_id").distinct()) as touched:
-            claims = join_lookup(firsts.read(number), touched, ["review_id"], ["row_seq"], "semi")
-            winners = keep_first(claims, ["review_id"], ["row_seq"])
-            changes = touched.join(winners, "review_id", "left")
-            survivors.upsert(changes.withColumn("gone", F.isnull("row_seq")), number, "gone")
+        touched = materialize(contenders.select("review_id").distinct())
+        claims = join_lookup(firsts.read(number), touched, ["review_id"], ["row_seq"], "semi")
+        changes = touched.join(keep_first(claims, ["review_id"], ["row_seq"]), "review_id", "left")
+        survivors.upsert(changes.withColumn("gone", F.isnull("row_seq")), number, deleted="gone")
 
     return run_into(records, survivors, apply, interval)

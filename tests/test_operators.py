@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerscope.operators import distributions, keys, orders
 from buyerscope.operators.correlation import pairwise_correlations
 from buyerscope.operators.describe import cluster_profile
-from buyerscope.operators.joins import join_lookup
+from buyerscope.operators.joins import is_small, join_lookup
 from buyerscope.operators.order_updates import parse_updates
 from buyerscope.operators.ordering import number_rows, preview, sort_rows
 from buyerscope.operators.preprocessing import Categories, Scaling
@@ -47,6 +47,15 @@ def test_salted_join_spreads_a_hot_key(large_spark, skewed, hot_key):
     assert largest_task_share(join_lookup(facts, lookup, ["k"], ["id"])) < 0.5
 
 
+@pytest.mark.parametrize("limit, small", [("-1", False), ("700b", False), ("1KB", True)])
+def test_the_size_check_follows_the_session_and_works_with_its_defaults(spark, limit, small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lookup = session.range(100)
+    assert is_small(lookup) is small
+    assert join_lookup(session.range(7), lookup, ["id"], ["id"]).count() == 7
+
+
 def test_numbering_spreads_a_hot_group_and_counts_null_as_a_group(skewed):
     numbered = number_rows(skewed, [F.desc("id")], ["k"])
     plain = F.expr("bigint(row_number() over (partition by k order by id desc)) as row_rank")

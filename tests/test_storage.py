@@ -22,11 +22,12 @@ from buyerscope.plans import (
     updates,
     updates_sql,
 )
+from buyerscope.session import side_by_side
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, SchemaError, schema_of
-from buyerscope.sources.storage import OutputFolder, scratch_folder
+from buyerscope.sources.storage import OutputFolder, materialize, scratch_folder, scratch_scope
 from tests.comparing import assert_matches_sql, assert_same_table
 from tests.marketplaces import odd_rows, plain_rows, write_marketplace
 
@@ -56,11 +57,24 @@ def stop_at_call(monkeypatch, owner, name, number):
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.getLocalProperty.return_value = None
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
 
 
+def test_a_scratch_scope_frees_its_own_tables_and_no_others(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    earlier = materialize(session.range(3))
+    before = files(tmp_path)
+    with scratch_scope(session):
+        side_by_side(session, lambda: materialize(earlier))
+        assert before and len(files(tmp_path)) > len(before)
+    assert files(tmp_path) == before
+
+
 def test_keyed_table_versions(spark, tmp_path):
     def opened():
         return KeyedTable(spark, str(tmp_path), schema_of(k=INT, v=TEXT), "k", compact_after=3)
