@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import buyerscope
@@ -29,19 +30,21 @@ FEW_SITES = 32
 MANY_SITES = 512
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` that sends the function's helpers along, so executors need no install.
+def _send_helpers_along() -> None:
+    """Pickle this package's functions whole, so that executors need no install.
 
-    The function should therefore hold plain arrays, not the models that they came from.
+    A function for tasks should therefore hold plain arrays, not the models they came from.
     """
     cloudpickle.register_pickle_by_value(buyerscope)
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Reduce each task's rows with ``mapInArrow``."""
+    _send_helpers_along()
     return df.mapInArrow(function, schema)
 
 
-def in_blocks(batches: Batches) -> Batches:
-    """The same rows in batches of about ``BLOCK_ROWS``."""
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         pending.append(batch)
@@ -52,7 +55,29 @@ def in_blocks(batches: Batches) -> Batches:
         yield pa.concat_batches(pending)
 
 
-def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
+def with_computed(
+    df: DataFrame,
+    inputs: Iterable[str],
+    compute: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    outputs: StructType,
+) -> DataFrame:
+    """Add the ``outputs`` columns that ``compute`` makes from blocks of the ``inputs`` columns.
+
+    A scalar UDF hands over only those columns, at a third of the cost per row of ``mapInArrow``.
+    """
+    inputs, names = list(dict.fromkeys(inputs)), outputs.names
+
+    def run(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        batches = (list(arrays) if len(inputs) > 1 else [arrays] for arrays in arguments)
+        for block in _in_blocks(pa.record_batch(arrays, inputs) for arrays in batches):
+            yield pa.StructArray.from_arrays(list(compute(block)), names)
+
+    _send_helpers_along()
+    computed = F.arrow_udf(run, outputs)(*inputs)
+    return df.withColumn("_computed", computed).selectExpr("*", "_computed.*").drop("_computed")
+
+
+def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Iterable[str]) -> np.ndarray:
     """Double columns as a matrix with one row per record, NaN for null."""
     return np.column_stack([np.asarray(batch[name]) for name in columns])
 

@@ -8,26 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from buyerscope.functions.geometry import squared_distance_to
 from buyerscope.operators.batches import (
-    Batches,
     ChooseSite,
     Labeller,
     as_matrix,
-    in_blocks,
-    map_batches,
     nearest_site,
     rows_by_value,
-    sum_by_label,
+    with_computed,
 )
+from buyerscope.sources.schemas import DOUBLE, INT, LONG, schema_of
 
 GROUP = "group"
 CLUSTER = "cluster"
@@ -133,44 +131,35 @@ class Tally(NamedTuple):
         return Tally(*(values[self.weights > 0] for values in self))
 
 
-def _task_tallies(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
-    """Sums over each task's points, one row per request and site that has any."""
+def _assignments(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
+    """Each point once for every request of its group, with a ``site`` and the ``cost`` to it.
+
+    The sites of all requests are numbered through.
+    """
     coordinates = points.coordinates
-    width = len(coordinates)
-    sums = ["weight", "cost", *(f"offset{i}" for i in range(width))]
-    extremes = ["reach", *(f"far{i}" for i in range(width))]
-    requests_of: dict[int, list[int]] = {}
-    for request, (group, _) in enumerate(requests):
-        requests_of.setdefault(group, []).append(request)
-
-    def add(members: np.ndarray, sites: np.ndarray, totals: np.ndarray) -> None:
-        nearest = choose(members, sites)
-        offsets = members - sites[nearest]
-        costs = np.einsum("ij,ij->i", offsets, offsets)
-        added, outermost = totals[:, : len(sums)], totals[:, len(sums) :]
-        added[:, 0] += np.bincount(nearest, minlength=len(sites))
-        added[:, 1] += np.bincount(nearest, costs, len(sites))
-        added[:, 2:] += sum_by_label(nearest, offsets, len(sites))
-        reach = outermost[:, 0].copy()
-        np.maximum.at(reach, nearest, costs)
-        at_reach = costs == reach[nearest]
-        outermost[nearest[at_reach]] = np.column_stack([costs[at_reach], members[at_reach]])
-
-    def count(batches: Batches) -> Batches:
-        sizes = [len(sites) for _, sites in requests]
-        totals = np.zeros((sum(sizes), len(sums) + len(extremes)))
-        totals_of = np.split(totals, np.cumsum(sizes))
-        for batch in in_blocks(batches):
-            values = as_matrix(batch, coordinates)
-            for group, rows in rows_by_value(batch[GROUP]):
-                members = values[rows]
-                for request in requests_of[group]:
-                    add(members, requests[request][1], totals_of[request])
-        used = np.flatnonzero(totals[:, 0])
-        yield pa.record_batch([used, *totals[used].T], ["site", *sums, *extremes])
-
-    schema = ", ".join(["site long", *(f"{name} double" for name in sums + extremes)])
-    return map_batches(points.rows_of(requests_of).select(GROUP, *coordinates), count, schema)
+    starts = accumulate((len(sites) for _, sites in requests), initial=0)
+    requests_of: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for start, (group, sites) in zip(starts, requests):
+        requests_of.setdefault(group, []).append((start, sites))
+    slots = range(max(map(len, requests_of.values())))
+
+    def assign(block: pa.RecordBatch) -> list[np.ndarray]:
+        values = as_matrix(block, coordinates)
+        chosen, costs = np.full((len(slots), len(block)), -1), np.zeros((len(slots), len(block)))
+        for group, rows in rows_by_value(block[GROUP]):
+            members = values[rows]
+            for slot, (start, sites) in enumerate(requests_of[group]):
+                nearest = choose(members, sites)
+                offsets = members - sites[nearest]
+                chosen[slot, rows] = start + nearest
+                costs[slot, rows] = np.einsum("ij,ij->i", offsets, offsets)
+        return [*chosen, *costs]
+
+    outputs = schema_of(**{f"site{i}": LONG for i in slots}, **{f"cost{i}": DOUBLE for i in slots})
+    assigned = with_computed(points.rows_of(requests_of), [GROUP, *coordinates], assign, outputs)
+    pairs = ", ".join(f"site{i}, cost{i}" for i in slots)
+    each = F.expr(f"stack({len(slots)}, {pairs}) as (site, cost)")
+    return assigned.select(*coordinates, each).where("site >= 0")
 
 
 def tally(
@@ -178,28 +167,29 @@ def tally(
 ) -> list[Tally]:
     """For each group and set of sites, give every point to its nearest site; all in one pass.
 
-    Tasks emit sums per site, so the shuffle and the result grow with the sites, not the points.
+    Tasks sum per site first, so the shuffle and the result grow with the sites, not the points.
     """
     if not requests:
         return []
-    offsets = [f"offset{i}" for i in range(len(points.coordinates))]
-    far = [f"far{i}" for i in range(len(points.coordinates))]
-    totals = [f"sum({name}) as {name}" for name in ["weight", "cost", *offsets]]
-    totals += ["max(reach) as reach", *(f"max_by({name}, reach) as {name}" for name in far)]
+    means = {f"mean{i}": f"avg(`{x}`)" for i, x in enumerate(points.coordinates)}
+    far = {f"far{i}": f"max_by(`{x}`, cost)" for i, x in enumerate(points.coordinates)}
+    sizes = {"weight": "double(count(*))", "costs": "sum(cost)", "reach": "max(cost)"}
+    totals = ", ".join(f"{value} as {name}" for name, value in (means | far | sizes).items())
     found = (
-        _task_tallies(points, requests, choose)
+        _assignments(points, requests, choose)
         .groupBy("site")
-        .agg(F.expr(f"struct({', '.join(totals)}) as totals"))
+        .agg(F.expr(f"struct({totals}) as totals"))
         .select("site", "totals.*")
         .toArrow()
     )
     sites = np.concatenate([sites for _, sites in requests])
     used = np.asarray(found["site"])
     weights, costs, reach = np.zeros((3, len(sites)))
-    weights[used], costs[used], reach[used] = as_matrix(found, ["weight", "cost", "reach"]).T
+    weights[used], costs[used], reach[used] = as_matrix(found, sizes).T
     centres, farthest = sites.copy(), sites.copy()
-    centres[used] += as_matrix(found, offsets) / weights[used, None]
-    farthest[used] = as_matrix(found, far)
+    centres[used], farthest[used] = as_matrix(found, means), as_matrix(found, far)
+    # The mean of copies of a site is that site, whatever rounding made of it.
+    centres[reach == 0] = sites[reach == 0]
     ends = np.cumsum([len(sites) for _, sites in requests])[:-1]
     whole = Tally(sites, weights, centres, costs, farthest, reach)
     return [Tally(*part) for part in zip(*(np.split(values, ends) for values in whole))]
@@ -212,17 +202,13 @@ def label_points(
 
     This suits many sites or many models. One small model is faster in ``nearest_centre``.
     """
-    labellers = dict(labellers)
+    steps = list(labellers.values())
 
-    def label(batches: Batches) -> Batches:
-        for batch in in_blocks(batches):
-            for name, (coordinates, labeller) in labellers.items():
-                labels = labeller(as_matrix(batch, coordinates))
-                batch = batch.append_column(name, pa.array(labels, pa.int32()))
-            yield batch
+    def label(block: pa.RecordBatch) -> list[np.ndarray]:
+        return [labeller(as_matrix(block, columns)).astype(np.int32) for columns, labeller in steps]
 
-    added = [StructField(name, IntegerType()) for name in labellers]
-    return map_batches(df, label, StructType([*df.schema, *added]))
+    inputs = [column for columns, _ in steps for column in columns]
+    return with_computed(df, inputs, label, schema_of(**dict.fromkeys(labellers, INT)))
 
 
 def nearest_centre(

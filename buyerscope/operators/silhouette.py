@@ -17,16 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from buyerscope.operators.batches import (
-    Batches,
     as_matrix,
-    in_blocks,
-    map_batches,
     row_slices,
     rows_by_value,
     squared_distances,
+    with_computed,
 )
 from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.microclusters import MAX_SITES
@@ -99,28 +96,23 @@ def _outlines(clusterings: Clusterings, groups: Sequence[int], size: int) -> dic
     return outlines
 
 
-def _estimates(
-    clusterings: Clusterings, groups: Sequence[int], size: int, keep: list[str]
-) -> DataFrame:
-    """The ``keep`` columns, ``silhouette`` and ``error_bound`` of the points of ``groups``."""
+def _estimates(clusterings: Clusterings, groups: Sequence[int], size: int) -> DataFrame:
+    """The points of ``groups`` with their ``silhouette`` and ``error_bound``."""
     outlines = _outlines(clusterings, groups, size)
     coordinates = clusterings.points.coordinates
-    added = schema_of(silhouette=DOUBLE, error_bound=DOUBLE)
-    names = [*keep, *added.names]
 
-    def estimate(batches: Batches) -> Batches:
-        for batch in in_blocks(batches):
-            values, labels = as_matrix(batch, coordinates), np.asarray(batch[CLUSTER])
-            scores = np.empty((2, len(batch)))
-            for group, rows in rows_by_value(batch[GROUP]):
-                for piece in row_slices(len(rows), min(len(outlines[group].labels), 100)):
-                    part = rows[piece]
-                    scores[:, part] = _score(values[part], labels[part], outlines[group])
-            yield pa.record_batch([*batch.select(keep).columns, *scores], names)
+    def estimate(block: pa.RecordBatch) -> np.ndarray:
+        values, labels = as_matrix(block, coordinates), np.asarray(block[CLUSTER])
+        scores = np.empty((2, len(block)))
+        for group, rows in rows_by_value(block[GROUP]):
+            for piece in row_slices(len(rows), min(len(outlines[group].labels), 100)):
+                part = rows[piece]
+                scores[:, part] = _score(values[part], labels[part], outlines[group])
+        return scores
 
-    needed = dict.fromkeys([*keep, GROUP, CLUSTER, *coordinates])
-    wanted = clusterings.points.rows_of(groups).select(*needed)
-    return map_batches(wanted, estimate, StructType([*wanted.schema[: len(keep)], *added]))
+    wanted = clusterings.points.rows_of(groups)
+    outputs = schema_of(silhouette=DOUBLE, error_bound=DOUBLE)
+    return with_computed(wanted, [GROUP, CLUSTER, *coordinates], estimate, outputs)
 
 
 def _summary_sizes(tolerance: float) -> Iterator[int]:
@@ -148,7 +140,7 @@ def mean_silhouettes(clusterings: Clusterings, tolerance: float) -> dict[int, fl
         size = next(sizes)
         most_sites = size * max(len(clusterings.moments[group]) for group in pending)
         for groups in batched(pending, max(MAX_SITES // most_sites, 1)):
-            scores = _estimates(clusterings, groups, size, [GROUP])
+            scores = _estimates(clusterings, groups, size)
             rows = scores.groupBy(GROUP).agg(F.avg("silhouette"), F.avg("error_bound")).collect()
             means |= {group: mean for group, mean, bound in rows if bound <= tolerance}
     return means
@@ -165,7 +157,8 @@ def point_silhouettes(clusterings: Clusterings, tolerance: float) -> DataFrame:
     undefined = undefined.select(*keep, F.lit(None).cast("double").alias("silhouette"))
     sizes = _summary_sizes(tolerance)
     while groups:
-        scores = materialize(_estimates(clusterings, groups, next(sizes), keep))
+        scores = _estimates(clusterings, groups, next(sizes))
+        scores = materialize(scores.select(*keep, "silhouette", "error_bound"))
         if scores.where(F.col("error_bound") > tolerance).isEmpty():
             return scores.drop("error_bound").unionByName(undefined)
     return undefined

@@ -3,10 +3,12 @@
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from buyerscope.operators.kmeans import KMeansFit
 from buyerscope.operators.microclusters import distances_to_mean
-from buyerscope.operators.points import Points, group_moments
+from buyerscope.operators.points import Points, group_moments, label_points
 from buyerscope.plans import cleaning, exploration, features, quality
 
 
@@ -49,3 +51,11 @@ def test_a_single_group_meets_its_mean_without_a_join(spark, plan_of):
 
 def test_a_global_rank_never_gathers_the_rows_in_one_task(spark, tiny_dir, plan_of):
     assert "SinglePartition" not in plan_of(quality.payment_reconciliation(spark, tiny_dir))
+
+
+def test_many_labels_come_from_one_python_step_that_sees_only_the_coordinates(spark, plan_of):
+    df = spark.range(9).selectExpr("id", "id / 2 as x")
+    labeller = KMeansFit(np.array([[0.0], [4.0]]), [], 0.0).labeller()
+    labelled = label_points(df, {"a": (["x"], labeller), "b": (["x"], labeller)})
+    assert re.findall(r"run\((\w+)#\d+\)", plan_of(labelled)) == ["x"]
+    assert [row.b for row in labelled.collect()] == [0] * 5 + [1] * 4
