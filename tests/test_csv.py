@@ -31,7 +31,7 @@ from tests.marketplaces import AWKWARD_TEXTS, write_marketplace
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('",\r\n\\\0\t #é﻿ a', min_size=1), min_size=100))
+@given(st.lists(st.text('",\r\n\\\0\t #é\ufeff a', min_size=1), min_size=100))
 @example([text for text in AWKWARD_TEXTS if text != ""])
 def test_any_text_survives(spark, tmp_path_factory, texts):
     df = small_frame(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
@@ -41,7 +41,8 @@ def test_any_text_survives(spark, tmp_path_factory, texts):
 
 def test_columns_are_found_by_name_in_a_file_with_a_byte_order_mark_and_crlf(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes('﻿at,extra,note,paid\r\n2018-01-02,x,"a\r\nb\nc",1.5\r\n,,"",\r\n'.encode())
+    content = '\ufeffat,extra,note,paid\r\n2018-01-02,x,"a\r\nb\nc",1.5\r\n,,"",\r\n'
+    path.write_bytes(content.encode())
     found = read_csv(spark, str(path), schema_of(paid=AMOUNT, note=TEXT, at=TIME))
     assert found.collect() == [(Decimal("1.50"), "a\r\nb\nc", datetime(2018, 1, 2)), (None,) * 3]
 
