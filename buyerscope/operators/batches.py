@@ -30,7 +30,7 @@ FEW_SITES = 32
 MANY_SITES = 512
 
 
-def _send_helpers_along() -> None:
+def send_helpers_along() -> None:
     """Pickle this package's functions whole, so that executors need no install.
 
     A function for tasks should therefore hold plain arrays, not the models they came from.
@@ -40,7 +40,7 @@ def _send_helpers_along() -> None:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Reduce each task's rows with ``mapInArrow``."""
-    _send_helpers_along()
+    send_helpers_along()
     return df.mapInArrow(function, schema)
 
 
@@ -72,7 +72,7 @@ def with_computed(
         for block in _in_blocks(pa.record_batch(arrays, inputs) for arrays in batches):
             yield pa.StructArray.from_arrays(list(compute(block)), names)
 
-    _send_helpers_along()
+    send_helpers_along()
     computed = F.arrow_udf(run, outputs)(*inputs)
     return df.withColumn("_computed", computed).selectExpr("*", "_computed.*").drop("_computed")
 
