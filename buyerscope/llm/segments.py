@@ -130,7 +130,7 @@ class Segments:
         originals = np.arange(len(self))
         shared = np.flatnonzero(self.company() > 1)
         shared = shared[np.argsort(self.rank[shared], kind="stable")]
-        content = np.asarray(self[shared].contents().dictionary_encode().combine_chunks().indices)
+        content = np.asarray(self[shared].contents().combine_chunks().dictionary_encode().indices)
         originals[shared] = shared[np.unique(content, return_index=True)[1]][content]
         return originals
 
