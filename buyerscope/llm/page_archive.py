@@ -82,16 +82,12 @@ def read_pages(spark: SparkSession, folder: str, **from_payload: Column) -> Data
         F.col("target_uri").alias("url"),
         "record_type",
     ]
-    responses = materialize(
-        read_warc(spark, folder)
-        .where(F.col("record_type") == RESPONSE)
-        .select(*page, "record_id", *(value.alias(name) for name, value in from_payload.items()))
-    )
-    revisits = materialize(
-        read_warc(spark, folder, payloads=False)
-        .where(F.col("record_type") == REVISIT)
-        .select(*page, F.col("refers_to").alias("record_id"))
-    )
-    contents = responses.selectExpr("record_id", "page_id as refers_to", *from_payload)
-    resolved = join_lookup(revisits, contents.dropDuplicates(["record_id"]), ["record_id"], ["page_id"])
+    content = [value.alias(name) for name, value in from_payload.items()]
+    responses = read_warc(spark, folder, F.col("record_type") == RESPONSE)
+    responses = materialize(responses.select(*page, "record_id", *content))
+    revisits = read_warc(spark, folder, F.col("record_type") == REVISIT, payloads=False)
+    revisits = materialize(revisits.select(*page, F.col("refers_to").alias("record_id")))
+    targets = responses.selectExpr("record_id", "page_id as refers_to", *from_payload)
+    targets = targets.dropDuplicates(["record_id"])
+    resolved = join_lookup(revisits, targets, ["record_id"], ["page_id"])
     return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")

@@ -243,15 +243,22 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+) -> DataFrame:
     """The records of an archive or a folder of them; a malformed archive is an error.
 
-    Filters on the header columns are applied before a record's block is touched. Without
+    What ``where`` asks of the header columns is tested before a record's block is touched. Without
     ``payloads`` no block is read at all, and ``http_headers`` and ``payload`` are null.
+
+    Prefer this to ``spark.read``. Spark 4.1 keeps one set of pushed filters for each load of a
+    Python source, and so loses rows if the same load is filtered in two ways. Here a generator
+    keeps all later filters from being pushed.
     """
     register_warc(spark)
     cores = spark.sparkContext.defaultParallelism
-    return spark.read.load(path, "warc", payloads=payloads, min_partitions=cores)
+    records = spark.read.load(path, "warc", payloads=payloads, min_partitions=cores).where(where)
+    return records.selectExpr("inline(array(struct(*)))")
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
