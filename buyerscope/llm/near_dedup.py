@@ -103,12 +103,12 @@ def _distinct_sets(sketches: DataFrame, threshold: float) -> DataFrame:
     sets = (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(_first_key().alias("key"), F.first("payload").alias("payload"))
+        .agg(_first_key().alias("key"), F.expr("count(*) as rows"), F.expr("first(payload) payload"))
     )
     banded = map_batches(
         sets,
         partial(_add_bands, width=hyperminhash.band_width(threshold)),
-        f"digest binary, key {ROW_KEY}, payload binary, bands array<long>",
+        f"digest binary, key {ROW_KEY}, rows long, payload binary, bands array<long>",
     )
     # The numbers are fixed by being stored; no result depends on which set gets which.
     return materialize(banded.withColumn("node", F.monotonically_increasing_id()))
@@ -146,7 +146,11 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
     confirm = partial(_compare_texts, width=width, threshold=exact_threshold)
     components = connect_groups(neighbours, materialize(fetched), confirm, block_members)
 
-    linked = materialize(components.join(sets, "node").select("digest", "key", "component"))
+    linked = materialize(
+        sets.join(components, "node", "left")
+        .where("component is not null or rows > 1")
+        .selectExpr("digest", "key", "coalesce(component, node) as component")
+    )
     keepers = linked.groupBy("component").agg(_first_key().alias("keeper"))
     by_set = join_lookup(linked.drop("key"), materialize(keepers), ["component"], ["digest"])
     return join_lookup(sketches.drop("payload"), by_set, ["digest"], ["key"]).select(
