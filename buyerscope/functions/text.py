@@ -32,3 +32,8 @@ def unmark_absent(text: Column) -> Column:
 def is_present(text: Column) -> Column:
     """False for null, empty text and the marker; true for anything else, even white space."""
     return text.isNotNull() & ~text.isin("", NOT_APPLICABLE)
+
+
+def named(name: str) -> Column:
+    """The column of that very name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -74,13 +74,26 @@ def join_lookup(
 ) -> DataFrame:
     """A left, inner, semi or anti join of possibly skewed facts to a lookup.
 
-    A small lookup is broadcast. Otherwise each hot key of the facts is spread over several tasks
-    and only its lookup rows are replicated. The salt is a hash of the ``spread_by`` columns, not
-    a random number, so a retried task sends each row where its first attempt did. Exact copies
-    therefore share a salt; adaptive execution splits those by their input file.
+    A small lookup is broadcast, and any other takes a ``salted_join``.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A join that spreads each hot key of the facts over tasks, replicating only its lookup rows.
+
+    The salt is a hash of the ``spread_by`` columns, not a random number, so a retried task sends
+    each row where its first attempt did. Exact copies therefore share a salt; adaptive execution
+    splits those by their input file.
+    """
     hot_keys = _hot_keys(facts, on)
     if hot_keys is None:
         return facts.join(lookup, list(on), how)

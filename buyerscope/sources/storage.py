@@ -7,10 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.functions.text import named
 from buyerscope.sources.literals import small_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +30,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder."""
+    filesystem, location = _locate(spark, folder)
+    children = filesystem.listStatus(location)
+    return sorted(child.getPath().getName() for child in children if child.isDirectory())
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (filesystem, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}.")
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in a folder whose write has been committed."""
     filesystem, location = _locate(spark, folder)
@@ -57,8 +74,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="buyerscope-"))
-    return context.getCheckpointDir()
+    # Driver and executor are one process here, so its temporary folder is shared.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -102,6 +119,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_folder(df.sparkSession))
 
 
+class Rounds:
+    """The scratch table of a loop, of which only the latest round takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Materialize the next round, which may read the one before, and then delete that one."""
+        folder = OwnFolder(df.sparkSession, scratch_folder(df.sparkSession))
+        stored = _store(df, folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes as soon as it ends, for long-lived applications.
@@ -134,7 +167,8 @@ class OutputFolder:
         df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
             self.path(name), partitionBy=list(partition_by)
         )
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        stored = self.spark.read.schema(df.schema).parquet(self.path(name))
+        return stored.select(*map(named, df.columns))
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
