@@ -87,16 +87,21 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    strategy: str | None = None,
 ) -> DataFrame:
     """A join that spreads each hot key of the facts over tasks, replicating only its lookup rows.
 
     The salt is a hash of the ``spread_by`` columns, not a random number, so a retried task sends
     each row where its first attempt did. Exact copies therefore share a salt; adaptive execution
-    splits those by their input file.
+    splits those by their input file. ``strategy`` is a join hint for the lookup.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
     hot_keys = _hot_keys(facts, on)
     if hot_keys is None:
-        return facts.join(lookup, list(on), how)
+        return facts.join(hinted(lookup), list(on), how)
     # As a struct, a null key can be hot too.
     key = F.struct(*on).alias("_key")
     salts = F.broadcast(hot_keys.select(key, "_salts"))
@@ -107,4 +112,4 @@ def salted_join(
 
     spread = salted(facts, F.pmod(F.xxhash64(*spread_by), "_salts"))
     replicated = salted(lookup, F.expr("explode(sequence(0, _salts - 1))"))
-    return spread.join(replicated, [*on, "_salt"], how).drop("_salt")
+    return spread.join(hinted(replicated), [*on, "_salt"], how).drop("_salt")
