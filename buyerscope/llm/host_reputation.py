@@ -89,7 +89,7 @@ def _shrink(groups: DataFrame) -> DataFrame:
 
 
 def _lower_bound(rate: Column, weight: Column, confidence: float) -> Column:
-    """A lower quantile of the beta posterior in Wilson's form, which stays between 0 and 1."""
+    """A lower quantile of the beta posterior in Wilson's form, cautious when it rests on little."""
     spread = NormalDist().inv_cdf(confidence) ** 2 / (weight + 1)
     return (rate + spread / 2 - F.sqrt(spread * (rate * (1 - rate) + spread / 4))) / (1 + spread)
 
