@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from buyerscope.operators.joins import is_small, join_lookup, measured
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.storage import OwnFolder, finished_tables
+from buyerscope.sources.storage import OwnFolder, finished_tables, materialize, subfolders
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _PARTS, _CHANGES = "full", "parts", "changes"
 _CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
+_PART = "part"
 
 
 class KeyedTable:
-    """Parquet folders ``full-<version>`` and ``changes-<version>``, for a single writer.
+    """Parquet folders ``full-``, ``parts-`` and ``changes-<version>``, for a single writer.
 
-    An update writes only the rows that changed; after ``compact_after`` updates they are folded
-    into a new full copy. Readers see a folder once its write is committed, so a stopped job
-    never leaves a half-written table, and a committed version is never written again.
+    A full copy is cut by the hash of ``filed_by``, the key or a column that the key fixes, into as
+    many sorted parts as the session has shuffle partitions. An update writes only the rows that
+    changed. After ``compact_after`` updates, the parts that they touch are written anew. Reading by
+    keys opens only their parts, so the cost of a batch follows the batch and not the table.
 
-    A writer clears away the folders that it wrote itself once two newer full copies exist. Those
-    of earlier runs are left to the storage's retention rules.
+    Readers see a folder once its write is committed, so a stopped job never leaves a half-written
+    table, and a committed version is never written again. A writer clears away the folders that it
+    wrote itself once two compactions have passed them. Those of earlier runs are left to the
+    storage's retention rules.
     """
 
     def __init__(
@@ -31,40 +36,56 @@ class KeyedTable:
         schema: StructType,
         key: str,
         compact_after: int = 16,
+        filed_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = key
         self.compact_after = compact_after
-        self._versions: dict[str, list[int]] = {_FULL: [], _CHANGES: []}
-        self._written: list[tuple[int, OwnFolder]] = []
+        self.filed_by = filed_by or key
+        self._kinds: dict[int, str] = {}
+        self._listings: dict[int, list[str]] = {}
+        self._written: list[OwnFolder] = []
+        # By name, a compaction comes after the changes of the same version and takes their place.
         for name in finished_tables(spark, folder):
             kind, version = name.split("-")
-            self._versions[kind].append(int(version))
+            self._kinds[int(version)] = kind
 
     @property
     def version(self) -> int:
         """The newest committed version, -1 if there is none."""
-        return max(self._versions[_FULL] + self._versions[_CHANGES], default=-1)
+        return max(self._kinds, default=-1)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, the newest by default; with ``keys``, only those keys."""
-        full, pending = self._parts(self.version if version is None else version)
-        rows = self._scan(_FULL, full, self.schema)
-        if not pending:
-            return rows if keys is None else self._among(rows, keys)
-        changes = self._scan(_CHANGES, pending, StructType([*self.schema, *_CHANGE_FIELDS]))
+        """The rows as of a version, the newest by default.
+
+        With ``keys``, only the rows whose ``filed_by`` is in that table's column of the same name.
+        """
+        parts, pending = self._layout(self.version if version is None else version)
+        changes = self._scan(pending)
         if keys is None:
-            untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-            return self._newest(changes).unionByName(untouched)
-        everything = changes.union(rows.selectExpr("*", "false", "-1L"))
-        return self._newest(self._among(everything, keys))
+            rows = self._scan(list(parts.values()))
+            if pending:
+                untouched = rows.join(changes.select(self.key), self.key, "left_anti")
+                rows = self._newest(changes).unionByName(untouched)
+        else:
+            wanted = keys.select(self.filed_by).distinct()
+            rows = self._scan(list(parts.values()))
+            if is_small(rows):
+                rows = rows.union(changes).join(wanted, self.filed_by, "left_semi")
+            else:
+                wanted = measured(wanted)
+                touched = self._parts_of(wanted, parts) & parts.keys()
+                rows = self._scan([parts[part] for part in touched]).union(changes)
+                rows = join_lookup(rows, wanted, [self.filed_by], [self.key], "semi")
+            rows = self._newest(rows) if pending else rows
+        return rows.where("not _deleted").selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. A version that is already there changes nothing."""
         if version > self.version:
-            self._write(_FULL, version, rows.select(*self.schema.names))
+            self._write(_FULL, version, self._stamped(rows, version), self._session_parts())
 
     def upsert(self, rows: DataFrame, version: int, deleted: str | None = None) -> None:
         """Insert or replace rows by key, and remove those where the column ``deleted`` is true.
@@ -76,48 +97,109 @@ class KeyedTable:
         if self.version < 0:
             self.replace(rows.where(~F.col(deleted)) if deleted else rows, version)
             return
-        changes = rows.select(
-            *self.schema.names,
-            (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"),
-            F.lit(version).cast("long").alias("_version"),
-        )
-        self._write(_CHANGES, version, changes)
-        if len(self._parts(version)[1]) >= self.compact_after:
+        self._write(_CHANGES, version, self._stamped(rows, version, deleted))
+        if len(self._layout(version)[1]) >= self.compact_after:
             self.compact()
 
-    def compact(self) -> DataFrame:
-        """Fold pending changes into a full copy that any Parquet reader can use; return it."""
-        if self._parts(self.version)[1]:
-            self._write(_FULL, self.version, self.read())
-        return self.read()
-
-    def _parts(self, version: int) -> tuple[list[int], list[int]]:
-        """The last full copy up to a version, if any, and the changes that follow it."""
-        full = [v for v in self._versions[_FULL] if v <= version][-1:]
-        return full, [v for v in self._versions[_CHANGES] if max(full, default=-1) < v <= version]
+    def synchronize(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table by writing only what differs, as a new version if any."""
+        if self.version < 0:
+            self.replace(rows, 0)
+            return
+        whole_row = F.struct(*self.schema.names)
+        new, old = (
+            side.select(self.key, whole_row.alias(name))
+            for name, side in (("new", rows), ("old", self.read()))
+        )
+        differing = new.join(old, self.key, "full").where("not new <=> old")
+        changes = differing.selectExpr("coalesce(new, old) as row", "new is null as gone")
+        changes = materialize(changes.select("row.*", "gone"))
+        if not changes.isEmpty():
+            self.upsert(changes, self.version + 1, deleted="gone")
+
+    def compact(self) -> None:
+        """Fold the pending changes into the parts that they touch."""
+        parts, pending = self._layout(self.version)
+        if not pending:
+            return
+        changes = self._scan(pending)
+        touched = self._parts_of(changes, parts) & parts.keys()
+        # The latest deletions stay on record, so that a part which they empty is still written.
+        rows = self._scan([parts[part] for part in touched]).where("not _deleted").union(changes)
+        if touched == parts.keys():
+            self._write(_FULL, self.version, self._newest(rows), self._session_parts())
+        else:
+            self._write(_PARTS, self.version, self._newest(rows), _number_of(parts))
+
+    def _session_parts(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _part(self, count: int) -> Column:
+        return F.format_string(f"%d-of-{count}", F.pmod(F.xxhash64(self.filed_by), count))
+
+    def _parts_of(self, rows: DataFrame, parts: dict[str, str]) -> set[str]:
+        """The parts of the same cut in which some rows belong."""
+        return {part for [part] in rows.select(self._part(_number_of(parts))).distinct().collect()}
+
+    def _layout(self, version: int) -> tuple[dict[str, str], list[str]]:
+        """The path of each part as of a version, and those of the changes that follow."""
+        parts, pending = {}, []
+        known = sorted(v for v in self._kinds if v <= version)
+        start = max((v for v in known if self._kinds[v] == _FULL), default=0)
+        for number in (v for v in known if v >= start):
+            path = self._path(self._kinds[number], number)
+            if self._kinds[number] == _CHANGES:
+                pending.append(path)
+                continue
+            if number not in self._listings:
+                self._listings[number] = subfolders(self.spark, path)
+            parts |= {name.partition("=")[2]: f"{path}/{name}" for name in self._listings[number]}
+            pending = []
+        return parts, pending
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}-{version:012d}"
 
-    def _scan(self, kind: str, versions: list[int], schema: StructType) -> DataFrame:
-        if not versions:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, *_CHANGE_FIELDS])
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._path(kind, v) for v in versions))
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        wanted = keys.select(self.key).distinct()
-        return rows.join(wanted, self.key, "left_semi").selectExpr(*rows.columns)
+    def _stamped(self, rows: DataFrame, version: int, deleted: str | None = None) -> DataFrame:
+        return rows.select(
+            *self.schema.names,
+            (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"),
+            F.lit(version).cast("long").alias("_version"),
+        )
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(self.key).agg(F.expr("max_by(struct(*), _version) as row"))
-        return newest.select("row.*").where("not _deleted").drop("_deleted", "_version")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(self.key).agg(F.expr("max_by(struct(*), _version) as row"))
+        return newest.select("row.*")
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, version: int, rows: DataFrame, parts: int = 0) -> None:
+        if parts:
+            rows = rows.withColumn(_PART, self._part(parts)).hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, self.filed_by)
         path = self._path(kind, version)
-        rows.write.mode("overwrite").parquet(path)
-        self._versions[kind].append(version)
-        self._written.append((version, OwnFolder(self.spark, path)))
-        # The previous full copy stays, for readers that are still busy with it.
-        oldest_needed = self._versions[_FULL][-2:][0]
-        while self._written[0][0] < oldest_needed:
-            self._written.pop(0)[1].discard()
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
+            path, partitionBy=[_PART] if parts else []
+        )
+        self._kinds[version] = kind
+        self._written.append(OwnFolder(self.spark, path))
+        if parts:
+            self._clear_away()
+
+    def _clear_away(self) -> None:
+        """Keep all since the previous compaction, for readers that are still busy with it."""
+        previous = sorted(v for v, kind in self._kinds.items() if kind != _CHANGES)[-2:][0]
+        in_use = {path.rpartition("/")[0] for path in self._layout(previous)[0].values()}
+        for own in list(self._written):
+            if int(own.path.rpartition("-")[2]) < previous and own.path not in in_use:
+                self._written.remove(own)
+                own.discard()
+
+
+def _number_of(parts: dict[str, str]) -> int:
+    """Into how many parts a table is cut, which each of their names says."""
+    return int(next(iter(parts), "1").rpartition("-")[2])

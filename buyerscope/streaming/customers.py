@@ -1,52 +1,77 @@
 """Each person's features and segment, kept current as orders stream in.
 
-There is no watermark: an order counts however late it comes, so the state is one small row per
-person. ``build_session`` keeps it in RocksDB.
+There is no watermark: an order counts however late it comes. The stored table is the only state,
+and a batch reads and rewrites just the persons that it concerns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from buyerscope.operators.customers import PERSON, RFMS
+from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
 from buyerscope.operators.history import RFMS_TOTALS, combine_totals, order_totals
+from buyerscope.operators.joins import join_lookup, measured
 from buyerscope.operators.orders import delivery_fault, roll_up_payments, single_reviews
+from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.segment_model import SegmentModel
+from buyerscope.session import side_by_side
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.marketplace import Tables
-from buyerscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from buyerscope.sources.storage import OutputFolder, materialize
+from buyerscope.sources.schemas import DOUBLE, INT, schema_of
+from buyerscope.sources.storage import OutputFolder, materialize, scratch_folder
 from buyerscope.streaming.feeds import run_into
 
 
 def rfms_table(output: OutputFolder) -> KeyedTable:
-    """The four segmentation features of each person."""
-    schema = StructType([RFMS_TOTALS[name] for name in (PERSON, *RFMS)])
-    return KeyedTable(output.spark, output.path("live_rfms"), schema, PERSON)
+    """The totals of each person, among them the four segmentation features."""
+    return KeyedTable(output.spark, output.path("live_rfms"), RFMS_TOTALS, PERSON)
 
 
 def segment_table(output: OutputFolder) -> KeyedTable:
-    """The segment of each person."""
-    schema = schema_of(
-        customer_unique_id=TEXT, nb_orders=LONG, cluster=INT, squared_distance=DOUBLE
-    )
+    """The totals and the segment of each person."""
+    schema = StructType([*RFMS_TOTALS, *schema_of(cluster=INT, squared_distance=DOUBLE)])
     return KeyedTable(output.spark, output.path("live_segments"), schema, PERSON)
 
 
-def _running_totals(orders: DataFrame, tables: Tables) -> DataFrame:
-    # Spark reads a static side anew for every batch, so it is reduced to one narrow table first.
-    paid = materialize(
+def _filed(rows: DataFrame, key: str) -> KeyedTable:
+    """A static table, laid out once so that each batch can look up its own keys."""
+    table = KeyedTable(rows.sparkSession, scratch_folder(rows.sparkSession), rows.schema, key)
+    table.replace(rows, 0)
+    return table
+
+
+def _maintain(
+    orders: DataFrame,
+    tables: Tables,
+    table: KeyedTable,
+    score: Callable[[DataFrame], DataFrame],
+    interval: str | None,
+) -> DataFrame:
+    paid = (
         roll_up_payments(tables["order_payments"])
         .join(single_reviews(tables["order_reviews"]), "order_id", "left")
         .select("order_id", "total_payment_value", "review_score")
     )
-    counted = (
-        orders.where(delivery_fault().isNull())
-        .join(paid, "order_id")
-        .join(tables["customers"], "customer_id")
+    lookups = side_by_side(
+        orders.sparkSession,
+        partial(_filed, paid, "order_id"),
+        partial(_filed, tables["customers"].select("customer_id", PERSON), "customer_id"),
     )
-    return combine_totals(order_totals(counted))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        counted = batch
+        for lookup in lookups:
+            found = measured(lookup.read(keys=batch))
+            counted = join_lookup(counted, found, [lookup.key], ["order_id"], "inner")
+        new = materialize(combine_totals(order_totals(counted)))
+        table.upsert(score(combine_totals(new.union(table.read(keys=new).select(new.columns)))), number)
+
+    sound = orders.where(delivery_fault().isNull()).select("order_id", "customer_id", PURCHASE)
+    return run_into(sound, table, apply, interval)
 
 
 def maintain_rfms(
@@ -54,7 +79,7 @@ def maintain_rfms(
 ) -> DataFrame:
     """Keep ``live_rfms`` current from a stream of orders; the other tables are static."""
     table = rfms_table(OutputFolder(orders.sparkSession, output_dir))
-    return run_into(_running_totals(orders, tables), table, table.upsert, interval)
+    return _maintain(orders, tables, table, lambda totals: totals, interval).select(PERSON, *RFMS)
 
 
 def maintain_segments(
@@ -67,4 +92,5 @@ def maintain_segments(
     """Keep ``live_segments`` current: each order rescores its person under a stored model."""
     model = SegmentModel.load(orders.sparkSession, model_path)
     table = segment_table(OutputFolder(orders.sparkSession, output_dir))
-    return run_into(model.transform(_running_totals(orders, tables)), table, table.upsert, interval)
+    segments = _maintain(orders, tables, table, model.transform, interval)
+    return segments.select(PERSON, "nb_orders", CLUSTER, "squared_distance")

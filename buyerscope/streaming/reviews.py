@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerscope.operators.joins import join_lookup
+from buyerscope.operators.joins import measured
 from buyerscope.operators.keys import keep_first
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import RAW_SCHEMAS, REVIEW_COLUMNS
@@ -16,6 +16,7 @@ from buyerscope.streaming.feeds import run_into
 _SCHEMA = StructType(
     [RAW_SCHEMAS["order_reviews"][name] for name in ("row_seq", "order_id", *REVIEW_COLUMNS)]
 )
+_CLAIM = StructType([_SCHEMA[name] for name in ("row_seq", "order_id", "review_id")])
 
 
 def review_table(output: OutputFolder) -> KeyedTable:
@@ -30,19 +31,30 @@ def maintain_reviews(
 
     ``row_seq`` decides, not arrival. A late record can displace a kept one and so bring back
     another order's, which ``dropDuplicates`` cannot express. Hence every order's first record
-    is kept in ``first_reviews``, and each batch re-elects only the reviews that it touches.
+    is kept in ``first_reviews``. Each batch re-elects only the reviews that it touches, on the
+    narrow ``review_claims``, and fetches the text of the winners alone.
     """
     output = OutputFolder(records.sparkSession, output_dir)
     firsts = KeyedTable(output.spark, output.path("first_reviews"), _SCHEMA, "order_id")
+    claims = KeyedTable(
+        output.spark, output.path("review_claims"), _CLAIM, "row_seq", filed_by="review_id"
+    )
     survivors = review_table(output)
 
     def apply(batch: DataFrame, number: int) -> None:
-        held = firsts.read(number - 1, keys=batch)
-        contenders = batch.select(*_SCHEMA.names).unionByName(held)
-        firsts.upsert(keep_first(contenders, ["order_id"], ["row_seq"]), number)
-        touched = materialize(contenders.select("review_id").distinct())
-        claims = join_lookup(firsts.read(number), touched, ["review_id"], ["row_seq"], "semi")
-        changes = touched.join(keep_first(claims, ["review_id"], ["row_seq"]), "review_id", "left")
+        held = firsts.read(number - 1, keys=batch).select(*_CLAIM.names)
+        challengers = keep_first(batch.select(*_SCHEMA.names), ["order_id"], ["row_seq"])
+        won = materialize(
+            challengers.join(held.selectExpr("order_id", "struct(*) as held"), "order_id", "left")
+            .where("held is null or row_seq < held.row_seq")
+        )
+        firsts.upsert(won, number)
+        displaced = won.where("held is not null").selectExpr("held.*", "true as gone")
+        moves = won.selectExpr(*_CLAIM.names, "false as gone").union(displaced)
+        claims.upsert(moves, number, deleted="gone")
+        elected = measured(keep_first(claims.read(number, keys=moves), ["review_id"], ["row_seq"]))
+        winners = firsts.read(number, keys=elected)
+        changes = moves.select("review_id").distinct().join(winners, "review_id", "left")
         survivors.upsert(changes.withColumn("gone", F.isnull("row_seq")), number, deleted="gone")
 
     return run_into(records, survivors, apply, interval)

@@ -106,3 +106,21 @@ def test_a_later_payment_settles_an_order(spark, folders, deliver):
     assert after(order_items=[item], order_payments=[]) == []
     assert after(order_payments=[("o1", 1, "card", 1, Decimal(5))]) == [7]
     assert after(order_payments=[("o1", 2, "card", 1, Decimal(6))]) == []
+
+
+def test_a_one_row_batch_opens_one_part_of_each_table(large_spark, odd_dir, folders, deliver, monkeypatch):
+    orders, read, opened = odd_rows()["market_orders"], KeyedTable.read, []
+
+    def watched(table, version=None, keys=None):
+        rows = read(table, version, keys)
+        if keys is not None:
+            opened.append({path.split("/")[-2] for path in rows.inputFiles() if "/part=" in path})
+        return rows
+
+    deliver(market_orders=orders[1:])
+    jobs.stream_customer_rfms(large_spark, odd_dir, **folders)
+    deliver(market_orders=orders[:1])
+    monkeypatch.setattr(KeyedTable, "read", watched)
+    final = jobs.stream_customer_rfms(large_spark, odd_dir, **folders)
+    assert len(opened) == 3 and max(map(len, opened)) == 1
+    assert_matches_sql(final, odd_dir, features_sql.CUSTOMER_RFMS)
