@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from buyerscope.functions.text import named
+from buyerscope.functions.time import to_epoch_seconds
 from buyerscope.operators.orders import merge_orders
 from buyerscope.operators.profiling import load_report
 from buyerscope.operators.reshape import union_labelled
 from buyerscope.session import side_by_side
-from buyerscope.sources.csv_files import read_csv, read_fields, write_csv
+from buyerscope.sources.csv_files import (
+    INFERRED_TYPES,
+    read_csv,
+    read_fields,
+    read_undeclared_csv,
+    write_csv,
+)
 from buyerscope.sources.marketplace import Marketplace
-from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS
-from buyerscope.sources.storage import OutputFolder, materialize
-
-__all__ = ["ingest_raw_csv", "export_clean_orders_csv", "reload_clean_orders_csv"]
+from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS, TEXT, TIME
+from buyerscope.sources.storage import OutputFolder, OwnFolder, exists, move
+
+__all__ = [
+    "ingest_raw_csv",
+    "infer_csv_schemas",
+    "export_clean_orders_csv",
+    "reload_clean_orders_csv",
+]
 
 # These hold only ids, numbers and times. Without line breaks in fields, one file can be split.
-SINGLE_LINE_TABLES = {"geolocation", "order_items"}
+SINGLE_LINE_TABLES = ("geolocation", "order_items")
 
 # The fields of the hand-off whose text form is worth showing.
 ENCODED_FIELDS = [
@@ -31,24 +49,89 @@ ENCODED_FIELDS = [
 ]
 
 
-def ingest_raw_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _load(output: OutputFolder, names: Sequence[str], read: Callable[[str], DataFrame]) -> None:
+    """Write each table once, to a folder of this run, and publish by renaming once all are whole."""
+    spark, run = output.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming = OutputFolder(spark, output.path(f"_incoming-{run}"))
+
+    def write(name: str) -> None:
+        read(name).write.parquet(incoming.path(name))
+
+    try:
+        side_by_side(spark, *(partial(write, name) for name in names))
+        for name in names:
+            path = output.path(f"{name}.parquet")
+            if exists(spark, path):
+                move(spark, path, output.path(f"_replaced/{run}/{name}.parquet"))
+            move(spark, incoming.path(name), path)
+    finally:
+        OwnFolder(spark, incoming.folder).discard()
+
+
+def ingest_raw_csv(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_line: Sequence[str] = SINGLE_LINE_TABLES,
+) -> DataFrame:
     """Load the nine ``<table>.csv`` exports into typed tables and report what arrived.
 
     ``output_dir`` then serves as the input folder of all other jobs. A missing column or a
-    malformed value stops the load before any table of an earlier load is replaced.
+    malformed value stops the load before any table of an earlier load is replaced; replaced
+    tables are kept under ``_replaced``. Name in ``single_line`` every export that has no line
+    break in any field, so that many tasks can share each of its files.
     """
     output = OutputFolder(spark, output_dir)
 
-    def parse(name: str) -> DataFrame:
-        path, multi_line = f"{input_dir}/{name}.csv", name not in SINGLE_LINE_TABLES
-        return materialize(read_csv(spark, path, RAW_SCHEMAS[name], multi_line=multi_line))
+    def read(name: str) -> DataFrame:
+        path = f"{input_dir}/{name}.csv"
+        return read_csv(spark, path, RAW_SCHEMAS[name], multi_line=name not in single_line)
+
+    _load(output, list(RAW_SCHEMAS), read)
+    loaded = Marketplace(spark, output.folder)
+    loaded.check(RAW_SCHEMAS)
+    return union_labelled({name: load_report(loaded[name]) for name in RAW_SCHEMAS}, "table_name")
+
+
+def _type_report(table: DataFrame) -> DataFrame:
+    """Each column's kind, rows and nulls, and its extremes as numbers."""
+    kinds = {kind: name for name, kind in INFERRED_TYPES.items()}
+
+    def describe(field: StructField) -> Column:
+        value = named(field.name)
+        number = {TEXT: F.lit(None), TIME: to_epoch_seconds(value)}.get(field.dataType, value)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(kinds[field.dataType]).alias("kind"),
+            F.count("*").alias("nb_rows"),
+            F.count_if(value.isNull()).alias("nb_null"),
+            F.min(number.cast("double")).alias("min_value"),
+            F.max(number.cast("double")).alias("max_value"),
+        )
+
+    return table.agg(F.array(*map(describe, table.schema)).alias("all")).select(F.inline("all"))
+
+
+def infer_csv_schemas(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = tuple(RAW_SCHEMAS),
+    single_line: Sequence[str] = (),
+) -> DataFrame:
+    """Load ``<table>.csv`` exports without declared schemas, and report the types found.
+
+    Each is stored as ``<table>.parquet``, with integers, floats, timestamps and text. The other
+    arguments are those of ``ingest_raw_csv``.
+    """
+    output = OutputFolder(spark, output_dir)
 
-    def publish(name: str, table: DataFrame) -> DataFrame:
-        return load_report(output.write(f"{name}.parquet", table))
+    def read(name: str) -> DataFrame:
+        return read_undeclared_csv(spark, f"{input_dir}/{name}.csv", name not in single_line)
 
-    parsed = side_by_side(spark, *(partial(parse, name) for name in RAW_SCHEMAS))
-    reports = side_by_side(spark, *(partial(publish, *pair) for pair in zip(RAW_SCHEMAS, parsed)))
-    return union_labelled(dict(zip(RAW_SCHEMAS, reports)), "table_name")
+    _load(output, tables, read)
+    reports = {name: _type_report(output.read(f"{name}.parquet")) for name in tables}
+    return union_labelled(reports, "table_name")
 
 
 def export_clean_orders_csv(

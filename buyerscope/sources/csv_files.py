@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Collection
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from buyerscope.functions.text import mark_absent, unmark_absent
+from buyerscope.functions.text import mark_absent, named, unmark_absent
 from buyerscope.functions.time import parse_timestamp
-from buyerscope.sources.schemas import SchemaError
+from buyerscope.sources.schemas import DOUBLE, LONG, TEXT, TIME, SchemaError
 
 _DIALECT = {
     "header": True,
@@ -31,6 +32,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_JSON_STRING = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+'
+# The types that a column without a declared one may get, in the order in which they are tried.
+INFERRED_TYPES = {"integer": LONG, "float": DOUBLE, "timestamp": TIME, "text": TEXT}
 
 
 def encode_fields(df: DataFrame, marked: Collection[str] = ()) -> DataFrame:
@@ -53,9 +57,9 @@ def write_csv(df: DataFrame, folder: str, name: str, marked: Collection[str] = (
 
 
 def read_fields(
-    spark: SparkSession, path: str, columns: Collection[str], multi_line: bool = True
+    spark: SparkSession, path: str, columns: Collection[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """The named columns of a CSV file or folder as text, found by header name in any order.
+    """The named columns, or all, of a CSV file or folder as text, found by header name.
 
     All files of a folder must have the same header. Files whose fields may hold line breaks
     (``multi_line``) cannot be split, so large exports should come as many files.
@@ -63,6 +67,7 @@ def read_fields(
     first = spark.read.text(path, lineSep="\n").first()
     line = first.value.removeprefix("\N{BYTE ORDER MARK}") if first else ""
     header = next(csv.reader([line]))
+    columns = header if columns is None else columns
     unclear = [name for name in columns if header.count(name) != 1]
     if unclear:
         raise SchemaError(f"{path}: columns missing or repeated: {', '.join(unclear)}")
@@ -71,31 +76,33 @@ def read_fields(
         # Left to detect the record ending itself, the parser turns CRLF inside fields into LF.
         reader = reader.options(multiLine=True, lineSep="\r\n" if line.endswith("\r") else "\n")
     as_text = StructType([StructField(name, StringType()) for name in header])
-    return reader.schema(as_text).csv(path).select(*columns)
+    return reader.schema(as_text).csv(path).select(*map(named, columns))
 
 
 def _parse(text: Column, kind: DataType) -> Column:
     """The typed value, null if malformed. Plain casts would trim, round and accept NaN."""
     if isinstance(kind, TimestampNTZType):
         return parse_timestamp(text)
+    value = F.from_json(text, kind) if isinstance(kind, ArrayType) else text.try_cast(kind)
     if isinstance(kind, ArrayType):
-        return F.when(text.startswith("[") & text.endswith("]"), F.from_json(text, kind))
-    if isinstance(kind, IntegralType):
+        pattern = rf"\[(?:{_JSON_STRING}(?:,{_JSON_STRING})*+|\s*)\]"
+    elif isinstance(kind, IntegralType):
         pattern = r"[+-]?[0-9]+"
     elif isinstance(kind, DecimalType):
         pattern = rf"[+-]?[0-9]+(\.[0-9]{{0,{kind.scale}}}0*)?"
     elif isinstance(kind, FractionalType):
-        pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        pattern = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        value = F.when(F.abs(value) < float("inf"), value)
     else:
-        return text.try_cast(kind)
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+        return value
+    return F.when(text.rlike(rf"\A{pattern}\z"), value)
 
 
 def decode_fields(fields: DataFrame, schema: StructType, marked: Collection[str] = ()) -> DataFrame:
     """Undo ``encode_fields``. A malformed value stops the job and is named in the error."""
 
     def decode(field: StructField) -> Column:
-        text = unmark_absent(F.col(field.name)) if field.name in marked else F.col(field.name)
+        text = unmark_absent(named(field.name)) if field.name in marked else named(field.name)
         if isinstance(field.dataType, StringType):
             return text.alias(field.name)
         complaint = F.lit(f"Malformed {field.dataType.simpleString()} in {field.name}: ")
@@ -114,3 +121,26 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file or folder in the declared types."""
     return decode_fields(read_fields(spark, path, schema.names, multi_line), schema, marked)
+
+
+def infer_schema(fields: DataFrame) -> StructType:
+    """For each text column, the first of ``INFERRED_TYPES`` that fits all its values.
+
+    Every record decides, in one pass. A timestamp needs its time of day, and a column without
+    values is text. Spark's own inference would also trim, and take "NaN" or "1d" for numbers.
+    """
+
+    def fits(text: Column, kind: DataType) -> Column:
+        typed = _parse(F.when(F.length(text) == 19, text) if kind == TIME else text, kind)
+        return F.count(typed) == F.nullif(F.count(text), F.lit(0))
+
+    kinds = list(INFERRED_TYPES.values())
+    tests = [F.array(*(fits(named(name), kind) for kind in kinds)) for name in fields.columns]
+    found = (next(compress(kinds, passed), TEXT) for passed in fields.agg(F.array(*tests)).head()[0])
+    return StructType([StructField(name, kind) for name, kind in zip(fields.columns, found)])
+
+
+def read_undeclared_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A CSV file or folder in the types that its header and records show."""
+    fields = read_fields(spark, path, multi_line=multi_line)
+    return decode_fields(fields, infer_schema(fields))

@@ -15,11 +15,12 @@ Tables = Mapping[str, DataFrame]
 
 
 class Marketplace(Mapping[str, DataFrame]):
-    """Raw tables by name, read with their declared schemas. Only those asked for must exist."""
+    """Raw tables by name. Only those asked for must exist, with their declared columns."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -27,17 +28,20 @@ class Marketplace(Mapping[str, DataFrame]):
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` unless the files hold the declared columns and types."""
+        side_by_side(self.spark, *(partial(self._check_once, name) for name in names))
 
-        def check_table(name: str) -> None:
+    def _check_once(self, name: str) -> None:
+        if name not in self._checked:
             check_schema(name, self.spark.read.parquet(self.path(name)).schema, INPUT_SCHEMAS[name])
-
-        side_by_side(self.spark, *(partial(check_table, name) for name in names))
+            self._checked.add(name)
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest by which a rerun can tell whether these tables have changed."""
         return fingerprint(self.spark, [self.path(name) for name in names])
 
     def __getitem__(self, name: str) -> DataFrame:
+        # Under a declared schema alone, a missing column would pass as nulls.
+        self._check_once(name)
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:

@@ -69,10 +69,14 @@ def test_a_stray_header_or_a_ragged_row_stops_the_load(spark, tmp_path, second_f
         (AMOUNT, "1.005"),
         (AMOUNT, '"1,000.00"'),
         (DOUBLE, "NaN"),
+        (DOUBLE, "1e999"),
         (DOUBLE, "Not applicable"),
         (TIME, "2018-02-30 00:00:00"),
         (CLEAN_ORDERS["product_id"].dataType, '"[""a"""'),
         (CLEAN_ORDERS["product_id"].dataType, "[a]"),
+        (CLEAN_ORDERS["product_id"].dataType, '"[""a""] junk [""b""]"'),
+        (CLEAN_ORDERS["product_id"].dataType, '"[1,{""x"":2},null]"'),
+        (CLEAN_ORDERS["product_id"].dataType, '"[""a"",null]"'),
     ],
 )
 def test_a_malformed_value_stops_the_load(spark, tmp_path, kind, field):
@@ -116,3 +120,28 @@ def test_the_hand_off_loses_only_empty_and_marker_text(large_spark, odd_dir, tmp
     cleaned = merge_orders(Marketplace(large_spark, odd_dir))
     expected = cleaned.replace("", None).replace("Not applicable", None, REVIEW_COLUMNS)
     assert_same_table(exchange.reload_clean_orders_csv(large_spark, str(tmp_path)), expected)
+
+
+def test_a_very_long_list_is_read(spark, tmp_path):
+    ids = small_frame(spark, [[['a"\\,]'] * 50_000], [[]]], "ids array<string>")
+    assert_same_table(read_csv(spark, write_csv(ids, str(tmp_path), "ids"), ids.schema), ids)
+
+
+def test_types_are_inferred_from_all_records(spark, tmp_path):
+    columns = {
+        "whole": (["+1", "-007", ""], "integer", 1, -7, 1),
+        "too.large": (["1", "9223372036854775808", "2"], "float", 0, 1, 2.0**63),
+        "real": (["1", ".5", "-2e1"], "float", 0, -20, 1),
+        "at": (["1970-01-01 00:01:00", "", "1970-01-02 00:00:00"], "timestamp", 1, 60, 86_400),
+        "day": (["2018-01-01"] * 3, "text", 0, None, None),
+        "unreal": (["2018-01-01 00:00:00", "2018-02-30 00:00:00", ""], "text", 1, None, None),
+        "padded": (["1", "2", " 3"], "text", 0, None, None),
+        "words": (["1", "null", '"two\nlines"'], "text", 0, None, None),
+        "nothing": ([""] * 3, "text", 3, None, None),
+    }
+    records = zip(*(fields for fields, *_ in columns.values()))
+    (tmp_path / "t.csv").write_text("\n".join(map(",".join, [columns, *records])) + "\n")
+    report = exchange.infer_csv_schemas(spark, str(tmp_path), str(tmp_path), tables=["t"])
+    assert report.collect() == [("t", name, kind, 3, *rest) for name, (_, kind, *rest) in columns.items()]
+    loaded = spark.read.parquet(str(tmp_path / "t.parquet"))
+    assert loaded.head()[:4] == (1, 1.0, 1.0, datetime(1970, 1, 1, 0, 1))
