@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscope.functions.constants import constant
 from buyerscope.functions.geometry import greatest_squared_distance, squared_distance
 from buyerscope.operators.components import connected_components, relabel
 from buyerscope.operators.grid import Grid, other, within_eps
@@ -70,11 +71,10 @@ def _bridges(grid: Grid, pairs: DataFrame, members: DataFrame) -> DataFrame:
         sides = heavy.selectExpr(
             *_LINK, "stack(2, cell, other_cell, other_cell, cell) as (scope, other_scope)"
         )
-        inner = members.selectExpr(
-            "cell as scope", "key", "eps", "min_samples", "side / 2 as side", *grid.x
-        )
-        split = measured(sides.select("scope").distinct())
-        grid = Grid(materialize(join_lookup(inner, split, ["scope"], ["key"], "inner")), grid.width)
+        inner = members.selectExpr("cell as layer", "key", "eps", "side / 2 as side", *grid.x)
+        split = measured(sides.selectExpr("scope as layer").distinct())
+        inner = materialize(join_lookup(inner, split, ["layer"], ["key"], "inner"))
+        grid = Grid(inner, grid.width, F.expr("array(struct(layer as scope, 1 as min_samples))"))
         finer = sides.join(grid.cells, "scope").join(
             grid.as_other(grid.cells, "scope as other_scope"), "other_scope"
         )
@@ -91,27 +91,30 @@ class Dbscan:
         if not settings or any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
             raise ValueError("Give at least one setting, each with eps > 0 and min_samples >= 1.")
         self.settings = settings
+        uses: dict[float, list[dict]] = {}
+        for scope, (eps, min_samples) in enumerate(settings):
+            uses.setdefault(float(eps), []).append({"scope": scope, "min_samples": min_samples})
         # A hair under eps / √d, so that rounding cannot stretch a cell's diagonal past eps.
-        scopes = ", ".join(
-            f"struct({scope}L as scope, {float(eps)!r}D as eps, {min_samples:d} as min_samples,"
-            f" {float(eps) / math.sqrt(len(coordinates)) * (1 - 1e-6)!r}D as side)"
-            for scope, (eps, min_samples) in enumerate(settings)
+        layers = ", ".join(
+            f"struct({layer} as layer, {eps!r}D as eps,"
+            f" {eps / math.sqrt(len(coordinates)) * (1 - 1e-6)!r}D as side)"
+            for layer, eps in enumerate(uses)
         )
         points = df.selectExpr(
             "struct(*) as row",
             f"`{key}` as key",
             *(f"double(`{name}`) as x{i}" for i, name in enumerate(coordinates)),
-            f"inline(array({scopes}))",
+            f"inline(array({layers}))",
         )
-        self._grid = grid = Grid(points, len(coordinates))
+        by_layer = constant(list(uses.values()), "array<array<struct<scope long, min_samples int>>>")
+        self._grid = grid = Grid(points, len(coordinates), F.get(by_layer, "layer"))
         loose = self._loose_points()
         self._contacts = self._fringe_contacts(loose.where("at_least < min_samples"))
         self._fringe = self._contacts.where("cell = other_cell").select(*_POINT)
         self._loose_cores = loose.join(self._fringe, _POINT, "left_anti")
         dense = grid.cells.where("weight >= min_samples")
-        self._cores = self._connect(
-            materialize(dense.unionByName(grid.summarise(self._loose_cores, "cell")))
-        )
+        light = grid.summarise(self._loose_cores, "scope", "min_samples", "cell")
+        self._cores = self._connect(materialize(dense.unionByName(light)))
 
     def labels(self) -> DataFrame:
         """The table's rows once per ``setting``, with ``cluster`` and ``is_core``.
@@ -127,9 +130,9 @@ class Dbscan:
         numbers = number_rows(founders, ["founder"], ["scope"])
         numbers = numbers.selectExpr("component", f"int(row_rank - 1) as {CLUSTER}")
         cells = join_lookup(self._cores, numbers, ["component"], ["cell"], "inner")
-        cells = materialize(cells.select(*self._grid.address, "cell", CLUSTER))
+        cells = materialize(self._grid.cells.join(cells.select("cell", CLUSTER), "cell", "left"))
         fringe = measured(self._label_fringe(cells))
-        members = self._grid.members(cells, CLUSTER, how="left")
+        members = self._grid.members(cells, CLUSTER)
         return join_lookup(members, fringe, _POINT, ["key"]).selectExpr(
             f"int(scope) as {SETTING}",
             "row.*",

@@ -32,21 +32,22 @@ def within_eps(squared: Column) -> Column:
 class Grid:
     """Points in cubic cells, with a stored summary of each occupied cell.
 
-    The points have ``key``, coordinates ``x0...``, ``eps``, ``min_samples``, the cells' ``side``
-    and a ``scope`` within which they are gridded: the setting, or the coarser cell being split.
+    The points have ``key``, coordinates ``x0...``, ``eps``, the cells' ``side`` and a ``layer``
+    within which they are gridded: the radius, or the coarser cell being split. Only the summaries
+    are repeated for the ``uses`` of a layer, a list of ``scope`` and ``min_samples``.
     """
 
-    def __init__(self, points: DataFrame, width: int):
+    def __init__(self, points: DataFrame, width: int, uses: Column):
         self.width = width
         self.x, self.index, self.low, self.high = (
             [f"{prefix}{i}" for i in range(width)] for prefix in ("x", "index", "low", "high")
         )
-        self.address = ["scope", *self.index]
+        self.address = ["layer", *self.index]
         self.outline = ["cell", "weight", *self.x, *self.low, *self.high]
         places = (f"floor({x} / side) as {index}" for x, index in zip(self.x, self.index))
         self.points = points.selectExpr("*", *places)
-        cells = self.summarise(self.points).withColumn("cell", F.monotonically_increasing_id())
-        self.cells = materialize(cells)
+        cells = self.summarise(self.points).select("*", F.inline(uses))
+        self.cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
 
     def summarise(self, points: DataFrame, *also_by: str) -> DataFrame:
         """Each cell's weight, its bounding box and, as ``x``, the member nearest its middle."""
@@ -56,14 +57,14 @@ class Grid:
             parts += [f"min({x}) as {low}", f"max({x}) as {high}", f"min_by({x}, offset) as {x}"]
         return (
             points.selectExpr("*", f"{off_middle} as offset")
-            .groupBy(*self.address, "eps", "min_samples", *also_by)
+            .groupBy(*self.address, "eps", *also_by)
             .agg(*map(F.expr, parts))
         )
 
-    def members(self, cells: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """The points of some cells, with ``columns`` of their cell."""
-        lookup = measured(cells.select(*self.address, *columns))
-        return join_lookup(self.points, lookup, self.address, ["key"], how)
+    def members(self, cells: DataFrame, *columns: str) -> DataFrame:
+        """The points of some cells, with the use and the ``columns`` of their cell."""
+        lookup = measured(cells.select(*self.address, "scope", "min_samples", *columns))
+        return join_lookup(self.points, lookup, self.address, ["key"], "inner")
 
     def as_other(self, cells: DataFrame, *keep: str) -> DataFrame:
         """The outline of cells under the names of the far side of a pair."""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.functions.numeric import seeded_uniform
+from buyerscope.operators.joins import join_lookup, measured
 from buyerscope.operators.ordering import number_rows
+from buyerscope.sources.storage import materialize
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -23,11 +25,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
 
 
 def number_occurrences(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add ``occurrence``, the place of each row of a stored table among those of its key.
+    """The rows of repeated keys with their ``occurrence``, their place among those of their key.
 
     The position in the files breaks ties, which lets a large group of copies span many tasks.
     """
-    placed = df.withColumn("_position", F.monotonically_increasing_id())
+    # As a struct, a null key can be repeated too.
+    key = F.struct(*keys).alias("_keys")
+    repeated = measured(df.groupBy(key).count().where("count > 1").select("_keys"))
+    rows = join_lookup(df.select("*", key), repeated, ["_keys"], df.columns, "semi")
+    placed = materialize(rows.drop("_keys").withColumn("_position", F.monotonically_increasing_id()))
     return number_rows(placed, [*order_by, "_position"], keys, "occurrence").drop("_position")
 
 

@@ -1,5 +1,6 @@
 """Density clustering gives exactly the labels of the all-pairs algorithm."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -76,6 +77,15 @@ def test_stripes_join_only_once_eps_spans_the_gap(case, result):
     assert [counts[setting][0] for setting in CASES[case][1]] == [2, 1]
 
 
+def test_clusters_are_exact_through_the_distributed_contraction(large_spark, monkeypatch):
+    monkeypatch.setattr(dbscan, "connected_components", partial(connected_components, small_graph=5))
+    values = skewed_cloud(400)
+    df = frame(large_spark, values).drop("cluster")
+    found = Dbscan(df, "id", names(values), [Density(0.4, 3)]).labels().toPandas().sort_values("id")
+    labels, _ = brute_force.dbscan(brute_force.distances(values, values), 0.4, 3)
+    assert found.cluster.tolist() == labels.tolist()
+
+
 def test_dbscan_refuses_a_radius_of_zero(spark):
     with pytest.raises(ValueError, match="eps > 0"):
         Dbscan(spark.range(1), "id", ["id"], [Density(0, 5)])
