@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from buyerscope.plans import (
     backtest,
     cleaning,
+    diagnostics,
     exchange,
     exploration,
     features,
@@ -22,8 +23,8 @@ from buyerscope.plans import (
     selection,
     updates,
 )
+from buyerscope.plans.inputs import STAGES, Stored
 from buyerscope.session import build_session
-from buyerscope.sources.marketplace import Marketplace
 from buyerscope.streaming import jobs as streaming_jobs
 
 _MODULES = (
@@ -36,6 +37,7 @@ _MODULES = (
     segmentation,
     selection,
     scoring,
+    diagnostics,
     backtest,
     maintenance,
     streaming_jobs,
@@ -57,6 +59,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:
         command.add_argument(parameter.name)
+        if parameter.annotation == "Input":
+            purpose = "read this stored table from the input folder instead of the raw tables"
+            command.add_argument("--start-from", choices=STAGES, help=purpose)
     elif default is None:
         command.add_argument(flag)
     elif default is False:
@@ -87,10 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, rows, folder = (options.pop(name) for name in ("job", "master", "rows", "save"))
     spark = build_session(master)
-    if "input_dir" in options:
-        # Jobs read with declared schemas, under which a missing column would pass as nulls.
-        tables = Marketplace(spark, options["input_dir"])
-        tables.check(tables.keys())
+    if stage := options.pop("start_from", None):
+        options["input_dir"] = Stored(options["input_dir"], stage)
     result = JOBS[job](spark, **options)
     if folder:
         result.write.parquet(folder)

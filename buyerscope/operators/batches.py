@@ -44,7 +44,8 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
+def in_large_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Join batches into blocks of about ``BLOCK_ROWS``."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         pending.append(batch)
@@ -69,7 +70,7 @@ def with_computed(
 
     def run(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         batches = (list(arrays) if len(inputs) > 1 else [arrays] for arrays in arguments)
-        for block in _in_blocks(pa.record_batch(arrays, inputs) for arrays in batches):
+        for block in in_large_blocks(pa.record_batch(arrays, inputs) for arrays in batches):
             yield pa.StructArray.from_arrays(list(compute(block)), names)
 
     send_helpers_along()

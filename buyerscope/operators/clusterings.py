@@ -1,19 +1,31 @@
-"""Labelled points, and the scores that follow from the centroids of their clusters."""
+"""Labelled points, and the scores that follow from the centroids of their clusters.
+
+The data decide how many clusters there are, so their summaries stay a table. Where every row must
+meet every cluster, the clusters are sent to the tasks one bounded block at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from statistics import fmean
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.operators.microclusters import distances_to_mean, micro_clusters
-from buyerscope.operators.points import CLUSTER, GROUP, NOISE, Moments, Points, Tally, group_moments
+from buyerscope.functions.geometry import squared_distance
+from buyerscope.operators.batches import as_matrix, row_slices, rows_by_value, with_computed
+from buyerscope.operators.joins import join_lookup
+from buyerscope.operators.microclusters import MAX_SITES, micro_clusters
+from buyerscope.operators.points import CLUSTER, GROUP, NOISE, Moments, Points, Tally
+from buyerscope.sources.schemas import DOUBLE, schema_of
+from buyerscope.sources.storage import Rounds, materialize
 
+CLUSTERS_PER_BLOCK = 10_000
 _LABELS_PER_GROUP = 2**32
 
 
@@ -22,16 +34,37 @@ def _pack(group, label):
     return group * _LABELS_PER_GROUP + label - NOISE
 
 
-def _unpack(number: int) -> tuple[int, int]:
-    group, place = divmod(number, _LABELS_PER_GROUP)
-    return group, place + NOISE
+class Census(NamedTuple):
+    """The counts of one clustering. Noise is a label, but is not the ``smallest_cluster``."""
+
+    nb_points: int = 0
+    nb_labels: int = 0
+    nb_noise: int = 0
+    smallest_cluster: int | None = None
+    inertia: float = 0.0
+
 
+def worst_ratios(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How wide each cluster is next to the most similar other. Equal centroids give 0.
 
-class Separation(NamedTuple):
-    """A cluster's mean distance to its centroid, and its Davies-Bouldin ratio if not alone."""
+    A row holds a cluster's scatter, followed by its centroid.
+    """
+    worst = np.empty(len(own))
+    for rows in row_slices(len(own), len(others)):
+        gaps = np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(own[rows].T[1:], others.T[1:])))
+        widths = own[rows, :1] + others[:, 0]
+        worst[rows] = np.divide(widths, gaps, out=np.zeros_like(gaps), where=gaps > 0).max(axis=1)
+    return worst
 
-    scatter: float
-    worst_ratio: float | None
+
+def _worst_in_block(
+    batch: pa.RecordBatch, columns: list[str], block: dict[int, np.ndarray]
+) -> list[np.ndarray]:
+    values, worst = as_matrix(batch, columns), np.zeros(len(batch))
+    for group, rows in rows_by_value(batch[GROUP]):
+        if group in block:
+            worst[rows] = worst_ratios(values[rows], block[group])
+    return [worst]
 
 
 @dataclass(frozen=True)
@@ -39,57 +72,98 @@ class Clusterings:
     """Points with a ``cluster`` column; each group is one clustering. Noise is a label as any."""
 
     points: Points
+    block_size: int = CLUSTERS_PER_BLOCK
+
+    @property
+    def _means(self) -> list[str]:
+        return [f"_mean{i}" for i in range(len(self.points.coordinates))]
 
     @cached_property
-    def _by_cluster(self) -> Points:
-        return self.points.regrouped(_pack(F.col(GROUP), F.col(CLUSTER)))
+    def clusters(self) -> DataFrame:
+        """Each group and cluster with its ``size``, its mean, and the ``squares`` around that."""
+        coordinates = self.points.coordinates
+        variance = " + ".join(f"var_pop(`{x}`)" for x in coordinates)
+        return materialize(
+            self.points.rows.groupBy(GROUP, CLUSTER).agg(
+                F.count("*").alias("size"),
+                F.expr(f"count(*) * ({variance}) as squares"),
+                *(F.avg(x).alias(mean) for x, mean in zip(coordinates, self._means)),
+            )
+        )
 
     @cached_property
-    def _moments(self) -> dict[int, Moments]:
-        return group_moments(self._by_cluster)
+    def censuses(self) -> dict[int, Census]:
+        """The census of each group that has points."""
+        counts = self.clusters.groupBy(GROUP).agg(
+            F.sum("size"),
+            F.count("*"),
+            F.expr(f"sum(if({CLUSTER} = {NOISE}, size, 0))"),
+            F.expr(f"min(size) filter (where {CLUSTER} != {NOISE})"),
+            F.sum("squares"),
+        )
+        return {group: Census(*values) for group, *values in counts.collect()}
+
+    def _blocks(self, table: DataFrame, groups: Sequence[int], sites: int) -> Iterator[DataFrame]:
+        """The rows of some groups, in blocks that are small even with ``sites`` for each row."""
+        counted = [self.censuses[group] for group in groups]
+        nb_labels = sum(census.nb_labels for census in counted)
+        nb_sites = sum(min(census.nb_labels * sites, census.nb_points) for census in counted)
+        count = math.ceil(max(nb_labels / self.block_size, 2 * nb_sites / MAX_SITES))
+        block = F.pmod(F.xxhash64(GROUP, CLUSTER), count)
+        return (table.where(F.col(GROUP).isin(*groups) & (block == n)) for n in range(count))
+
+    def micro_clusters(
+        self, groups: Sequence[int], size: int
+    ) -> Iterator[dict[int, dict[int, Tally]]]:
+        """About ``size`` micro-clusters for each group and label, a block of labels at a time."""
+        by_cluster = self.points.regrouped(_pack(F.col(GROUP), F.col(CLUSTER)))
+        for block in self._blocks(self.clusters, groups, size):
+            rows = block.collect()
+            moments = {
+                _pack(group, label): Moments(members, np.array(mean), squares)
+                for group, label, members, squares, *mean in rows
+            }
+            summaries = micro_clusters(by_cluster, size, moments=moments)
+            nested: dict[int, dict[int, Tally]] = {}
+            for group, label, *_ in rows:
+                nested.setdefault(group, {})[label] = summaries[_pack(group, label)]
+            yield nested
 
     @cached_property
-    def moments(self) -> dict[int, dict[int, Moments]]:
-        """The moments of each cluster, by group and ascending label."""
-        nested: dict[int, dict[int, Moments]] = {}
-        for number, moments in sorted(self._moments.items()):
-            group, label = _unpack(number)
-            nested.setdefault(group, {})[label] = moments
-        return nested
-
-    def sizes(self, group: int) -> dict[int, int]:
-        """The number of points under each label."""
-        return {label: moments.size for label, moments in self.moments.get(group, {}).items()}
-
-    def inertia(self, group: int) -> float:
-        """The summed squared distances of the points to the mean of their cluster."""
-        return sum(moments.squares for moments in self.moments.get(group, {}).values())
-
-    def micro_clusters(self, groups: Sequence[int], size: int) -> dict[tuple[int, int], Tally]:
-        """About ``size`` micro-clusters for each group and label."""
-        wanted = {n: moments for n, moments in self._moments.items() if _unpack(n)[0] in groups}
-        summaries = micro_clusters(self._by_cluster, size, moments=wanted)
-        return {_unpack(number): summary for number, summary in summaries.items()}
+    def separations(self) -> DataFrame:
+        """Each cluster's ``size``, mean distance to its centroid, and Davies-Bouldin ratio.
+
+        Those two are ``scatter`` and ``worst_ratio``, which is null in a group with one label.
+        """
+        cluster, columns = [GROUP, CLUSTER], ["scatter", *self._means]
+        points = self.points.rows.select(*cluster, self.points.key, *self.points.coordinates)
+        distance = F.sqrt(squared_distance(self.points.coordinates, self._means))
+        scatters = found = materialize(
+            join_lookup(points, self.clusters, cluster, [self.points.key])
+            .groupBy(*cluster, "size", *self._means)
+            .agg(F.avg(distance).alias("scatter"), F.expr("double(null) as worst_ratio"))
+        )
+        rounds = Rounds()
+        for number, block in enumerate(self._blocks(scatters, self.comparable, 1)):
+            block = block.toArrow()
+            values = as_matrix(block, columns)
+            by_group = {group: values[rows] for group, rows in rows_by_value(block[GROUP])}
+            compute = partial(_worst_in_block, columns=columns, block=by_group)
+            found = rounds.store(found) if number else found
+            found = with_computed(found, [GROUP, *columns], compute, schema_of(ratio=DOUBLE))
+            found = found.withColumn("worst_ratio", F.greatest("worst_ratio", "ratio")).drop("ratio")
+        ratio = F.when(F.col(GROUP).isin(self.comparable), F.col("worst_ratio"))
+        return found.withColumn("worst_ratio", ratio).drop(*self._means)
+
+    @property
+    def comparable(self) -> list[int]:
+        """The groups with at least two labels; the others have no scores."""
+        return [group for group, census in self.censuses.items() if census.nb_labels > 1]
 
     @cached_property
-    def _scatters(self) -> dict[int, float]:
-        distances = distances_to_mean(self._by_cluster, self._moments)
-        return dict(distances.groupBy(GROUP).agg(F.avg(F.sqrt("_squared"))).collect())
-
-    def separations(self, group: int) -> dict[int, Separation]:
-        """How wide each cluster is next to its most similar one. Equal centroids give 0."""
-        clusters = self.moments.get(group, {})
-        centroids = np.array([moments.mean for moments in clusters.values()])
-        scatters = np.array([self._scatters[_pack(group, label)] for label in clusters])
-        found = {}
-        for label, centroid, scatter in zip(clusters, centroids, scatters.tolist()):
-            gaps = np.linalg.norm(centroids - centroid, axis=1)
-            worst = ((scatters + scatter)[gaps > 0] / gaps[gaps > 0]).max(initial=0.0)
-            found[label] = Separation(scatter, float(worst) if len(clusters) > 1 else None)
-        return found
+    def _davies_bouldin(self) -> dict[int, float | None]:
+        return dict(self.separations.groupBy(GROUP).avg("worst_ratio").collect())
 
     def davies_bouldin(self, group: int) -> float | None:
         """The mean of the clusters' worst ratios, lower being better; none for a single label."""
-        if len(self.sizes(group)) < 2:
-            return None
-        return fmean(found.worst_ratio for found in self.separations(group).values())
+        return self._davies_bouldin.get(group)

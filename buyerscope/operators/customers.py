@@ -21,8 +21,6 @@ from buyerscope.functions.time import (
     to_epoch_seconds,
     whole_days,
 )
-from buyerscope.operators.orders import merge_orders
-from buyerscope.sources.marketplace import Tables
 
 PERSON = "customer_unique_id"
 STATE = "customer_state"
@@ -135,7 +133,6 @@ def person_features(orders: DataFrame, names: Sequence[str]) -> DataFrame:
     return orders.where(F.isnotnull(PERSON)).groupBy(PERSON).agg(*aggregates)
 
 
-def derive_features(tables: Tables, names: Sequence[str]) -> DataFrame:
-    """The named features straight from raw tables, reading only those that they need."""
-    inputs = {column for name in names for column in FEATURES[name].inputs}
-    return person_features(merge_orders(tables, [PERSON, *sorted(inputs)]), names)
+def order_columns(names: Sequence[str]) -> list[str]:
+    """The columns of the cleaned orders that the named features need."""
+    return [PERSON, *sorted({column for name in names for column in FEATURES[name].inputs})]

@@ -117,17 +117,20 @@ def format_profile(profile: DataFrame) -> DataFrame:
     )
 
 
-def cluster_histograms(labelled: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
+def cluster_histograms(
+    labelled: DataFrame, features: Sequence[str], bins: int = BINS, by: Sequence[str] = ()
+) -> DataFrame:
     """Each feature's histogram in each cluster, over that cluster's own range, without noise."""
-    values = numeric_values(labelled.where(F.col(CLUSTER) != NOISE), features, "feature", [CLUSTER])
-    counts = distributions.histogram(values, [CLUSTER, "feature"], bins)
+    clustered = labelled.where(F.col(CLUSTER) != NOISE)
+    values = numeric_values(clustered, features, "feature", [*by, CLUSTER])
+    counts = distributions.histogram(values, [*by, CLUSTER, "feature"], bins)
     return counts.withColumnRenamed("nb_values", "nb_customers").drop("density")
 
 
-def cluster_boxes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+def cluster_boxes(labelled: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each feature's box plot in each cluster, noise included."""
-    values = numeric_values(labelled, features, "feature", [CLUSTER])
-    return distributions.box_stats(values, [CLUSTER, "feature"])
+    values = numeric_values(labelled, features, "feature", [*by, CLUSTER])
+    return distributions.box_stats(values, [*by, CLUSTER, "feature"])
 
 
 def cluster_grids(labelled: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,15 +17,17 @@ from buyerscope.functions.numeric import MONEY
 from buyerscope.functions.time import timestamp_literal, to_epoch_seconds
 from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
 from buyerscope.operators.joins import over_all_cores
-from buyerscope.operators.orders import merge_orders
-from buyerscope.sources.marketplace import Tables
 from buyerscope.sources.schemas import AMOUNT, DOUBLE, LONG, TEXT, schema_of
 from buyerscope.sources.storage import materialize
 
 SNAPSHOT = "snapshot"
 RFMS_INPUTS = ["customers", "market_orders", "order_payments", "order_reviews"]
+# With the purchase time, the columns of the cleaned orders that the four features need.
+RFMS_COLUMNS = (PERSON, "total_payment_value", "review_score")
 
 ANCHORS = ("middle", "recent")
+# The anchor of a backtest that starts on a date of the user's choice.
+CHOSEN = "chosen"
 # A backtest runs this many steps of this many days.
 STEPS, STEP_DAYS = 16, 7
 # The recent backtest starts this many days before the last purchase.
@@ -126,15 +129,6 @@ class History:
 
     orders: DataFrame
 
-    @classmethod
-    def of(
-        cls,
-        tables: Tables,
-        columns: Sequence[str] = (PERSON, "total_payment_value", "review_score"),
-    ) -> History:
-        """Clean the orders once, keeping the purchase time and ``columns``."""
-        return cls(materialize(merge_orders(tables, [PURCHASE, *columns])))
-
     @cached_property
     def span(self) -> tuple[datetime | None, datetime | None]:
         """The first and the last purchase time."""
@@ -150,13 +144,16 @@ class History:
             return {}
         return dict(zip(ANCHORS, (first + (last - first) / 2, last - timedelta(RECENT_DAYS))))
 
-    def schedule(self, step_days: int = STEP_DAYS, steps: int = STEPS) -> list[BacktestDate]:
-        """The anchors and the dates that follow each."""
+    def schedule(
+        self, step_days: int = STEP_DAYS, steps: int = STEPS, reference_date: str | None = None
+    ) -> list[BacktestDate]:
+        """The anchors, or instead an ISO ``reference_date``, and the dates that follow each."""
         if step_days < 1 or steps < 0:
             raise ValueError("step_days must be positive, and steps must not be negative.")
+        chosen = reference_date and {CHOSEN: datetime.fromisoformat(str(reference_date))}
         return [
             BacktestDate(anchor, step, start + timedelta(step * step_days))
-            for anchor, start in self.anchors.items()
+            for anchor, start in (chosen or self.anchors).items()
             for step in range(steps + 1)
         ]
 
@@ -167,6 +164,13 @@ class History:
         first, last = (12 * at.year + at.month for at in (self.anchors["recent"], self.span[1]))
         return [datetime(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
 
+    def digests(self, cutoffs: Sequence[datetime]) -> list[str]:
+        """For each of the ascending cutoffs, a digest that changes when an order before it does."""
+        checksum = F.sum(F.xxhash64(*self.orders.columns).cast("decimal(20, 0)"))
+        periods = dict(self.orders.groupBy(first_cutoff_after(cutoffs)).agg(checksum).collect())
+        sums = accumulate(int(periods.get(number, 0)) for number in range(len(cutoffs)))
+        return [f"{total % 2**64:016x}" for total in sums]
+
     def totals(self, anchor: str | None = None) -> DataFrame:
         """Each person's totals at an anchor, or over the whole history."""
         orders = self.orders

@@ -1,9 +1,10 @@
 """Euclidean k-means for many groups and many values of k at once.
 
 Restarts compete on micro-clusters, and Lloyd's algorithm then runs over all points until the
-centres rest. MLlib's ``KMeans`` is not used because it has no restarts, so that a few extreme
-spenders often leave it in a poor optimum; because its result changes with the partitioning,
-which a backtest would mistake for drift; and because it scans the data anew for every model.
+centres rest within a tolerance. MLlib's ``KMeans`` is not used because it has no restarts, so that
+a few extreme spenders often leave it in a poor optimum; because its result changes with the
+partitioning, which a backtest would mistake for drift; and because it scans the data anew for
+every model.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ MICRO_CLUSTERS = 4_000
 # Restarts run on a rougher sketch of the micro-clusters; only the best few go on to all of them.
 RESTARTS, SKETCH_SIZE, FINALISTS = 32, 500, 3
 MAX_ITERATIONS = 300
-# A fit is done when no point can be more than MAX_MISFIT nearer to another cluster's mean than
-# to its own, and one more pass would lower the mean squared distance by less than MIN_GAIN.
-# Both suit standardised features.
-MAX_MISFIT, MIN_GAIN = 0.05, 1e-4
+# How much nearer a point may still be to another cluster's mean than to its own cluster's when a
+# fit ends. This suits standardised features.
+TOLERANCE = 0.05
 
 
 class KMeansFit(NamedTuple):
@@ -91,10 +91,11 @@ def _best_start(summary: Tally, k: int, seed: int, restarts: int) -> np.ndarray:
     return centres[np.lexsort(centres.round(6).T[::-1])]
 
 
-def _is_settled(found: Tally) -> bool:
+def _is_settled(found: Tally, tolerance: float) -> bool:
     shifts = np.linalg.norm(found.centres - found.sites, axis=1)
     misfit, gain = np.sort(shifts)[-2:].sum(), np.average(shifts**2, weights=found.weights)
-    return found.weights.all() and misfit < MAX_MISFIT and gain < MIN_GAIN
+    limit = max(tolerance, 1e-9)
+    return found.weights.all() and misfit < limit and gain < (limit / 5) ** 2
 
 
 def _next_centres(found: Tally) -> np.ndarray:
@@ -111,9 +112,14 @@ def fit_kmeans(
     seed: int = 0,
     restarts: int = RESTARTS,
     summary_size: int = MICRO_CLUSTERS,
+    tolerance: float = TOLERANCE,
 ) -> dict[tuple[int, int], KMeansFit]:
     """Fit each pair of group and k. A fit depends only on its points, its k and the seed.
 
+    The centres are always means from a pass over all points. Passes go on until the next one would
+    move no two centres by ``tolerance`` in all, nor the average point's centre by a fifth of it;
+    with 0, until no point changes its cluster.
+
     No cluster is empty: a group with fewer than k distinct points gets one centre for each,
     and a group without points gets no fit.
     """
@@ -126,10 +132,10 @@ def fit_kmeans(
         if group in summaries
     }
     fits = {}
-    for _ in range(MAX_ITERATIONS):
+    for updates in range(MAX_ITERATIONS):
         tallies = tally(points, [(group, centres) for (group, _), centres in moving.items()])
         for model, found in zip(list(moving), tallies):
-            if _is_settled(found):
+            if updates and _is_settled(found, tolerance):
                 sizes = found.weights.astype(int).tolist()
                 fits[model] = KMeansFit(moving.pop(model), sizes, float(found.costs.sum()))
             else:

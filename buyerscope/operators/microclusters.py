@@ -43,7 +43,7 @@ def distances_to_mean(points: Points, moments: Mapping[int, Moments]) -> DataFra
     return known.withColumn("_squared", squared_distance(points.coordinates, means))
 
 
-def _draw_sites(
+def draw_sites(
     points: Points, moments: Mapping[int, Moments], size: int, seed: int
 ) -> dict[int, np.ndarray]:
     """Up to ``size`` distinct points of each group, by priority sampling on a hash of the key."""
@@ -80,7 +80,7 @@ def micro_clusters(
     if sum(min(size, m.size) for m in moments.values()) > MAX_SITES:
         raise ValueError(f"More than {MAX_SITES} micro-clusters; pass fewer groups at a time.")
     summaries: dict[int, Tally] = {}
-    requests = list(_draw_sites(points, moments, size, seed).items())
+    requests = list(draw_sites(points, moments, size, seed).items())
     while requests:
         tallies = zip(requests, tally(points, requests, close_site))
         requests = []

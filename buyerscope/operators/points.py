@@ -30,8 +30,6 @@ from buyerscope.sources.schemas import DOUBLE, INT, LONG, schema_of
 GROUP = "group"
 CLUSTER = "cluster"
 NOISE = -1
-# Summaries of more groups than this are refused rather than collected.
-MAX_GROUPS = 200_000
 
 # A group, and the sites (rows) among which its points are to be shared out.
 Request = tuple[int, np.ndarray]
@@ -101,9 +99,7 @@ def group_moments(points: Points) -> dict[int, Moments]:
     summary = points.rows.groupBy(GROUP).agg(
         F.count("*"), F.expr(f"array({means})"), F.expr(f"count(*) * ({variance})")
     )
-    rows = summary.orderBy(GROUP).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"More than {MAX_GROUPS} groups or clusters; pass fewer at a time.")
+    rows = sorted(summary.collect())
     return {group: Moments(size, np.array(mean), squares) for group, size, mean, squares in rows}
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.points import NOISE, Points
+from buyerscope.operators.clusterings import Census, Clusterings
+from buyerscope.operators.points import Points
 from buyerscope.operators.silhouette import mean_silhouettes
+from buyerscope.session import side_by_side
 
 SILHOUETTE_TOLERANCE = 0.02
 
@@ -33,19 +34,21 @@ def scorecards(
 ) -> list[Scorecard]:
     """One card for each of the groups 0 to ``nb_groups`` - 1, from passes that they all share."""
     clusterings = Clusterings(labelled)
-    silhouettes = mean_silhouettes(clusterings, tolerance)
-
-    def card(group: int) -> Scorecard:
-        sizes = clusterings.sizes(group)
-        nb_noise = sizes.pop(NOISE, 0)
-        return Scorecard(
-            nb_customers=sum(sizes.values()) + nb_noise,
-            nb_clusters=len(sizes),
-            nb_noise=nb_noise,
-            smallest_cluster=min(sizes.values(), default=None),
-            inertia=clusterings.inertia(group),
+    censuses = [clusterings.censuses.get(group, Census()) for group in range(nb_groups)]
+    silhouettes, indices = side_by_side(
+        labelled.rows.sparkSession,
+        lambda: mean_silhouettes(clusterings, tolerance),
+        lambda: [clusterings.davies_bouldin(group) for group in range(nb_groups)],
+    )
+    return [
+        Scorecard(
+            nb_customers=census.nb_points,
+            nb_clusters=census.nb_labels - bool(census.nb_noise),
+            nb_noise=census.nb_noise,
+            smallest_cluster=census.smallest_cluster,
+            inertia=census.inertia,
             silhouette=silhouettes.get(group),
-            davies_bouldin=clusterings.davies_bouldin(group),
+            davies_bouldin=indices[group],
         )
-
-    return [card(group) for group in range(nb_groups)]
+        for group, census in enumerate(censuses)
+    ]

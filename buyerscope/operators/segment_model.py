@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.constants import VECTOR, constant_for
 from buyerscope.operators.agreement import adjusted_rand_index
-from buyerscope.operators.batches import Labeller, nearest_site, rows_by_value
-from buyerscope.operators.kmeans import fit_kmeans
-from buyerscope.operators.points import Points, label_points, nearest_centre
+from buyerscope.operators.kmeans import TOLERANCE, fit_kmeans
+from buyerscope.operators.points import Points, nearest_centre
 from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names
 from buyerscope.sources.literals import small_frame
 
@@ -32,10 +32,17 @@ class SegmentModel:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 0
+        cls,
+        df: DataFrame,
+        key: str,
+        features: Sequence[str],
+        k: int,
+        seed: int = 0,
+        tolerance: float = TOLERANCE,
     ) -> SegmentModel:
         """Learn the scaling and ``k`` centres from a stored table; no centres if it is empty."""
-        models = fit_models(df.withColumn("_all", F.lit(0)), key, features, "_all", k, seed)
+        everybody = df.withColumn("_all", F.lit(0))
+        models = fit_models(everybody, key, features, "_all", k, seed, tolerance)
         return models.get(0, cls(Scaling.without_rows(features), []))
 
     @classmethod
@@ -61,12 +68,6 @@ class SegmentModel:
         coordinates = scaled_names(self.scaling.features)
         return nearest_centre(self.scaling.transform(df), coordinates, self.centres)
 
-    def labeller(self) -> Labeller:
-        """Gives the same clusters to a matrix of unscaled features, with NaN for null."""
-        means = np.array(self.scaling.means, dtype=float)
-        deviations, centres = np.array(self.scaling.deviations), np.array(self.centres)
-        return lambda values: nearest_site(np.nan_to_num((values - means) / deviations), centres)
-
 
 def model_values(model: SegmentModel | None) -> tuple:
     """The values for ``MODEL_SCHEMA``, all null where there is no model."""
@@ -77,30 +78,41 @@ def model_values(model: SegmentModel | None) -> tuple:
 
 
 def fit_models(
-    df: DataFrame, key: str, features: Sequence[str], group: str, k: int, seed: int = 0
+    df: DataFrame,
+    key: str,
+    features: Sequence[str],
+    group: str,
+    k: int,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, SegmentModel]:
     """A model for each numbered group of a stored table, all fitted in the same passes."""
     scalings = Scaling.fit_groups(df, features, group)
     scaled = scale_groups(df, features, group, scalings)
     points = Points.of(scaled, key, scaled_names(features), group)
-    fits = fit_kmeans(points, [(number, k) for number in scalings], seed)
+    fits = fit_kmeans(points, [(number, k) for number in scalings], seed, tolerance=tolerance)
     return {
         number: SegmentModel(scalings[number], fit.centres.tolist(), fit.sizes)
         for (number, _), fit in fits.items()
     }
 
 
-def _by_group(models: Mapping[int, SegmentModel]) -> Labeller:
-    """Labels each row by the model that its first column names."""
-    labellers = {number: model.labeller() for number, model in models.items()}
-
-    def label(values: np.ndarray) -> np.ndarray:
-        labels = np.empty(len(values), dtype=np.int32)
-        for number, rows in rows_by_value(values[:, 0].astype(int)):
-            labels[rows] = labellers[number](values[rows, 1:])
-        return labels
-
-    return label
+def _label_groups(
+    df: DataFrame, features: Sequence[str], group: str, models: Mapping[int, SegmentModel], name: str
+) -> DataFrame:
+    """Add the segment that the model of each row's numbered group gives it, in generated code."""
+    scaled = scale_groups(df, features, group, {n: model.scaling for n, model in models.items()})
+    flattened = {n: list(chain.from_iterable(model.centres)) for n, model in models.items()}
+    places = range(max(map(len, flattened.values()), default=len(features)))
+    distances = (
+        " + ".join(f"pow(`{z}` - get(_centres, {i}), 2D)" for z, i in zip(scaled_names(features), at))
+        for at in batched(places, len(features))
+    )
+    return (
+        scaled.withColumn("_centres", constant_for(group, flattened, VECTOR))
+        .selectExpr("*", f"array({', '.join(distances)}) as _distances")
+        .selectExpr(*df.columns, f"array_position(_distances, array_min(_distances)) - 1 as {name}")
+    )
 
 
 def compare_models(
@@ -111,11 +123,7 @@ def compare_models(
     later: Mapping[int, SegmentModel],
 ) -> DataFrame:
     """The agreement of two models on the rows of each numbered group that has both."""
-    values = df.where(F.col(group).isin(*(earlier.keys() & later.keys()))).selectExpr(
-        group, *(f"double(`{name}`) as `{name}`" for name in features)
-    )
-    labellers = {
-        "earlier": (values.columns, _by_group(earlier)),
-        "later": (values.columns, _by_group(later)),
-    }
-    return adjusted_rand_index(label_points(values, labellers), "earlier", "later", [group])
+    labelled = df.where(F.col(group).isin(*(earlier.keys() & later.keys())))
+    for name, models in (("earlier", earlier), ("later", later)):
+        labelled = _label_groups(labelled, features, group, models, name)
+    return adjusted_rand_index(labelled, "earlier", "later", [group])

@@ -9,8 +9,8 @@ and at most their root mean square distance. Those bounds give every estimate it
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,96 +26,129 @@ from buyerscope.operators.batches import (
     with_computed,
 )
 from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.microclusters import MAX_SITES
 from buyerscope.operators.points import CLUSTER, GROUP
 from buyerscope.sources.schemas import DOUBLE, schema_of
-from buyerscope.sources.storage import materialize
+from buyerscope.sources.storage import Rounds, materialize
 
 # Where the estimate lies between the bounds: only the spread across the line of sight, two of
 # three directions in a ball-shaped micro-cluster, adds to the mean distance.
 BLEND = 2 / 3
+# The lower bound, estimate and upper bound of a point's mean distance to its own cluster, and then
+# to the nearest other one.
+_DISTANCES = [f"_{to}_{kind}" for to in ("own", "other") for kind in ("low", "mid", "high")]
 
+# The weights, centres and variances of a cluster's micro-clusters.
+Parts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-class _Outline(NamedTuple):
-    """One clustering, with a row or an entry for each cluster in the order of ``labels``."""
+
+class Outline(NamedTuple):
+    """Some clusters of a clustering, with a row or an entry for each in the order of ``labels``."""
 
     labels: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     variances: np.ndarray
-    # The weights, centres and variances of the micro-clusters.
-    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    parts: list[Parts]
+
+    @classmethod
+    def of(cls, clusters: Mapping[int, Parts]) -> Outline:
+        """From the micro-clusters of each label."""
+        moments = []
+        for weights, centres, variances in clusters.values():
+            mean = weights @ centres / weights.sum()
+            variance = weights @ (variances + ((centres - mean) ** 2).sum(axis=1)) / weights.sum()
+            moments.append((weights.sum(), mean, variance))
+        return cls(np.array(list(clusters)), *map(np.array, zip(*moments)), list(clusters.values()))
 
 
-def _summed_distances(points: np.ndarray, part: tuple[np.ndarray, ...]) -> np.ndarray:
-    """The lower and upper bound (rows) of each point's summed distance to one cluster."""
+def _summed_distances(points: np.ndarray, part: Parts) -> np.ndarray:
+    """The lower bound, estimate and upper bound (rows) of each point's distances to one cluster."""
     weights, centres, variances = part
-    bounds = np.empty((2, len(points)))
+    low, high = np.empty((2, len(points)))
     for rows in row_slices(len(points), len(centres)):
         squared = np.abs(squared_distances(points[rows], centres))
-        bounds[0, rows] = np.sqrt(squared) @ weights
+        low[rows] = np.sqrt(squared) @ weights
         squared += variances
-        bounds[1, rows] = np.sqrt(squared, out=squared) @ weights
-    return bounds
-
-
-def _ratio(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
-    return (outside - inside) / np.maximum(np.maximum(inside, outside), np.finfo(float).tiny)
-
-
-def _score(points: np.ndarray, labels: np.ndarray, outline: _Outline) -> np.ndarray:
-    """The silhouette and its error bound (rows) of each point."""
-    own = np.searchsorted(outline.labels, labels)
-    to_means = squared_distances(points, outline.means)
-    # A cluster whose mean is beyond another's root mean square distance is not the nearest.
-    limits = to_means + outline.variances
-    limits[np.arange(len(points)), own] = np.inf
-    limit = limits.min(axis=1)
-    inside, outside = np.zeros((3, len(points))), np.full((3, len(points)), np.inf)
-    for index, (size, part) in enumerate(zip(outline.sizes, outline.parts)):
-        rows = np.flatnonzero((own == index) | (to_means[:, index] <= limit))
-        low, high = _summed_distances(points[rows], part)
-        sums = np.array([low, low + BLEND * (high - low), high])
-        is_member = own[rows] == index
-        members, others = rows[is_member], rows[~is_member]
-        inside[:, members] = sums[:, is_member] / max(size - 1, 1)
-        outside[:, others] = np.minimum(outside[:, others], sums[:, ~is_member] / size)
-    least, estimate, most = _ratio(inside[::-1], outside) * (outline.sizes[own] > 1)
-    return np.array([estimate, np.maximum(estimate - least, most - estimate)])
-
-
-def _outlines(clusterings: Clusterings, groups: Sequence[int], size: int) -> dict[int, _Outline]:
-    summaries = clusterings.micro_clusters(groups, size)
-    outlines = {}
-    for group in groups:
-        clusters = clusterings.moments[group]
-        sizes, means, squares = map(np.array, zip(*clusters.values()))
-        found = [summaries[group, label] for label in clusters]
-        parts = [(part.weights, part.centres, part.squares / part.weights) for part in found]
-        outlines[group] = _Outline(np.array(list(clusters)), sizes, means, squares / sizes, parts)
-    return outlines
+        high[rows] = np.sqrt(squared, out=squared) @ weights
+    return np.array([low, low + BLEND * (high - low), high])
 
 
-def _estimates(clusterings: Clusterings, groups: Sequence[int], size: int) -> DataFrame:
-    """The points of ``groups`` with their ``silhouette`` and ``error_bound``."""
-    outlines = _outlines(clusterings, groups, size)
-    coordinates = clusterings.points.coordinates
+def _to_nearest_other(members: np.ndarray, others: np.ndarray, outline: Outline) -> np.ndarray:
+    """A cluster whose mean is beyond another's root mean square distance is not the nearest.
 
-    def estimate(block: pa.RecordBatch) -> np.ndarray:
-        values, labels = as_matrix(block, coordinates), np.asarray(block[CLUSTER])
-        scores = np.empty((2, len(block)))
-        for group, rows in rows_by_value(block[GROUP]):
-            for piece in row_slices(len(rows), min(len(outlines[group].labels), 100)):
-                part = rows[piece]
-                scores[:, part] = _score(values[part], labels[part], outlines[group])
-        return scores
-
-    wanted = clusterings.points.rows_of(groups)
-    outputs = schema_of(silhouette=DOUBLE, error_bound=DOUBLE)
-    return with_computed(wanted, [GROUP, CLUSTER, *coordinates], estimate, outputs)
+    That rules out most clusters for all members at once, and then more for each of them.
+    """
+    centre = members.mean(axis=0)
+    radius = np.linalg.norm(members - centre, axis=1).max()
+    gaps = np.linalg.norm(outline.means[others] - centre, axis=1)
+    others = others[gaps - radius <= np.sqrt((gaps + radius) ** 2 + outline.variances[others]).min()]
+    nearest = np.full((3, len(members)), np.inf)
+    for piece in row_slices(len(members), min(len(others), 100)):
+        to_means = squared_distances(members[piece], outline.means[others])
+        possible = to_means <= (to_means + outline.variances[others]).min(axis=1, keepdims=True)
+        for column in np.flatnonzero(possible.any(axis=0)):
+            rows, other = piece.start + np.flatnonzero(possible[:, column]), others[column]
+            means = _summed_distances(members[rows], outline.parts[other]) / outline.sizes[other]
+            nearest[:, rows] = np.minimum(nearest[:, rows], means)
+    return nearest
+
+
+def mean_distances(points: np.ndarray, labels: np.ndarray, outline: Outline) -> np.ndarray:
+    """The six ``_DISTANCES`` (rows) of each point, infinite where the outline has nobody to meet."""
+    found = np.full((len(_DISTANCES), len(points)), np.inf)
+    for label, rows in rows_by_value(labels):
+        is_own = outline.labels == label
+        for own in np.flatnonzero(is_own & (outline.sizes > 1)):
+            summed = _summed_distances(points[rows], outline.parts[own])
+            found[:3, rows] = summed / (outline.sizes[own] - 1)
+        if not is_own.all():
+            found[3:, rows] = _to_nearest_other(points[rows], np.flatnonzero(~is_own), outline)
+    return found
+
+
+def silhouettes_from(distances: np.ndarray) -> np.ndarray:
+    """The silhouette and its error bound (rows) of each point; 0 for one that is alone."""
+    inside, outside = np.split(np.where(np.isfinite(distances).all(axis=0), distances, 0), 2)
+    larger = np.maximum(np.maximum(inside[::-1], outside), np.finfo(float).tiny)
+    least, estimate, most = (outside - inside[::-1]) / larger
+    return np.array([estimate, np.maximum(estimate - least, most - estimate)])
 
 
-def _summary_sizes(tolerance: float) -> Iterator[int]:
+def _meet_block(
+    block: pa.RecordBatch, coordinates: Sequence[str], outlines: Mapping[int, Outline]
+) -> list[np.ndarray]:
+    """The distances, and the scores, once the rows have also met these outlines."""
+    values, labels = as_matrix(block, coordinates), np.asarray(block[CLUSTER])
+    found = np.full((len(_DISTANCES), len(block)), np.inf)
+    for group, rows in rows_by_value(block[GROUP]):
+        if group in outlines:
+            found[:, rows] = mean_distances(values[rows], labels[rows], outlines[group])
+    if earlier := block.column_names[2 + len(coordinates) :]:
+        found = np.minimum(found, as_matrix(block, earlier).T)
+    return [*found, *silhouettes_from(found)]
+
+
+def _estimates(
+    clusterings: Clusterings, rows: DataFrame, groups: Sequence[int], size: int
+) -> DataFrame:
+    """Some rows of ``groups`` with their ``silhouette`` and ``error_bound``."""
+    coordinates, columns = clusterings.points.coordinates, rows.columns
+    outputs = schema_of(**dict.fromkeys([*_DISTANCES, "silhouette", "error_bound"], DOUBLE))
+    rounds, earlier = Rounds(), {}
+    for number, block in enumerate(clusterings.micro_clusters(groups, size)):
+        if number:
+            earlier = {name: f"_earlier{name}" for name in _DISTANCES}
+            rows = rounds.store(rows.select(*columns, *_DISTANCES).withColumnsRenamed(earlier))
+        outlines = {
+            group: Outline.of({n: (t.weights, t.centres, t.squares / t.weights) for n, t in own.items()})
+            for group, own in block.items()
+        }
+        meet = partial(_meet_block, coordinates=coordinates, outlines=outlines)
+        rows = with_computed(rows, [GROUP, CLUSTER, *coordinates, *earlier.values()], meet, outputs)
+    return rows.select(*columns, "silhouette", "error_bound")
+
+
+def summary_sizes(tolerance: float) -> Iterator[int]:
     """Ever more micro-clusters per cluster, starting where ``tolerance`` is usually met."""
     if tolerance <= 0:
         raise ValueError("The tolerance must be positive.")
@@ -125,40 +158,38 @@ def _summary_sizes(tolerance: float) -> Iterator[int]:
         size *= 4
 
 
-def _comparable(clusterings: Clusterings) -> list[int]:
-    return [group for group, clusters in clusterings.moments.items() if len(clusters) > 1]
+def _needed_columns(clusterings: Clusterings) -> list[str]:
+    return [GROUP, clusterings.points.key, CLUSTER, *clusterings.points.coordinates]
 
 
 def mean_silhouettes(clusterings: Clusterings, tolerance: float) -> dict[int, float]:
-    """The mean silhouette, within ``tolerance``, of each group that has at least two labels.
-
-    Groups share their passes as far as their micro-clusters together may be sent to the tasks.
-    """
+    """The mean silhouette, within ``tolerance``, of each group that has at least two labels."""
     means: dict[int, float] = {}
-    sizes = _summary_sizes(tolerance)
-    while pending := [group for group in _comparable(clusterings) if group not in means]:
-        size = next(sizes)
-        most_sites = size * max(len(clusterings.moments[group]) for group in pending)
-        for groups in batched(pending, max(MAX_SITES // most_sites, 1)):
-            scores = _estimates(clusterings, groups, size)
-            rows = scores.groupBy(GROUP).agg(F.avg("silhouette"), F.avg("error_bound")).collect()
-            means |= {group: mean for group, mean, bound in rows if bound <= tolerance}
+    sizes = summary_sizes(tolerance)
+    while pending := [group for group in clusterings.comparable if group not in means]:
+        rows = clusterings.points.rows_of(pending).select(*_needed_columns(clusterings))
+        scores = _estimates(clusterings, rows, pending, next(sizes))
+        found = scores.groupBy(GROUP).agg(F.avg("silhouette"), F.avg("error_bound")).collect()
+        means |= {group: mean for group, mean, bound in found if bound <= tolerance}
     return means
 
 
 def point_silhouettes(clusterings: Clusterings, tolerance: float) -> DataFrame:
-    """Each point's group, key, cluster and ``silhouette`` within ``tolerance``.
+    """Each point's group, key, cluster, coordinates and ``silhouette`` within ``tolerance``.
 
-    It is 0 for a point alone in its cluster, and null in a group with a single label.
+    It is 0 for a point alone in its cluster, and null in a group with a single label. Only the
+    points whose bounds are still too far apart meet the next, finer micro-clusters.
     """
-    keep = [GROUP, clusterings.points.key, CLUSTER]
-    groups = _comparable(clusterings)
-    undefined = clusterings.points.rows.where(~F.col(GROUP).isin(groups))
-    undefined = undefined.select(*keep, F.lit(None).cast("double").alias("silhouette"))
-    sizes = _summary_sizes(tolerance)
+    columns, groups = _needed_columns(clusterings), clusterings.comparable
+    is_comparable = F.col(GROUP).isin(groups)
+    loose = clusterings.points.rows.where(is_comparable).select(*columns)
+    settled = clusterings.points.rows.where(~is_comparable)
+    settled = settled.select(*columns, F.lit(None).cast("double").alias("silhouette"))
+    sizes = summary_sizes(tolerance)
     while groups:
-        scores = _estimates(clusterings, groups, next(sizes))
-        scores = materialize(scores.select(*keep, "silhouette", "error_bound"))
-        if scores.where(F.col("error_bound") > tolerance).isEmpty():
-            return scores.drop("error_bound").unionByName(undefined)
-    return undefined
+        scores = materialize(_estimates(clusterings, loose, groups, next(sizes)))
+        is_tight = F.col("error_bound") <= tolerance
+        settled = settled.union(scores.where(is_tight).drop("error_bound"))
+        loose = scores.where(~is_tight).select(*columns)
+        groups = [group for [group] in loose.select(GROUP).distinct().collect()]
+    return settled

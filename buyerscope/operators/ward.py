@@ -9,18 +9,15 @@ one when every distinct point is its own micro-cluster.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
 from buyerscope.operators.batches import Labeller, close_site
-from buyerscope.operators.microclusters import coarsen, micro_clusters, spread_of
-from buyerscope.operators.points import Points, Tally
+from buyerscope.operators.microclusters import micro_clusters
+from buyerscope.operators.points import Points
 
 MICRO_CLUSTERS = 2_000
-# Greedy merging is sensitive to its leaves, so this many trees compete, each on its own leaves.
-CANDIDATES = 12
-LEAVES = 256
 # Enough distinct leaves for the top levels of a dendrogram.
 MIN_LEAVES = 16
 
@@ -36,7 +33,6 @@ class WardTree:
     heights: dict[int, float]
     # A point belongs to the leaf of the site close to it.
     sites: np.ndarray
-    leaf_of_site: np.ndarray
 
     def labeller(self, k: int) -> Labeller:
         """Gives each point its cluster when ``k`` groups remain."""
@@ -47,8 +43,8 @@ class WardTree:
             undone = nodes - node
             labels[first] = labels[node]
             labels[second] = undone if undone < k else labels[node]
-        sites, label_of_site = self.sites, labels[self.leaf_of_site]
-        return lambda points: label_of_site[close_site(points, sites)]
+        sites = self.sites
+        return lambda points: labels[close_site(points, sites)]
 
     def top_levels(self, depth: int) -> list[tuple[int, int, list[float], float | None]]:
         """Place, size, centre and height of the nodes down to ``depth`` splits below the root.
@@ -89,7 +85,7 @@ def _merge_order(weights: np.ndarray, centres: np.ndarray) -> list[tuple[int, in
     return [(a, b) for _, a, b in sorted(merges, key=lambda merge: merge[0])]
 
 
-def _grow(weights: np.ndarray, centres: np.ndarray) -> WardTree:
+def _grow(weights: np.ndarray, centres: np.ndarray, sites: np.ndarray) -> WardTree:
     """The exact Ward tree over weighted leaves."""
     sizes, means = list(weights), list(centres)
     children, heights, parents = {}, {}, {}
@@ -107,35 +103,13 @@ def _grow(weights: np.ndarray, centres: np.ndarray) -> WardTree:
         heights[node] = math.sqrt(2 * sizes[a] * sizes[b] / size) * math.dist(means[a], means[b])
         means.append((sizes[a] * means[a] + sizes[b] * means[b]) / size)
         sizes.append(size)
-    leaves = np.arange(len(weights))
-    return WardTree(np.array(sizes), np.array(means), children, heights, centres, leaves)
+    return WardTree(np.array(sizes), np.array(means), children, heights, sites)
 
 
-def _candidate(summary: Tally, rng: np.random.Generator) -> WardTree:
-    """A tree over one random grouping of the micro-clusters."""
-    weights, centres, leaves = coarsen(summary, LEAVES, rng)
-    return replace(_grow(weights, centres), sites=summary.sites, leaf_of_site=leaves)
-
-
-def fit_ward(
-    points: Points, max_clusters: int = 5, seed: int = 0, summary_size: int = MICRO_CLUSTERS
-) -> WardTree:
-    """The merge tree of the points of group 0, meant to be cut at up to ``max_clusters``.
-
-    The candidate wins whose worst cut is nearest to the tightest one that any candidate found.
-    """
-    summary = micro_clusters(points, summary_size, seed, max(max_clusters, MIN_LEAVES)).get(0)
+def fit_ward(points: Points, seed: int = 0, summary_size: int = MICRO_CLUSTERS) -> WardTree:
+    """The merge tree of the points of group 0, whose leaves are ``summary_size`` micro-clusters."""
+    summary = micro_clusters(points, summary_size, seed, MIN_LEAVES).get(0)
     if summary is None:
-        return _grow(np.empty(0), np.empty((0, len(points.coordinates))))
-    if not summary.reach.any():
-        return _grow(summary.weights, summary.sites)
-    total = spread_of(summary).sum()
-    rng = np.random.default_rng(seed)
-    trees = [_candidate(summary, rng) for _ in range(CANDIDATES)]
-
-    def share_left_by_cuts(tree: WardTree) -> np.ndarray:
-        highest = np.array([0, *reversed(tree.heights.values()), *[0] * max_clusters])
-        return np.maximum(1 - np.cumsum(highest[:max_clusters] ** 2 / 2) / total, 1e-12)
-
-    left = np.array([share_left_by_cuts(tree) for tree in trees])
-    return trees[(left / left.min(axis=0)).max(axis=1).round(9).argmin()]
+        nowhere = np.empty((0, len(points.coordinates)))
+        return _grow(np.empty(0), nowhere, nowhere)
+    return _grow(summary.weights, summary.centres, summary.sites)

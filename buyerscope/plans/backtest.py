@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,7 @@ from buyerscope.functions.numeric import money_sum, round_half_even
 from buyerscope.functions.time import shift_days
 from buyerscope.operators.customers import PERSON, RFMS
 from buyerscope.operators.history import (
-    ANCHORS,
     BACKTEST_DATE_SCHEMA,
-    RFMS_INPUTS,
     SNAPSHOT,
     STEP_DAYS,
     STEPS,
@@ -27,7 +26,6 @@ from buyerscope.operators.history import (
 )
 from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.preprocessing import Scaling
-from buyerscope.operators.reshape import union_all
 from buyerscope.operators.segment_model import (
     MODEL_SCHEMA,
     SegmentModel,
@@ -35,12 +33,12 @@ from buyerscope.operators.segment_model import (
     fit_models,
     model_values,
 )
+from buyerscope.plans.inputs import ORDERS, Input, Stored, history_fingerprint, read_history
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
 from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.marketplace import Marketplace
-from buyerscope.sources.storage import OutputFolder, finished_tables
+from buyerscope.sources.storage import OutputFolder
 
 __all__ = [
     "backtest_schedule",
@@ -48,6 +46,7 @@ __all__ = [
     "fit_anchor_models",
     "segment_drift",
     "maintenance_horizon",
+    "audit_deployed_model",
     "segment_stability",
     "feature_drift",
     "segment_migration",
@@ -57,8 +56,10 @@ __all__ = [
 # A frozen model is obsolete once its agreement with a refitted one falls below this.
 ARI_THRESHOLD = 0.8
 NEWCOMER = -1
+# The dates of a batch share their passes. A stop loses only the batches that are under way.
+DATES_PER_BATCH, BATCHES_AT_ONCE = 4, 2
 
-_PROGRESS_SCHEMA = f"{BACKTEST_DATE_SCHEMA}, ari double, {MODEL_SCHEMA}"
+_PROGRESS_SCHEMA = f"seen_until string, {MODEL_SCHEMA}"
 
 
 def _numbered(spark: SparkSession, dates: Sequence[BacktestDate]) -> DataFrame:
@@ -71,10 +72,10 @@ def _snapshots_at(history: History, dates: Sequence[BacktestDate]) -> DataFrame:
 
 
 def backtest_schedule(
-    spark: SparkSession, input_dir: str, step_days: int = STEP_DAYS, steps: int = STEPS
+    spark: SparkSession, input_dir: Input, step_days: int = STEP_DAYS, steps: int = STEPS
 ) -> DataFrame:
     """Lay out the dates of both backtests and how many orders each date sees."""
-    history = History.of(Marketplace(spark, input_dir), columns=())
+    history = read_history(spark, input_dir, columns=())
     dates = sorted(history.schedule(step_days, steps), key=lambda date: date.cutoff)
     period = first_cutoff_after([date.cutoff for date in dates])
     new_orders = dict(history.orders.groupBy(period).count().collect())
@@ -86,7 +87,7 @@ def backtest_schedule(
 
 def rfms_snapshots(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     step_days: int = STEP_DAYS,
     steps: int = STEPS,
@@ -95,7 +96,7 @@ def rfms_snapshots(
 
     The table is partitioned by anchor and step, so that one date can be read alone.
     """
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     dates = history.schedule(step_days, steps)
     dated = _snapshots_at(history, dates).join(F.broadcast(_numbered(spark, dates)), SNAPSHOT)
     return OutputFolder(spark, output_dir).write(
@@ -105,14 +106,14 @@ def rfms_snapshots(
 
 def fit_anchor_models(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     k: int = SEGMENTS,
     seed: int = 0,
 ) -> DataFrame:
     """Fit a model as of each anchor, store it as ``anchor_models/<anchor>`` and list it."""
     output = OutputFolder(spark, output_dir)
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     dates = history.schedule(steps=0)
     persons = _snapshots_at(history, dates)
     rows = []
@@ -130,84 +131,99 @@ def fit_anchor_models(
 
 
 def _refit(
-    history: History, dates: Sequence[BacktestDate], frozen: SegmentModel | None, k: int, seed: int
-) -> list[tuple[SegmentModel | None, float | None]]:
-    """Each date's model and its agreement with ``frozen``, or with step 0 if that is among them."""
-    # Dates past the last purchase all see the same orders, so one fit serves them.
-    views = [min(date.cutoff, history.span[1] + timedelta(seconds=1)) for date in dates]
-    cutoffs = sorted(set(views))
-    persons = snapshots(history.orders, cutoffs)
-    models = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
-    frozen = models.get(0) if dates[0].step == 0 else frozen
-    earlier = dict.fromkeys(models, frozen) if frozen else {}
-    compared = compare_models(persons, RFMS, SNAPSHOT, earlier, models)
-    agreement = dict(compared.select(SNAPSHOT, "ari").collect())
-    return [(models.get(number), agreement.get(number)) for number in map(cutoffs.index, views)]
+    persons: DataFrame, numbers: Sequence[int], k: int, seed: int
+) -> dict[int, SegmentModel]:
+    """The models of some snapshots."""
+    return fit_models(persons.where(F.col(SNAPSHOT).isin(*numbers)), PERSON, RFMS, SNAPSHOT, k, seed)
 
 
-def _replay(
+def _models_at(
     progress: OutputFolder,
-    history: History,
-    dates: Sequence[BacktestDate],
+    persons: DataFrame,
+    cutoffs: Sequence[datetime],
     k: int,
     seed: int,
     dates_per_batch: int,
-) -> DataFrame:
-    """The stored rows of one anchor's dates, after fitting those that are not there yet."""
+) -> dict[int, SegmentModel | None]:
+    """Each snapshot's model. Those not yet stored are fitted, and stored batch by batch."""
+    names = [cutoff.isoformat() for cutoff in cutoffs]
+    stored = {row.seen_until: row for row in progress.read_finished(_PROGRESS_SCHEMA).collect()}
+    models = {n: SegmentModel.from_row(stored[at]) for n, at in enumerate(names) if at in stored}
+    batches = list(batched((n for n in range(len(names)) if n not in models), dates_per_batch))
 
-    def finished() -> DataFrame:
-        stored = progress.read_finished(_PROGRESS_SCHEMA)
-        return stored.join(_numbered(progress.spark, dates), list(BacktestDate._fields), "semi")
+    def work_through(lane: int) -> None:
+        for batch in batches[lane::BATCHES_AT_ONCE]:
+            models.update(dict.fromkeys(batch) | _refit(persons, batch, k, seed))
+            rows = [(names[number], *model_values(models[number])) for number in batch]
+            table = small_frame(progress.spark, rows, _PROGRESS_SCHEMA).coalesce(1)
+            progress.write(f"from-{cutoffs[batch[0]]:%Y%m%dT%H%M%S%f}", table)
 
-    nb_batches = len(finished_tables(progress.spark, progress.folder))
-    models = {row.step: SegmentModel.from_row(row) for row in finished().collect()}
-    pending = [date for date in dates if date.step not in models]
-    for number, batch in enumerate(batched(pending, dates_per_batch), start=nb_batches):
-        rows = []
-        for date, (model, ari) in zip(batch, _refit(history, batch, models.get(0), k, seed)):
-            models[date.step] = model
-            rows.append((*date, ari, *model_values(model)))
-        table = small_frame(progress.spark, rows, _PROGRESS_SCHEMA)
-        progress.write(f"batch-{number:05d}", table.coalesce(1))
-    return finished()
+    side_by_side(progress.spark, *(partial(work_through, n) for n in range(BATCHES_AT_ONCE)))
+    return models
+
+
+def _replay(
+    output: OutputFolder,
+    source: Input,
+    schedule: Callable[[History], list[BacktestDate]],
+    k: int,
+    seed: int,
+    dates_per_batch: int = DATES_PER_BATCH,
+) -> DataFrame:
+    """Each date's persons and model, its anchor's centres, and the agreement of the two models."""
+    spark = output.spark
+    stamp = f"{history_fingerprint(spark, source)}-k{k}-seed{seed}"
+    history = read_history(spark, source)
+    dates = schedule(history)
+    # Dates past the last purchase all see the same orders, so one fit serves them.
+    end = history.span[1] + timedelta(seconds=1) if history.span[1] else datetime.max
+    cutoffs = sorted({min(date.cutoff, end) for date in dates})
+    numbers = {date: cutoffs.index(min(date.cutoff, end)) for date in dates}
+    persons = snapshots(history.orders, cutoffs)
+    progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}"))
+    models = _models_at(progress, persons, cutoffs, k, seed, dates_per_batch)
+
+    def compare_with(start: BacktestDate) -> list[tuple]:
+        own = {date: number for date, number in numbers.items() if date.anchor == start.anchor}
+        frozen, refits = models[own[start]], {n: models[n] for n in own.values() if models[n]}
+        earlier = dict.fromkeys(refits, frozen) if frozen else {}
+        compared = compare_models(persons, RFMS, SNAPSHOT, earlier, refits)
+        agreement = dict(compared.select(SNAPSHOT, "ari").collect())
+        return [
+            (*date, frozen and frozen.centres, agreement.get(number), *model_values(models[number]))
+            for date, number in own.items()
+        ]
+
+    series = side_by_side(spark, *(partial(compare_with, date) for date in dates if not date.step))
+    schema = f"{BACKTEST_DATE_SCHEMA}, frozen_centres array<array<double>>, ari double"
+    return small_frame(spark, chain(*series), f"{schema}, {MODEL_SCHEMA}").withColumn(
+        "nb_customers", F.expr("coalesce(aggregate(cluster_sizes, 0L, (a, b) -> a + b), 0)")
+    )
 
 
 def segment_drift(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     step_days: int = STEP_DAYS,
     steps: int = STEPS,
     k: int = SEGMENTS,
     seed: int = 0,
-    dates_per_batch: int = STEPS + 1,
+    dates_per_batch: int = DATES_PER_BATCH,
+    reference_date: str | None = None,
 ) -> DataFrame:
     """Store how well the model frozen at each anchor agrees with later refits: ``segment_drift``.
 
-    Dates are fitted in batches, and each batch is kept under ``drift_progress``. A rerun on the
-    same input files fits only the dates that are not there yet.
+    A ``reference_date`` such as 2018-03-01 takes the place of the two anchors. Dates are fitted in
+    batches, and each is kept under ``drift_progress`` as soon as it is done. A rerun on the same
+    input files fits only the dates that are not there yet.
     """
-    tables = Marketplace(spark, input_dir)
     output = OutputFolder(spark, output_dir)
-    stamp = f"{tables.fingerprint(RFMS_INPUTS)}-k{k}-seed{seed}"
-    history = History.of(tables)
-    schedule = history.schedule(step_days, steps)
-
-    def backtest_from(anchor: str) -> DataFrame:
-        progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}/{anchor}"))
-        dates = [date for date in schedule if date.anchor == anchor]
-        return _replay(progress, history, dates, k, seed, dates_per_batch)
-
-    backtests = side_by_side(spark, *(partial(backtest_from, anchor) for anchor in ANCHORS))
-    from_anchor = Window.partitionBy("anchor").orderBy("step")
-    series = union_all(backtests).select(
-        *BacktestDate._fields,
-        F.expr("coalesce(aggregate(cluster_sizes, 0L, (a, b) -> a + b), 0) as nb_customers"),
-        F.first("centres").over(from_anchor).alias("frozen_centres"),
-        F.col("centres").alias("refit_centres"),
-        "ari",
+    schedule = methodcaller("schedule", step_days, steps, reference_date)
+    series = _replay(output, input_dir, schedule, k, seed, dates_per_batch).selectExpr(
+        *BacktestDate._fields, "nb_customers", "frozen_centres", "centres as refit_centres", "ari"
     )
-    return output.write("segment_drift", series.where("step > 0"))
+    return output.write("segment_drift", series.where("step > 0").coalesce(1))
 
 
 def horizons(series: DataFrame, step_days: int, threshold: float) -> DataFrame:
@@ -235,28 +251,63 @@ def horizons(series: DataFrame, step_days: int, threshold: float) -> DataFrame:
 
 def maintenance_horizon(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     step_days: int = STEP_DAYS,
     steps: int = STEPS,
     threshold: float = ARI_THRESHOLD,
+    reference_date: str | None = None,
 ) -> DataFrame:
-    """Tell after how many days a frozen model is obsolete, and store ``maintenance_horizon``."""
+    """Tell after how many days a frozen model is obsolete, and store ``maintenance_horizon``.
+
+    It is frozen at both anchors, or else on the ``reference_date``, such as 2018-03-01.
+    """
     output = OutputFolder(spark, output_dir)
-    series = segment_drift(spark, input_dir, output.folder, step_days, steps)
+    series = segment_drift(
+        spark, input_dir, output.folder, step_days, steps, reference_date=reference_date
+    )
     return output.write("maintenance_horizon", horizons(series, step_days, threshold))
 
 
+def audit_deployed_model(
+    spark: SparkSession,
+    orders_dir: str,
+    reference_date: str,
+    output_dir: str | None = None,
+    table: str = ORDERS,
+    step_days: int = STEP_DAYS,
+    steps: int = STEPS,
+    threshold: float = ARI_THRESHOLD,
+    k: int = SEGMENTS,
+    seed: int = 0,
+) -> DataFrame:
+    """Tell from stored cleaned orders when the model deployed on ``reference_date`` went stale.
+
+    ``table`` is clean_orders or its hand-off, clean_orders.csv. Stores each date's model and its
+    agreement with the deployed one as ``audit_series``, and the first obsolete date, if any, with
+    the days and weeks until then as ``audit_horizon``.
+    """
+    output = OutputFolder(spark, output_dir)
+    schedule = methodcaller("schedule", step_days, steps, reference_date)
+    series = _replay(output, Stored(orders_dir, table), schedule, k, seed)
+    horizon = output.write("audit_horizon", horizons(series, step_days, threshold))
+    since = F.col("cutoff") >= horizon.select("obsolete_date").scalar()
+    audit = series.withColumn("is_obsolete", F.coalesce(since, F.lit(False))).select(
+        "step", "cutoff", "nb_customers", "means", "deviations", "centres", "ari", "is_obsolete"
+    )
+    return output.write("audit_series", audit.coalesce(1))
+
+
 def segment_stability(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     centres: Centres = DEPLOYED_CENTRES,
     step_days: int = STEP_DAYS,
     steps: int = STEPS,
     threshold: float = ARI_THRESHOLD,
 ) -> DataFrame:
     """Track drift without refitting: how labels change when only the scaling is updated."""
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     dates = history.schedule(step_days, steps)
     persons = _snapshots_at(history, dates)
     scalings = Scaling.fit_groups(persons, RFMS, SNAPSHOT)
@@ -277,13 +328,13 @@ def segment_stability(
 
 
 def feature_drift(
-    spark: SparkSession, input_dir: str, step_days: int = STEP_DAYS, steps: int = STEPS
+    spark: SparkSession, input_dir: Input, step_days: int = STEP_DAYS, steps: int = STEPS
 ) -> DataFrame:
     """Show which feature ages a frozen model: how its mean and spread move after each anchor.
 
     ``mean_shift`` and ``deviation_ratio`` are in units of the anchor's deviation.
     """
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     dates = history.schedule(step_days, steps)
     scalings = Scaling.fit_groups(_snapshots_at(history, dates), RFMS, SNAPSHOT)
     rows = []
@@ -305,9 +356,9 @@ def deployed_model(history: History, centres: Centres = DEPLOYED_CENTRES) -> Seg
     return SegmentModel(Scaling.fit(history.totals("middle"), RFMS), centres)
 
 
-def _then_and_now(spark: SparkSession, input_dir: str, centres: Centres) -> DataFrame:
+def _then_and_now(spark: SparkSession, input_dir: Input, centres: Centres) -> DataFrame:
     """Each person's segment, orders and spend at mid-history (``from_``) and today (``to_``)."""
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     cutoffs = {"from": history.anchors.get("middle", datetime.min), "to": datetime.max}
     scored = deployed_model(history, centres).transform(
         snapshots(history.orders, list(cutoffs.values()))
@@ -322,7 +373,7 @@ def _then_and_now(spark: SparkSession, input_dir: str, centres: Centres) -> Data
 
 
 def segment_migration(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, centres: Centres = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Count the moves between segments since mid-history; newcomers come from segment -1."""
     same_origin = F.sum("nb_customers").over(Window.partitionBy("from_cluster"))
@@ -336,7 +387,7 @@ def segment_migration(
 
 
 def segment_repurchase(
-    spark: SparkSession, input_dir: str, centres: Centres = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, centres: Centres = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Test whether segments foretell anything: what their mid-history members bought since."""
     later_orders = F.col("to_nb_orders") - F.col("from_nb_orders")

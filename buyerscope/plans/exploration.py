@@ -11,11 +11,11 @@ from pyspark.sql.types import ArrayType, NumericType, TimestampNTZType
 from buyerscope.functions.time import from_epoch_seconds, mean_timestamp, to_epoch_seconds
 from buyerscope.operators import distributions, profiling
 from buyerscope.operators.correlation import pairwise_correlations
-from buyerscope.operators.customers import derive_features
 from buyerscope.operators.distributions import BINS
 from buyerscope.operators.ordering import preview
 from buyerscope.operators.orders import ZIP_PREFIX, merge_orders, payment_gap
 from buyerscope.operators.reshape import numeric_values, union_labelled
+from buyerscope.plans.inputs import Input, read_features, read_orders
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import (
@@ -74,10 +74,6 @@ PERSON_MEASURES = {
 PERSON_RANGES = [("items", 0.0, 8.0), ("spend", 0.0, 1500.0)]
 
 
-def _cleaned(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> DataFrame:
-    return merge_orders(Marketplace(spark, input_dir), columns)
-
-
 def _each_table(
     tables: Marketplace, names: Iterable[str], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -107,11 +103,11 @@ def approx_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
     return _each_table(tables, RAW_SCHEMAS, profiling.estimated_distinct_counts)
 
 
-def null_profile(spark: SparkSession, input_dir: str, only_missing: bool = False) -> DataFrame:
+def null_profile(spark: SparkSession, input_dir: Input, only_missing: bool = False) -> DataFrame:
     """Count the values still missing in each column of the cleaned orders."""
     structural = F.col("column_name").isin(STRUCTURAL_COLUMNS).alias("is_structural")
     # An order has id lists exactly if it has items, so the lists need not be built to be counted.
-    cleaned = _cleaned(spark, input_dir, CLEAN_ORDERS.names).withColumns(
+    cleaned = read_orders(spark, input_dir, CLEAN_ORDERS.names).withColumns(
         {name: F.col("nb_items") for name in columns_of_type(CLEAN_ORDERS, ArrayType)}
     )
     counts = profiling.null_counts(cleaned)
@@ -131,9 +127,9 @@ def _summarise_columns(df: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Describe every numeric column of the cleaned orders, and the payment gap."""
-    numbers = _cleaned(spark, input_dir, NUMERIC_COLUMNS).withColumn("payment_check", payment_gap())
+    numbers = read_orders(spark, input_dir, NUMERIC_COLUMNS).withColumn("payment_check", payment_gap())
     return _summarise_columns(
         numbers,
         F.avg("value").alias("mean_value"),
@@ -151,9 +147,9 @@ def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def timestamp_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def timestamp_summary(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Describe every time column of the cleaned orders by its extremes, mean and median."""
-    seconds = _cleaned(spark, input_dir, TIME_COLUMNS).withColumns(
+    seconds = read_orders(spark, input_dir, TIME_COLUMNS).withColumns(
         {name: to_epoch_seconds(F.col(name)) for name in TIME_COLUMNS}
     )
     return _summarise_columns(
@@ -171,60 +167,60 @@ def timestamp_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def categorical_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def categorical_values(spark: SparkSession, input_dir: Input) -> DataFrame:
     """List the distinct values of the categorical columns of the cleaned orders."""
-    cleaned = _cleaned(spark, input_dir, CATEGORICAL_COLUMNS)
+    cleaned = read_orders(spark, input_dir, CATEGORICAL_COLUMNS)
     return profiling.category_counts(cleaned, CATEGORICAL_COLUMNS).drop("nb_rows")
 
 
-def city_spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+def city_spelling_variants(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Find the cities that are written in several ways."""
-    cities = _cleaned(spark, input_dir, ["customer_city"])
+    cities = read_orders(spark, input_dir, ["customer_city"])
     return profiling.spelling_variants(cities, "customer_city").toDF(
         "city", "nb_spellings", "nb_orders", "total_spellings", "total_cities"
     )
 
 
-def preview_clean_orders(spark: SparkSession, input_dir: str, size: int = 5) -> DataFrame:
+def preview_clean_orders(spark: SparkSession, input_dir: Input, size: int = 5) -> DataFrame:
     """Show the first cleaned orders in purchase order."""
-    cleaned = _cleaned(spark, input_dir, PREVIEW_COLUMNS)
+    cleaned = read_orders(spark, input_dir, PREVIEW_COLUMNS)
     return preview(cleaned, ["order_purchase_timestamp", "order_id"], size)
 
 
-def _payments_by_group(spark: SparkSession, input_dir: str) -> DataFrame:
+def _payments_by_group(spark: SparkSession, input_dir: Input) -> DataFrame:
     columns = ["preferred_product_category_name", "customer_state", "total_payment_value"]
     return (
-        _cleaned(spark, input_dir, columns)
+        read_orders(spark, input_dir, columns)
         .toDF("category", "state", "value")
         .unpivot("value", ["category", "state"], "dimension", "group_value")
         .where("group_value is not null")
     )
 
 
-def approx_payment_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_payment_quartiles(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Estimate the quartiles of order payments per category and per state in a single pass."""
     return distributions.estimated_quartiles(
         _payments_by_group(spark, input_dir), ["dimension", "group_value"]
     ).withColumnRenamed("nb_values", "nb_orders")
 
 
-def payment_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def payment_box_stats(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Give exact box plots of order payments per category and per state."""
     payments = _payments_by_group(spark, input_dir)
     boxes = distributions.box_stats(payments, ["dimension", "group_value"])
     return boxes.withColumnRenamed("nb_values", "nb_orders").drop("nb_outliers")
 
 
-def order_histograms(spark: SparkSession, input_dir: str, bins: int = BINS) -> DataFrame:
+def order_histograms(spark: SparkSession, input_dir: Input, bins: int = BINS) -> DataFrame:
     """Give the density histogram of every measure of the cleaned orders."""
-    measures = materialize(_cleaned(spark, input_dir, MEASURES))
+    measures = materialize(read_orders(spark, input_dir, MEASURES))
     values = numeric_values(measures, MEASURES, "column_name")
     return distributions.histogram(values, ["column_name"], bins)
 
 
-def customer_distributions(spark: SparkSession, input_dir: str, bins: int = BINS) -> DataFrame:
+def customer_distributions(spark: SparkSession, input_dir: Input, bins: int = BINS) -> DataFrame:
     """Show how items bought, money spent and mean review score are distributed over persons."""
-    persons = derive_features(Marketplace(spark, input_dir), list(PERSON_MEASURES))
+    persons = read_features(spark, input_dir, list(PERSON_MEASURES))
     persons = materialize(persons.select(*PERSON_MEASURES).withColumnsRenamed(PERSON_MEASURES))
     values = numeric_values(persons, persons.columns, "measure")
     ranges = small_frame(spark, PERSON_RANGES, "measure string, low double, high double").union(
@@ -234,19 +230,19 @@ def customer_distributions(spark: SparkSession, input_dir: str, bins: int = BINS
     return counts.withColumnRenamed("nb_values", "nb_customers").drop("density")
 
 
-def order_value_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_value_shares(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Rank categories, payment types and states by their number and share of orders."""
-    cleaned = _cleaned(spark, input_dir, RANKED_COLUMNS)
+    cleaned = read_orders(spark, input_dir, RANKED_COLUMNS)
     shares = profiling.value_shares(cleaned, RANKED_COLUMNS, among_all_rows=["customer_state"])
     return shares.withColumnRenamed("nb_rows", "nb_orders")
 
 
-def order_count_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_count_distribution(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Count how many persons placed exactly one, two or more orders."""
-    persons = derive_features(Marketplace(spark, input_dir), ["nb_orders"])
+    persons = read_features(spark, input_dir, ["nb_orders"])
     return persons.groupBy("nb_orders").agg(F.count("*").alias("nb_customers"))
 
 
-def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Give the Pearson correlation of every pair of numeric columns of the cleaned orders."""
-    return pairwise_correlations(_cleaned(spark, input_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+    return pairwise_correlations(read_orders(spark, input_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators import customers
-from buyerscope.operators.customers import PERSON, RFMS, STATE, derive_features
-from buyerscope.operators.history import History
+from buyerscope.operators.customers import PERSON, RFMS, STATE
 from buyerscope.operators.joins import over_all_cores
 from buyerscope.operators.keys import seeded_split
 from buyerscope.operators.preprocessing import Categories, Scaling, model_matrix, scaled_names
-from buyerscope.sources.marketplace import Marketplace
+from buyerscope.plans.inputs import Input, read_features, read_history
 from buyerscope.sources.storage import OutputFolder, materialize
 
 __all__ = [
@@ -33,14 +32,14 @@ Z_RFMS = scaled_names(RFMS)
 STATE_CODE = "state_code"
 
 
-def stored_persons(spark: SparkSession, input_dir: str, names: Sequence[str]) -> DataFrame:
+def stored_persons(spark: SparkSession, input_dir: Input, names: Sequence[str]) -> DataFrame:
     """The named features in a scratch table, for jobs that pass over the persons repeatedly."""
-    return materialize(derive_features(Marketplace(spark, input_dir), names))
+    return materialize(read_features(spark, input_dir, names))
 
 
 def scaled_persons(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     features: Sequence[str] = tuple(RFMS),
     also: Sequence[str] = (),
 ) -> DataFrame:
@@ -49,9 +48,9 @@ def scaled_persons(
     return Scaling.fit(persons, features).transform(persons)
 
 
-def spread_persons(spark: SparkSession, input_dir: str, also: Sequence[str] = ()) -> DataFrame:
+def spread_persons(spark: SparkSession, input_dir: Input, also: Sequence[str] = ()) -> DataFrame:
     """The scaled persons, stored across all cores for methods that do much work per person."""
-    features = derive_features(Marketplace(spark, input_dir), [*RFMS, *also])
+    features = read_features(spark, input_dir, [*RFMS, *also])
     persons = materialize(over_all_cores(features))
     return Scaling.fit(persons, RFMS).transform(persons)
 
@@ -62,60 +61,60 @@ def with_state_code(persons: DataFrame) -> DataFrame:
 
 
 def customer_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Derive twenty features for each person and store them as ``customer_features``."""
-    features = derive_features(Marketplace(spark, input_dir), customers.MODEL_FEATURES)
+    features = read_features(spark, input_dir, customers.MODEL_FEATURES)
     return OutputFolder(spark, output_dir).write("customer_features", features)
 
 
-def customer_rfms(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_rfms(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Derive the four segmentation features: order count, recency, spend and satisfaction."""
-    return derive_features(Marketplace(spark, input_dir), RFMS)
+    return read_features(spark, input_dir, RFMS)
 
 
-def customer_order_timing(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_order_timing(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Give each person's purchase times and the mean number of days between them."""
-    return derive_features(Marketplace(spark, input_dir), customers.TIMING_FEATURES)
+    return read_features(spark, input_dir, customers.TIMING_FEATURES)
 
 
-def customer_basket_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_basket_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Summarise what each person buys: units, typical order and favourite category."""
-    return derive_features(Marketplace(spark, input_dir), customers.BASKET_FEATURES)
+    return read_features(spark, input_dir, customers.BASKET_FEATURES)
 
 
-def customer_review_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_review_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Summarise how often, how well and how soon each person reviews their orders."""
-    return derive_features(Marketplace(spark, input_dir), customers.REVIEW_FEATURES)
+    return read_features(spark, input_dir, customers.REVIEW_FEATURES)
 
 
-def customer_payment_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_payment_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Summarise how each person pays and how much they spend."""
-    return derive_features(Marketplace(spark, input_dir), customers.PAYMENT_FEATURES)
+    return read_features(spark, input_dir, customers.PAYMENT_FEATURES)
 
 
-def scale_rfms(spark: SparkSession, input_dir: str) -> DataFrame:
+def scale_rfms(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Fill and standardise the four features, so that they weigh equally in distances."""
     return scaled_persons(spark, input_dir).select(PERSON, *Z_RFMS)
 
 
 def scale_rfms_frozen(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Store the statistics of mid-history as ``frozen_scaling`` and scale today's persons."""
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     learned = Scaling.fit(history.totals("middle"), RFMS)
     stored = OutputFolder(spark, output_dir).write("frozen_scaling", learned.to_frame(spark))
     return Scaling.from_frame(stored).transform(history.totals()).select(PERSON, *Z_RFMS)
 
 
-def encode_customer_state(spark: SparkSession, input_dir: str) -> DataFrame:
+def encode_customer_state(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Prepare the four standardised features plus the state as an unscaled ordinal code."""
     persons = with_state_code(scaled_persons(spark, input_dir, also=[STATE]))
     return persons.select(PERSON, *Z_RFMS, STATE, STATE_CODE)
 
 
-def encode_customer_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def encode_customer_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Turn all twenty features into a sparse matrix: standardised numbers, then indicators."""
     persons = stored_persons(spark, input_dir, customers.MODEL_FEATURES)
     scaling = Scaling.fit(persons, customers.NUMERIC_FEATURES)
@@ -124,7 +123,7 @@ def encode_customer_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def split_customers(
-    spark: SparkSession, input_dir: str, fraction: float = 0.5, seed: int = 0
+    spark: SparkSession, input_dir: Input, fraction: float = 0.5, seed: int = 0
 ) -> DataFrame:
     """Split the persons into two repeatable random parts, raw and scaled features together."""
     return seeded_split(scaled_persons(spark, input_dir), PERSON, fraction, seed)

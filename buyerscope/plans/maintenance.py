@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -19,7 +19,6 @@ from buyerscope.operators.history import (
     History,
     combine_totals,
     order_totals,
-    orders_before,
     snapshots,
 )
 from buyerscope.operators.segment_model import (
@@ -30,23 +29,25 @@ from buyerscope.operators.segment_model import (
     model_values,
 )
 from buyerscope.plans.backtest import deployed_model
+from buyerscope.plans.inputs import Input, read_history
 from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.plans.segmentation import SEGMENTS
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, schema_of
 from buyerscope.sources.storage import OutputFolder
 
 __all__ = ["freeze_deployed_model", "monthly_refit", "upsert_customer_rfms"]
 
+# A stamp names the orders, k and seed behind a model.
 _MONTH_SCHEMA = (
-    f"month string, cutoff timestamp_ntz, nb_customers bigint, ari_previous double, {MODEL_SCHEMA}"
+    "month string, stamp string, previous_stamp string, cutoff timestamp_ntz,"
+    f" nb_customers bigint, ari_previous double, {MODEL_SCHEMA}"
 )
 
 
 def segment_table(output: OutputFolder) -> KeyedTable:
-    """Each person's segment under the latest monthly model; versions read yyyyMM."""
+    """Each person's segment under the latest monthly model."""
     schema = schema_of(customer_unique_id=TEXT, cluster=INT)
     return KeyedTable(output.spark, output.path("current_segments"), schema, PERSON)
 
@@ -59,12 +60,12 @@ def feature_table(output: OutputFolder) -> KeyedTable:
 
 def freeze_deployed_model(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     centres: Centres = DEPLOYED_CENTRES,
 ) -> DataFrame:
     """Store the centres with the scaling of mid-history as ``deployed_model``, for live scoring."""
-    model = deployed_model(History.of(Marketplace(spark, input_dir)), centres)
+    model = deployed_model(read_history(spark, input_dir), centres)
     return OutputFolder(spark, output_dir).write("deployed_model", model.to_frame(spark))
 
 
@@ -72,6 +73,7 @@ def _fit_months(
     history: History,
     pending: Sequence[datetime],
     models: dict[datetime, SegmentModel | None],
+    stamps: Mapping[datetime, str],
     versions: OutputFolder,
     k: int,
     seed: int,
@@ -80,58 +82,78 @@ def _fit_months(
     persons = snapshots(history.orders, pending)
     fitted = fit_models(persons, PERSON, RFMS, SNAPSHOT, k, seed)
     models |= {month: fitted.get(number) for number, month in enumerate(pending)}
-    before = {month: models[earlier] for earlier, month in pairwise(sorted(models))}
-    previous = {number: before[month] for number, month in enumerate(pending) if before.get(month)}
+    before = {month: earlier for earlier, month in pairwise(stamps)}
+    previous = {number: models.get(before.get(month)) for number, month in enumerate(pending)}
+    previous = {number: model for number, model in previous.items() if model}
     compared = compare_models(persons, RFMS, SNAPSHOT, previous, fitted)
     agreement = dict(compared.select(SNAPSHOT, "ari").collect())
     for number, month in enumerate(pending):
         name, model = f"{month:%Y-%m}", models[month]
         size = sum(model.cluster_sizes) if model else 0
-        row = name, month, size, agreement.get(number), *model_values(model)
+        origin = name, stamps[month], stamps.get(before.get(month))
+        row = *origin, month, size, agreement.get(number), *model_values(model)
         versions.write(name, small_frame(versions.spark, [row], _MONTH_SCHEMA))
 
 
 def monthly_refit(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     k: int = SEGMENTS,
     seed: int = 0,
 ) -> DataFrame:
     """Refit at each recent month start, keep every model and publish the latest segments.
 
-    Models go to ``monthly_models/<yyyy-MM>``, where finished months are skipped, and labels to
-    ``current_segments``, where readers see a month only once it is whole. A stored month is
-    final, so run this when the month's orders are in.
+    Models go to ``monthly_models/<yyyy-MM>``, and labels to ``current_segments``, where readers
+    see a month only once it is whole. A rerun skips a stored month only if its orders, ``k`` and
+    ``seed`` are still the same, so late orders and an unfinished last month are made up for.
     """
     output = OutputFolder(spark, output_dir)
     versions = OutputFolder(spark, output.path("monthly_models"))
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     months = history.month_starts()
+    stamps = {at: f"{digest}-k{k}-seed{seed}" for at, digest in zip(months, history.digests(months))}
+    names = [f"{month:%Y-%m}" for month in months]
+    stored = {row.month: row for row in versions.read_finished(_MONTH_SCHEMA).collect()}
     models = {
-        datetime.strptime(row.month, "%Y-%m"): SegmentModel.from_row(row)
-        for row in versions.read_finished(_MONTH_SCHEMA).collect()
+        month: SegmentModel.from_row(row)
+        for earlier, month, row in zip([None, *months], months, map(stored.get, names))
+        if row and row.stamp == stamps[month]
+        if earlier is None or row.previous_stamp == stamps[earlier]
     }
     if pending := [month for month in months if month not in models]:
-        _fit_months(history, pending, models, versions, k, seed)
-    if months and (latest := models[months[-1]]):
-        segment_table(output).replace(latest.transform(history.totals()), int(f"{months[-1]:%Y%m}"))
+        _fit_months(history, pending, models, stamps, versions, k, seed)
+
+    def publish() -> DataFrame:
+        table = segment_table(output)
+        table.replace(models[months[-1]].transform(history.totals()), table.version + 1)
+        return small_frame(spark, [(names[-1], table.version)], "month string, version long")
+
+    if months and models[months[-1]]:
+        output.stage("published_month", stamps[months[-1]], publish)
+    # A month that has become the first has no previous model, whatever an earlier run knew.
+    agreement = F.when(F.col("month").isin(names[1:]), F.col("ari_previous")).alias("ari_previous")
     return (
         versions.read_finished(_MONTH_SCHEMA)
-        .where(F.col("month").isin([f"{month:%Y-%m}" for month in months]))
-        .select("cutoff", "nb_customers", "centres", "cluster_sizes", "ari_previous")
+        .where(F.col("month").isin(names))
+        .select("cutoff", "nb_customers", "centres", "cluster_sizes", agreement)
+    )
+
+
+def _combine_batches(totals: DataFrame) -> DataFrame:
+    return combine_totals(
+        totals, F.expr("min(first_step) as first_step"), F.expr("max(last_step) as last_step")
     )
 
 
+def _of_step(totals: DataFrame, step: int | str) -> DataFrame:
+    return totals.selectExpr(*RFMS_TOTALS.names, f"{step} as first_step", f"{step} as last_step")
+
+
 def merge_batch(table: KeyedTable, totals: DataFrame, step: int, version: int) -> None:
     """Add a batch of order totals to its persons' rows. A replayed batch changes nothing."""
-    new = totals.selectExpr(*RFMS_TOTALS.names, f"{step} as first_step", f"{step} as last_step")
-    merged = combine_totals(
-        new.unionByName(table.read(keys=new)),
-        F.expr("min(first_step) as first_step"),
-        F.expr("max(last_step) as last_step"),
-    )
-    table.upsert(merged, version)
+    new = _of_step(totals, step)
+    table.upsert(_combine_batches(new.unionByName(table.read(keys=new))), version)
 
 
 def _first_week_start(output: OutputFolder, history: History) -> datetime | None:
@@ -144,26 +166,27 @@ def _first_week_start(output: OutputFolder, history: History) -> datetime | None
 
 
 def upsert_customer_rfms(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Start ``weekly_rfms`` at the recent anchor and merge in each following week's orders.
 
-    Only the persons who ordered in a week are rewritten. The table's version is the second up to
-    which it has seen purchases, so a rerun, after a stop or on a newer export, goes on from there.
-    Orders that turn up later with an older purchase time need the streaming job instead.
+    Only the persons who ordered in a week are read and rewritten. A rerun, after a stop or on a
+    newer export, first corrects the persons whose orders in the merged weeks have come late, been
+    changed or been withdrawn, and then goes on with the next week.
     """
     output = OutputFolder(spark, output_dir)
     table = feature_table(output)
-    history = History.of(Marketplace(spark, input_dir))
+    history = read_history(spark, input_dir)
     if start := _first_week_start(output, history):
-        if table.version < 0:
-            merge_batch(table, order_totals(orders_before(history.orders, start)), 0, 0)
         elapsed = seconds_between(timestamp_literal(start), F.col(PURCHASE))
-        second = (floor_div(elapsed, 1) + 1).alias("second")
-        week = (floor_div(whole_days(elapsed), 7) + 1).alias("step")
-        unmerged = order_totals(history.orders, second, week).where(f"second > {table.version}")
+        week = F.greatest(floor_div(whole_days(elapsed), 7) + 1, F.lit(0)).cast("int").alias("step")
         # Filed by week, so that each batch reads only its own orders.
-        weeks = OutputFolder(spark).write("weeks", unmerged, partition_by=["step"])
-        for step, version in sorted(weeks.groupBy("step").max("second").collect()):
-            merge_batch(table, weeks.where(f"step = {step}"), step, version)
+        filed = OutputFolder(spark)
+        weeks = filed.write("weeks", order_totals(history.orders, week), partition_by=["step"])
+        [merged] = table.read().selectExpr("coalesce(max(last_step), -1)").first()
+        if merged >= 0:
+            table.synchronize(_combine_batches(_of_step(weeks.where(f"step <= {merged}"), "step")))
+        for [step] in sorted(weeks.where(f"step > {merged}").select("step").distinct().collect()):
+            totals = spark.read.schema(RFMS_TOTALS).parquet(filed.path(f"weeks/step={step}"))
+            merge_batch(table, totals, step, table.version + 1)
     return table.read().select(PERSON, *RFMS, "first_step", "last_step")

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators import describe
-from buyerscope.operators.clusterings import Clusterings
+from buyerscope.operators.clusterings import Census, Clusterings
 from buyerscope.operators.customers import NUMERIC_FEATURES, PERSON, RFMS, STATE
+from buyerscope.operators.joins import join_lookup, measured
 from buyerscope.operators.ordering import number_rows
 from buyerscope.operators.pca import PrincipalAxes
 from buyerscope.operators.points import CLUSTER, Points
@@ -22,6 +23,7 @@ from buyerscope.operators.preprocessing import Scaling
 from buyerscope.operators.segment_model import SegmentModel
 from buyerscope.operators.silhouette import mean_silhouettes, point_silhouettes
 from buyerscope.plans.features import Z_RFMS, scaled_persons, stored_persons
+from buyerscope.plans.inputs import Input
 from buyerscope.sources.literals import small_frame
 
 __all__ = [
@@ -66,7 +68,7 @@ PLOT_AXES = ["nb_orders", "total_payment_value", "last_order_time", "mean_review
 
 
 def _apply(
-    spark: SparkSession, input_dir: str, model: Model, also: Sequence[str] = ()
+    spark: SparkSession, input_dir: Input, model: Model, also: Sequence[str] = ()
 ) -> tuple[SegmentModel, DataFrame]:
     persons = stored_persons(spark, input_dir, [*RFMS, *also])
     if isinstance(model, str):
@@ -77,24 +79,24 @@ def _apply(
 
 
 def _labelled(
-    spark: SparkSession, input_dir: str, model: Model, also: Sequence[str] = ()
+    spark: SparkSession, input_dir: Input, model: Model, also: Sequence[str] = ()
 ) -> DataFrame:
     return _apply(spark, input_dir, model, also)[1]
 
 
-def _clustering(spark: SparkSession, input_dir: str, model: Model) -> Clusterings:
+def _clustering(spark: SparkSession, input_dir: Input, model: Model) -> Clusterings:
     return Clusterings(Points.of(_labelled(spark, input_dir, model), PERSON, Z_RFMS))
 
 
 def assign_segments(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give every person the nearest centre, the lowest on a tie."""
     return _labelled(spark, input_dir, model).select(PERSON, CLUSTER, "squared_distance")
 
 
 def segment_inertia(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Measure how tightly persons sit around the centres, per segment and in total."""
     ready, labelled = _apply(spark, input_dir, model)
@@ -109,62 +111,61 @@ def segment_inertia(
 
 def silhouette_score(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     model: Model = DEPLOYED_CENTRES,
     tolerance: float = 0.01,
 ) -> DataFrame:
     """Score the segmentation by its mean Euclidean silhouette over all persons."""
     clustering = _clustering(spark, input_dir, model)
-    sizes = clustering.sizes(0)
-    row = sum(sizes.values()), len(sizes), mean_silhouettes(clustering, tolerance).get(0)
+    census = clustering.censuses.get(0, Census())
+    row = census.nb_points, census.nb_labels, mean_silhouettes(clustering, tolerance).get(0)
     return small_frame(spark, [row], "nb_customers bigint, nb_clusters int, silhouette double")
 
 
+def rank_silhouettes(scores: DataFrame) -> DataFrame:
+    """Add each person's ``row_rank`` in their cluster, best first, and its ``cluster_mean``."""
+    means = measured(scores.groupBy(CLUSTER).agg(F.avg("silhouette").alias("cluster_mean")))
+    ranked = number_rows(scores, [F.desc("silhouette"), PERSON], [CLUSTER])
+    return join_lookup(ranked, means, [CLUSTER], [PERSON]).select(*ranked.columns, "cluster_mean")
+
+
 def silhouette_profile(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     model: Model = DEPLOYED_CENTRES,
     tolerance: float = 0.02,
 ) -> DataFrame:
     """Rank each segment's members by their silhouette, to spot weak segments and stray persons."""
     scores = point_silhouettes(_clustering(spark, input_dir, model), tolerance)
-    scores = scores.select(PERSON, CLUSTER, "silhouette")
-    means = scores.groupBy(CLUSTER).agg(F.avg("silhouette").alias("cluster_mean"))
-    ranked = number_rows(scores, [F.desc("silhouette"), PERSON], [CLUSTER])
-    return ranked.join(F.broadcast(means), CLUSTER).select(*ranked.columns, "cluster_mean")
+    return rank_silhouettes(scores.select(PERSON, CLUSTER, "silhouette"))
 
 
 def davies_bouldin_score(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Score the segmentation by the Davies-Bouldin index, with each segment's contribution."""
     clustering = _clustering(spark, input_dir, model)
-    sizes, index = clustering.sizes(0), clustering.davies_bouldin(0)
-    separations = clustering.separations(0)
-    return small_frame(
-        spark,
-        [(label, size, *separations[label], index) for label, size in sizes.items()],
-        "cluster int, nb_customers bigint, scatter double, worst_ratio double,"
-        " davies_bouldin double",
-    )
+    index = F.lit(clustering.davies_bouldin(0)).cast("double").alias("davies_bouldin")
+    size = F.col("size").alias("nb_customers")
+    return clustering.separations.select(CLUSTER, size, "scatter", "worst_ratio", index)
 
 
 def segment_profile(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Describe each segment by its size, share, feature ranges and leading state."""
     return describe.cluster_profile(_labelled(spark, input_dir, model, [STATE]), RFMS, [STATE])
 
 
 def segment_profile_formatted(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Render the segment profile as display text for a business report."""
     return describe.format_profile(segment_profile(spark, input_dir, model))
 
 
 def segment_personas(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES, margin: float = 0.35
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES, margin: float = 0.35
 ) -> DataFrame:
     """Put each segment into words, which stay comparable when a refit renumbers the segments.
 
@@ -182,7 +183,7 @@ def segment_personas(
 
 
 def segment_contrasts(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Show what sets each segment apart on all numeric features, fitted on or not."""
     others = [name for name in NUMERIC_FEATURES if name not in RFMS]
@@ -190,34 +191,34 @@ def segment_contrasts(
 
 
 def segment_histograms(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give each feature's histogram within each segment, over that segment's own range."""
     return describe.cluster_histograms(_labelled(spark, input_dir, model), RFMS)
 
 
 def segment_state_counts(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Show how the members of each segment spread over the states."""
     return describe.category_spread(_labelled(spark, input_dir, model, [STATE]), STATE)
 
 
 def segment_box_stats(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give exact box plots and outlier counts of each feature within each segment."""
     return describe.cluster_boxes(_labelled(spark, input_dir, model), RFMS)
 
 
 def segment_bivariate(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Give the joint distribution of each pair of features per segment, as grid counts."""
     return describe.cluster_grids(_labelled(spark, input_dir, model), PLOT_AXES)
 
 
-def pca_axes(spark: SparkSession, input_dir: str, components: int = 2) -> DataFrame:
+def pca_axes(spark: SparkSession, input_dir: Input, components: int = 2) -> DataFrame:
     """Find the principal axes of the scaled features and how much variance they explain."""
     axes = PrincipalAxes.fit(scaled_persons(spark, input_dir), Z_RFMS, components)
     ratios = axes.explained_ratios
@@ -234,7 +235,7 @@ def pca_axes(spark: SparkSession, input_dir: str, components: int = 2) -> DataFr
 
 
 def pca_projection(
-    spark: SparkSession, input_dir: str, model: Model = DEPLOYED_CENTRES
+    spark: SparkSession, input_dir: Input, model: Model = DEPLOYED_CENTRES
 ) -> DataFrame:
     """Place every person and their segment on the two principal axes, for a map."""
     labelled = _labelled(spark, input_dir, model)

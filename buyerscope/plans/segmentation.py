@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.operators import describe
 from buyerscope.operators.customers import MODEL_FEATURES, PERSON, RFM, RFMS, STATE, person_features
 from buyerscope.operators.dbscan import Dbscan, Density
-from buyerscope.operators.kmeans import fit_kmeans
+from buyerscope.operators.kmeans import TOLERANCE, fit_kmeans
 from buyerscope.operators.orders import merge_orders
 from buyerscope.operators.points import CLUSTER, Points, label_points, nearest_centre
 from buyerscope.operators.preprocessing import scaled_names
 from buyerscope.operators.segment_model import SegmentModel
-from buyerscope.operators.ward import WardTree, fit_ward
+from buyerscope.operators.ward import MICRO_CLUSTERS, WardTree, fit_ward
 from buyerscope.plans.cleaning import CLEANING_INPUTS, removal_counts
 from buyerscope.plans.features import (
     STATE_CODE,
@@ -23,6 +23,7 @@ from buyerscope.plans.features import (
     stored_persons,
     with_state_code,
 )
+from buyerscope.plans.inputs import FEATURES, HAND_OFF, Input, Stored, read_features
 from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
@@ -31,6 +32,7 @@ from buyerscope.sources.storage import OutputFolder, materialize
 __all__ = [
     "segment_customers",
     "segment_report",
+    "segment_from_handoff",
     "kmeans_rfm_segments",
     "kmeans_state_segments",
     "dbscan_segments",
@@ -56,21 +58,46 @@ def _segments(persons: DataFrame, output: OutputFolder) -> DataFrame:
 
 def segment_customers(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     k: int = SEGMENTS,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Segment by order count, recency, spend and satisfaction: the retained segmentation.
 
-    Stores ``segment_model``, and ``customer_segments`` as labelled by the stored model.
+    Stores ``segment_model``, and ``customer_segments`` as labelled by the stored model. The fit
+    ends when the centres move by less than ``tolerance`` deviations; with 0, when nobody moves.
     """
     output = OutputFolder(spark, output_dir)
     persons = stored_persons(spark, input_dir, RFMS)
-    output.write("segment_model", SegmentModel.fit(persons, PERSON, RFMS, k, seed).to_frame(spark))
+    model = SegmentModel.fit(persons, PERSON, RFMS, k, seed, tolerance)
+    output.write("segment_model", model.to_frame(spark))
     return output.write("customer_segments", _segments(persons, output))
 
 
+def segment_from_handoff(
+    spark: SparkSession,
+    handoff_dir: str,
+    output_dir: str | None = None,
+    table: str = HAND_OFF,
+    k: int = SEGMENTS,
+    seed: int = 0,
+) -> DataFrame:
+    """Go from the cleaned orders' hand-off, without raw tables, to features and segments.
+
+    ``table`` may instead name a stored clean_orders or customer_features. Stores
+    ``customer_features``, ``segment_model`` and ``customer_segments``.
+    """
+    output, source = OutputFolder(spark, output_dir), Stored(handoff_dir, table)
+    persons = read_features(spark, source, MODEL_FEATURES)
+    # The features may be the very table that is about to be written.
+    persons = output.write(FEATURES, materialize(persons) if table == FEATURES else persons)
+    segment_customers(spark, Stored(output.folder, FEATURES), output.folder, k, seed)
+    model = SegmentModel.load(spark, output.path("segment_model"))
+    return model.transform(persons).select(*persons.columns, CLUSTER)
+
+
 def segment_report(
     spark: SparkSession,
     input_dir: str,
@@ -117,30 +144,46 @@ def segment_report(
 
 
 def kmeans_rfm_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4, seed: int = 0
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    k: int = 4,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Segment by order count, recency and spend alone, and store ``rfm_segment_profile``."""
+    """Segment by order count, recency and spend alone.
+
+    Stores ``rfm_model``, ``rfm_segments`` and ``rfm_segment_profile``.
+    """
+    output = OutputFolder(spark, output_dir)
     persons = stored_persons(spark, input_dir, RFM)
-    model = SegmentModel.fit(persons, PERSON, RFM, k, seed)
-    labelled = model.transform(persons).select(PERSON, *RFM, CLUSTER)
-    profile = describe.cluster_profile(labelled, RFM)
-    OutputFolder(spark, output_dir).write("rfm_segment_profile", profile)
+    model = SegmentModel.fit(persons, PERSON, RFM, k, seed, tolerance)
+    output.write("rfm_model", model.to_frame(spark))
+    labelled = output.write("rfm_segments", model.transform(persons).select(PERSON, *RFM, CLUSTER))
+    output.write("rfm_segment_profile", describe.cluster_profile(labelled, RFM))
     return labelled
 
 
 def kmeans_state_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4, seed: int = 0
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    k: int = 4,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Segment with the state added, and store ``state_segment_profile``.
+    """Segment with the state added, and store ``state_segments`` and ``state_segment_profile``.
 
     The state's code is not scaled and so dominates the distances.
     """
+    output = OutputFolder(spark, output_dir)
     persons = materialize(with_state_code(scaled_persons(spark, input_dir, also=[STATE])))
     space = SPACES["rfms_state"]
-    fits = fit_kmeans(Points.in_spaces(persons, PERSON, [space]), [(0, k)], seed)
+    points = Points.in_spaces(persons, PERSON, [space])
+    fits = fit_kmeans(points, [(0, k)], seed, tolerance=tolerance)
     labelled = nearest_centre(persons, space, fits[0, k].centres if fits else [])
-    profile = describe.cluster_profile(labelled, RFMS, [STATE])
-    OutputFolder(spark, output_dir).write("state_segment_profile", profile)
+    labelled = output.write("state_segments", labelled)
+    output.write("state_segment_profile", describe.cluster_profile(labelled, RFMS, [STATE]))
     return labelled.select(PERSON, *Z_RFMS, STATE, STATE_CODE, CLUSTER)
 
 
@@ -151,18 +194,20 @@ def density_labels(persons: DataFrame, setting: Density = DENSITY) -> DataFrame:
 
 def dbscan_segments(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     eps: float = DENSITY.eps,
     min_samples: int = DENSITY.min_samples,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Find density-based segments, and noise (-1), among all persons."""
+    """Find density-based segments, and noise (-1), and store them as ``dbscan_segments``."""
     labelled = density_labels(scaled_persons(spark, input_dir), Density(eps, min_samples))
-    return labelled.select(PERSON, CLUSTER, "is_core")
+    labelled = labelled.select(PERSON, *RFMS, CLUSTER, "is_core")
+    return OutputFolder(spark, output_dir).write("dbscan_segments", labelled).drop(*RFMS)
 
 
 def dbscan_profile(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     eps: float = DENSITY.eps,
     min_samples: int = DENSITY.min_samples,
@@ -175,29 +220,41 @@ def dbscan_profile(
     return describe.cluster_profile(labelled, RFMS)
 
 
-def ward_tree(persons: DataFrame, seed: int = 0) -> WardTree:
+def ward_tree(persons: DataFrame, seed: int = 0, leaves: int = MICRO_CLUSTERS) -> WardTree:
     """The merge tree of scaled persons."""
-    return fit_ward(Points.of(persons, PERSON, Z_RFMS), max(WARD_CUTS), seed)
+    return fit_ward(Points.of(persons, PERSON, Z_RFMS), seed, leaves)
 
 
 def ward_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    seed: int = 0,
+    leaves: int = MICRO_CLUSTERS,
 ) -> DataFrame:
-    """Cut Ward's hierarchy at five and at four segments, and store ``ward_segment_profile``."""
+    """Cut Ward's hierarchy at five and at four segments.
+
+    The tree grows from up to ``leaves`` micro-clusters that together hold every person. Stores
+    ``ward_segments`` and ``ward_segment_profile``.
+    """
+    output = OutputFolder(spark, output_dir)
     persons = scaled_persons(spark, input_dir)
-    tree = ward_tree(persons, seed)
+    tree = ward_tree(persons, seed, leaves)
     cuts = {f"{CLUSTER}_{k}": (Z_RFMS, tree.labeller(k)) for k in WARD_CUTS}
-    labelled = materialize(label_points(persons, cuts).drop(*Z_RFMS))
+    labelled = output.write("ward_segments", label_points(persons, cuts).drop(*Z_RFMS))
     stacked = labelled.unpivot(RFMS, list(cuts), "cut", CLUSTER)
-    profile = describe.cluster_profile(stacked, RFMS, by=["cut"])
-    OutputFolder(spark, output_dir).write("ward_segment_profile", profile)
+    output.write("ward_segment_profile", describe.cluster_profile(stacked, RFMS, by=["cut"]))
     return labelled.select(PERSON, *cuts)
 
 
 def ward_dendrogram(
-    spark: SparkSession, input_dir: str, depth: int = 4, seed: int = 0
+    spark: SparkSession,
+    input_dir: Input,
+    depth: int = 4,
+    seed: int = 0,
+    leaves: int = MICRO_CLUSTERS,
 ) -> DataFrame:
-    """Give the top of Ward's merge tree; node n has the children 2n and 2n + 1."""
-    nodes = ward_tree(scaled_persons(spark, input_dir), seed).top_levels(depth)
+    """Give the top of the tree behind ``ward_segments``; node n has the children 2n and 2n + 1."""
+    nodes = ward_tree(scaled_persons(spark, input_dir), seed, leaves).top_levels(depth)
     schema = "node int, nb_customers bigint, centre array<double>, height double"
     return small_frame(spark, nodes, schema)

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.operators.agreement import adjusted_rand_index
+from buyerscope.operators.centre_scores import score_centres
 from buyerscope.operators.customers import PERSON, RFMS, STATE
 from buyerscope.operators.dbscan import SETTING, Dbscan, Density
 from buyerscope.operators.describe import cluster_profile
 from buyerscope.operators.keys import seeded_split
-from buyerscope.operators.kmeans import KMeansFit, fit_kmeans
+from buyerscope.operators.kmeans import TOLERANCE, KMeansFit, fit_kmeans
 from buyerscope.operators.points import CLUSTER, Points, label_points
+from buyerscope.operators.preprocessing import Scaling
 from buyerscope.operators.scorecard import SCORECARD_SCHEMA, scorecards
-from buyerscope.plans.features import Z_RFMS, spread_persons, with_state_code
+from buyerscope.plans.features import STATE_CODE, Z_RFMS, spread_persons, with_state_code
+from buyerscope.plans.inputs import Input
 from buyerscope.plans.segmentation import DENSITY, SPACES, WARD_CUTS, density_labels, ward_tree
 from buyerscope.session import side_by_side
 from buyerscope.sources.literals import small_frame
@@ -53,7 +56,7 @@ CANDIDATES = {
 }
 
 
-def _all_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
+def _all_coordinates(spark: SparkSession, input_dir: Input) -> DataFrame:
     return materialize(with_state_code(spread_persons(spark, input_dir, [STATE])))
 
 
@@ -73,25 +76,30 @@ def _fit_runs(
 
 
 def kmeans_sweep(
-    spark: SparkSession, input_dir: str, ks: Sequence[int] = SWEPT_K, seed: int = 0
+    spark: SparkSession,
+    input_dir: Input,
+    ks: Sequence[int] = SWEPT_K,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Fit and score k-means for every k on the three feature sets, to choose k.
 
     With fewer than k distinct points, centres and scores are null.
     """
-    runs = {f"{space}_{k}": (space, k) for space in SPACES for k in ks}
+    runs = [(group, k) for group in range(len(SPACES)) for k in ks]
     persons = _all_coordinates(spark, input_dir)
-    fits = _fit_runs(persons, runs, seed)
-    spaces = [SPACES[space] for space, _ in runs.values()]
-    labellers = {name: (space, fits[name].labeller()) for name, space in zip(runs, spaces)}
-    labelled = materialize(label_points(persons.drop(*RFMS, STATE), labellers))
-    cards = scorecards(Points.in_spaces(labelled, PERSON, spaces, list(runs)), len(runs))
+    points = Points.in_spaces(persons, PERSON, list(SPACES.values()))
+    fits = fit_kmeans(points, runs, seed, tolerance=tolerance)
+    scores = score_centres(points, [(group, fit.centres) for (group, _), fit in fits.items()])
+    scores_of = dict(zip(fits, scores))
+    everybody = max((sum(fit.sizes) for fit in fits.values()), default=0)
     rows = []
-    for (space, k), fit, card in zip(runs.values(), fits.values(), cards):
-        scores = [None] * 4
-        if len(fit.centres) == k:
-            scores = fit.centres.tolist(), fit.inertia, card.silhouette, card.davies_bouldin
-        rows.append((space, k, card.nb_customers, *scores))
+    for group, k in runs:
+        space, fit, results = list(SPACES)[group], fits.get((group, k)), [None] * 4
+        if fit and len(fit.centres) == k:
+            centres = fit.centres[:, : len(SPACES[space])].tolist()
+            results = centres, fit.inertia, *scores_of[group, k]
+        rows.append((space, k, everybody, *results))
     return small_frame(
         spark,
         rows,
@@ -101,7 +109,7 @@ def kmeans_sweep(
 
 
 def kmeans_replication(
-    spark: SparkSession, input_dir: str, ks: Sequence[int] = SWEPT_K, seed: int = 0
+    spark: SparkSession, input_dir: Input, ks: Sequence[int] = SWEPT_K, seed: int = 0
 ) -> DataFrame:
     """Tell for each k whether the segments are real: do fits on two random halves agree?"""
     persons = seeded_split(spread_persons(spark, input_dir), PERSON, seed=seed)
@@ -119,7 +127,7 @@ def kmeans_replication(
 
 def dbscan_eps_scan(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     eps_values: Sequence[float] = SCANNED_EPS,
     min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
@@ -131,7 +139,7 @@ def dbscan_eps_scan(
 
 def dbscan_sweep(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     eps_values: Sequence[float] = SWEPT_EPS,
     min_samples_values: Sequence[int] = SWEPT_MIN_SAMPLES,
 ) -> DataFrame:
@@ -146,30 +154,41 @@ def dbscan_sweep(
     )
 
 
-def _label_candidates(spark: SparkSession, input_dir: str, seed: int) -> DataFrame:
-    """The persons' coordinates, and their label in a column for each candidate."""
+def store_candidates(input_dir: Input, output: OutputFolder, seed: int = 0) -> DataFrame:
+    """Store and return ``candidate_labels``: the persons, with a label column for each candidate.
+
+    ``candidate_scaling``, ``candidate_state_codes`` and ``candidate_centres`` hold the k-means models.
+    """
+    spark = output.spark
     persons = _all_coordinates(spark, input_dir)
-    fits, by_density, tree = side_by_side(
+    state_codes = persons.select(STATE, STATE_CODE).distinct()
+    fits, by_density, tree, *_ = side_by_side(
         spark,
         lambda: _fit_runs(persons, KMEANS_CANDIDATES, seed),
         lambda: density_labels(persons),
         lambda: ward_tree(persons, seed),
+        lambda: output.write("candidate_scaling", Scaling.fit(persons, RFMS).to_frame(spark)),
+        lambda: output.write("candidate_state_codes", state_codes),
     )
+    centres = [(name, SPACES[CANDIDATES[name]], fit.centres.tolist()) for name, fit in fits.items()]
+    schema = "run_name string, coordinates array<string>, centres array<array<double>>"
+    output.write("candidate_centres", small_frame(spark, centres, schema).coalesce(1))
     labellers = {name: (SPACES[CANDIDATES[name]], fit.labeller()) for name, fit in fits.items()}
     labellers |= {f"ward_{k}": (Z_RFMS, tree.labeller(k)) for k in WARD_CUTS}
     by_density = by_density.select(*persons.columns, F.col(CLUSTER).alias("dbscan"))
-    return label_points(by_density, labellers).select(*persons.columns, *CANDIDATES)
+    labelled = label_points(by_density, labellers).select(*persons.columns, *CANDIDATES)
+    return output.write("candidate_labels", labelled)
 
 
 def compare_segmentations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Fit the seven candidate segmentations and score each in the space it was fitted in.
 
-    Stores ``candidate_labels`` and ``candidate_comparison``.
+    Stores ``candidate_comparison`` and the tables of ``store_candidates``.
     """
     output = OutputFolder(spark, output_dir)
-    labelled = output.write("candidate_labels", _label_candidates(spark, input_dir, seed))
+    labelled = store_candidates(input_dir, output, seed)
     spaces = [SPACES[space] for space in CANDIDATES.values()]
     cards = scorecards(Points.in_spaces(labelled, PERSON, spaces, list(CANDIDATES)), len(spaces))
     rows = [(name, len(space), *card) for name, space, card in zip(CANDIDATES, spaces, cards)]
@@ -177,19 +196,20 @@ def compare_segmentations(
     return output.write("candidate_comparison", comparison.coalesce(1))
 
 
-def candidate_profiles(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
+def candidate_profiles(spark: SparkSession, input_dir: Input, seed: int = 0) -> DataFrame:
     """Describe the segments of all seven candidates, to judge which make business sense."""
-    labelled = materialize(_label_candidates(spark, input_dir, seed).select(*RFMS, *CANDIDATES))
+    labelled = store_candidates(input_dir, OutputFolder(spark), seed)
     stacked = labelled.unpivot(RFMS, list(CANDIDATES), "run_name", CLUSTER)
     return cluster_profile(stacked, RFMS, by=["run_name"])
 
 
-def segmentation_agreement(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
+def segmentation_agreement(spark: SparkSession, input_dir: Input, seed: int = 0) -> DataFrame:
     """Measure how far each two candidate segmentations put the same persons together."""
     pairs = ", ".join(
         f"struct('{a}' as run_a, '{b}' as run_b, {a} as label_a, {b} as label_b)"
         for a, b in combinations(CANDIDATES, 2)
     )
-    labels = _label_candidates(spark, input_dir, seed).selectExpr(f"inline(array({pairs}))")
+    labelled = store_candidates(input_dir, OutputFolder(spark), seed)
+    labels = labelled.selectExpr(f"inline(array({pairs}))")
     agreement = adjusted_rand_index(labels, "label_a", "label_b", ["run_a", "run_b"])
     return agreement.selectExpr("run_a", "run_b", "nb_rows as nb_customers", "ari")

@@ -1,18 +1,29 @@
-"""Later exports of order rows: typing them and merging them into the stored orders."""
+"""Later exports of order rows: typing them, and carrying them into orders and segments."""
 
 from __future__ import annotations
 
+from collections import ChainMap
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerscope.operators.customers import PERSON, RFMS, order_columns, person_features
+from buyerscope.operators.history import RFMS_TOTALS
 from buyerscope.operators.order_updates import invalid_reason, newest_updates, parse_updates
+from buyerscope.operators.orders import merge_orders
+from buyerscope.operators.points import CLUSTER
+from buyerscope.operators.segment_model import SegmentModel
+from buyerscope.plans.backtest import deployed_model
+from buyerscope.plans.inputs import read_history
+from buyerscope.plans.scoring import DEPLOYED_CENTRES, Centres
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.marketplace import Marketplace
-from buyerscope.sources.schemas import LONG, ORDER_UPDATES, RAW_SCHEMAS, TEXT, schema_of
+from buyerscope.sources.schemas import INT, LONG, ORDER_UPDATES, RAW_SCHEMAS, TEXT, schema_of
 from buyerscope.sources.storage import OutputFolder, materialize
 
-__all__ = ["parse_order_timestamps", "upsert_order_updates"]
+__all__ = ["parse_order_timestamps", "upsert_order_updates", "refresh_segments"]
 
 
 def order_table(output: OutputFolder) -> KeyedTable:
@@ -27,6 +38,12 @@ def quarantine_table(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output.spark, output.path("quarantined_updates"), schema, "update_seq")
 
 
+def refreshed_table(output: OutputFolder) -> KeyedTable:
+    """Each person's four features and segment, with all updates so far applied."""
+    schema = StructType([*(RFMS_TOTALS[name] for name in (PERSON, *RFMS)), *schema_of(cluster=INT)])
+    return KeyedTable(output.spark, output.path("refreshed_segments"), schema, PERSON)
+
+
 def parse_order_timestamps(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Turn the text times of order updates into timestamps and expose the malformed ones."""
     return parse_updates(Marketplace(spark, input_dir)["order_updates"], strict).drop("original")
@@ -54,3 +71,45 @@ def upsert_order_updates(
     orders.replace(tables["market_orders"].withColumn("update_seq", F.lit(None).cast(LONG)), 0)
     merge_updates(tables["order_updates"], orders, quarantine_table(output))
     return orders.read()
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each person's new features, both segments, and what kind of ``change`` that is."""
+    old = before.select(PERSON, F.struct(*RFMS).alias("old"), F.col(CLUSTER).alias("previous_cluster"))
+    change = (
+        F.when(F.isnull("old"), "new")
+        .when(F.isnull(CLUSTER), "removed")
+        .when(F.col("old") == F.struct(*RFMS), "same")
+        .otherwise("changed")
+    )
+    both = after.join(old, PERSON, "full")
+    return both.select(PERSON, *RFMS, "previous_cluster", CLUSTER, change.alias("change"))
+
+
+def refresh_segments(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    centres: Centres = DEPLOYED_CENTRES,
+) -> DataFrame:
+    """Carry late, corrected and withdrawn orders into features and segments under a frozen model.
+
+    The first run stores ``frozen_model``, the centres with the scaling of mid-history, and
+    ``starting_segments``. Every run applies the updates as ``upsert_order_updates`` does and writes
+    the persons whom they affect to ``refreshed_segments``. Returns how each person now compares with
+    the start, whatever the batches and the order in which updates came.
+    """
+    output = OutputFolder(spark, output_dir)
+    table, history = refreshed_table(output), cache(lambda: read_history(spark, input_dir))
+    output.stage("frozen_model", "once", lambda: deployed_model(history(), centres).to_frame(spark))
+    model = SegmentModel.load(spark, output.path("frozen_model"))
+
+    def segments(persons: DataFrame) -> DataFrame:
+        return model.transform(persons).select(*table.schema.names)
+
+    start = output.stage("starting_segments", "once", lambda: segments(history().totals()))
+    table.replace(start, 0)
+    updated = {"market_orders": upsert_order_updates(spark, input_dir, output.folder)}
+    orders = merge_orders(ChainMap(updated, Marketplace(spark, input_dir)), order_columns(RFMS))
+    table.synchronize(segments(person_features(orders, RFMS)))
+    return _changes(start, table.read())

@@ -1,6 +1,14 @@
 """The results of the order update jobs in DuckDB SQL."""
 
+from buyerscope.operators.customers import RFMS
 from buyerscope.operators.order_updates import REQUIRED_COLUMNS, TIME_COLUMNS
+from buyerscope.plans.features_sql import (
+    CUSTOMER_RFMS,
+    MID_HISTORY_RFMS,
+    scaled_sql,
+    statistics_sql,
+)
+from buyerscope.plans.scoring_sql import nearest_sql
 from buyerscope.sources.schemas import DELIVERY_COLUMNS
 
 _SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -34,3 +42,21 @@ from applied
 union all
 select *, null from market_orders where order_id not in (select order_id from applied)
 """
+
+
+def _under_frozen_model(persons: str) -> str:
+    frozen = statistics_sql(MID_HISTORY_RFMS)
+    return nearest_sql(f"select p.*, {scaled_sql()} from ({persons}) p, ({frozen})")
+
+
+_UPDATED_RFMS = CUSTOMER_RFMS.replace("from market_orders", f"from ({UPDATED_ORDERS})")
+
+REFRESHED_SEGMENTS = f"""
+select customer_unique_id, {", ".join(f"a.{name}" for name in RFMS)},
+       b.cluster as previous_cluster, a.cluster,
+       case when b.cluster is null then 'new' when a.cluster is null then 'removed'
+            when {" or ".join(f"a.{name} is distinct from b.{name}" for name in RFMS)}
+            then 'changed' else 'same' end as change
+from ({_under_frozen_model(CUSTOMER_RFMS)}) b
+full join ({_under_frozen_model(_UPDATED_RFMS)}) a using (customer_unique_id)
+"""

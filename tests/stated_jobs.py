@@ -86,4 +86,5 @@ STATED_JOBS = {
     backtest.segment_repurchase: backtest_sql.REPURCHASE,
     backtest.feature_drift: backtest_sql.FEATURE_DRIFT,
     maintenance.upsert_customer_rfms: maintenance_sql.WEEKLY_RFMS,
+    updates.refresh_segments: updates_sql.REFRESHED_SEGMENTS,
 }

@@ -10,6 +10,7 @@ from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.microclusters import micro_clusters, spread_of
 from buyerscope.operators.pca import PrincipalAxes
 from buyerscope.operators.points import Points, nearest_centre
+from buyerscope.operators.scorecard import scorecards
 from buyerscope.operators.silhouette import mean_silhouettes, point_silhouettes
 from buyerscope.operators.ward import fit_ward
 from buyerscope.sources.literals import small_frame
@@ -50,6 +51,13 @@ def test_kmeans_is_sound_and_ignores_partitioning_and_other_groups(spark):
         assert fit.inertia == pytest.approx(((values - fit.centres[labels]) ** 2).sum())
 
 
+def test_kmeans_without_tolerance_ends_on_the_means_of_its_clusters(spark):
+    values = skewed_cloud(1_500)
+    fit = fit_kmeans(as_points(spark, values), [(0, 4)], summary_size=60, tolerance=0)[0, 4]
+    means = brute_force.means(values, brute_force.nearest(values, fit.centres))
+    assert fit.centres == pytest.approx(means)
+
+
 def test_kmeans_finds_rare_points_among_copies_and_leaves_no_cluster_empty(spark):
     values = np.array([[-1.0]] * 2_000 + [[1.0]] * 2_000 + [[0.01], [0.02], [0.03]])
     fits = fit_kmeans(as_points(spark, values), [(0, 4), (0, 5), (0, 7)], summary_size=10)
@@ -90,8 +98,8 @@ def test_ward_on_a_summary_is_as_tight_as_the_exact_tree(spark):
 def test_scores_of_four_points_in_three_labellings(spark):
     labels = [0, 0, 1, 1] + [-1, 5, 5, 5] + [2, 2, 2, 2]
     scored = Clusterings(as_points(spark, np.tile(LINE, (3, 1)), labels, np.repeat([0, 1, 2], 4)))
-    assert scored.inertia(0) == pytest.approx(2.5)
-    assert scored.sizes(1) == {-1: 1, 5: 3}
+    assert scored.censuses[0].inertia == pytest.approx(2.5)
+    assert scored.censuses[1][:4] == (4, 2, 1, 3)
     assert scored.davies_bouldin(0) == pytest.approx(1 / 3)
     assert scored.davies_bouldin(2) is None
     assert mean_silhouettes(scored, 0.01) == pytest.approx({0: 0.653734, 1: 0.0104167}, abs=1e-6)
@@ -115,6 +123,30 @@ def test_every_silhouette_is_within_the_tolerance(spark, tolerance):
     assert np.abs(found.toPandas().sort_values("id").silhouette - exact).max() <= tolerance
 
 
+def test_scores_do_not_depend_on_the_blocks_of_clusters(large_spark):
+    values = skewed_cloud(900)
+    labels = brute_force.nearest(values, np.unique(values[:40], axis=0))
+    labels[::10] = -1
+    scored = Clusterings(as_points(large_spark, values, labels), block_size=15)
+    assert scored.davies_bouldin(0) == pytest.approx(brute_force.davies_bouldin(values, labels))
+    found = point_silhouettes(scored, 0.01).toPandas().sort_values("id")
+    exact = brute_force.silhouettes(brute_force.distances(values, values), labels)
+    assert np.abs(found.silhouette - exact).max() <= 0.01
+
+
+def test_twenty_thousand_clusters_are_scored(spark):
+    # Each is a row of 100 points, and lies next to just one other.
+    rows = spark.range(2_000_000).selectExpr(
+        "id", "int(id div 100) as cluster", "double(id div 200 * 1000 + id div 100 * 50 + id) as x"
+    )
+    [card] = scorecards(Points.of(rows, "id", ["x"]), 1, tolerance=0.1)
+    pair, labels = np.r_[:100, 150:250][:, None] * 1.0, np.arange(200) // 100
+    exact = brute_force.silhouettes(brute_force.distances(pair, pair), labels).mean()
+    assert card[:4] == (2_000_000, 20_000, 0, 100)
+    assert card.silhouette == pytest.approx(exact, abs=0.02)
+    assert card.davies_bouldin == pytest.approx(50 / 150)
+
+
 def test_adjusted_rand_index_of_known_labellings(spark):
     cases = {
         "renumbered": ([0, 0, 1, 1], [1, 1, 0, 0], 1),

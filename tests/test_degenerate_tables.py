@@ -14,7 +14,9 @@ PURCHASES = {
     "twins": [(f"u{n}", NOON, "0.10", None) for n in range(3)],
     "brief": [(f"u{n}", NOON + timedelta(n), f"{n * n}.50", 1 + n % 5) for n in range(9)],
 }
-READ_OTHER_FILES = ("ingest_", "reload_", "stream_")
+READ_OTHER_FILES = (
+    "ingest_", "infer_", "reload_", "stream_", "audit_", "segment_from_", "segment_diagnostics"
+)
 # The jobs that return rows even for empty tables.
 FIXED_ROWS = {
     "approx_cardinalities": 51,
@@ -43,6 +45,12 @@ EXPECTED = {
     ("twins", "segment_customers"): {"cluster": [0] * 3},
     ("twins", "ward_dendrogram"): {"nb_customers": [3], "height": [None]},
     ("twins", "kmeans_sweep"): {"centres": [None] * 42, "nb_customers": [3] * 42},
+    ("twins", "tsne_projection"): {"x": [0] * 3},
+    ("twins", "candidate_diagnostics"): {
+        "pc1": [0] * 21,
+        "explained_ratio_1": [None] * 21,
+        "silhouette": [None] * 21,
+    },
     ("twins", "pca_axes"): {"loading": []},
     ("twins", "pca_projection"): {"pc1": [0] * 3},
     ("twins", "silhouette_profile"): {"silhouette": [None] * 3, "row_rank": [1, 2, 3]},

@@ -12,9 +12,10 @@ import pytest
 from buyerscope.cli import JOBS
 from buyerscope.operators.customers import PERSON, RFM, RFMS
 from buyerscope.plans import backtest_sql, cleaning_sql, features_sql, scoring_sql
+from buyerscope.plans.features import scaled_persons
 from buyerscope.plans.scoring import DEPLOYED_CENTRES
-from buyerscope.plans.segmentation import SPACES
-from buyerscope.plans.selection import kmeans_replication
+from buyerscope.plans.segmentation import SPACES, ward_tree
+from buyerscope.plans.selection import CANDIDATES, kmeans_replication
 from buyerscope.sources.schemas import RAW_SCHEMAS
 from tests import brute_force
 from tests.ahead import run_ahead
@@ -422,3 +423,89 @@ def test_report_text(case, result, sample):
         "mode_customer_state": "{}",
     }.items():
         assert result(case)[name].tolist() == [pattern.format(value) for value in profile[name]]
+
+
+def assert_diagnostics(found, sample, space):
+    """The coordinates and silhouettes of one run, given its persons in key order."""
+    centred = sample.spaces[space] - sample.spaces[space].mean(axis=0)
+    _, singular, axes = np.linalg.svd(centred, full_matrices=False)
+    axes = axes[:2] * np.sign(axes[[0, 1], np.abs(axes[:2]).argmax(axis=1)])[:, None]
+    assert found[["pc1", "pc2"]].to_numpy() == pytest.approx(centred @ axes.T, abs=1e-6)
+    assert found.explained_ratio_2.to_numpy() == pytest.approx(singular[1] ** 2 / (singular**2).sum())
+    if found.cluster.nunique() > 1:
+        exact = brute_force.silhouettes(sample.between[space], found.cluster.to_numpy())
+        assert np.abs(found.silhouette.to_numpy() - exact).max() <= 0.02
+
+
+@job("candidate_diagnostics")
+def test_each_candidate_is_examined_in_its_own_space(case, result, stored, sample):
+    for run, found in result(case).groupby("run_name"):
+        assert found.cluster.tolist() == stored("candidate_labels").sort_values(PERSON)[run].tolist()
+        assert_diagnostics(found, sample, CANDIDATES[run])
+    everybody, counted = len(sample.persons), stored("run_box_stats").groupby("run_name").nb_values
+    known = sample.persons.count()
+    assert counted.sum().to_dict() == {
+        run: known[RFM if space == "rfm" else RFMS].sum() for run, space in CANDIDATES.items()
+    }
+    assert stored("run_histograms").cluster.min() == 0
+    assert stored("run_state_counts").nb_customers.sum() == everybody
+    assert stored("run_grids").nb_customers.sum() >= 6 * everybody
+    assert stored("candidate_centres").centres.map(len).tolist() == [4, 5, 6, 4]
+
+
+@pytest.mark.parametrize(
+    "case, table, column, space",
+    [
+        ("kmeans_rfm_segments", "rfm_segments", "cluster", "rfm"),
+        ("kmeans_state_segments", "state_segments", "cluster", "rfms_state"),
+        ("dbscan_segments", "dbscan_segments", "cluster", "rfms"),
+        ("ward_segments", "ward_segments", "cluster_4", "rfms"),
+    ],
+)
+def test_any_stored_labels_can_be_examined(case, table, column, space, spark, result, outputs, sample):
+    labels, path = result(case)[column], str(outputs / case / table)
+    found = JOBS["segment_diagnostics"](spark, path, column=column, feature_set=space).toPandas()
+    found = found.sort_values(PERSON)
+    assert found.cluster.tolist() == labels.tolist()
+    assert_diagnostics(found, sample, space)
+
+
+@job("tsne_projection")
+def test_the_map_keeps_neighbourhoods(case, result, sample):
+    found, size = result(case), len(sample.points)
+    assert found.cluster.tolist() == sample.deployed.tolist()
+    places = found[["x", "y"]].to_numpy()
+    itself = np.diag(np.full(size, np.inf))
+    neighbours = np.argsort(brute_force.distances(places, places) + itself, kind="stable")[:, :40]
+    others = sample.between["rfms"] + itself
+    ranks = 1 + np.array([np.sort(row).searchsorted(row[near]) for row, near in zip(others, neighbours)])
+    assert (ranks <= 40).mean() >= 0.6
+    assert 1 - np.maximum(ranks - 40, 0).sum() / (20 * size * (2 * size - 121)) >= 0.99
+
+
+@pytest.fixture(scope="module")
+def odd_sample(odd_dir):
+    return Sample(odd_dir)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd_sample"])
+def test_ward_is_tight_with_small_leaves_under_any_seed(large_spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    persons = scaled_persons(large_spark, tables.folder)
+    for tree in (ward_tree(persons, seed) for seed in range(1, 4)):
+        leaves = pd.DataFrame(tables.points).groupby(tree.labeller(len(tree.sites))(tables.points))
+        assert ((leaves.size() < 0.02 * len(tables.points)) | (leaves.nunique().max(axis=1) == 1)).all()
+        for k in range(2, 6):
+            found = brute_force.inertia(tables.points, tree.labeller(k)(tables.points))
+            assert found <= 1.15 * brute_force.ward_inertia(tables.ward_heights, k)
+
+
+def test_all_methods_on_odd_rows_with_the_plans_of_large_tables(large_spark, odd_sample):
+    found = JOBS["candidate_diagnostics"](large_spark, odd_sample.folder).toPandas()
+    for run, rows in found.sort_values(PERSON).groupby("run_name"):
+        space, labels = CANDIDATES[run], rows.cluster.to_numpy()
+        assert_diagnostics(rows, odd_sample, space)
+        if run.startswith("kmeans"):
+            brute_force.assert_sound_kmeans(odd_sample.spaces[space], labels, int(run[-1]))
+        elif run == "dbscan":
+            assert labels.tolist() == brute_force.dbscan(odd_sample.between[space], 1.5, 50)[0].tolist()

@@ -9,6 +9,8 @@ import pytest
 from buyerscope.operators.kmeans import KMeansFit
 from buyerscope.operators.microclusters import distances_to_mean
 from buyerscope.operators.points import Points, group_moments, label_points
+from buyerscope.operators.preprocessing import Scaling
+from buyerscope.operators.segment_model import SegmentModel, compare_models
 from buyerscope.plans import cleaning, exploration, features, quality
 
 
@@ -49,6 +51,16 @@ def test_a_single_group_meets_its_mean_without_a_join(spark, plan_of):
     assert "Join" not in plan_of(distances_to_mean(points, group_moments(points)))
 
 
+def test_models_are_compared_without_python(spark, plan_of):
+    df = spark.range(8).selectExpr("int(id % 2) as date", "id as x")
+    scaling = Scaling(("x",), (0.0,), (1.0,))
+    earlier = {0: SegmentModel(scaling, [[0], [7]]), 1: SegmentModel(scaling, [[0], [7]])}
+    later = {0: SegmentModel(scaling, [[7], [0]]), 1: SegmentModel(scaling, [[3]])}
+    compared = compare_models(df, ["x"], "date", earlier, later)
+    assert "Python" not in plan_of(compared)
+    assert sorted(compared.collect()) == [(0, 4, 4, 1), (1, 4, 2, 0)]
+
+
 def test_a_global_rank_never_gathers_the_rows_in_one_task(spark, tiny_dir, plan_of):
     assert "SinglePartition" not in plan_of(quality.payment_reconciliation(spark, tiny_dir))
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,13 @@ from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, SchemaError, schema_of
-from buyerscope.sources.storage import OutputFolder, materialize, scratch_folder, scratch_scope
+from buyerscope.sources.storage import (
+    OutputFolder,
+    Rounds,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.comparing import assert_matches_sql, assert_same_table
 from tests.marketplaces import odd_rows, plain_rows, write_marketplace
 
@@ -95,11 +102,42 @@ def test_keyed_table_versions(spark, tmp_path):
     assert (opened().version, state()) == (1, {1: "a", 2: "c", 3: "d"})
     put(2, (1, "-"), (3, "-"))
     put(3, (3, "back"))
-    assert state() == dict(spark.read.parquet(str(tmp_path / "full-000000000003")).collect())
+    compacted = spark.read.parquet(str(tmp_path / "full-000000000003")).where("not _deleted")
+    assert state() == dict(compacted.select("k", "v").collect())
     assert state() == {2: "c", 3: "back"}
     assert state(version=1, keys=small_frame(spark, [[1], [3]], "k int")) == {1: "a", 3: "d"}
 
 
+def test_keyed_table_reads_and_rewrites_only_the_parts_touched(large_spark, tmp_path):
+    def opened():
+        return KeyedTable(large_spark, str(tmp_path), schema_of(k=INT, v=INT), "k", compact_after=2)
+
+    def rows(pairs):
+        return small_frame(large_spark, pairs, "k int, v int").selectExpr("*", "v < 0 as gone")
+
+    # The table starts with a single part, and gains, empties and refills others.
+    table, expected = opened(), {}
+    batches = [[(0, 0)], [(k, k) for k in range(1, 9)], [(0, -1)], [(1, 7)], [(1, 8)]]
+    batches += [[(k, -1) for k in range(2, 9)], [], [(2, 5)], [(2, 6)], [(3, 1)]]
+    for version, batch in enumerate(batches):
+        table.upsert(rows(batch), version, deleted="gone")
+        expected = {k: v for k, v in (expected | dict(batch)).items() if v >= 0}
+        assert dict(opened().read().collect()) == expected
+        if version == 4:
+            assert len(files(tmp_path / "parts-000000000004")) == 1
+            found = table.read(keys=rows([(1, 0)]))
+            assert found.collect() == [(1, 8)]
+            assert sum(tmp_path.name in path for path in found.inputFiles()) == 1
+
+
+def test_a_round_frees_the_one_before(spark):
+    rounds = Rounds()
+    first = rounds.store(spark.range(3))
+    paths = [Path(urlparse(path).path) for path in first.inputFiles()]
+    assert rounds.store(first.where("id > 0")).count() == 2
+    assert paths and not any(path.exists() for path in paths)
+
+
 def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
     rows = small_frame(spark, [[1]], "k int")
     KeyedTable(spark, str(tmp_path), rows.schema, "k").replace(rows, 0)
@@ -118,6 +156,13 @@ def test_cleaning_refuses_a_table_with_a_missing_or_retyped_column(spark, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
+def test_any_job_refuses_a_table_with_a_missing_column(spark, tmp_path):
+    folder, path = write_marketplace(tmp_path, odd_rows()), tmp_path / "market_orders.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("order_delivered_carrier_date"), path)
+    with pytest.raises(SchemaError, match="order_delivered_carrier_date .* is missing"):
+        features.customer_rfms(spark, folder)
+
+
 def test_a_rerun_replaces_the_cleaned_orders(spark, tiny_dir, tmp_path):
     sizes = [cleaning.clean_orders(spark, tiny_dir, str(tmp_path)).count() for _ in range(2)]
     report = OutputFolder(spark, str(tmp_path)).read("cleaning_report").orderBy("step").collect()
@@ -141,21 +186,14 @@ def test_the_report_resumes_after_a_stop_and_starts_over_on_new_input(spark, tmp
 
 
 def test_the_backtest_fits_only_unfinished_dates(spark, tiny_dir, tmp_path, monkeypatch):
-    uninterrupted = backtest.segment_drift(spark, tiny_dir, step_days=30, steps=2)
-    refit, fitted = backtest._refit, []
-
-    def stop_once(history, dates, *rest):
-        fitted.append([(date.anchor, date.step) for date in dates])
-        if fitted.count([("recent", 2)]) == 1 and dates[0][:2] == ("recent", 2):
-            raise Stop
-        return refit(history, dates, *rest)
-
-    monkeypatch.setattr(backtest, "_refit", stop_once)
-    options = {"step_days": 30, "steps": 2, "dates_per_batch": 2}
+    uninterrupted = backtest.segment_drift(spark, tiny_dir)
+    calls = stop_at_call(monkeypatch, backtest, "_refit", 5)
     with pytest.raises(Stop):
-        backtest.segment_drift(spark, tiny_dir, str(tmp_path), **options)
-    resumed = backtest.segment_drift(spark, tiny_dir, str(tmp_path), **options)
-    assert fitted[4:] == [[("recent", 2)]]
+        backtest.segment_drift(spark, tiny_dir, str(tmp_path))
+    resumed = backtest.segment_drift(spark, tiny_dir, str(tmp_path))
+    stopped = calls.pop(4)[1]
+    fitted = sorted(number for call in calls for number in call[1])
+    assert len(stopped) == backtest.DATES_PER_BATCH and fitted == list(range(30))
     assert_same_table(resumed, uninterrupted)
 
 
@@ -214,6 +252,56 @@ def test_weekly_features_take_in_a_newer_export(spark, tmp_path):
         assert_matches_sql(table.select(PERSON, *RFMS), folder, features_sql.CUSTOMER_RFMS)
 
 
+def exports():
+    """An export, and a later one with late, withdrawn and further orders in its last month."""
+    start = datetime(2018, 1, 3)
+    purchases = [(f"u{n % 23}", start + timedelta(4 * n), f"{n * n}.10", n % 6) for n in range(37)]
+    withdrawn = [("gone", start + timedelta(100), "9.99", 1)]
+    return [*purchases[:24], *purchases[26:32], *withdrawn], purchases
+
+
+def test_weekly_features_make_up_for_late_and_withdrawn_orders(spark, tmp_path):
+    first, second = exports()
+    for purchases in first, [*second, ("early", datetime(2017, 1, 1), "1.00", 2)]:
+        folder = write_marketplace(tmp_path, plain_rows(purchases))
+        table = maintenance.upsert_customer_rfms(spark, folder, str(tmp_path / "out"))
+        assert_matches_sql(table.select(PERSON, *RFMS), folder, features_sql.CUSTOMER_RFMS)
+
+
+def test_the_monthly_refit_redoes_just_the_months_that_changed(spark, tmp_path, monkeypatch):
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    fits = stop_at_call(monkeypatch, maintenance, "_fit_months", 0)
+    for purchases in exports():
+        folder = write_marketplace(tmp_path, plain_rows(purchases))
+        months = maintenance.monthly_refit(spark, folder, output.folder).toArrow()
+    assert fits[1][1] == [datetime(2018, 5, 1), datetime(2018, 6, 1)]
+    assert len(months) == 3 and maintenance.segment_table(output).read().count() == 23
+    written = files(output.folder)
+    maintenance.monthly_refit(spark, folder, output.folder)
+    assert files(output.folder) == written
+    assert_same_table(months, maintenance.monthly_refit(spark, folder))
+
+    fewer = maintenance.monthly_refit(spark, folder, output.folder, k=3)
+    assert {len(row.centres) for row in fewer.collect()} == {3}
+    assert set(maintenance.segment_table(output).read().toPandas().cluster) == {0, 1, 2}
+
+
+def test_refreshed_segments_survive_batches_and_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    rows, output = odd_rows(), OutputFolder(spark, str(tmp_path / "out"))
+    newest_first = sorted(rows["order_updates"], key=lambda row: -row[0])
+    stop_at_call(monkeypatch, KeyedTable, "synchronize", 1)
+    folder = write_marketplace(tmp_path, rows | {"order_updates": newest_first[:60]})
+    with pytest.raises(Stop):
+        updates.refresh_segments(spark, folder, output.folder)
+    model = files(output.path("frozen_model"))
+    write_marketplace(tmp_path, rows | {"order_updates": newest_first[40:]})
+    final = updates.refresh_segments(spark, folder, output.folder)
+    assert_matches_sql(final, odd_dir, updates_sql.REFRESHED_SEGMENTS)
+    written = spark.read.parquet(output.path("refreshed_segments/changes-000000000001"))
+    assert written.count() == final.where("change != 'same'").count()
+    assert files(output.path("frozen_model")) == model
+
+
 def test_order_updates_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_path):
     rows, output = odd_rows(), OutputFolder(spark, str(tmp_path / "out"))
     newest_first = sorted(rows["order_updates"], key=lambda row: -row[0])
