@@ -7,19 +7,24 @@ that is named like a result column is replaced by it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerscope.functions.text import named
 from buyerscope.llm.arrays import text_blocks
 from buyerscope.operators.batches import Batches, map_batches, send_helpers_along
-from buyerscope.operators.joins import is_small
 from buyerscope.sources.storage import materialize
 
 ROW_KEY = "struct<doc_id: long, mark: long>"
+# The hint for the narrow side of a join if it grows with the corpus. It is then never broadcast,
+# but hashed partition by partition, and the wide side need not be sorted.
+GROWING = "shuffle_hash"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def doc_id() -> Column:
@@ -37,24 +42,28 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64("text", F.isnull("text")).alias("mark")).alias("key")
 
 
-def _named(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in a block as soon as its result is stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join of documents with a stored table whose ``key`` is a row key."""
-    keys = F.broadcast(keys) if is_small(keys) else keys
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
     return keyed.join(keys.select("key"), "key", how).select("row.*")
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row for each ``key`` that is ``kept``, given the number of ``rows`` with that key.
-
-    Only the exceptions are joined, so no text is shuffled while they are few.
-    """
+    """One row for each ``key`` that is ``kept``, given the number of ``rows`` with that key."""
     exceptions = materialize(decisions.where("not kept or rows > 1").select("key", "kept"))
-    single, repeated = match_keys(docs, exceptions, "anti"), exceptions.where("kept")
+    single = match_keys(docs, exceptions.hint(GROWING), "anti")
+    repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single
     copies = match_keys(docs, materialize(repeated), "semi")
@@ -72,7 +81,7 @@ def with_fields(df: DataFrame, fields: Column, row: str | None = None) -> DataFr
     taken = {name.lower() for name in df.select(added).columns}
     names = df.schema[row].dataType.names if row else df.columns
     kept = [name for name in names if name.lower() not in taken]
-    return df.select(*(F.col(row)[name].alias(name) if row else _named(name) for name in kept), added)
+    return df.select(*(F.col(row)[name].alias(name) if row else named(name) for name in kept), added)
 
 
 def annotate(

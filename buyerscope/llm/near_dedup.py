@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 
 from buyerscope.llm import hyperminhash
 from buyerscope.llm.arrays import as_lists, owners, raw_bytes, run_heads, scramble, window_hashes
-from buyerscope.llm.documents import ROW_KEY, keep_rows, map_blocks, row_key, whole_text
+from buyerscope.llm.documents import (
+    GROWING,
+    ROW_KEY,
+    keep_rows,
+    map_blocks,
+    row_key,
+    short_lived_shuffles,
+    whole_text,
+)
 from buyerscope.llm.group_links import BLOCK_MEMBERS, connect_groups
 from buyerscope.llm.words import hash_strings, spaced_words
 from buyerscope.operators.batches import Batches, map_batches, row_slices, rows_by_value
-from buyerscope.operators.joins import is_small, join_lookup
+from buyerscope.operators.joins import join_lookup, salted_join
 from buyerscope.sources.storage import materialize
 
 # The shingles that are multiplied out at a time when sets are intersected.
@@ -122,7 +130,8 @@ def _band_groups(sets: DataFrame) -> DataFrame:
         .agg(F.bit_xor(F.xxhash64("node")).alias("group"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    members = join_lookup(bands, materialize(shared.drop("size")), ["band"], ["node"], "inner")
+    shared = materialize(shared.drop("size"))
+    members = salted_join(bands, shared, ["band"], ["node"], "inner", GROWING)
     return materialize(members.select("group", "node").distinct())
 
 
@@ -135,12 +144,15 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
     sketches = materialize(map_blocks(texts, partial(_sketch, width=width), schema))
     sets = _distinct_sets(sketches, threshold)
 
+    members = _band_groups(sets)
+    candidates = sets.select("node", "key", "payload").join(members.hint(GROWING), "node", "semi")
+    candidates = materialize(candidates)
     estimate = partial(_compare_sketches, threshold=threshold)
-    neighbours = connect_groups(_band_groups(sets), sets, estimate, block_members)
+    neighbours = connect_groups(members, candidates, estimate, block_members)
     neighbours = materialize(
-        neighbours.join(sets, "node").selectExpr("component as group", "node", "key")
+        neighbours.join(candidates, "node").selectExpr("component as group", "node", "key")
     )
-    fetched = texts.join(F.broadcast(neighbours) if is_small(neighbours) else neighbours, "key")
+    fetched = texts.join(neighbours.hint(GROWING), "key")
     fetched = fetched.selectExpr("node", "cast(text as binary) as payload").dropDuplicates(["node"])
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     confirm = partial(_compare_texts, width=width, threshold=exact_threshold)
@@ -172,13 +184,16 @@ def find_near_copies(
     No link is false, and a pair right at the threshold is missed about once in 100,000 times.
     ``block_members`` bounds what a task compares at a time and does not change the result.
     """
-    return _link(docs, width, threshold, block_members).selectExpr(
+    with short_lived_shuffles(docs.sparkSession):
+        linked = _link(docs, width, threshold, block_members)
+    return linked.selectExpr(
         "key.doc_id", "n_shingles", "keeper.doc_id as component_id", "key = keeper as kept"
     )
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns; a repeated one once."""
-    linked = _link(docs, width, threshold, BLOCK_MEMBERS)
+    with short_lived_shuffles(docs.sparkSession):
+        linked = _link(docs, width, threshold, BLOCK_MEMBERS)
     decisions = linked.groupBy("key", F.expr("key = keeper as kept")).agg(F.count("*").alias("rows"))
     return keep_rows(docs, decisions)
