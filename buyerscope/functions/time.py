@@ -47,10 +47,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return timestamp_literal(EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
-def mean_timestamp(seconds: Column) -> Column:
+def mean_timestamp(seconds: Column, copies: Column | int = 1) -> Column:
     """Aggregate epoch seconds into their mean timestamp, rounded down to the second."""
-    total = F.sum(seconds.cast("decimal(28,6)"))
-    return from_epoch_seconds(floor_div(total, F.nullif(F.count(seconds), F.lit(0))))
+    total = F.sum(seconds.cast("decimal(18,6)") * copies)
+    return from_epoch_seconds(floor_div(total, F.sum(F.when(seconds.isNotNull(), copies))))
 
 
 def whole_days(seconds: Column) -> Column:

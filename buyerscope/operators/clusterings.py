@@ -143,7 +143,7 @@ class Clusterings:
             .groupBy(*cluster, "size", *self._means)
             .agg(F.avg(distance).alias("scatter"), F.expr("double(null) as worst_ratio"))
         )
-        rounds = Rounds()
+        rounds, worse = Rounds(), F.greatest("worst_ratio", "ratio")
         for number, block in enumerate(self._blocks(scatters, self.comparable, 1)):
             block = block.toArrow()
             values = as_matrix(block, columns)
@@ -151,7 +151,7 @@ class Clusterings:
             compute = partial(_worst_in_block, columns=columns, block=by_group)
             found = rounds.store(found) if number else found
             found = with_computed(found, [GROUP, *columns], compute, schema_of(ratio=DOUBLE))
-            found = found.withColumn("worst_ratio", F.greatest("worst_ratio", "ratio")).drop("ratio")
+            found = found.withColumn("worst_ratio", worse).drop("ratio")
         ratio = F.when(F.col(GROUP).isin(self.comparable), F.col("worst_ratio"))
         return found.withColumn("worst_ratio", ratio).drop(*self._means)
 

@@ -33,6 +33,7 @@ SETTING = "setting"
 # Two cells are compared point by point only if one has at most this many; else both are split.
 LIGHT_CELL = 500
 
+_USE = "struct<scope: long, min_samples: int>"
 _POINT = ["scope", "key"]
 _LINK = ["component", "other_component"]
 
@@ -106,7 +107,7 @@ class Dbscan:
             *(f"double(`{name}`) as x{i}" for i, name in enumerate(coordinates)),
             f"inline(array({layers}))",
         )
-        by_layer = constant(list(uses.values()), "array<array<struct<scope long, min_samples int>>>")
+        by_layer = constant(list(uses.values()), f"array<array<{_USE}>>")
         self._grid = grid = Grid(points, len(coordinates), F.get(by_layer, "layer"))
         loose = self._loose_points()
         self._contacts = self._fringe_contacts(loose.where("at_least < min_samples"))

@@ -127,7 +127,9 @@ def cluster_histograms(
     return counts.withColumnRenamed("nb_values", "nb_customers").drop("density")
 
 
-def cluster_boxes(labelled: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def cluster_boxes(
+    labelled: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Each feature's box plot in each cluster, noise included."""
     values = numeric_values(labelled, features, "feature", [*by, CLUSTER])
     return distributions.box_stats(values, [*by, CLUSTER, "feature"])

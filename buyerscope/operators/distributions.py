@@ -25,8 +25,11 @@ def _cumulative_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_total(counts, by, ["value"], F.col("copies"), "up_to")
 
 
-def _quartiles(cumulative: DataFrame, by: Sequence[str]) -> DataFrame:
-    sizes = measured(cumulative.groupBy(*by).agg(F.sum("copies").alias("nb_values")))
+def _quartiles(cumulative: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    mean = F.expr("if(min(value) = max(value), min(value), sum(value * copies) / sum(copies))")
+    sizes = measured(
+        cumulative.groupBy(*by).agg(F.sum("copies").alias("nb_values"), mean.alias("mean"))
+    )
 
     def interpolate(name: str, share: float) -> Column:
         place = f"{share} * (nb_values - 1)"
@@ -37,17 +40,18 @@ def _quartiles(cumulative: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         join_lookup(cumulative, sizes, by, ["value"], "inner")
         .groupBy(*by, "nb_values")
-        .agg(*(interpolate(name, share) for name, share in QUARTILES.items()))
+        .agg(*(interpolate(name, share) for name, share in QUARTILES.items()), *more)
     )
 
 
-def exact_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def exact_quartiles(values: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """``nb_values`` and linearly interpolated ``q1``, ``median`` and ``q3`` of each group.
 
     Spark's ``percentile`` gathers a group's distinct values in one task's memory. Here they
-    are counted, sorted across tasks, and the wanted places read off their running total.
+    are counted, sorted across tasks, and the wanted places read off their running total. ``more``
+    aggregates see each distinct ``value`` with its ``copies`` and its group's ``mean``.
     """
-    return _quartiles(_cumulative_counts(values, by), by)
+    return _quartiles(_cumulative_counts(values, by), by, *more)
 
 
 def estimated_quartiles(values: DataFrame, by: Sequence[str], accuracy: int = 2_000) -> DataFrame:

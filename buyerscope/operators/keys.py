@@ -32,8 +32,8 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     # As a struct, a null key can be repeated too.
     key = F.struct(*keys).alias("_keys")
     repeated = measured(df.groupBy(key).count().where("count > 1").select("_keys"))
-    rows = join_lookup(df.select("*", key), repeated, ["_keys"], df.columns, "semi")
-    placed = materialize(rows.drop("_keys").withColumn("_position", F.monotonically_increasing_id()))
+    rows = join_lookup(df.select("*", key), repeated, ["_keys"], df.columns, "semi").drop("_keys")
+    placed = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
     return number_rows(placed, [*order_by, "_position"], keys, "occurrence").drop("_position")
 
 

@@ -98,14 +98,19 @@ def fit_models(
 
 
 def _label_groups(
-    df: DataFrame, features: Sequence[str], group: str, models: Mapping[int, SegmentModel], name: str
+    df: DataFrame,
+    features: Sequence[str],
+    group: str,
+    models: Mapping[int, SegmentModel],
+    name: str,
 ) -> DataFrame:
     """Add the segment that the model of each row's numbered group gives it, in generated code."""
     scaled = scale_groups(df, features, group, {n: model.scaling for n, model in models.items()})
     flattened = {n: list(chain.from_iterable(model.centres)) for n, model in models.items()}
     places = range(max(map(len, flattened.values()), default=len(features)))
+    coordinates = scaled_names(features)
     distances = (
-        " + ".join(f"pow(`{z}` - get(_centres, {i}), 2D)" for z, i in zip(scaled_names(features), at))
+        " + ".join(f"pow(`{z}` - get(_centres, {i}), 2D)" for z, i in zip(coordinates, at))
         for at in batched(places, len(features))
     )
     return (

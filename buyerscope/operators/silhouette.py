@@ -26,7 +26,7 @@ from buyerscope.operators.batches import (
     with_computed,
 )
 from buyerscope.operators.clusterings import Clusterings
-from buyerscope.operators.points import CLUSTER, GROUP
+from buyerscope.operators.points import CLUSTER, GROUP, Tally
 from buyerscope.sources.schemas import DOUBLE, schema_of
 from buyerscope.sources.storage import Rounds, materialize
 
@@ -81,7 +81,8 @@ def _to_nearest_other(members: np.ndarray, others: np.ndarray, outline: Outline)
     centre = members.mean(axis=0)
     radius = np.linalg.norm(members - centre, axis=1).max()
     gaps = np.linalg.norm(outline.means[others] - centre, axis=1)
-    others = others[gaps - radius <= np.sqrt((gaps + radius) ** 2 + outline.variances[others]).min()]
+    limit = np.sqrt((gaps + radius) ** 2 + outline.variances[others]).min()
+    others = others[gaps - radius <= limit]
     nearest = np.full((3, len(members)), np.inf)
     for piece in row_slices(len(members), min(len(others), 100)):
         to_means = squared_distances(members[piece], outline.means[others])
@@ -94,7 +95,7 @@ def _to_nearest_other(members: np.ndarray, others: np.ndarray, outline: Outline)
 
 
 def mean_distances(points: np.ndarray, labels: np.ndarray, outline: Outline) -> np.ndarray:
-    """The six ``_DISTANCES`` (rows) of each point, infinite where the outline has nobody to meet."""
+    """The six ``_DISTANCES`` (rows) of each point, infinite where there is nobody to meet."""
     found = np.full((len(_DISTANCES), len(points)), np.inf)
     for label, rows in rows_by_value(labels):
         is_own = outline.labels == label
@@ -128,6 +129,10 @@ def _meet_block(
     return [*found, *silhouettes_from(found)]
 
 
+def _parts(summary: Tally) -> Parts:
+    return summary.weights, summary.centres, summary.squares / summary.weights
+
+
 def _estimates(
     clusterings: Clusterings, rows: DataFrame, groups: Sequence[int], size: int
 ) -> DataFrame:
@@ -140,7 +145,7 @@ def _estimates(
             earlier = {name: f"_earlier{name}" for name in _DISTANCES}
             rows = rounds.store(rows.select(*columns, *_DISTANCES).withColumnsRenamed(earlier))
         outlines = {
-            group: Outline.of({n: (t.weights, t.centres, t.squares / t.weights) for n, t in own.items()})
+            group: Outline.of({label: _parts(summary) for label, summary in own.items()})
             for group, own in block.items()
         }
         meet = partial(_meet_block, coordinates=coordinates, outlines=outlines)

@@ -134,7 +134,8 @@ def _refit(
     persons: DataFrame, numbers: Sequence[int], k: int, seed: int
 ) -> dict[int, SegmentModel]:
     """The models of some snapshots."""
-    return fit_models(persons.where(F.col(SNAPSHOT).isin(*numbers)), PERSON, RFMS, SNAPSHOT, k, seed)
+    chosen = persons.where(F.col(SNAPSHOT).isin(*numbers))
+    return fit_models(chosen, PERSON, RFMS, SNAPSHOT, k, seed)
 
 
 def _models_at(

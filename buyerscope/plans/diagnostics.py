@@ -106,7 +106,8 @@ def candidate_diagnostics(
     Stores the tables of ``selection.store_candidates`` and of ``examine``.
     """
     output = OutputFolder(spark, output_dir)
-    return examine(store_candidates(input_dir, output, seed), CANDIDATES, PLOTTED_CANDIDATES, output)
+    labelled = store_candidates(input_dir, output, seed)
+    return examine(labelled, CANDIDATES, PLOTTED_CANDIDATES, output)
 
 
 def segment_diagnostics(

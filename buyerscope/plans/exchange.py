@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,7 @@ from buyerscope.sources.csv_files import (
 )
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import CLEAN_ORDERS, RAW_SCHEMAS, STRUCTURAL_COLUMNS, TEXT, TIME
-from buyerscope.sources.storage import OutputFolder, OwnFolder, exists, move
+from buyerscope.sources.storage import OutputFolder, OwnFolder, move, set_aside
 
 __all__ = [
     "ingest_raw_csv",
@@ -50,9 +49,9 @@ ENCODED_FIELDS = [
 
 
 def _load(output: OutputFolder, names: Sequence[str], read: Callable[[str], DataFrame]) -> None:
-    """Write each table once, to a folder of this run, and publish by renaming once all are whole."""
-    spark, run = output.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming = OutputFolder(spark, output.path(f"_incoming-{run}"))
+    """Write each table once, to a folder of this run, and rename them when all are whole."""
+    spark = output.spark
+    incoming = OutputFolder(spark, output.path(f"_incoming-{uuid.uuid4().hex}"))
 
     def write(name: str) -> None:
         read(name).write.parquet(incoming.path(name))
@@ -61,8 +60,7 @@ def _load(output: OutputFolder, names: Sequence[str], read: Callable[[str], Data
         side_by_side(spark, *(partial(write, name) for name in names))
         for name in names:
             path = output.path(f"{name}.parquet")
-            if exists(spark, path):
-                move(spark, path, output.path(f"_replaced/{run}/{name}.parquet"))
+            set_aside(spark, path)
             move(spark, incoming.path(name), path)
     finally:
         OwnFolder(spark, incoming.folder).discard()

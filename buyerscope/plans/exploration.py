@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,21 +119,18 @@ def null_profile(spark: SparkSession, input_dir: Input, only_missing: bool = Fal
 def _summarise_columns(df: DataFrame, *aggregates: Column) -> DataFrame:
     """Quartiles and ``aggregates`` of ``value`` for each column, also those without values."""
     values = numeric_values(materialize(df), df.columns, "column_name")
+    summaries = distributions.exact_quartiles(values, ["column_name"], *aggregates)
     names = small_frame(df.sparkSession, [[name] for name in df.columns], "column_name string")
-    return (
-        names.join(distributions.exact_quartiles(values, ["column_name"]), "column_name", "left")
-        .join(values.groupBy("column_name").agg(*aggregates), "column_name", "left")
-        .fillna({"nb_values": 0})
-    )
+    return names.join(summaries, "column_name", "left").fillna({"nb_values": 0})
 
 
 def numeric_summary(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Describe every numeric column of the cleaned orders, and the payment gap."""
-    numbers = read_orders(spark, input_dir, NUMERIC_COLUMNS).withColumn("payment_check", payment_gap())
+    numbers = read_orders(spark, input_dir, NUMERIC_COLUMNS)
     return _summarise_columns(
-        numbers,
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
+        numbers.withColumn("payment_check", payment_gap()),
+        F.max("mean").alias("mean_value"),
+        F.expr("sqrt(try_divide(sum(copies * pow(value - mean, 2)), nb_values - 1)) as std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ).select(
@@ -156,7 +153,7 @@ def timestamp_summary(spark: SparkSession, input_dir: Input) -> DataFrame:
         seconds,
         from_epoch_seconds(F.min("value")).alias("min_time"),
         from_epoch_seconds(F.max("value")).alias("max_time"),
-        mean_timestamp(F.col("value")).alias("mean_time"),
+        mean_timestamp(F.col("value"), F.col("copies")).alias("mean_time"),
     ).select(
         "column_name",
         "nb_values",

@@ -112,7 +112,8 @@ def monthly_refit(
     versions = OutputFolder(spark, output.path("monthly_models"))
     history = read_history(spark, input_dir)
     months = history.month_starts()
-    stamps = {at: f"{digest}-k{k}-seed{seed}" for at, digest in zip(months, history.digests(months))}
+    digests = history.digests(months)
+    stamps = {month: f"{digest}-k{k}-seed{seed}" for month, digest in zip(months, digests)}
     names = [f"{month:%Y-%m}" for month in months]
     stored = {row.month: row for row in versions.read_finished(_MONTH_SCHEMA).collect()}
     models = {

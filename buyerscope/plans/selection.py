@@ -157,7 +157,8 @@ def dbscan_sweep(
 def store_candidates(input_dir: Input, output: OutputFolder, seed: int = 0) -> DataFrame:
     """Store and return ``candidate_labels``: the persons, with a label column for each candidate.
 
-    ``candidate_scaling``, ``candidate_state_codes`` and ``candidate_centres`` hold the k-means models.
+    ``candidate_scaling``, ``candidate_state_codes`` and ``candidate_centres`` hold the k-means
+    models.
     """
     spark = output.spark
     persons = _all_coordinates(spark, input_dir)

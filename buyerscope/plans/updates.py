@@ -75,7 +75,8 @@ def upsert_order_updates(
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each person's new features, both segments, and what kind of ``change`` that is."""
-    old = before.select(PERSON, F.struct(*RFMS).alias("old"), F.col(CLUSTER).alias("previous_cluster"))
+    previous = F.col(CLUSTER).alias("previous_cluster")
+    old = before.select(PERSON, F.struct(*RFMS).alias("old"), previous)
     change = (
         F.when(F.isnull("old"), "new")
         .when(F.isnull(CLUSTER), "removed")
@@ -96,8 +97,8 @@ def refresh_segments(
 
     The first run stores ``frozen_model``, the centres with the scaling of mid-history, and
     ``starting_segments``. Every run applies the updates as ``upsert_order_updates`` does and writes
-    the persons whom they affect to ``refreshed_segments``. Returns how each person now compares with
-    the start, whatever the batches and the order in which updates came.
+    the persons whom they affect to ``refreshed_segments``. Returns how each person now compares
+    with the start, whatever the batches and the order in which updates came.
     """
     output = OutputFolder(spark, output_dir)
     table, history = refreshed_table(output), cache(lambda: read_history(spark, input_dir))

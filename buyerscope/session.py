@@ -20,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The clustering jobs generate more classes than the default of 100, and reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams keep a row of state for every person or order, which belongs on disk.
+    # The payment stream keeps a row of state for every order, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

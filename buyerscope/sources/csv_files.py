@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from buyerscope.functions.text import mark_absent, named, unmark_absent
 from buyerscope.functions.time import parse_timestamp
 from buyerscope.sources.schemas import DOUBLE, LONG, TEXT, TIME, SchemaError
+from buyerscope.sources.storage import set_aside
 
 _DIALECT = {
     "header": True,
@@ -49,10 +50,10 @@ def encode_fields(df: DataFrame, marked: Collection[str] = ()) -> DataFrame:
 
 
 def write_csv(df: DataFrame, folder: str, name: str, marked: Collection[str] = ()) -> str:
-    """Export a table to ``<folder>/<name>.csv`` in place of an earlier export; return the path."""
+    """Export a table to ``<folder>/<name>.csv``, setting an earlier one aside; return the path."""
     path = f"{folder}/{name}.csv"
-    writer = encode_fields(df, marked).write.options(**_DIALECT, emptyValue="", lineSep="\n")
-    writer.mode("overwrite").csv(path)
+    set_aside(df.sparkSession, path)
+    encode_fields(df, marked).write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
     return path
 
 
@@ -136,7 +137,8 @@ def infer_schema(fields: DataFrame) -> StructType:
 
     kinds = list(INFERRED_TYPES.values())
     tests = [F.array(*(fits(named(name), kind) for kind in kinds)) for name in fields.columns]
-    found = (next(compress(kinds, passed), TEXT) for passed in fields.agg(F.array(*tests)).head()[0])
+    [outcomes] = fields.agg(F.array(*tests)).head()
+    found = (next(compress(kinds, passed), TEXT) for passed in outcomes)
     return StructType([StructField(name, kind) for name, kind in zip(fields.columns, found)])
 
 

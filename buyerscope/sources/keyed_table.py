@@ -8,7 +8,13 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from buyerscope.operators.joins import is_small, join_lookup, measured
 from buyerscope.sources.literals import small_frame
-from buyerscope.sources.storage import OwnFolder, finished_tables, materialize, subfolders
+from buyerscope.sources.storage import (
+    OwnFolder,
+    finished_tables,
+    materialize,
+    set_aside,
+    subfolders,
+)
 
 _FULL, _PARTS, _CHANGES = "full", "parts", "changes"
 _CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
@@ -182,9 +188,8 @@ class KeyedTable:
             rows = rows.withColumn(_PART, self._part(parts)).hint("rebalance", _PART)
             rows = rows.sortWithinPartitions(_PART, self.filed_by)
         path = self._path(kind, version)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
-            path, partitionBy=[_PART] if parts else []
-        )
+        set_aside(self.spark, path)
+        rows.write.parquet(path, partitionBy=[_PART] if parts else [])
         self._kinds[version] = kind
         self._written.append(OwnFolder(self.spark, path))
         if parts:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
 
@@ -45,6 +46,14 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot move {path} to {new_path}.")
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path for a new table. What is there is kept in ``_replaced`` beside it."""
+    if exists(spark, path):
+        parent, _, name = path.rpartition("/")
+        moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        move(spark, path, f"{parent}/_replaced/{name}-{moment}")
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the tables in a folder whose write has been committed."""
     filesystem, location = _locate(spark, folder)
@@ -163,10 +172,9 @@ class OutputFolder:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table in place of any earlier one of that name, and read it back."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
-            self.path(name), partitionBy=list(partition_by)
-        )
+        """Store a table, setting aside any earlier one of that name, and read it back."""
+        set_aside(self.spark, self.path(name))
+        df.write.parquet(self.path(name), partitionBy=list(partition_by))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(*map(named, df.columns))
 

@@ -68,7 +68,8 @@ def _maintain(
             found = measured(lookup.read(keys=batch))
             counted = join_lookup(counted, found, [lookup.key], ["order_id"], "inner")
         new = materialize(combine_totals(order_totals(counted)))
-        table.upsert(score(combine_totals(new.union(table.read(keys=new).select(new.columns)))), number)
+        known = table.read(keys=new).select(*new.columns)
+        table.upsert(score(combine_totals(new.union(known))), number)
 
     sound = orders.where(delivery_fault().isNull()).select("order_id", "customer_id", PURCHASE)
     return run_into(sound, table, apply, interval)

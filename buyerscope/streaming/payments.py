@@ -9,7 +9,7 @@ from buyerscope.functions.numeric import money_sum
 from buyerscope.operators.orders import PAYMENT_TOLERANCE, payment_gap
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import AMOUNT, TEXT, schema_of
-from buyerscope.sources.storage import OutputFolder
+from buyerscope.sources.storage import OutputFolder, materialize
 from buyerscope.streaming.feeds import run_into
 
 
@@ -52,7 +52,8 @@ def maintain_mismatches(
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        listed = table.read().select("order_id", F.lit(True).alias("listed"))
+        batch = materialize(batch)
+        listed = table.read(keys=batch).select("order_id", F.lit(True).alias("listed"))
         changes = batch.join(listed, "order_id", "left").where("listed or not settled")
         table.upsert(changes, number, deleted="settled")
 

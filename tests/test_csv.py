@@ -142,6 +142,7 @@ def test_types_are_inferred_from_all_records(spark, tmp_path):
     records = zip(*(fields for fields, *_ in columns.values()))
     (tmp_path / "t.csv").write_text("\n".join(map(",".join, [columns, *records])) + "\n")
     report = exchange.infer_csv_schemas(spark, str(tmp_path), str(tmp_path), tables=["t"])
-    assert report.collect() == [("t", name, kind, 3, *rest) for name, (_, kind, *rest) in columns.items()]
+    expected = [("t", name, kind, 3, *rest) for name, (_, kind, *rest) in columns.items()]
+    assert report.collect() == expected
     loaded = spark.read.parquet(str(tmp_path / "t.parquet"))
     assert loaded.head()[:4] == (1, 1.0, 1.0, datetime(1970, 1, 1, 0, 1))

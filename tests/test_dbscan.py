@@ -78,7 +78,8 @@ def test_stripes_join_only_once_eps_spans_the_gap(case, result):
 
 
 def test_clusters_are_exact_through_the_distributed_contraction(large_spark, monkeypatch):
-    monkeypatch.setattr(dbscan, "connected_components", partial(connected_components, small_graph=5))
+    contracting = partial(connected_components, small_graph=5)
+    monkeypatch.setattr(dbscan, "connected_components", contracting)
     values = skewed_cloud(400)
     df = frame(large_spark, values).drop("cluster")
     found = Dbscan(df, "id", names(values), [Density(0.4, 3)]).labels().toPandas().sort_values("id")

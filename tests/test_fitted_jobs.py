@@ -431,7 +431,8 @@ def assert_diagnostics(found, sample, space):
     _, singular, axes = np.linalg.svd(centred, full_matrices=False)
     axes = axes[:2] * np.sign(axes[[0, 1], np.abs(axes[:2]).argmax(axis=1)])[:, None]
     assert found[["pc1", "pc2"]].to_numpy() == pytest.approx(centred @ axes.T, abs=1e-6)
-    assert found.explained_ratio_2.to_numpy() == pytest.approx(singular[1] ** 2 / (singular**2).sum())
+    shares = singular**2 / (singular**2).sum()
+    assert found.explained_ratio_2.to_numpy() == pytest.approx(shares[1])
     if found.cluster.nunique() > 1:
         exact = brute_force.silhouettes(sample.between[space], found.cluster.to_numpy())
         assert np.abs(found.silhouette.to_numpy() - exact).max() <= 0.02
@@ -439,8 +440,9 @@ def assert_diagnostics(found, sample, space):
 
 @job("candidate_diagnostics")
 def test_each_candidate_is_examined_in_its_own_space(case, result, stored, sample):
+    labels = stored("candidate_labels").sort_values(PERSON)
     for run, found in result(case).groupby("run_name"):
-        assert found.cluster.tolist() == stored("candidate_labels").sort_values(PERSON)[run].tolist()
+        assert found.cluster.tolist() == labels[run].tolist()
         assert_diagnostics(found, sample, CANDIDATES[run])
     everybody, counted = len(sample.persons), stored("run_box_stats").groupby("run_name").nb_values
     known = sample.persons.count()
@@ -462,7 +464,9 @@ def test_each_candidate_is_examined_in_its_own_space(case, result, stored, sampl
         ("ward_segments", "ward_segments", "cluster_4", "rfms"),
     ],
 )
-def test_any_stored_labels_can_be_examined(case, table, column, space, spark, result, outputs, sample):
+def test_any_stored_labels_can_be_examined(
+    case, table, column, space, spark, result, outputs, sample
+):
     labels, path = result(case)[column], str(outputs / case / table)
     found = JOBS["segment_diagnostics"](spark, path, column=column, feature_set=space).toPandas()
     found = found.sort_values(PERSON)
@@ -478,7 +482,8 @@ def test_the_map_keeps_neighbourhoods(case, result, sample):
     itself = np.diag(np.full(size, np.inf))
     neighbours = np.argsort(brute_force.distances(places, places) + itself, kind="stable")[:, :40]
     others = sample.between["rfms"] + itself
-    ranks = 1 + np.array([np.sort(row).searchsorted(row[near]) for row, near in zip(others, neighbours)])
+    nearer = [np.sort(row).searchsorted(row[near]) for row, near in zip(others, neighbours)]
+    ranks = 1 + np.array(nearer)
     assert (ranks <= 40).mean() >= 0.6
     assert 1 - np.maximum(ranks - 40, 0).sum() / (20 * size * (2 * size - 121)) >= 0.99
 
@@ -494,7 +499,8 @@ def test_ward_is_tight_with_small_leaves_under_any_seed(large_spark, request, ta
     persons = scaled_persons(large_spark, tables.folder)
     for tree in (ward_tree(persons, seed) for seed in range(1, 4)):
         leaves = pd.DataFrame(tables.points).groupby(tree.labeller(len(tree.sites))(tables.points))
-        assert ((leaves.size() < 0.02 * len(tables.points)) | (leaves.nunique().max(axis=1) == 1)).all()
+        is_one_point = leaves.nunique().max(axis=1) == 1
+        assert (is_one_point | (leaves.size() < 0.02 * len(tables.points))).all()
         for k in range(2, 6):
             found = brute_force.inertia(tables.points, tree.labeller(k)(tables.points))
             assert found <= 1.15 * brute_force.ward_inertia(tables.ward_heights, k)
@@ -508,4 +514,5 @@ def test_all_methods_on_odd_rows_with_the_plans_of_large_tables(large_spark, odd
         if run.startswith("kmeans"):
             brute_force.assert_sound_kmeans(odd_sample.spaces[space], labels, int(run[-1]))
         elif run == "dbscan":
-            assert labels.tolist() == brute_force.dbscan(odd_sample.between[space], 1.5, 50)[0].tolist()
+            expected, _ = brute_force.dbscan(odd_sample.between[space], 1.5, 50)
+            assert labels.tolist() == expected.tolist()

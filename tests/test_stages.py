@@ -50,17 +50,18 @@ def test_the_audit_of_a_chosen_date_is_that_of_the_raw_tables(spark, tiny_dir, s
         lambda: backtest.maintenance_horizon(spark, tiny_dir, **options).head(),
     )
     audit, stored = sorted(audit.collect()), spark.read.parquet(str(tmp_path / "audit_horizon"))
-    assert [row.cutoff for row in audit] == [datetime(2017, 9, 1) + timedelta(100 * n) for n in range(6)]
+    dates = [datetime(2017, 9, 1) + timedelta(100 * step) for step in range(6)]
+    assert [row.cutoff for row in audit] == dates
     assert [row.ari for row in audit] == pytest.approx([1, *horizon.ari_series])
-    assert [row.is_obsolete for row in audit] == [row.cutoff >= horizon.obsolete_date for row in audit]
+    assert [row.is_obsolete for row in audit] == [date >= horizon.obsolete_date for date in dates]
     assert stored.select("nb_days", "nb_weeks").head() == (horizon.nb_days, horizon.nb_weeks)
 
 
 def test_an_audit_from_before_the_first_order_has_no_agreement(spark, stages):
     audit = backtest.audit_deployed_model(spark, stages, "2015-01-01", step_days=1_200, steps=1)
     first, second = sorted(audit.collect())
-    assert (first.nb_customers, first.centres, second.ari, second.is_obsolete) == (0, None, None, False)
-    assert len(second.centres) == 5
+    assert (first.nb_customers, first.centres) == (0, None)
+    assert (len(second.centres), second.ari, second.is_obsolete) == (5, None, False)
 
 
 def test_a_faulty_or_too_late_stage_stops_the_job(spark, stages, tmp_path):

@@ -108,7 +108,9 @@ def test_a_later_payment_settles_an_order(spark, folders, deliver):
     assert after(order_payments=[("o1", 2, "card", 1, Decimal(6))]) == []
 
 
-def test_a_one_row_batch_opens_one_part_of_each_table(large_spark, odd_dir, folders, deliver, monkeypatch):
+def test_a_one_row_batch_opens_one_part_of_each_table(
+    large_spark, odd_dir, folders, deliver, monkeypatch
+):
     orders, read, opened = odd_rows()["market_orders"], KeyedTable.read, []
 
     def watched(table, version=None, keys=None):

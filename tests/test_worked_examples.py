@@ -21,7 +21,7 @@ def day(number, hours=0):
 def shop(tmp_path_factory):
     """One person with three orders: a full one, one without a review and one without items."""
     rows = {
-        "customers": [(f"c{n}", "ana", n * 1000, "town", state) for n, state in enumerate("XYZ", 1)],
+        "customers": [(f"c{n}", "ana", n * 1000, "town", "XYZ"[n - 1]) for n in (1, 2, 3)],
         "geolocation": [(1000, -10.0, -40.0), (1000, -20.0, -50.0), (2000, -95.0, 0.0)],
         "category_translation": [("a", "apples"), ("b", "beans")],
         "products": [
@@ -132,8 +132,8 @@ def test_contrasts(spark, spenders):
 
 
 def test_feature_drift(spark, spenders):
-    found = backtest.feature_drift(spark, spenders, steps=1).where("feature = 'total_payment_value'")
-    [row] = found.collect()
+    found = backtest.feature_drift(spark, spenders, steps=1)
+    [row] = found.where("feature = 'total_payment_value'").collect()
     assert row[:3] == ("middle", 1, day(12))
     assert row[4:] == pytest.approx((30, 160**0.5, 1, 160**0.5 / 10))
 
