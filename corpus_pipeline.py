@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, with the operators of ``buyerscope.llm``.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of tables.
-All but the last give back some of those rows unchanged. An empty table stays empty throughout.
+All but the last give back some of those rows with all their columns unchanged. Texts are judged
+whole however long they are, a null id loses every tie, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +19,48 @@ from buyerscope.llm.language_id import keep_identified, learn_languages
 from buyerscope.llm.near_dedup import drop_near_copies
 from buyerscope.llm.packing import pack_documents
 from buyerscope.operators.joins import over_all_cores
+from buyerscope.session import build_session
 from buyerscope.sources.storage import OutputFolder, fingerprint
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts in a language that the rows with a ``lang`` teach; drop those without letters."""
+    """Keep the texts in a language that the rows with a ``lang`` teach, labelled or not.
+
+    Null texts and those without a letter go, as do all if no row has a ``lang``.
+    """
     docs = over_all_cores(docs, "doc_id")
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space keep one: the longest, then the smallest id."""
+    """Of texts that differ only in white space keep one: the longest, then the smallest id.
+
+    Null and blank texts are one group, and a repeated row stays at most once.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    Null and blank texts all stay, and a repeated row stays at most once.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold at least half of an item of the ``benchmark`` table."""
+    """Drop texts that hold at least half of an item of the ``benchmark`` table.
+
+    Null texts stay, and the copies of a repeated row stay or go together.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and pack them into sequences of 1,024 ids, one row per piece."""
+    """Tokenize the texts and pack them into sequences of 1,024 ids, one row per piece.
+
+    A null text is just the separator, and a repeated row is packed each time.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
@@ -66,3 +84,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.stage(name, stamp, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0].replace("``", ""))
+    parser.add_argument("input_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one table for each stage")
+    folders, spark = parser.parse_args(), build_session()
+    run(spark, folders.input_dir, folders.output_dir)
+    for name, _ in STAGES:
+        print(name, OutputFolder(spark, folders.output_dir).read(name).count())
+
+
+if __name__ == "__main__":
+    main()
