@@ -1,8 +1,8 @@
 """Exact de-duplication by recipes of content-defined chunks, in built-in functions only.
 
-Each text is cut into chunks, each distinct chunk gets an identifier, and texts are compared by their
-*recipe*, the ordered list of those identifiers. Only one shuffle holds any text: that of each task's
-distinct chunks, which proves that no two of them share an identifier.
+Each text is cut into chunks, each distinct chunk gets an identifier, and texts are compared by
+their *recipe*, the ordered list of those identifiers. Only one shuffle holds any text: that of each
+task's distinct chunks, which proves that no two of them share an identifier.
 """
 
 from __future__ import annotations

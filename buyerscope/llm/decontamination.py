@@ -53,14 +53,15 @@ class _SeedIndex:
         real = np.flatnonzero((low < high) & (hits + self.width <= words.bounds[doc + 1]))
         for row, own in rows_by_value(doc[real]):
             distinct = real[own[np.unique(low[real[own]], return_index=True)[1]]]
-            yield row, np.sort(self.places[ranges(low[distinct], (high[distinct] - low[distinct]))])
+            yield row, np.sort(self.places[ranges(low[distinct], high[distinct] - low[distinct])])
 
     def _promising(self, places: np.ndarray) -> np.ndarray:
         """The items of which shared seeds cover enough. Tiles cannot cover more than they do."""
         newly_covered = np.minimum(np.diff(places, prepend=-self.width), self.width)
         first = np.flatnonzero(run_heads(self.item_at[places]))
         items = self.item_at[places[first]]
-        return items[np.add.reduceat(newly_covered, first) / self.lengths[items] >= self.min_coverage]
+        covered = np.add.reduceat(newly_covered, first)
+        return items[covered / self.lengths[items] >= self.min_coverage]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, list[Tile]]]:
         """Each text and item whose tiles reach the coverage, with that coverage and the tiles."""
@@ -109,9 +110,10 @@ def find_leaks(
     """Each document and item of ``benchmark`` (``item_id``, ``text``) that it gives away.
 
     Both are read as lower-cased runs of letters and digits. Runs of ``shortest_tile`` words are the
-    seeds on which they are joined, and promising pairs are then tiled. A pair is a leak if the tiles
-    hold at least ``min_coverage`` of the item's words, in whatever order. Gives the document's
-    ``key`` (a struct with its ``doc_id``), the ``item_id``, the ``coverage`` and the ``tiles``.
+    seeds on which they are joined, and promising pairs are then tiled. A pair is a leak if the
+    tiles hold at least ``min_coverage`` of the item's words, in whatever order. Gives the
+    document's ``key`` (a struct with its ``doc_id``), the ``item_id``, the ``coverage`` and the
+    ``tiles``.
 
     The benchmark is broadcast in parts of about ``benchmark_bytes``, and no document is shuffled.
     Null texts and items shorter than a tile match nothing. Null ids are passed on, and repeated
@@ -130,8 +132,8 @@ def find_leaks(
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each row: its ``doc_id``, whether it is ``contaminated``, and by what.
 
-    ``n_items`` counts its distinct leaked items. ``item_id``, ``coverage`` and ``n_tiles`` are those
-    of the best covered one, the smallest id on a tie; a clean row has null, 0 and 0.
+    ``n_items`` counts its distinct leaked items. ``item_id``, ``coverage`` and ``n_tiles`` are
+    those of the best covered one, the smallest id on a tie; a clean row has null, 0 and 0.
     """
     worst = F.struct(-F.col("coverage"), "item_id", "coverage", F.size("tiles").alias("n_tiles"))
     summary = leaks.groupBy("key").agg(

@@ -91,7 +91,8 @@ def connect_groups(
     blocks = F.ceil(F.sum(weight) / block_members)
     # A pivot drawn by hash most likely belongs to the largest family of its group.
     pivot = F.min_by("node", F.xxhash64("group", "node")).alias("pivot")
-    large = materialize(loaded.groupBy("group").agg(blocks.alias("blocks"), pivot).where("blocks > 1"))
+    groups = loaded.groupBy("group").agg(blocks.alias("blocks"), pivot)
+    large = materialize(groups.where("blocks > 1"))
     sized = join_lookup(loaded, large, ["group"], ["node"])
     pivots = large.join(payloads, F.col("pivot") == F.col("node"))
     forests = _forests(

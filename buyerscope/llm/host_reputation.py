@@ -73,7 +73,8 @@ def _prior_strength(groups: DataFrame) -> float:
     n, prior = F.col("n_labelled"), F.col("prior")
     freedom = 1 - n / F.col("n_parent")
     scatter = (F.col("n_bad") - n * prior) ** 2 / (n * prior * (1 - prior))
-    excess, room = groups.where(n > 0).agg(F.sum(scatter - freedom), F.sum((n - 1) * freedom)).head()
+    sums = F.sum(scatter - freedom), F.sum((n - 1) * freedom)
+    excess, room = groups.where(n > 0).agg(*sums).head()
     if not room or excess <= 0:
         return STRONGEST_PRIOR
     return min(max(room / excess - 1, WEAKEST_PRIOR), STRONGEST_PRIOR)

@@ -1,7 +1,7 @@
 """The corpus operators as jobs on a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Each job reads its tables whole.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Each job reads its tables whole.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is ``toxic``, with the probabilities of the chain's categories."""
     docs = _documents(spark, folder).select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality as spam", "toxic")
+    labels = read_table(spark, folder, "labels").withColumn("spam", 1 - F.col("quality"))
     judged = predict_categories(docs, fit_chain(docs, labels, CATEGORIES), CATEGORIES)
     return judged.selectExpr(
         "doc_id", "toxic_probability > 0.5 as toxic", "toxic_probability", "spam_probability"

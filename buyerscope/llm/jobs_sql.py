@@ -38,7 +38,8 @@ with recursive words as (
         lambda i: concat_ws(' ', list[i], list[i + 1], list[i + 2], list[i + 3]))) as shingle
     from words where len(list) > 0
 ), sizes as (
-    select doc_id, count(shingle) as size from documents left join shingles using (doc_id) group by 1
+    select doc_id, count(shingle) as size
+    from documents left join shingles using (doc_id) group by 1
 ), links as (
     select a, b
     from (select x.doc_id as a, y.doc_id as b, count(*) as common

@@ -65,7 +65,9 @@ def _telling_features(
     return seen[chosen], (positive - negative)[chosen]
 
 
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
     """Approximately solve ``times(x) = target`` for a positive definite map."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(GRADIENT_STEPS):

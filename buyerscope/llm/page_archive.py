@@ -72,9 +72,10 @@ def page_records(
 def read_pages(spark: SparkSession, folder: str, **from_payload: Column) -> DataFrame:
     """The archived pages: ``page_id``, ``url``, ``record_type``, ``refers_to`` and their content.
 
-    The content is ``html``, or else the named expressions over ``payload``. They are computed on the
-    responses and only then handed to the revisits, so a digest does not make payloads travel.
-    ``refers_to`` is the page id of a revisit's response; both are null if that is not in the folder.
+    The content is ``html``, or else the named expressions over ``payload``. They are computed on
+    the responses and only then handed to the revisits, so a digest does not make payloads travel.
+    ``refers_to`` is the page id of a revisit's response; both are null if that is not in the
+    folder.
     """
     from_payload = from_payload or {"html": F.col("payload").cast("string")}
     page = [

@@ -42,7 +42,7 @@ def _matches(doc: _Side, item: _Side, length: int) -> Iterator[Tile]:
     doc_starts, doc_hashes = doc.free_windows(length)
     item_starts, item_hashes = item.free_windows(length)
     order = np.argsort(doc_hashes, kind="stable")
-    low, high = (np.searchsorted(doc_hashes[order], item_hashes, side) for side in ("left", "right"))
+    low, high = (doc_hashes.searchsorted(item_hashes, side, order) for side in ("left", "right"))
     for window in np.flatnonzero(low < high):
         item_start = int(item_starts[window])
         if not item.is_free(item_start, length):

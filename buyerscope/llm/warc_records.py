@@ -137,7 +137,8 @@ def read_records(
                 break
             is_wanted, length = wanted(headers), int(headers["content-length"])
             if is_wanted:
-                yield Record(offset, headers, _read_exactly(stream, length) if with_blocks else None)
+                block = _read_exactly(stream, length) if with_blocks else None
+                yield Record(offset, headers, block)
             if not (is_wanted and with_blocks):
                 if member and member.can_be_skipped():
                     break

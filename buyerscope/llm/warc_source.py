@@ -55,6 +55,7 @@ SCHEMA = pa.schema(
         ("payload", pa.binary()),
     ]
 )
+SUFFIXES = (".warc", ".warc.gz")
 FILE_BYTES = 128 * 2**20
 # Opening a file counts as reading this much, so that a task does not get too many tiny ones.
 OPENING_BYTES = 256 * 2**10
@@ -124,7 +125,7 @@ class WarcReader(source.DataSourceReader):
         if (single := filesystem.get_file_info(path)).is_file:
             return [single]
         listed = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
-        return [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        return [file for file in listed if file.is_file and file.path.endswith(SUFFIXES)]
 
     def partitions(self) -> list[source.InputPartition]:
         """Pack whole files into partitions, largest first. Records have no safe split points."""
@@ -183,7 +184,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     def _encode(self, row: dict) -> bytes:
         headers = [(field, row.get(name)) for name, field in HEADER_COLUMNS.items()]
         others = row.get("headers") or []
-        headers += [(name, value) for name, value in others if name.lower() not in _FIELD_OF.values()]
+        headers += [field for field in others if field[0].lower() not in _FIELD_OF.values()]
         block = row.get("payload") or b""
         if row.get("http_headers") is not None:
             block = row["http_headers"].encode() + CRLF * 2 + block

@@ -9,7 +9,9 @@ from buyerscope.sources.literals import small_frame
 
 # Extra columns named like those that the operators use for themselves, and some awkward ones.
 CLASHING = ["key", "row", "count", "node", "group", "shard", "digest", "pos", "col", "a.b", "x y"]
-ODD_TEXTS = [None, "", " \n\t", "123 ?!", "é", "😀 漢字 \u00a0\u0085\x1f", "a" * 200_000, "ab " * 60_000]
+ODD_TEXTS = [
+    None, "", " \n\t", "123 ?!", "é", "😀 漢字 \u00a0\u0085\x1f", "a" * 200_000, "ab " * 60_000
+]
 
 
 def words(count, seed, letters="abcdefghij"):

@@ -60,4 +60,5 @@ def test_empty_table(spark):
 
 
 def test_job_matches_sql(spark, sample_dir):
-    assert_same_table(jobs.exact_copies(spark, sample_dir), query(sample_dir, jobs_sql.EXACT_COPIES))
+    expected = query(sample_dir, jobs_sql.EXACT_COPIES)
+    assert_same_table(jobs.exact_copies(spark, sample_dir), expected)

@@ -57,10 +57,11 @@ def test_hosts_are_judged_by_their_record_and_their_domain(large_spark):
 
 
 def test_rates_shrink_less_the_more_pages_a_host_has(spark):
-    rows = orderly_web() + record("rogue.blogs.example", 60, 3) + record("unlucky.blogs.example", 1, 0)
+    rogue, unlucky = "rogue.blogs.example", "unlucky.blogs.example"
+    rows = orderly_web() + record(rogue, 60, 3) + record(unlucky, 1, 0)
     rated = by_id(host_reputation(documents(spark, rows, OUTCOMES)), "host")
-    assert rated["unlucky.blogs.example"].bad_rate < 0.5 < rated["rogue.blogs.example"].bad_rate_bound
-    assert 0.9 < rated["rogue.blogs.example"].bad_rate < 60 / 63
+    assert rated[unlucky].bad_rate < 0.5 < rated[rogue].bad_rate_bound
+    assert 0.9 < rated[rogue].bad_rate < 60 / 63
     assert all(0 < row.bad_rate_bound < row.bad_rate < 1 for row in rated.values())
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, documents, prose, quer
 SCHEMA = "doc_id long, text string, lang string"
 ALPHABETS = {"aa": "abcdeé", "bb": "defghß", "cc": "hijk𐐨"}
 TRAINING = [
-    (seed, prose(60, seed, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(5)
+    (n, prose(60, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(5)
 ]
 
 
@@ -32,7 +32,8 @@ def plain_prediction(text):
     found, gains = regex.findall(r"[\p{L}\p{M}]+", text.lower()), dict.fromkeys(ALPHABETS, 0.0)
     for word in found:
         for size in (0, 4, 3, 2, 1):
-            if seen := [f for f in features(word, size) if any(f in counts[x, size] for x in gains)]:
+            seen = [f for f in features(word, size) if any(f in counts[x, size] for x in gains)]
+            if seen:
                 break
         for lang in gains:
             own = counts[lang, size]
@@ -54,7 +55,7 @@ def test_predictions_match_the_plain_method(large_spark, model):
     found = by_id(identify_languages(documents(large_spark, enumerate(texts)), model))
     for number, text in enumerate(texts):
         language, score = plain_prediction(text)
-        assert (found[number].lang_pred, found[number].score) == (language, pytest.approx(score, 1e-4))
+        assert found[number][-2:] == (language, pytest.approx(score, 1e-4))
     assert [found[n].lang_pred for n in range(3)] == list(ALPHABETS)
 
 
@@ -95,5 +96,6 @@ def test_held_out_accuracy(spark, sample_dir):
     truth = query(sample_dir, "select doc_id, lang from documents").to_pylist()
     assert len(found) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % doc) % 4 == 2) for doc, row in found.items())
-    right = [found[t["doc_id"]].lang_pred == t["lang"] for t in truth if found[t["doc_id"]].held_out]
+    unseen = [row for row in truth if found[row["doc_id"]].held_out]
+    right = [found[row["doc_id"]].lang_pred == row["lang"] for row in unseen]
     assert sum(right) / len(right) > 0.97

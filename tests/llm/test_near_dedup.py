@@ -31,8 +31,8 @@ def plain_components(rows, width):
 def overlapping(rng, union, similarity):
     """The sketches of two sets with the given size of union and similarity."""
     hashes, own = rng.integers(2**64, size=union, dtype=np.uint64), round(union * (1 - similarity))
-    first = own // 2
-    return hyperminhash.sketch_sets([np.sort(hashes[first:]), np.sort(hashes[: union - own + first])])
+    first, second = hashes[own // 2 :], hashes[: union - own + own // 2]
+    return hyperminhash.sketch_sets([np.sort(first), np.sort(second)])
 
 
 @pytest.mark.parametrize("similarity", [0.0, 0.3, 0.8])

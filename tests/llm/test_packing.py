@@ -17,7 +17,8 @@ from buyerscope.llm.packing import Piece, SumOfSquaresPacker, pack, pack_documen
 from buyerscope.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "'s", "'", "a", "the", "1", "."]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x1c\x85'a1.", "  ", "'s", "the"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def fills(rows):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=5))
+@given(st.lists(TEXTS, max_size=5))
 def test_ids_are_those_of_the_tokenizer(tokenizer, encoder, texts):
     texts = [*texts, "a <|endoftext|> b"]
     found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
@@ -90,9 +91,11 @@ def test_lengths_that_never_fit_together_are_cut_and_not_hoarded(monkeypatch):
 
 
 def test_odd_rows_come_back_whole(large_spark, tokenizer):
-    texts = [*ODD_TEXTS, "x<|endoftext|>", " the" * 63, " the" * 64, *(prose(n, n) for n in range(60))]
+    texts = [*ODD_TEXTS, "x<|endoftext|>", " the" * 63, " the" * 64]
+    texts += [prose(n, n) for n in range(60)]
     rows = [*enumerate(texts), (None, "no id"), (4, texts[4])]
-    found = pack_documents(documents(large_spark, rows), jobs.default_tokenizer(), 64, 7, 4).collect()
+    docs = documents(large_spark, rows)
+    found = pack_documents(docs, jobs.default_tokenizer(), 64, 7, 4).collect()
     placed = Counter(
         (row.doc_id, row.doc_tokens, place, token)
         for row in found

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 
 def plain_removal(rows, length):
     """Each row's id, size, removed spans and kept bytes, from a table of all windows."""
-    texts = [(doc, (text or "").encode(), float("inf") if doc is None else doc) for doc, text in rows]
+    texts = [(doc, (text or "").encode(), 2**63 if doc is None else doc) for doc, text in rows]
     earliest = {}
     for _, text, rank in sorted(texts, key=lambda row: row[2]):
         for start in range(len(text) - length + 1):
@@ -56,7 +56,8 @@ def test_patchwork_matches_brute_force(large_spark, options):
     passages += ["ab" * 70, "x" * 49, "x" * 120]
 
     def patchwork():
-        pieces = [rng.choice(passages)[rng.choice([0, 0, 1, 9]) :] for _ in range(rng.randint(1, 4))]
+        chosen = rng.choices(passages, k=rng.randint(1, 4))
+        pieces = [passage[rng.choice([0, 0, 1, 9]) :] for passage in chosen]
         return prose(1, rng.random()).join(pieces)
 
     rows = [(doc, patchwork()) for doc in rng.sample(range(-200, 200), 300)]
@@ -72,8 +73,8 @@ def test_matches_need_the_whole_length_within_one_document(spark):
 
 def test_odd_rows(spark):
     twice, own = (20, prose(30, 2)), prose(30, 3)
-    rows = [*enumerate(ODD_TEXTS * 2), twice, twice, (None, twice[1] + own), (None, own), (21, None)]
-    assert_matches_plain(spark, [*rows, (22, prose(20, 4) * 3)], length=17)
+    rows = [*enumerate(ODD_TEXTS * 2), twice, twice, (None, twice[1] + own), (None, own)]
+    assert_matches_plain(spark, [*rows, (21, None), (22, prose(20, 4) * 3)], length=17)
     assert_matches_plain(spark, [])
 
 

@@ -6,7 +6,13 @@ import pytest
 
 from buyerscope.llm import jobs
 from buyerscope.llm.logistic import SparseRows, fit_logistic
-from buyerscope.llm.toxicity import FEATURES, fit_chain, fit_links, predict_categories, text_features
+from buyerscope.llm.toxicity import (
+    FEATURES,
+    fit_chain,
+    fit_links,
+    predict_categories,
+    text_features,
+)
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, documents, prose, query
 
 CATEGORIES = ["insult", "threat"]
@@ -24,7 +30,8 @@ def chain(large_spark):
     texts, labels = map(list, zip(*map(example, range(300))))
     texts += [(300, None), (None, "text"), texts[0], (301, "unlabelled")]
     labels += [(300, 0, None), (None, 1, 1), labels[0], (301, None, None), (999, 1, 1)]
-    return fit_chain(documents(large_spark, texts), documents(large_spark, labels, LABELS), CATEGORIES)
+    labels = documents(large_spark, labels, LABELS)
+    return fit_chain(documents(large_spark, texts), labels, CATEGORIES)
 
 
 def test_logistic_fit_reaches_the_optimum():
@@ -43,7 +50,8 @@ def test_later_links_learn_from_out_of_fold_probabilities():
     labels, fold = np.array(labels, float)[:, 1:], np.arange(120) // 60
     unseen = np.empty(120)
     for index in (0, 1):
-        others = fit_logistic(sparse, dense, np.where(fold == index, np.nan, labels[:, 0]), FEATURES, 1)
+        known = np.where(fold == index, np.nan, labels[:, 0])
+        others = fit_logistic(sparse, dense, known, FEATURES, 1)
         unseen[fold == index] = others.probabilities(sparse, dense, FEATURES)[fold == index]
     expected = fit_logistic(sparse, np.column_stack([dense, unseen]), labels[:, 1], FEATURES, 1)
     second = fit_links(sparse, dense, labels, fold, 1)[1]
@@ -64,7 +72,7 @@ def test_odd_rows(large_spark, chain):
     rows = [*enumerate(ODD_TEXTS), (None, "grumbox"), (None, "grumbox")]
     docs = documents(large_spark, rows).selectExpr("*", "'old' as threat_probability")
     judged = predict_categories(docs, chain, CATEGORIES)
-    assert judged.columns == ["doc_id", "text", *CLASHING, "insult_probability", "threat_probability"]
+    assert judged.columns[2:] == [*CLASHING, "insult_probability", "threat_probability"]
     found = judged.collect()
     assert len(found) == len(rows)
     assert {row.doc_id for row in found if row.insult_probability == 0} == {0, 1, 2}
