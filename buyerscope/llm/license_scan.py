@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from buyerscope.llm.documents import whole_text, with_fields
 from buyerscope.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 
-# ASCII digits and lower-case letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is anything but the ASCII characters that are neither letter nor digit. Java looks listed
+# characters up in a table, which is several times faster than its test of ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 _POSTINGS = "array<struct<word: string, offset: int, weight: double>>"
 _INDEX = (
     f"array<struct<template: int, label: string, rarest: {_POSTINGS}, postings: {_POSTINGS}, "
