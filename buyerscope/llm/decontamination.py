@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from buyerscope.llm.arrays import owners, ranges, run_heads, scramble, window_hashes
 from buyerscope.llm.documents import ROW_KEY, in_blocks, match_keys, row_key, whole_text
 from buyerscope.llm.string_tiling import Tile, greedy_tiles
-from buyerscope.llm.words import Words, unicode_words
+from buyerscope.llm.words import unicode_words
 from buyerscope.operators.batches import Batches, map_batches, rows_by_value
 from buyerscope.operators.joins import join_lookup
 from buyerscope.sources.storage import materialize
@@ -23,10 +23,11 @@ from buyerscope.sources.storage import materialize
 BENCHMARK_BYTES = 16 * 2**20
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 _SIEVE_BITS = 24
+_NO_WORD = 0
 
 
 def _codes(ids: np.ndarray) -> np.ndarray:
-    """Distinct ids as distinct, well-spread numbers that are fit for hashing."""
+    """Distinct ids as distinct, well-spread numbers, none of which is ``_NO_WORD``."""
     return scramble(ids.astype(np.uint64) + np.uint64(1))
 
 
@@ -44,36 +45,52 @@ class _SeedIndex:
         self.sieve = np.zeros(2**_SIEVE_BITS, bool)
         self.sieve[seeds >> 64 - _SIEVE_BITS] = True
 
-    def _join(self, words: Words, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each document that shares seeds with the benchmark, and all their places there."""
-        seeds = window_hashes(codes, self.width)
-        hits = np.flatnonzero(self.sieve[seeds >> 64 - _SIEVE_BITS])
-        low, high = (np.searchsorted(self.seeds, seeds[hits], side) for side in ("left", "right"))
-        doc = np.searchsorted(words.bounds, hits, "right") - 1
-        real = np.flatnonzero((low < high) & (hits + self.width <= words.bounds[doc + 1]))
-        for row, own in rows_by_value(doc[real]):
-            distinct = real[own[np.unique(low[real[own]], return_index=True)[1]]]
-            yield row, np.sort(self.places[ranges(low[distinct], high[distinct] - low[distinct])])
-
-    def _promising(self, places: np.ndarray) -> np.ndarray:
-        """The items of which shared seeds cover enough. Tiles cannot cover more than they do."""
+    def _postings(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of each seed begin in the index, and how many there are."""
+        first = self.seeds.searchsorted(seeds)
+        return first, self.seeds.searchsorted(seeds, "right") - first
+
+    def _promising(self, seeds: np.ndarray) -> np.ndarray:
+        """The items of which a document's seeds cover enough. Tiles cannot cover more."""
+        places = np.sort(self.places[ranges(*self._postings(np.unique(seeds)))])
         newly_covered = np.minimum(np.diff(places, prepend=-self.width), self.width)
         first = np.flatnonzero(run_heads(self.item_at[places]))
         items = self.item_at[places[first]]
         covered = np.add.reduceat(newly_covered, first)
         return items[covered / self.lengths[items] >= self.min_coverage]
 
+    def _tile(
+        self, item: int, doc: np.ndarray, starts: np.ndarray, seeds: np.ndarray
+    ) -> list[Tile]:
+        """Tile an item with just those passages of a document that hold one of its seeds."""
+        wanted = self.codes[self.words.bounds[item] : self.words.bounds[item + 1]]
+        own = np.unique(window_hashes(wanted, self.width))
+        first = seeds.searchsorted(own)
+        starts = starts[ranges(first, seeds.searchsorted(own, "right") - first)]
+        places = np.unique(starts[:, None] + np.arange(self.width))
+        seams = np.flatnonzero(np.diff(places) > 1) + 1
+        passages, places = np.insert(doc[places], seams, _NO_WORD), np.insert(places, seams, -1)
+        tiles = greedy_tiles(passages, wanted, self.width)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, list[Tile]]]:
         """Each text and item whose tiles reach the coverage, with that coverage and the tiles."""
         words = unicode_words(texts)
         known = pc.index_in(words.vocabulary, self.words.vocabulary)
         codes = _codes(np.asarray(known.fill_null(len(self.words.vocabulary))))[words.ids]
-        for row, places in self._join(words, codes):
-            doc = codes[words.bounds[row] : words.bounds[row + 1]]
-            for item in self._promising(places).tolist():
-                wanted = self.codes[self.words.bounds[item] : self.words.bounds[item + 1]]
-                tiles = greedy_tiles(doc, wanted, self.width)
-                coverage = sum(tile.length for tile in tiles) / len(wanted)
+        seeds = window_hashes(codes, self.width)
+        hits = np.flatnonzero(self.sieve[seeds >> 64 - _SIEVE_BITS])
+        hits = hits[np.argsort(seeds[hits])]
+        text = words.bounds.searchsorted(hits, "right") - 1
+        _, entries = self._postings(seeds[hits])
+        shared = (entries > 0) & (hits + self.width <= words.bounds[text + 1])
+        hits = hits[shared]
+        for row, own in rows_by_value(text[shared]):
+            start, end = words.bounds[row : row + 2]
+            starts, shared_seeds = hits[own] - start, seeds[hits[own]]
+            for item in self._promising(shared_seeds).tolist():
+                tiles = self._tile(item, codes[start:end], starts, shared_seeds)
+                coverage = sum(tile.length for tile in tiles) / int(self.lengths[item])
                 if coverage >= self.min_coverage:
                     yield row, item, coverage, tiles
 

@@ -69,6 +69,15 @@ def test_reordered_and_partial_items_are_found(large_spark, benchmark_bytes):
     assert len(report) == len(rows) and report[0][1:] == (False, 0, None, 0.0, 0)
 
 
+def test_a_document_may_hold_a_whole_benchmark(spark):
+    items = [words(12, seed) for seed in range(2_000)]
+    dump = " ".join(word for item in items for word in [*item[5:], "Q", *item[:5]])
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = by_id(find_leaks(documents(spark, [(0, "before"), (1, dump)]), benchmark), "item_id")
+    expected = {n: [(13 * n, 5, 7), (13 * n + 8, 0, 5)] for n in range(len(items))}
+    assert {item: row.tiles for item, row in found.items()} == expected
+
+
 def test_dropping_handles_null_and_repeated_ids(large_spark):
     leak = " ".join(ITEM)
     rows = [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, None), (2, "x " * 100_000)]
