@@ -23,7 +23,7 @@ from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.microclusters import MAX_SITES, micro_clusters
 from buyerscope.operators.points import CLUSTER, GROUP, NOISE, Moments, Points, Tally
 from buyerscope.sources.schemas import DOUBLE, schema_of
-from buyerscope.sources.storage import Rounds, materialize
+from buyerscope.sources.storage import LoopTable, materialize
 
 CLUSTERS_PER_BLOCK = 10_000
 _LABELS_PER_GROUP = 2**32
@@ -143,13 +143,13 @@ class Clusterings:
             .groupBy(*cluster, "size", *self._means)
             .agg(F.avg(distance).alias("scatter"), F.expr("double(null) as worst_ratio"))
         )
-        rounds, worse = Rounds(), F.greatest("worst_ratio", "ratio")
+        scratch, worse = LoopTable(), F.greatest("worst_ratio", "ratio")
         for number, block in enumerate(self._blocks(scatters, self.comparable, 1)):
             block = block.toArrow()
             values = as_matrix(block, columns)
             by_group = {group: values[rows] for group, rows in rows_by_value(block[GROUP])}
             compute = partial(_worst_in_block, columns=columns, block=by_group)
-            found = rounds.store(found) if number else found
+            found = scratch.store(found) if number else found
             found = with_computed(found, [GROUP, *columns], compute, schema_of(ratio=DOUBLE))
             found = found.withColumn("worst_ratio", worse).drop("ratio")
         ratio = F.when(F.col(GROUP).isin(self.comparable), F.col("worst_ratio"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators.batches import Batches, as_matrix, map_batches
 from buyerscope.operators.joins import join_lookup
-from buyerscope.sources.storage import Rounds, materialize
+from buyerscope.sources.storage import LoopTable, materialize
 
 # A graph that has shrunk to this many edges, 32 MB, is finished in a single task.
 SMALL_GRAPH = 2_000_000
@@ -46,16 +46,16 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     shape of the graph, and takes only aggregates and lookups, so hubs do not pile up in a task.
     """
     edges = edges.toDF("a", "b")
-    contractions, rounds = [], Rounds()
+    contractions, scratch = [], LoopTable()
     while edges.count() > small_graph:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, neighbour)")
         leader = F.min_by("neighbour", F.xxhash64(F.lit(len(contractions)), "neighbour"))
         contractions.append(materialize(around.groupBy("node").agg(leader.alias("component"))))
         moved = relabel(relabel(edges, "a", contractions[-1]), "b", contractions[-1])
         edges = moved.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-        edges = rounds.store(edges.distinct())
+        edges = scratch.store(edges.distinct())
     finished = map_batches(edges.coalesce(1), _finish, "node long, component long")
-    components = rounds.store(finished)
+    components = scratch.store(finished)
     for contraction in reversed(contractions):
-        components = rounds.store(relabel(contraction, "component", components))
+        components = scratch.store(relabel(contraction, "component", components))
     return components

@@ -28,7 +28,7 @@ from buyerscope.operators.batches import (
 from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.points import CLUSTER, GROUP, Tally
 from buyerscope.sources.schemas import DOUBLE, schema_of
-from buyerscope.sources.storage import Rounds, materialize
+from buyerscope.sources.storage import LoopTable, materialize
 
 # Where the estimate lies between the bounds: only the spread across the line of sight, two of
 # three directions in a ball-shaped micro-cluster, adds to the mean distance.
@@ -139,11 +139,11 @@ def _estimates(
     """Some rows of ``groups`` with their ``silhouette`` and ``error_bound``."""
     coordinates, columns = clusterings.points.coordinates, rows.columns
     outputs = schema_of(**dict.fromkeys([*_DISTANCES, "silhouette", "error_bound"], DOUBLE))
-    rounds, earlier = Rounds(), {}
+    scratch, earlier = LoopTable(), {}
     for number, block in enumerate(clusterings.micro_clusters(groups, size)):
         if number:
             earlier = {name: f"_earlier{name}" for name in _DISTANCES}
-            rows = rounds.store(rows.select(*columns, *_DISTANCES).withColumnsRenamed(earlier))
+            rows = scratch.store(rows.select(*columns, *_DISTANCES).withColumnsRenamed(earlier))
         outlines = {
             group: Outline.of({label: _parts(summary) for label, summary in own.items()})
             for group, own in block.items()

@@ -83,7 +83,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    # Driver and executor are one process here, so its temporary folder is shared.
+    # A local master is a single process, so its temporary folder is shared.
     return Path(tempfile.gettempdir()).as_uri()
 
 
@@ -128,14 +128,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_folder(df.sparkSession))
 
 
-class Rounds:
-    """The scratch table of a loop, of which only the latest round takes up space."""
+class LoopTable:
+    """The scratch table of a loop, of which only the latest state takes up space."""
 
     def __init__(self) -> None:
         self._latest: OwnFolder | None = None
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Materialize the next round, which may read the one before, and then delete that one."""
+        """Materialize the next state, which may read the one before, and then delete that one."""
         folder = OwnFolder(df.sparkSession, scratch_folder(df.sparkSession))
         stored = _store(df, folder.path)
         if self._latest:

@@ -29,8 +29,8 @@ from buyerscope.sources.literals import small_frame
 from buyerscope.sources.marketplace import Marketplace
 from buyerscope.sources.schemas import INT, TEXT, SchemaError, schema_of
 from buyerscope.sources.storage import (
+    LoopTable,
     OutputFolder,
-    Rounds,
     materialize,
     scratch_folder,
     scratch_scope,
@@ -130,11 +130,11 @@ def test_keyed_table_reads_and_rewrites_only_the_parts_touched(large_spark, tmp_
             assert sum(tmp_path.name in path for path in found.inputFiles()) == 1
 
 
-def test_a_round_frees_the_one_before(spark):
-    rounds = Rounds()
-    first = rounds.store(spark.range(3))
+def test_a_loop_table_frees_its_earlier_state(spark):
+    scratch = LoopTable()
+    first = scratch.store(spark.range(3))
     paths = [Path(urlparse(path).path) for path in first.inputFiles()]
-    assert rounds.store(first.where("id > 0")).count() == 2
+    assert scratch.store(first.where("id > 0")).count() == 2
     assert paths and not any(path.exists() for path in paths)
 
 
