@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-# How a byte-level tokenizer splits text before it merges bytes.
-BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a byte-level tokenizer splits text before it merges bytes. The atomic group changes no match,
+# but keeps all but white space off the backtracking engine.
+BYTE_LEVEL_SPLIT = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Merging by ranks takes quadratic time on a long run with or without white space.
 LONG_RUN = r"[^ \n]{500}|\s{500}"
 TOKEN = np.dtype("<u4")
