@@ -1,6 +1,6 @@
 """Connecting the members of groups that are alike, at any group size and without listing pairs.
 
-Tasks compare the members of one *tile* of bounded size at a time, and give back a spanning forest.
+Tasks compare the members of one *_TILE* of bounded size at a time, and give back a spanning forest.
 A small group is one tile. A large one is cut into blocks that each get the group's pivot. Members
 that reach the pivot are connected with each other, so a large group of copies takes linear work.
 Only the others, the *strays*, then meet every block, so that no connection is lost.
@@ -28,6 +28,8 @@ Comparison = Callable[[list[bytes]], np.ndarray]
 BLOCK_MEMBERS = 256
 MEMBER_BYTES = 8 * 2**10
 
+_TILE = ["group", "block", "visit"]
+
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each node of an adjacency matrix, the first node of its component."""
@@ -42,11 +44,10 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 
 def _forests(tiles: DataFrame, compare: Comparison) -> DataFrame:
     """The ``root`` of each ``node`` within each tile of its ``group``; visitors come first."""
-    tile = ["group", "block", "visit"]
 
     def connect(batches: Batches) -> Iterator[tuple[int, int, int]]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for (group, *_), members in groupby(rows, key=lambda row: row[: len(tile)]):
+        for (group, *_), members in groupby(rows, key=lambda row: row[: len(_TILE)]):
             payloads = {node: payload for *_, node, payload in members}
             nodes = list(payloads)
             for node, root in zip(nodes, _first_reachable(compare(list(payloads.values())))):
@@ -58,58 +59,54 @@ def _forests(tiles: DataFrame, compare: Comparison) -> DataFrame:
 
     # Few bytes can mean much work here, so the partitions are not left to be merged by size.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiles.repartition(tasks, *tile).sortWithinPartitions(*tile, "is_resident", "node")
+    ordered = tiles.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "is_resident", "node")
     forests = map_batches(
-        ordered.select(*tile, "node", "payload"), run, "group long, node long, root long"
+        ordered.select(*_TILE, "node", "payload"), run, "group long, node long, root long"
     )
     return materialize(forests)
 
 
 def _own(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.coalesce(count, F.lit(1)))
+    return F.array(F.pmod(F.xxhash64("node"), F.coalesce(count, F.lit(1))))
 
 
-def _each(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _all(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _tiles(rows: DataFrame, block: Column, visit: Column, is_resident: bool) -> DataFrame:
-    place = [block.alias("block"), visit.alias("visit"), F.lit(is_resident).alias("is_resident")]
-    return rows.select("group", *place, "node", "payload")
+def _tiles(rows: DataFrame, blocks: Column, visits: Column, is_resident: Column) -> DataFrame:
+    """Each row in each of its ``blocks`` and ``visits``."""
+    rows = rows.withColumn("block", F.explode(blocks)).withColumn("visit", F.explode(visits))
+    return rows.select(*_TILE, is_resident.alias("is_resident"), "node", "payload")
 
 
 def connect_groups(
-    members: DataFrame, payloads: DataFrame, compare: Comparison, block_members: int = BLOCK_MEMBERS
+    members: DataFrame, compare: Comparison, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """The ``component`` of each ``node`` that ``compare`` links with another of one of its groups.
 
-    ``members`` has the bigints ``group`` and ``node``, and a node may be in a bounded number of
-    groups. ``payloads`` has one binary ``payload`` per ``node``. Both should be stored tables.
+    ``members`` has the bigints ``group`` and ``node``, and the node's binary ``payload``.
     """
-    loaded = members.join(payloads.select("node", "payload"), "node")
+    members = materialize(members.select("group", "node", "payload"))
     weight = F.greatest(F.length("payload") / MEMBER_BYTES, F.lit(1))
     blocks = F.ceil(F.sum(weight) / block_members)
     # A pivot drawn by hash most likely belongs to the largest family of its group.
     pivot = F.min_by("node", F.xxhash64("group", "node")).alias("pivot")
-    groups = loaded.groupBy("group").agg(blocks.alias("blocks"), pivot)
+    groups = members.groupBy("group").agg(blocks.alias("blocks"), pivot)
     large = materialize(groups.where("blocks > 1"))
-    sized = join_lookup(loaded, large, ["group"], ["node"])
-    pivots = large.join(payloads, F.col("pivot") == F.col("node"))
-    forests = _forests(
-        _tiles(sized, _own("blocks"), F.lit(0), True).union(
-            _tiles(pivots, _each("blocks"), F.lit(0), False)
-        ),
-        compare,
-    )
+    sized = join_lookup(members, large, ["group"], ["node"])
+    is_pivot = F.col("node").eqNullSafe(F.col("pivot"))
+    places = F.when(is_pivot, _all("blocks")).otherwise(_own("blocks"))
+    forests = _forests(_tiles(sized, places, F.lit([0]), ~is_pivot), compare)
     strays = join_lookup(forests, large, ["group"], ["node"], "inner").where("root != pivot")
     if not strays.isEmpty():
-        strays = materialize(strays.join(payloads.select("node", "payload"), "node"))
+        strays = materialize(strays.join(members, ["group", "node"]))
         visits = materialize(strays.groupBy("group").agg(blocks.alias("visits")))
         residents, visitors = (
             join_lookup(side, visits, ["group"], ["node"], "inner") for side in (sized, strays)
         )
-        meetings = _tiles(residents, _own("blocks"), _each("visits"), True).union(
-            _tiles(visitors, _each("blocks"), _own("visits"), False)
+        meetings = _tiles(residents, _own("blocks"), _all("visits"), F.lit(True)).union(
+            _tiles(visitors, _all("blocks"), _own("visits"), F.lit(False))
         )
         forests = forests.union(_forests(meetings, compare))
     edges = forests.where("node != root").select("node", "root").distinct()

@@ -111,7 +111,7 @@ def _distinct_sets(sketches: DataFrame, threshold: float) -> DataFrame:
     sets = (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(_first_key().alias("key"), F.expr("count(*) as rows"), F.expr("first(payload) payload"))
+        .agg(_first_key().alias("key"), F.expr("count(*) rows"), F.expr("first(payload) payload"))
     )
     banded = map_batches(
         sets,
@@ -132,7 +132,7 @@ def _band_groups(sets: DataFrame) -> DataFrame:
     )
     shared = materialize(shared.drop("size"))
     members = salted_join(bands, shared, ["band"], ["node"], "inner", GROWING)
-    return materialize(members.select("group", "node").distinct())
+    return members.select("group", "node").distinct()
 
 
 def _link(docs: DataFrame, width: int, threshold: float, block_members: int) -> DataFrame:
@@ -144,19 +144,17 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
     sketches = materialize(map_blocks(texts, partial(_sketch, width=width), schema))
     sets = _distinct_sets(sketches, threshold)
 
-    members = _band_groups(sets)
-    candidates = sets.select("node", "key", "payload").join(members.hint(GROWING), "node", "semi")
-    candidates = materialize(candidates)
+    candidates = sets.join(_band_groups(sets).hint(GROWING), "node")
     estimate = partial(_compare_sketches, threshold=threshold)
-    neighbours = connect_groups(members, candidates, estimate, block_members)
-    neighbours = materialize(
-        neighbours.join(candidates, "node").selectExpr("component as group", "node", "key")
+    neighbours = connect_groups(candidates, estimate, block_members).join(sets, "node")
+    fetched = (
+        texts.join(neighbours.select("component", "node", "key").hint(GROWING), "key")
+        .selectExpr("component as group", "node", "cast(text as binary) as payload")
+        .dropDuplicates(["node"])
     )
-    fetched = texts.join(neighbours.hint(GROWING), "key")
-    fetched = fetched.selectExpr("node", "cast(text as binary) as payload").dropDuplicates(["node"])
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     confirm = partial(_compare_texts, width=width, threshold=exact_threshold)
-    components = connect_groups(neighbours, materialize(fetched), confirm, block_members)
+    components = connect_groups(fetched, confirm, block_members)
 
     linked = materialize(
         sets.join(components, "node", "left")
@@ -173,7 +171,7 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
 def find_near_copies(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose sets of word shingles reach a Jaccard similarity of ``threshold``.
 
     Gives one row per input row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that
     links lead to, and ``kept``, whether that is the row's own. Words lie between ASCII white space,
@@ -195,5 +193,5 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     """The rows that ``find_near_copies`` keeps, with all their columns; a repeated one once."""
     with short_lived_shuffles(docs.sparkSession):
         linked = _link(docs, width, threshold, BLOCK_MEMBERS)
-    decisions = linked.groupBy("key", F.expr("key = keeper as kept")).agg(F.count("*").alias("rows"))
-    return keep_rows(docs, decisions)
+    decisions = linked.groupBy("key", F.expr("key = keeper as kept"))
+    return keep_rows(docs, decisions.agg(F.count("*").alias("rows")))
