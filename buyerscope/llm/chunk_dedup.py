@@ -89,6 +89,8 @@ def find_exact_copies(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     stays, and of those the one with the smallest id, a null id coming last. Null, empty and blank
     texts are one group. Of a repeated row, every copy counts and at most one is kept. Fewer
     ``digest_bits`` make recipes longer but never wrong.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return (
         _with_keepers(docs, digest_bits)

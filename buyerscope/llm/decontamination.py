@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.llm.arrays import owners, ranges, run_heads, scramble, window_hashes
-from buyerscope.llm.documents import ROW_KEY, in_blocks, match_keys, row_key, whole_text
+from buyerscope.llm.documents import ROW_KEY, match_keys, row_key, whole_text
 from buyerscope.llm.string_tiling import Tile, greedy_tiles
+from buyerscope.llm.text_batches import in_blocks
 from buyerscope.llm.words import unicode_words
 from buyerscope.operators.batches import Batches, map_batches, rows_by_value
 from buyerscope.operators.joins import join_lookup
@@ -135,6 +136,8 @@ def find_leaks(
     The benchmark is broadcast in parts of about ``benchmark_bytes``, and no document is shuffled.
     Null texts and items shorter than a tile match nothing. Null ids are passed on, and repeated
     rows on either side repeat the pair.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     items = benchmark.select("item_id", whole_text())
     count = (items.agg(F.sum(F.octet_length("text") + 8)).head()[0] or 0) // benchmark_bytes + 1

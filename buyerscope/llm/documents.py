@@ -6,18 +6,13 @@ that is named like a result column is replaced by it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from buyerscope.functions.text import named
-from buyerscope.llm.arrays import text_blocks
-from buyerscope.operators.batches import Batches, map_batches, send_helpers_along
 from buyerscope.sources.storage import materialize
 
 ROW_KEY = "struct<doc_id: long, mark: long>"
@@ -44,7 +39,7 @@ def row_key() -> Column:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in a block as soon as its result is stored."""
+    """Have Spark free the shuffle files of each query in a block once its result is stored."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -81,33 +76,5 @@ def with_fields(df: DataFrame, fields: Column, row: str | None = None) -> DataFr
     taken = {name.lower() for name in df.select(added).columns}
     names = df.schema[row].dataType.names if row else df.columns
     kept = [name for name in names if name.lower() not in taken]
-    return df.select(*(F.col(row)[name].alias(name) if row else named(name) for name in kept), added)
-
-
-def annotate(
-    docs: DataFrame,
-    compute: Callable[[pa.Array], Sequence[np.ndarray | pa.Array]],
-    fields: StructType,
-) -> DataFrame:
-    """Add the ``fields`` that ``compute`` makes from blocks of texts; only texts go to Python."""
-    names = fields.names
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in text_blocks(texts):
-                yield pa.StructArray.from_arrays(list(compute(texts[block])), names)
-
-    send_helpers_along()
-    return with_fields(docs, F.arrow_udf(run, fields)(whole_text()))
-
-
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Cut batches so that their ``text`` is of bounded size."""
-    return (batch[block] for batch in batches for block in text_blocks(batch["text"]))
-
-
-def map_blocks(
-    df: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Replace each block of rows that have a ``text`` by what ``compute`` makes of it."""
-    return map_batches(df, lambda batches: map(compute, in_blocks(batches)), schema)
+    columns = (F.col(row)[name].alias(name) if row else named(name) for name in kept)
+    return df.select(*columns, added)

@@ -143,6 +143,10 @@ def judge_urls(
     The longest rule that fits the ``url`` decides. Without one, the verdict is ``block`` if even
     the lower bound of the host's rate is above ``max_bad_rate``, and else ``allow``, as it is for
     a host that ``reputation`` lacks. A null or malformed URL has the empty host and path.
+
+    Rows are judged one by one, so null ids and repeated rows need no rule. Of equally long rules,
+    one that blocks wins. Other columns pass through, unless a result column replaces them. An empty
+    table stays empty.
     """
     parsed = pages.select(
         F.struct("*").alias("row"),

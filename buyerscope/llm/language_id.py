@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerscope.llm.arrays import from_bytes, offsets_of, owners, ranges, raw_bytes
-from buyerscope.llm.documents import annotate, map_blocks, whole_text
+from buyerscope.llm.documents import whole_text
+from buyerscope.llm.text_batches import annotate, map_blocks
 from buyerscope.llm.words import unicode_words
 from buyerscope.operators.joins import join_lookup
 from buyerscope.sources.storage import materialize
@@ -161,6 +162,9 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
     mean over the words wins, the first by name on a tie. ``score`` is its share of all languages'
     likelihoods per word, so a mixed text or an unknown script scores low. A text that is null or
     has no letter is ``und`` with score 0, and so is every text under a model that learned nothing.
+
+    Rows are judged one by one, so null ids and repeated rows need no rule. Other columns pass
+    through, unless a result column replaces them. An empty table stays empty.
     """
     if model.count() > MAX_MODEL_ENTRIES:
         raise ValueError("The model is too large to broadcast; raise min_frequency.")

@@ -10,6 +10,7 @@ import json
 import math
 import re
 import string
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +43,9 @@ def _word_rarity(docs: DataFrame, templates: Sequence[Template]) -> dict[str, fl
     vocabulary = sorted({word for template in templates for word in _template_words(template.text)})
     present = F.array_intersect(_file_words(), F.split(F.lit(" ".join(vocabulary)), " "))
     # The empty word stands for the file itself.
-    counts = dict(docs.select(F.explode(F.array_append(present, ""))).groupBy("col").count().collect())
-    return {word: math.log((counts.get("", 0) + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    found = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+    counts = Counter(dict(found.groupBy("word").count().collect()))
+    return {word: math.log((counts[""] + 2) / (counts[word] + 1)) for word in vocabulary}
 
 
 def _index_entry(template: Template, rarity: Mapping[str, float]) -> dict:
@@ -127,6 +129,8 @@ def scan_licenses(
     Punctuation, line breaks and the case of A to Z do not matter. Overlapping matches all count.
     A null or empty text has no words and no matches. Rows are judged one by one, so ids and
     repeated rows play no part, except that each row counts towards the rarities.
+
+    Other columns pass through, unless a result column replaces them. An empty table stays empty.
     """
     rarity = _word_rarity(docs, templates)
     entries = [

@@ -23,12 +23,12 @@ from buyerscope.llm.documents import (
     GROWING,
     ROW_KEY,
     keep_rows,
-    map_blocks,
     row_key,
     short_lived_shuffles,
     whole_text,
 )
 from buyerscope.llm.group_links import BLOCK_MEMBERS, connect_groups
+from buyerscope.llm.text_batches import map_blocks
 from buyerscope.llm.words import hash_strings, spaced_words
 from buyerscope.operators.batches import Batches, map_batches, row_slices, rows_by_value
 from buyerscope.operators.joins import join_lookup, salted_join
@@ -181,6 +181,8 @@ def find_near_copies(
 
     No link is false, and a pair right at the threshold is missed about once in 100,000 times.
     ``block_members`` bounds what a task compares at a time and does not change the result.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     with short_lived_shuffles(docs.sparkSession):
         linked = _link(docs, width, threshold, block_members)

@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from buyerscope.llm.arrays import BLOCK_BYTES
-from buyerscope.llm.documents import doc_id, in_blocks, whole_text
+from buyerscope.llm.documents import doc_id, whole_text
+from buyerscope.llm.text_batches import in_blocks
 from buyerscope.llm.tokenizing import TOKEN, Encoder
 from buyerscope.operators.batches import Batches, map_batches
 
@@ -137,6 +138,8 @@ def pack_documents(
 
     A null or empty text is just the separator. Repeated rows are packed each time, and null ids are
     passed on. The ``tokenizer.json`` file is read here and sent to the executors.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 

@@ -33,6 +33,8 @@ def page_records(
     and the others revisit it. They are matched by SHA-256, so payloads are not shuffled to find
     them. A null html is an empty payload, a null url is ``about:blank``, and a null id is smaller
     than any other. A repeated row is the same record twice. The date defaults to now.
+
+    Pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from buyerscope.llm.arrays import as_lists, flat, owners, raw_bytes
-from buyerscope.llm.documents import annotate, doc_id, map_blocks, whole_text
+from buyerscope.llm.documents import doc_id, whole_text
 from buyerscope.llm.logistic import LinearModel, SparseRows, fit_logistic
+from buyerscope.llm.text_batches import annotate, map_blocks
 from buyerscope.llm.words import hash_strings, unicode_words
 from buyerscope.operators.batches import Batches, map_batches
 from buyerscope.sources.storage import materialize
@@ -162,7 +163,10 @@ def predict_categories(docs: DataFrame, chain: DataFrame, categories: Sequence[s
     """Add ``<category>_probability`` to every row, from its whole ``text``.
 
     A text without any word, null included, has probability 0. So has a category that the chain
-    lacks, or of which it saw no example.
+    lacks, or for which it saw no label.
+
+    Rows are judged one by one, so null ids and repeated rows need no rule. Other columns pass
+    through, unless a result column replaces them. An empty table stays empty.
     """
     links = {
         link.category: LinearModel(

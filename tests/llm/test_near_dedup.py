@@ -86,3 +86,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 
 def test_job_matches_sql(spark, sample_dir):
     assert_same_table(jobs.near_copies(spark, sample_dir), query(sample_dir, jobs_sql.NEAR_COPIES))
+
+
+def test_empty_table(spark):
+    assert find_near_copies(documents(spark, [])).count() == 0
