@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buyerscope.llm.arrays import (
@@ -191,31 +191,38 @@ def remove_repeated_substrings(
         raise ValueError(f"length must be above {SHALLOW_DEPTH} and at most {LONGEST_WINDOW}.")
     rows = docs.select(doc_id(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     total_bytes = rows.agg(F.sum(F.length("text") + length)).head()[0] or 0
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(total_bytes / shard_bytes), 2 * cores)
+    count = max(math.ceil(total_bytes / shard_bytes), min(tasks, cores))
     steps = _Exchange(length, count, hot_segments)
+
+    def dealt_by(name: str, df: DataFrame) -> GroupedData:
+        """Shards and buckets go to the tasks in turn, as hashing would give some twice as many."""
+        numbered = df.withColumn("turn", F.col(name).cast("int"))
+        return numbered.repartitionById(min(tasks, count), "turn").groupBy("turn")
+
     # All three steps on shards read this one shuffle.
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), count)).groupBy("shard")
+    shards = dealt_by("shard", rows.withColumn("shard", F.pmod(F.xxhash64("*"), count)))
 
     send_helpers_along()
     anchors = shards.applyInArrow(
         lambda shard: steps.list_anchors(shard),
         "bucket long, fingerprint array<int>, count array<short>, shard long",
     )
-    shared = anchors.groupBy("bucket").applyInArrow(
+    shared = dealt_by("bucket", anchors).applyInArrow(
         lambda messages: steps.find_shared_anchors(messages),
         "shard long, address array<long>, hot array<boolean>",
     )
-    segments = shards.cogroup(shared.groupBy("shard")).applyInArrow(
+    segments = shards.cogroup(dealt_by("shard", shared)).applyInArrow(
         lambda shard, answers: steps.send_segments(shard, answers),
         "bucket long, fingerprint array<int>, start array<int>, size array<short>, "
         "lead array<short>, rank array<long>, content binary, shard long",
     )
-    repeats = segments.groupBy("bucket").applyInArrow(
+    repeats = dealt_by("bucket", segments).applyInArrow(
         lambda messages: steps.find_repeats(messages),
         "shard long, start array<int>, size array<short>",
     )
-    return shards.cogroup(repeats.groupBy("shard")).applyInArrow(
+    return shards.cogroup(dealt_by("shard", repeats)).applyInArrow(
         lambda shard, answers: steps.remove_repeats(shard, answers),
         "doc_id long, n_bytes long, removed_spans array<struct<start: long, end: long>>, "
         "kept_bytes binary",
