@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.llm.documents import keep_rows, row_key, whole_text
+from buyerscope.llm.documents import keep_rows, row_key, stored, whole_text
 from buyerscope.operators.joins import join_lookup
-from buyerscope.sources.storage import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # A chunk can end after a sentence, or after 1,024 characters without an end of sentence.
@@ -58,7 +57,7 @@ def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     """
     chunks = _chunks(docs)
     digest = F.shiftright(F.xxhash64("chunk"), 64 - digest_bits).alias("digest")
-    ambiguous = materialize(
+    ambiguous = stored(
         chunks.select("chunk").distinct().groupBy(digest).count().where("count > 1")
     )
     identifier = F.struct("digest", F.when(F.col("count") > 1, F.col("chunk")).alias("chunk"))
@@ -72,12 +71,12 @@ def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
 def _with_keepers(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     """The recipes, each with its ``group_size`` and the key of its group's ``keeper``."""
-    recipes = materialize(chunk_recipes(docs, digest_bits))
+    recipes = stored(chunk_recipes(docs, digest_bits))
     preference = F.struct(-F.col("n_chars"), F.isnull("key.doc_id"), "key")
     groups = recipes.groupBy("recipe").agg(
         F.min(preference)["key"].alias("keeper"), F.sum("rows").alias("group_size")
     )
-    joined = join_lookup(recipes, materialize(groups.where("group_size > 1")), ["recipe"], ["key"])
+    joined = join_lookup(recipes, stored(groups.where("group_size > 1")), ["recipe"], ["key"])
     return joined.withColumn("keeper", F.coalesce("keeper", "key")).fillna({"group_size": 1})
 
 

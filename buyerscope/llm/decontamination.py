@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.llm.arrays import owners, ranges, run_heads, scramble, window_hashes
-from buyerscope.llm.documents import ROW_KEY, match_keys, row_key, whole_text
+from buyerscope.llm.documents import ROW_KEY, match_keys, row_key, stored, whole_text
 from buyerscope.llm.string_tiling import Tile, greedy_tiles
 from buyerscope.llm.text_batches import in_blocks
 from buyerscope.llm.words import unicode_words
 from buyerscope.operators.batches import Batches, map_batches, rows_by_value
 from buyerscope.operators.joins import join_lookup
-from buyerscope.sources.storage import materialize
 
 # The benchmark text that is sent to every task at a time. Each such part costs one corpus scan.
 BENCHMARK_BYTES = 16 * 2**20
@@ -159,7 +158,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     summary = leaks.groupBy("key").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(worst).alias("worst")
     )
-    return join_lookup(docs.select(row_key()), materialize(summary), ["key"], ["key"]).selectExpr(
+    return join_lookup(docs.select(row_key()), stored(summary), ["key"], ["key"]).selectExpr(
         "key.doc_id",
         "n_items is not null as contaminated",
         "coalesce(n_items, 0) as n_items",
@@ -171,4 +170,4 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without a leak, with all their columns."""
-    return match_keys(docs, materialize(leaks.select("key").distinct()), "anti")
+    return match_keys(docs, stored(leaks.select("key").distinct()), "anti")

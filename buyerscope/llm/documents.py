@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.functions.text import named
+from buyerscope.operators.joins import input_bytes
 from buyerscope.sources.storage import materialize
 
 ROW_KEY = "struct<doc_id: long, mark: long>"
 # The hint for the narrow side of a join if it grows with the corpus. It is then never broadcast,
 # but hashed partition by partition, and the wide side need not be sorted.
 GROWING = "shuffle_hash"
+FILE_BYTES = 32 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +50,19 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Gather the result of a shuffle if each of its partitions would make only a tiny file."""
+    spark = df.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, input_bytes(df) // FILE_BYTES)
+    is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > 10 * files
+    return df.repartition(files) if is_scattered else df
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Continue from a scratch table in the shared folder, in no more files than it needs."""
+    return materialize(in_few_files(df))
+
+
 def match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join of documents with a stored table whose ``key`` is a row key."""
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
@@ -56,8 +71,8 @@ def match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row for each ``key`` that is ``kept``, given the number of ``rows`` with that key."""
-    exceptions = materialize(decisions.where("not kept or rows > 1").select("key", "kept"))
-    single = match_keys(docs, exceptions.hint(GROWING), "anti")
+    exceptions = stored(decisions.where("not kept or rows > 1").select("key", "kept"))
+    single = in_few_files(match_keys(docs, exceptions.hint(GROWING), "anti"))
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.llm.documents import stored
 from buyerscope.operators.batches import Batches, map_batches
 from buyerscope.operators.components import connected_components
 from buyerscope.operators.joins import join_lookup
-from buyerscope.sources.storage import materialize
 
 # Tells for each two payloads whether they are linked.
 Comparison = Callable[[list[bytes]], np.ndarray]
@@ -63,7 +63,7 @@ def _forests(tiles: DataFrame, compare: Comparison) -> DataFrame:
     forests = map_batches(
         ordered.select(*_TILE, "node", "payload"), run, "group long, node long, root long"
     )
-    return materialize(forests)
+    return stored(forests)
 
 
 def _own(count: str) -> Column:
@@ -87,21 +87,21 @@ def connect_groups(
 
     ``members`` has the bigints ``group`` and ``node``, and the node's binary ``payload``.
     """
-    members = materialize(members.select("group", "node", "payload"))
+    members = stored(members.select("group", "node", "payload"))
     weight = F.greatest(F.length("payload") / MEMBER_BYTES, F.lit(1))
     blocks = F.ceil(F.sum(weight) / block_members)
     # A pivot drawn by hash most likely belongs to the largest family of its group.
     pivot = F.min_by("node", F.xxhash64("group", "node")).alias("pivot")
     groups = members.groupBy("group").agg(blocks.alias("blocks"), pivot)
-    large = materialize(groups.where("blocks > 1"))
+    large = stored(groups.where("blocks > 1"))
     sized = join_lookup(members, large, ["group"], ["node"])
     is_pivot = F.col("node").eqNullSafe(F.col("pivot"))
     places = F.when(is_pivot, _all("blocks")).otherwise(_own("blocks"))
     forests = _forests(_tiles(sized, places, F.lit([0]), ~is_pivot), compare)
     strays = join_lookup(forests, large, ["group"], ["node"], "inner").where("root != pivot")
     if not strays.isEmpty():
-        strays = materialize(strays.join(members, ["group", "node"]))
-        visits = materialize(strays.groupBy("group").agg(blocks.alias("visits")))
+        strays = stored(strays.join(members, ["group", "node"]))
+        visits = stored(strays.groupBy("group").agg(blocks.alias("visits")))
         residents, visitors = (
             join_lookup(side, visits, ["group"], ["node"], "inner") for side in (sized, strays)
         )
@@ -110,4 +110,4 @@ def connect_groups(
         )
         forests = forests.union(_forests(meetings, compare))
     edges = forests.where("node != root").select("node", "root").distinct()
-    return connected_components(materialize(edges))
+    return connected_components(stored(edges))

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerscope.llm.arrays import from_bytes, offsets_of, owners, ranges, raw_bytes
-from buyerscope.llm.documents import whole_text
+from buyerscope.llm.documents import stored, whole_text
 from buyerscope.llm.text_batches import annotate, map_blocks
 from buyerscope.llm.words import unicode_words
 from buyerscope.operators.joins import join_lookup
-from buyerscope.sources.storage import materialize
 
 UNDETERMINED = "und"
 LETTERS_AND_MARKS = "LM"
@@ -69,14 +68,14 @@ def learn_languages(
     tallies = map_blocks(
         labelled.where("lang is not null"), _count_words, "lang string, feature string, count long"
     )
-    words = materialize(tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-    counts = materialize(_count_ngrams(words, longest)).unionByName(
+    words = stored(tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
+    counts = stored(_count_ngrams(words, longest)).unionByName(
         words.withColumn("size", F.lit(WORD))
     )
-    totals = materialize(counts.groupBy("lang", "size").agg(F.sum("count").alias("total")))
+    totals = stored(counts.groupBy("lang", "size").agg(F.sum("count").alias("total")))
     frequency = F.col("count") / F.col("total")
     gain = F.log(frequency / (min_frequency / 10)).cast("float")
-    return materialize(
+    return stored(
         join_lookup(counts, totals, ["lang", "size"], ["feature"], "inner")
         .where(frequency >= min_frequency)
         .select("lang", "size", "feature", gain.alias("gain"))

@@ -25,6 +25,7 @@ from buyerscope.llm.documents import (
     keep_rows,
     row_key,
     short_lived_shuffles,
+    stored,
     whole_text,
 )
 from buyerscope.llm.group_links import BLOCK_MEMBERS, connect_groups
@@ -32,7 +33,6 @@ from buyerscope.llm.text_batches import map_blocks
 from buyerscope.llm.words import hash_strings, spaced_words
 from buyerscope.operators.batches import Batches, map_batches, row_slices, rows_by_value
 from buyerscope.operators.joins import join_lookup, salted_join
-from buyerscope.sources.storage import materialize
 
 # The shingles that are multiplied out at a time when sets are intersected.
 SHINGLES_AT_ONCE = 4096
@@ -119,7 +119,7 @@ def _distinct_sets(sketches: DataFrame, threshold: float) -> DataFrame:
         f"digest binary, key {ROW_KEY}, rows long, payload binary, bands array<long>",
     )
     # The numbers are fixed by being stored; no result depends on which set gets which.
-    return materialize(banded.withColumn("node", F.monotonically_increasing_id()))
+    return stored(banded.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _band_groups(sets: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _band_groups(sets: DataFrame) -> DataFrame:
         .agg(F.bit_xor(F.xxhash64("node")).alias("group"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    shared = materialize(shared.drop("size"))
+    shared = stored(shared.drop("size"))
     members = salted_join(bands, shared, ["band"], ["node"], "inner", GROWING)
     return members.select("group", "node").distinct()
 
@@ -141,7 +141,7 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
     texts = docs.select(row_key(), whole_text())
     schema = f"key {ROW_KEY}, n_shingles long, digest binary, payload binary"
-    sketches = materialize(map_blocks(texts, partial(_sketch, width=width), schema))
+    sketches = stored(map_blocks(texts, partial(_sketch, width=width), schema))
     sets = _distinct_sets(sketches, threshold)
 
     candidates = sets.join(_band_groups(sets).hint(GROWING), "node")
@@ -156,13 +156,13 @@ def _link(docs: DataFrame, width: int, threshold: float, block_members: int) ->
     confirm = partial(_compare_texts, width=width, threshold=exact_threshold)
     components = connect_groups(fetched, confirm, block_members)
 
-    linked = materialize(
+    linked = stored(
         sets.join(components, "node", "left")
         .where("component is not null or rows > 1")
         .selectExpr("digest", "key", "coalesce(component, node) as component")
     )
     keepers = linked.groupBy("component").agg(_first_key().alias("keeper"))
-    by_set = join_lookup(linked.drop("key"), materialize(keepers), ["component"], ["digest"])
+    by_set = join_lookup(linked.drop("key"), stored(keepers), ["component"], ["digest"])
     return join_lookup(sketches.drop("payload"), by_set, ["digest"], ["key"]).select(
         "key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")
     )
