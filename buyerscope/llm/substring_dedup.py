@@ -1,7 +1,7 @@
 """Removing passages that an earlier document has too, by a distributed suffix array.
 
 The documents are shuffled once, into *shards*. The suffix array is divided into *buckets* by the
-anchors of ``segments``. Shards and buckets then exchange two rounds of messages:
+anchors of ``segments``. Shards and buckets then exchange messages twice:
 
 1. Shards list their anchors, and buckets answer which occur more than once. Most do not.
 2. Shards send the bytes around those, and buckets sort the suffixes and answer which are repeats.
@@ -186,6 +186,8 @@ def remove_repeated_substrings(
     as do those among rows with the same id. A task needs memory for about ``shard_bytes`` of text
     plus the longest document. An anchor with over ``hot_segments`` segments is spread over all
     buckets. Neither setting changes the result.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not SHALLOW_DEPTH < length <= LONGEST_WINDOW:
         raise ValueError(f"length must be above {SHALLOW_DEPTH} and at most {LONGEST_WINDOW}.")

@@ -242,6 +242,8 @@ def register_warc(spark: SparkSession) -> None:
     send_helpers_along()
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

@@ -3,6 +3,7 @@
 import gzip
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -109,8 +110,10 @@ def test_files_are_packed_into_partitions(archive):
     assert reader.pushFilters([datasource.EqualTo(("record_type",), "x"), unknown]) == [unknown]
 
 
-def test_empty_table(spark, tmp_path):
-    write_warc(page_records(documents(spark, [], PAGES)), str(tmp_path / "new"))
+def test_an_empty_table_from_another_thread(spark, tmp_path):
+    records = page_records(documents(spark, [], PAGES))
+    with ThreadPoolExecutor() as pool:
+        pool.submit(write_warc, records, str(tmp_path / "new")).result()
     assert read_pages(spark, str(tmp_path / "new")).count() == 0
 
 
