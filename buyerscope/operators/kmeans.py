@@ -10,7 +10,7 @@ every model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -123,9 +123,21 @@ def fit_kmeans(
     No cluster is empty: a group with fewer than k distinct points gets one centre for each,
     and a group without points gets no fit.
     """
+    summaries = micro_clusters(points, summary_size, seed, max((k for _, k in models), default=1))
+    return fit_from_summaries(points, summaries, models, seed, restarts, tolerance)
+
+
+def fit_from_summaries(
+    points: Points,
+    summaries: Mapping[int, Tally],
+    models: Sequence[tuple[int, int]],
+    seed: int = 0,
+    restarts: int = RESTARTS,
+    tolerance: float = TOLERANCE,
+) -> dict[tuple[int, int], KMeansFit]:
+    """What ``fit_kmeans`` does once it has the micro-clusters of the groups."""
     if any(k < 1 for _, k in models):
         raise ValueError("k must be at least 1.")
-    summaries = micro_clusters(points, summary_size, seed, max((k for _, k in models), default=1))
     moving = {
         (group, k): _best_start(summaries[group], k, seed, restarts)
         for group, k in models

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.constants import VECTOR, constant_for
 from buyerscope.operators.agreement import adjusted_rand_index
-from buyerscope.operators.kmeans import TOLERANCE, fit_kmeans
+from buyerscope.operators.kmeans import MICRO_CLUSTERS, TOLERANCE, fit_from_summaries
+from buyerscope.operators.microclusters import micro_clusters
 from buyerscope.operators.points import Points, nearest_centre
 from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names
 from buyerscope.sources.literals import small_frame
@@ -77,6 +78,34 @@ def model_values(model: SegmentModel | None) -> tuple:
     return scaling.features, scaling.means, scaling.deviations, model.centres, model.cluster_sizes
 
 
+class GroupFitter:
+    """Fits the numbered groups of a stored table a few at a time.
+
+    All groups are scaled and summarised at the start, in shared passes, so that only Lloyd's own
+    passes are left for each call of ``fit``.
+    """
+
+    def __init__(
+        self, df: DataFrame, key: str, features: Sequence[str], group: str, k: int, seed: int = 0
+    ):
+        self.k, self.seed = k, seed
+        self.scalings = Scaling.fit_groups(df, features, group)
+        scaled = scale_groups(df, features, group, self.scalings)
+        self._points = Points.of(scaled, key, scaled_names(features), group)
+        self._summaries = micro_clusters(self._points, MICRO_CLUSTERS, seed, k)
+
+    def fit(self, groups: Iterable[int], tolerance: float = TOLERANCE) -> dict[int, SegmentModel]:
+        """A model for each of some groups that has rows, whichever others are fitted with it."""
+        runs = [(number, self.k) for number in groups]
+        fits = fit_from_summaries(
+            self._points, self._summaries, runs, self.seed, tolerance=tolerance
+        )
+        return {
+            number: SegmentModel(self.scalings[number], fit.centres.tolist(), fit.sizes)
+            for (number, _), fit in fits.items()
+        }
+
+
 def fit_models(
     df: DataFrame,
     key: str,
@@ -87,14 +116,8 @@ def fit_models(
     tolerance: float = TOLERANCE,
 ) -> dict[int, SegmentModel]:
     """A model for each numbered group of a stored table, all fitted in the same passes."""
-    scalings = Scaling.fit_groups(df, features, group)
-    scaled = scale_groups(df, features, group, scalings)
-    points = Points.of(scaled, key, scaled_names(features), group)
-    fits = fit_kmeans(points, [(number, k) for number in scalings], seed, tolerance=tolerance)
-    return {
-        number: SegmentModel(scalings[number], fit.centres.tolist(), fit.sizes)
-        for (number, _), fit in fits.items()
-    }
+    fitter = GroupFitter(df, key, features, group, k, seed)
+    return fitter.fit(fitter.scalings, tolerance)
 
 
 def _label_groups(

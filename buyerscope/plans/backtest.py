@@ -28,6 +28,7 @@ from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.preprocessing import Scaling
 from buyerscope.operators.segment_model import (
     MODEL_SCHEMA,
+    GroupFitter,
     SegmentModel,
     compare_models,
     fit_models,
@@ -58,6 +59,8 @@ ARI_THRESHOLD = 0.8
 NEWCOMER = -1
 # The dates of a batch share their passes. A stop loses only the batches that are under way.
 DATES_PER_BATCH, BATCHES_AT_ONCE = 4, 2
+# The passes that scale and summarise the snapshots serve this many batches.
+BATCHES_PER_SUMMARY = 4
 
 _PROGRESS_SCHEMA = f"seen_until string, {MODEL_SCHEMA}"
 
@@ -130,12 +133,9 @@ def fit_anchor_models(
     )
 
 
-def _refit(
-    persons: DataFrame, numbers: Sequence[int], k: int, seed: int
-) -> dict[int, SegmentModel]:
-    """The models of some snapshots."""
-    chosen = persons.where(F.col(SNAPSHOT).isin(*numbers))
-    return fit_models(chosen, PERSON, RFMS, SNAPSHOT, k, seed)
+def _refit(fitter: GroupFitter, numbers: Sequence[int]) -> dict[int, SegmentModel | None]:
+    """The models of some snapshots, with None for an empty one."""
+    return dict.fromkeys(numbers) | fitter.fit(numbers)
 
 
 def _models_at(
@@ -153,11 +153,14 @@ def _models_at(
     batches = list(batched((n for n in range(len(names)) if n not in models), dates_per_batch))
 
     def work_through(lane: int) -> None:
-        for batch in batches[lane::BATCHES_AT_ONCE]:
-            models.update(dict.fromkeys(batch) | _refit(persons, batch, k, seed))
-            rows = [(names[number], *model_values(models[number])) for number in batch]
-            table = small_frame(progress.spark, rows, _PROGRESS_SCHEMA).coalesce(1)
-            progress.write(f"from-{cutoffs[batch[0]]:%Y%m%dT%H%M%S%f}", table)
+        for upcoming in batched(batches[lane::BATCHES_AT_ONCE], BATCHES_PER_SUMMARY):
+            chosen = persons.where(F.col(SNAPSHOT).isin(*chain(*upcoming)))
+            fitter = GroupFitter(chosen, PERSON, RFMS, SNAPSHOT, k, seed)
+            for batch in upcoming:
+                models.update(_refit(fitter, batch))
+                rows = [(names[number], *model_values(models[number])) for number in batch]
+                table = small_frame(progress.spark, rows, _PROGRESS_SCHEMA).coalesce(1)
+                progress.write(f"from-{cutoffs[batch[0]]:%Y%m%dT%H%M%S%f}", table)
 
     side_by_side(progress.spark, *(partial(work_through, n) for n in range(BATCHES_AT_ONCE)))
     return models
