@@ -128,8 +128,9 @@ def fit_chain(
     ``categories`` names columns of 0, 1 or null, in the order of the chain. The fit takes the
     ``sample_rows`` labelled ids with the lowest hash, or fewer if their whole texts have over
     ``sample_entries`` distinct features. A null label leaves the row out of that category's model
-    only, an id with several labels takes the highest, and a null id is never labelled. Equal texts
-    share a fold. Without any labelled document the chain is empty.
+    only, and a null id is never labelled. An id counts once however often it is repeated, with its
+    highest labels and the text that sorts last. Equal texts share a fold. Without any labelled
+    document the chain is empty.
     """
     categories = list(categories)
     values = F.array(*(F.max(F.col(name).cast("int")).cast("double") for name in categories))
@@ -142,16 +143,21 @@ def fit_chain(
         .orderBy("draw")
         .limit(sample_rows)
     )
-    sample = map_blocks(
+    # One text for each id, or the copies of a single row could crowd all others out of the sample.
+    texts = (
         docs.select(doc_id(), whole_text())
         .join(F.broadcast(drawn), "doc_id")
-        .withColumn("fold", F.pmod(F.xxhash64("text"), folds)),
+        .groupBy("draw")
+        .agg(F.first("labels").alias("labels"), F.max("text").alias("text"))
+    )
+    sample = map_blocks(
+        texts.withColumn("fold", F.pmod(F.xxhash64("text"), folds)),
         _featurize,
         "draw long, fold long, labels array<double>, features array<int>, values array<float>, "
         "dense array<double>",
     )
     chain = map_batches(
-        sample.repartition(1).sortWithinPartitions("draw", "fold"),
+        sample.repartition(1).sortWithinPartitions("draw"),
         lambda batches: _fit_sample(batches, categories, penalty, sample_entries),
         "place long, category string, features array<long>, weights array<double>, "
         "dense_weights array<double>",

@@ -88,6 +88,16 @@ def test_without_examples_nothing_is_toxic(spark):
     assert predict_categories(documents(spark, []), chain, CATEGORIES).count() == 0
 
 
+def test_the_copies_of_one_row_do_not_crowd_the_sample(spark):
+    texts, labels = map(list, zip(*map(example, range(60))))
+    labels = documents(spark, labels, LABELS)
+    plain, crowded = (
+        sorted(fit_chain(documents(spark, rows), labels, CATEGORIES, 60, 4_000).collect())
+        for rows in (texts, texts + texts[:2] * 500)
+    )
+    assert crowded == plain
+
+
 def test_held_out_accuracy(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     docs = jobs.read_table(spark, folder, "documents")
