@@ -117,6 +117,25 @@ def _search(docs: DataFrame, items: DataFrame, shortest: int, min_coverage: floa
     )
 
 
+def benchmark_parts(items: DataFrame, limit: int) -> list[DataFrame]:
+    """Deal the items to parts, each measured to hold at most ``limit`` bytes beside its longest.
+
+    They are dealt by row and not by content, so the copies of one item do not pile up in a part.
+    """
+    size = F.octet_length("text") + 8
+    total = items.agg(F.sum(size)).head()[0] or 0
+    if total <= limit:
+        return [items]
+    numbered = stored(items.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    count = total // limit + 1
+    while True:
+        part = F.pmod("draw", count)
+        loads = dict(numbered.groupBy(part).agg(F.sum(size) - F.max(size)).collect())
+        if max(loads.values()) <= limit:
+            return [numbered.where(part == index).drop("draw") for index in sorted(loads)]
+        count = count * max(loads.values()) // limit + 1
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -132,19 +151,14 @@ def find_leaks(
     document's ``key`` (a struct with its ``doc_id``), the ``item_id``, the ``coverage`` and the
     ``tiles``.
 
-    The benchmark is broadcast in parts of about ``benchmark_bytes``, and no document is shuffled.
+    The benchmark is broadcast in measured parts of ``benchmark_bytes``; no document is shuffled.
     Null texts and items shorter than a tile match nothing. Null ids are passed on, and repeated
     rows on either side repeat the pair.
 
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    items = benchmark.select("item_id", whole_text())
-    count = (items.agg(F.sum(F.octet_length("text") + 8)).head()[0] or 0) // benchmark_bytes + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), count)
-    searches = [
-        _search(docs, items.where(part == index), shortest_tile, min_coverage)
-        for index in range(count)
-    ]
+    parts = benchmark_parts(benchmark.select("item_id", whole_text()), benchmark_bytes)
+    searches = [_search(docs, items, shortest_tile, min_coverage) for items in parts]
     return reduce(DataFrame.union, searches)
 
 

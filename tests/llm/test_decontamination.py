@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buyerscope.llm import jobs
-from buyerscope.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from buyerscope.llm.decontamination import (
+    benchmark_parts,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from buyerscope.llm.string_tiling import greedy_tiles
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts, words
 
@@ -88,6 +93,15 @@ def test_dropping_handles_null_and_repeated_ids(large_spark):
     assert {(row.doc_id, row.text) for row in kept.collect()} == {(None, "clean"), (1, None)}
 
 
+def test_a_repeated_item_does_not_overfill_a_broadcast(spark):
+    rows = [(0, " ".join(ITEM))] * 60 + [(n, prose(20, n)) for n in range(1, 60)]
+    parts = benchmark_parts(documents(spark, rows, ITEMS).select("item_id", "text"), 5_000)
+    found = [list(map(tuple, part.collect())) for part in parts]
+    assert sorted(row for part in found for row in part) == sorted(rows)
+    for part in found:
+        assert sum(sorted(len(text) for _, text in part)[:-1]) <= 5_000
+
+
 def test_empty_tables(spark):
     text = [(1, " ".join(ITEM))]
     assert find_leaks(documents(spark, text), documents(spark, [], ITEMS)).count() == 0
