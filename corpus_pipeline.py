@@ -8,7 +8,9 @@ whole however long they are, a null id loses every tie, and an empty table stays
 from __future__ import annotations
 
 import argparse
+import hashlib
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,13 +78,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing and rereading the result of each.
 
-    With an ``output_dir``, a rerun on unchanged tables starts at the first unfinished stage.
+    With an ``output_dir``, a rerun on unchanged tables starts at the first unfinished stage. Another
+    tokenizer repeats just the packing, and a missing one is an error before any stage has run.
     """
+    vocabulary = hashlib.sha256(Path(default_tokenizer()).read_bytes()).hexdigest()[:16]
     output = OutputFolder(spark, output_dir)
     stamp = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")])
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.stage(name, stamp, partial(stage, spark, docs, sf_dir))
+        origin = f"{stamp}-{vocabulary}" if name == "packing" else stamp
+        docs = output.stage(name, origin, partial(stage, spark, docs, sf_dir))
     return docs
 
 
