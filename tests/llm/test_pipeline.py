@@ -1,6 +1,9 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import pytest
+
 import corpus_pipeline
+from buyerscope.llm.jobs import TOKENIZER_FILE
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -38,6 +41,27 @@ def test_each_stage_drops_its_own_cases_and_a_rerun_resumes(spark, tmp_path):
     assert sorted(output.rglob("*.parquet")) == files
 
 
+def test_another_tokenizer_repeats_just_the_packing(spark, tiny_dir, tmp_path, monkeypatch):
+    names, ran = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def recorded(name):
+        def stage(spark, docs, folder):
+            ran.append(name)
+            return docs
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(recorded, names)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, tiny_dir)
+    # These tokenizer files are made up for the test, and no stage reads them.
+    for definition in ("first", "first", "second"):
+        (tmp_path / TOKENIZER_FILE).write_text(definition)
+        corpus_pipeline.run(spark, tiny_dir, str(tmp_path / "output"))
+    assert ran == [*names, "packing"]
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
