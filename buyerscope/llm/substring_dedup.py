@@ -36,6 +36,7 @@ from buyerscope.llm.documents import doc_id
 from buyerscope.llm.segments import Segments, fingerprints
 from buyerscope.llm.suffix_sorting import SHALLOW_DEPTH
 from buyerscope.operators.batches import send_helpers_along
+from buyerscope.sources.storage import materialize
 
 # A shard cuts the segments of an anchor that it has more often than this into single windows,
 # whose copies it can leave out. So it never sends a window more often than this.
@@ -184,15 +185,21 @@ def remove_repeated_substrings(
 
     A null text is empty, and a null id is larger than any other. Repeats within a document stay,
     as do those among rows with the same id. A task needs memory for about ``shard_bytes`` of text
-    plus the longest document. An anchor with over ``hot_segments`` segments is spread over all
-    buckets. Neither setting changes the result.
+    plus the longest document, however often a row is repeated. An anchor with over
+    ``hot_segments`` segments is spread over all buckets. Neither setting changes the result.
 
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not SHALLOW_DEPTH < length <= LONGEST_WINDOW:
         raise ValueError(f"length must be above {SHALLOW_DEPTH} and at most {LONGEST_WINDOW}.")
     rows = docs.select(doc_id(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    total_bytes = rows.agg(F.sum(F.length("text") + length)).head()[0] or 0
+    size = F.length("text") + length
+    by_id = rows.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("longest"))
+    sizes = by_id.selectExpr("sum(total)", "max(total - longest)").head()
+    total_bytes, most_repeated = (value or 0 for value in sizes)
+    if most_repeated > shard_bytes:
+        # The copies of one row would overfill its shard, unless a stored number tells them apart.
+        rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil(total_bytes / shard_bytes), min(tasks, cores))

@@ -90,3 +90,12 @@ def test_texts_are_shuffled_once(spark, tiny_dir):
     result = jobs.repeated_passages(spark, tiny_dir)
     result.collect()
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
+def test_the_copies_of_one_row_are_spread_over_the_shards(large_spark):
+    early, own = "A" + prose(12, 1) + "B", "C" + prose(12, 2) + "D"
+    rows = [(1, early), *[(2, early + own)] * 300, (3, own)]
+    cleaned = remove_repeated_substrings(documents(large_spark, rows), shard_bytes=12_000)
+    found = cleaned.selectExpr("doc_id", "string(kept_bytes)", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == [(1, early), *[(2, own)] * 300, (3, "")]
+    assert len({task for doc, _, task in found if doc == 2}) == 3
