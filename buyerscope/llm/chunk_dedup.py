@@ -18,6 +18,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SENTENCE = "[^.!?。]{1,1024}[.!?。]?|[.!?。]"
 SENTENCES_PER_CHUNK = 16
 LONGEST_CHUNK = 8_192
+# The copies of a repeated row are listed in arrays of at most this length.
+COPIES_AT_ONCE = 65_536
 
 
 def content_defined_chunks(text: Column | str) -> Column:
@@ -91,9 +93,11 @@ def find_exact_copies(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    last = F.least("rows", F.col("first") + COPIES_AT_ONCE - 1)
     return (
         _with_keepers(docs, digest_bits)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(COPIES_AT_ONCE))))
+        .withColumn("copy", F.explode(F.sequence("first", last)))
         .selectExpr(
             "key.doc_id",
             "keeper.doc_id as keep_id",

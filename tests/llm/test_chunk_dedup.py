@@ -62,3 +62,9 @@ def test_empty_table(spark):
 def test_job_matches_sql(spark, sample_dir):
     expected = query(sample_dir, jobs_sql.EXACT_COPIES)
     assert_same_table(jobs.exact_copies(spark, sample_dir), expected)
+
+
+def test_a_row_with_more_copies_than_one_array_lists(spark):
+    docs = spark.range(140_000).selectExpr("7 as doc_id", "'the same' as text")
+    counts = find_exact_copies(docs).groupBy("kept", "keep_id", "group_size").count().collect()
+    assert sorted(counts) == [(False, 7, 140_000, 139_999), (True, 7, 140_000, 1)]
