@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The clustering jobs generate more classes than the default of 100, and reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark should split such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each sort and aggregate of a task zeroes a whole page, by default of up to 64 MB. This is 4 MB
+    # with the array's header, and lets one task address 32 GB.
+    "spark.buffer.pageSize": str(4 * 2**20 - 16),
     # The payment stream keeps a row of state for every order, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
