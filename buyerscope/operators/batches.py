@@ -44,12 +44,12 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
-def in_large_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Join batches into blocks of about ``BLOCK_ROWS``."""
+def in_large_blocks(batches: Iterable[pa.RecordBatch], block_rows: int = BLOCK_ROWS) -> Batches:
+    """Join batches into blocks of about ``block_rows``."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= BLOCK_ROWS:
+        if sum(map(len, pending)) >= block_rows:
             yield pa.concat_batches(pending)
             pending = []
     if pending:
@@ -61,6 +61,7 @@ def with_computed(
     inputs: Iterable[str],
     compute: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     outputs: StructType,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add the ``outputs`` columns that ``compute`` makes from blocks of the ``inputs`` columns.
 
@@ -70,7 +71,8 @@ def with_computed(
 
     def run(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         batches = (list(arrays) if len(inputs) > 1 else [arrays] for arrays in arguments)
-        for block in in_large_blocks(pa.record_batch(arrays, inputs) for arrays in batches):
+        named = (pa.record_batch(arrays, inputs) for arrays in batches)
+        for block in in_large_blocks(named, block_rows):
             yield pa.StructArray.from_arrays(list(compute(block)), names)
 
     send_helpers_along()

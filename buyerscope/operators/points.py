@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.geometry import squared_distance_to
 from buyerscope.operators.batches import (
+    BLOCK_ROWS,
     ChooseSite,
     Labeller,
     as_matrix,
@@ -130,7 +131,8 @@ class Tally(NamedTuple):
 def _assignments(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
     """Each point once for every request of its group, with a ``site`` and the ``cost`` to it.
 
-    The sites of all requests are numbered through.
+    The sites of all requests are numbered through. A block holds a result for each of its points
+    and requests, so the more requests a group has, the fewer points a task takes at a time.
     """
     coordinates = points.coordinates
     starts = accumulate((len(sites) for _, sites in requests), initial=0)
@@ -152,7 +154,8 @@ def _assignments(points: Points, requests: Sequence[Request], choose: ChooseSite
         return [*chosen, *costs]
 
     outputs = schema_of(**{f"site{i}": LONG for i in slots}, **{f"cost{i}": DOUBLE for i in slots})
-    assigned = with_computed(points.rows_of(requests_of), [GROUP, *coordinates], assign, outputs)
+    asked, block_rows = points.rows_of(requests_of), BLOCK_ROWS // len(slots)
+    assigned = with_computed(asked, [GROUP, *coordinates], assign, outputs, block_rows)
     pairs = ", ".join(f"site{i}, cost{i}" for i in slots)
     each = F.expr(f"stack({len(slots)}, {pairs}) as (site, cost)")
     return assigned.select(*coordinates, each).where("site >= 0")

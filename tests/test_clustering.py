@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from buyerscope.operators.agreement import adjusted_rand_index
-from buyerscope.operators.batches import close_site
+from buyerscope.operators.batches import BLOCK_ROWS, close_site
 from buyerscope.operators.clusterings import Clusterings
 from buyerscope.operators.kmeans import fit_kmeans
 from buyerscope.operators.microclusters import micro_clusters, spread_of
 from buyerscope.operators.pca import PrincipalAxes
-from buyerscope.operators.points import Points, nearest_centre
+from buyerscope.operators.points import Points, nearest_centre, tally
 from buyerscope.operators.scorecard import scorecards
 from buyerscope.operators.silhouette import mean_silhouettes, point_silhouettes
 from buyerscope.operators.ward import fit_ward
@@ -34,6 +34,20 @@ def test_a_site_is_close_to_itself():
     assert close_site(sites, sites).tolist() == list(range(len(sites)))
 
 
+def test_a_task_holds_no_more_results_for_many_models_than_for_one(spark):
+    size, nb_models = 60_000, 20
+
+    def first_site(members, sites):
+        if len(members) * nb_models > BLOCK_ROWS:
+            raise MemoryError(f"{len(members)} points at once")
+        return np.zeros(len(members), dtype=np.int32)
+
+    rows = spark.range(size, numPartitions=1).selectExpr("id", "double(id) as x")
+    requests = [(0, np.array([[float(n)]])) for n in range(nb_models)]
+    found = tally(Points.of(rows, "id", ["x"]), requests, first_site)
+    assert [(t.weights[0], t.centres[0, 0]) for t in found] == [(size, (size - 1) / 2)] * nb_models
+
+
 def test_kmeans_is_sound_and_ignores_partitioning_and_other_groups(spark):
     values = skewed_cloud(6_000)
     alone = fit_kmeans(as_points(spark, values), [(0, 3), (0, 8)], summary_size=600)
