@@ -16,6 +16,8 @@ MAX_HOT_KEYS = 10_000
 SIGHTINGS_PER_TASK = 200
 TYPICAL_ROW_BYTES = 128
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# The 64-bit words that stand for any number of keys. Some 20 million let half of all others pass.
+SIEVE_WORDS = 2**19
 
 
 def _bytes_setting(df: DataFrame, name: str) -> int:
@@ -47,6 +49,19 @@ def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if input_bytes(df) < cores * SMALLEST_SPLIT_BYTES else df
 
 
+def sieved(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose ``on`` is among the ``keys``, and a few others, without shuffling the rows.
+
+    For keys too many to broadcast: each sets three bits of a word, and only the words are sent.
+    """
+    hashed = f"xxhash64(try_cast(`{on}` as {rows.schema[on].dataType.simpleString()}))"
+    word = F.expr(f"pmod(shiftright({hashed}, 32), {SIEVE_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (8, 16, 24))
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    all_set = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys that would overfill a task, with the number of ``_salts`` that each needs.
 
@@ -99,7 +114,8 @@ def salted_join(
     def hinted(side: DataFrame) -> DataFrame:
         return side.hint(strategy) if strategy else side
 
-    hot_keys = _hot_keys(facts, on)
+    # A salt that follows from the key alone would spread nothing.
+    hot_keys = None if set(spread_by) <= set(on) else _hot_keys(facts, on)
     if hot_keys is None:
         return facts.join(hinted(lookup), list(on), how)
     # As a struct, a null key can be hot too.

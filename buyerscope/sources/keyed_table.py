@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from buyerscope.operators.joins import is_small, join_lookup, measured
+from buyerscope.operators.joins import is_small, join_lookup, sieved
 from buyerscope.sources.literals import small_frame
 from buyerscope.sources.storage import (
     OwnFolder,
@@ -27,7 +27,8 @@ class KeyedTable:
     A full copy is cut by the hash of ``filed_by``, the key or a column that the key fixes, into as
     many sorted parts as the session has shuffle partitions. An update writes only the rows that
     changed. After ``compact_after`` updates, the parts that they touch are written anew. Reading by
-    keys opens only their parts, so the cost of a batch follows the batch and not the table.
+    keys opens only their parts and shuffles little more than their rows, so the cost of a batch
+    follows the batch and not the table.
 
     Readers see a folder once its write is committed, so a stopped job never leaves a half-written
     table, and a committed version is never written again. A writer clears away the folders that it
@@ -67,6 +68,7 @@ class KeyedTable:
         """The rows as of a version, the newest by default.
 
         With ``keys``, only the rows whose ``filed_by`` is in that table's column of the same name.
+        That column is scanned more than once, so store keys that are costly to compute.
         """
         parts, pending = self._layout(self.version if version is None else version)
         changes = self._scan(pending)
@@ -81,9 +83,9 @@ class KeyedTable:
             if is_small(rows):
                 rows = rows.union(changes).join(wanted, self.filed_by, "left_semi")
             else:
-                wanted = measured(wanted)
-                touched = self._parts_of(wanted, parts) & parts.keys()
+                touched = self._parts_of(keys, parts) & parts.keys()
                 rows = self._scan([parts[part] for part in touched]).union(changes)
+                rows = rows if is_small(keys) else sieved(rows, keys, self.filed_by)
                 rows = join_lookup(rows, wanted, [self.filed_by], [self.key], "semi")
             rows = self._newest(rows) if pending else rows
         return rows.where("not _deleted").selectExpr(*self.schema.names)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
 from buyerscope.operators.history import RFMS_TOTALS, combine_totals, order_totals
-from buyerscope.operators.joins import join_lookup, measured
+from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.orders import delivery_fault, roll_up_payments, single_reviews
 from buyerscope.operators.points import CLUSTER
 from buyerscope.operators.segment_model import SegmentModel
@@ -56,18 +56,19 @@ def _maintain(
         .join(single_reviews(tables["order_reviews"]), "order_id", "left")
         .select("order_id", "total_payment_value", "review_score")
     )
+    # Customers come first, so that the search for hot ones scans the batch and repeats no join.
     lookups = side_by_side(
         orders.sparkSession,
-        partial(_filed, paid, "order_id"),
         partial(_filed, tables["customers"].select("customer_id", PERSON), "customer_id"),
+        partial(_filed, paid, "order_id"),
     )
 
     def apply(batch: DataFrame, number: int) -> None:
         counted = batch
         for lookup in lookups:
-            found = measured(lookup.read(keys=batch))
+            found = lookup.read(keys=batch)
             counted = join_lookup(counted, found, [lookup.key], ["order_id"], "inner")
-        new = materialize(combine_totals(order_totals(counted)))
+        new = materialize(order_totals(counted))
         known = table.read(keys=new).select(*new.columns)
         table.upsert(score(combine_totals(new.union(known))), number)
 

@@ -36,6 +36,7 @@ from buyerscope.sources.storage import (
     scratch_scope,
 )
 from tests.comparing import assert_matches_sql, assert_same_table
+from tests.executed_plans import shuffled_rows
 from tests.marketplaces import odd_rows, plain_rows, write_marketplace
 
 
@@ -130,6 +131,18 @@ def test_keyed_table_reads_and_rewrites_only_the_parts_touched(large_spark, tmp_
             assert sum(tmp_path.name in path for path in found.inputFiles()) == 1
 
 
+def test_keys_that_cannot_be_broadcast_do_not_shuffle_the_table(large_spark, tmp_path):
+    rows = large_spark.range(20_000).selectExpr("string(id) as k", "id as v")
+    table = KeyedTable(large_spark, str(tmp_path), rows.schema, "k")
+    table.replace(rows, 0)
+    table.upsert(rows.where("v % 200 = 0").selectExpr("k", "-v as v"), 1)
+    asked = [*map(str, range(0, 20_000, 100)), "100", "unknown", None]
+    found = table.read(keys=small_frame(large_spark, zip(asked), "k string"))
+    expected = [(str(n), n if n % 200 else -n) for n in range(0, 20_000, 100)]
+    assert sorted(found.collect()) == sorted(expected)
+    assert 0 < shuffled_rows(found) < 5 * len(asked)
+
+
 def test_a_loop_table_frees_its_earlier_state(spark):
     scratch = LoopTable()
     first = scratch.store(spark.range(3))
