@@ -45,11 +45,16 @@ def _statistics(features: Sequence[str]) -> list[Column]:
     ]
 
 
+def z_score(feature: str, mean: str, deviation: str) -> str:
+    """The SQL for a standardised feature, which is 0 without a value or a mean."""
+    return f"coalesce((double(`{feature}`) - {mean}) / {deviation}, 0D)"
+
+
 def _standardise(
     df: DataFrame, features: Sequence[str], means: Column, deviations: Column
 ) -> DataFrame:
     scaled = (
-        f"coalesce((double(`{name}`) - _means[{i}]) / _deviations[{i}], 0D) as `{z}`"
+        z_score(name, f"_means[{i}]", f"_deviations[{i}]") + f" as `{z}`"
         for i, (name, z) in enumerate(zip(features, scaled_names(features)))
     )
     statistics = {"_means": means, "_deviations": deviations}

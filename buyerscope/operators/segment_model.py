@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.constants import VECTOR, constant_for
+from buyerscope.functions.geometry import squared_distance
 from buyerscope.operators.agreement import adjusted_rand_index
 from buyerscope.operators.kmeans import MICRO_CLUSTERS, TOLERANCE, fit_from_summaries
 from buyerscope.operators.microclusters import micro_clusters
 from buyerscope.operators.points import Points, nearest_centre
-from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names
+from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names, z_score
 from buyerscope.sources.literals import small_frame
 
 MODEL_SCHEMA = (
@@ -120,27 +121,37 @@ def fit_models(
     return fitter.fit(fitter.scalings, tolerance)
 
 
-def _label_groups(
-    df: DataFrame,
-    features: Sequence[str],
-    group: str,
-    models: Mapping[int, SegmentModel],
-    name: str,
-) -> DataFrame:
-    """Add the segment that the model of each row's numbered group gives it, in generated code."""
-    scaled = scale_groups(df, features, group, {n: model.scaling for n, model in models.items()})
-    flattened = {n: list(chain.from_iterable(model.centres)) for n, model in models.items()}
-    places = range(max(map(len, flattened.values()), default=len(features)))
-    coordinates = scaled_names(features)
-    distances = (
-        " + ".join(f"pow(`{z}` - get(_centres, {i}), 2D)" for z, i in zip(coordinates, at))
-        for at in batched(places, len(features))
-    )
-    return (
-        scaled.withColumn("_centres", constant_for(group, flattened, VECTOR))
-        .selectExpr("*", f"array({', '.join(distances)}) as _distances")
-        .selectExpr(*df.columns, f"array_position(_distances, array_min(_distances)) - 1 as {name}")
-    )
+class _ModelColumns:
+    """A model of up to ``k`` centres, with a column for each statistic and coordinate."""
+
+    def __init__(self, name: str, features: Sequence[str], k: int):
+        self.name, self.features = name, features
+        self.scaled, self.means, self.deviations, *self.centres = (
+            [f"_{name}_{part}_{i}" for i in range(len(features))]
+            for part in ("z", "mean", "deviation", *range(k))
+        )
+
+    @property
+    def schema(self) -> str:
+        """Only a mean can be null."""
+        known = (f"{column} double not null" for column in chain(self.deviations, *self.centres))
+        return ", ".join([*(f"{column} double" for column in self.means), *known])
+
+    def values(self, model: SegmentModel) -> list[float | None]:
+        """The values for ``schema``. The centres that a model lacks lie infinitely far away."""
+        lacking = [math.inf] * len(self.features) * (len(self.centres) - len(model.centres))
+        return [*model.scaling.means, *model.scaling.deviations, *chain(*model.centres), *lacking]
+
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add the segment that the model in each row gives it, as ``name``."""
+        scaled = map(z_score, self.features, self.means, self.deviations)
+        distances = (squared_distance(self.scaled, centre) for centre in self.centres)
+        return (
+            df.withColumns(dict(zip(self.scaled, map(F.expr, scaled))))
+            .withColumn("_distances", F.array(*distances))
+            .withColumn(self.name, F.expr("array_position(_distances, array_min(_distances)) - 1"))
+            .drop("_distances", *self.scaled)
+        )
 
 
 def compare_models(
@@ -150,8 +161,16 @@ def compare_models(
     earlier: Mapping[int, SegmentModel],
     later: Mapping[int, SegmentModel],
 ) -> DataFrame:
-    """The agreement of two models on the rows of each numbered group that has both."""
-    labelled = df.where(F.col(group).isin(*(earlier.keys() & later.keys())))
-    for name, models in (("earlier", earlier), ("later", later)):
-        labelled = _label_groups(labelled, features, group, models, name)
-    return adjusted_rand_index(labelled, "earlier", "later", [group])
+    """The agreement of two models on the rows of each numbered group that has both.
+
+    The models are joined as plain columns. Looking their numbers up in arrays takes a bounds and a
+    null check for each, which makes the generated method too long for the JVM to compile. Where
+    there are many centres, the many columns make Spark split that method.
+    """
+    pairs = {number: (earlier[number], later[number]) for number in earlier.keys() & later.keys()}
+    k = max([1, *(len(model.centres) for model in chain(*pairs.values()))])
+    first, second = (_ModelColumns(name, features, k) for name in ("earlier", "later"))
+    rows = [(number, *first.values(a), *second.values(b)) for number, (a, b) in pairs.items()]
+    models = small_frame(df.sparkSession, rows, f"_group long, {first.schema}, {second.schema}")
+    met = df.select(group, *features).join(F.broadcast(models), F.col(group) == F.col("_group"))
+    return adjusted_rand_index(second.label(first.label(met)), first.name, second.name, [group])
