@@ -7,7 +7,7 @@ import pytest
 
 from buyerscope.operators.preprocessing import Scaling
 from buyerscope.operators.segment_model import SegmentModel, compare_models
-from buyerscope.plans import backtest
+from buyerscope.plans import backtest, cleaning
 from tests import brute_force
 from tests.point_clouds import frame, names
 
@@ -63,3 +63,9 @@ def test_each_group_is_labelled_by_its_own_models(spark, longest_method, k):
 def test_the_horizon_is_found_in_compiled_code(spark, tiny_dir, comparisons, longest_method):
     backtest.maintenance_horizon(spark, tiny_dir, steps=1)
     assert max(map(longest_method, comparisons)) <= LONGEST_COMPILED_METHOD
+
+
+def test_the_audit_runs_in_compiled_code(spark, tiny_dir, tmp_path, comparisons, longest_method):
+    cleaning.clean_orders(spark, tiny_dir, str(tmp_path))
+    backtest.audit_deployed_model(spark, str(tmp_path), "2018-03-01", steps=1)
+    assert max(map(longest_method, comparisons)) <= LONGEST_COMPILED_METHOD
