@@ -69,3 +69,8 @@ def test_the_audit_runs_in_compiled_code(spark, tiny_dir, tmp_path, comparisons,
     cleaning.clean_orders(spark, tiny_dir, str(tmp_path))
     backtest.audit_deployed_model(spark, str(tmp_path), "2018-03-01", steps=1)
     assert max(map(longest_method, comparisons)) <= LONGEST_COMPILED_METHOD
+
+
+def test_drift_of_many_segments_runs_in_compiled_code(spark, tiny_dir, comparisons, longest_method):
+    backtest.segment_drift(spark, tiny_dir, steps=1, k=9)
+    assert max(map(longest_method, comparisons)) <= LONGEST_COMPILED_METHOD
