@@ -74,3 +74,7 @@ def test_the_audit_runs_in_compiled_code(spark, tiny_dir, tmp_path, comparisons,
 def test_drift_of_many_segments_runs_in_compiled_code(spark, tiny_dir, comparisons, longest_method):
     backtest.segment_drift(spark, tiny_dir, steps=1, k=9)
     assert max(map(longest_method, comparisons)) <= LONGEST_COMPILED_METHOD
+
+
+def test_stability_is_tracked_in_compiled_code(spark, tiny_dir, longest_method):
+    assert longest_method(backtest.segment_stability(spark, tiny_dir)) <= LONGEST_COMPILED_METHOD
