@@ -6,7 +6,7 @@ one Spark job serves them all, so forty fits take as many passes as one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from buyerscope.functions.geometry import squared_distance_to
 from buyerscope.operators.batches import (
     BLOCK_ROWS,
+    Batches,
     ChooseSite,
     Labeller,
     as_matrix,
+    in_large_blocks,
+    map_batches,
     nearest_site,
     rows_by_value,
+    sum_by_label,
     with_computed,
 )
-from buyerscope.sources.schemas import DOUBLE, INT, LONG, schema_of
+from buyerscope.sources.schemas import INT, schema_of
 
 GROUP = "group"
 CLUSTER = "cluster"
@@ -34,6 +38,8 @@ NOISE = -1
 
 # A group, and the sites (rows) among which its points are to be shared out.
 Request = tuple[int, np.ndarray]
+# Gives each group that occurs in a block of rows, with its points (rows).
+Unpack = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,16 @@ class Points:
         """The rows of some groups."""
         return self.rows.where(f"`{GROUP}` in ({', '.join(map(str, groups))})")
 
+    def packed(self, groups: Collection[int]) -> tuple[DataFrame, Unpack]:
+        """What tasks must read of some groups, and how they get the points out of it."""
+        coordinates = self.coordinates
+
+        def unpack(block: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            values = as_matrix(block, coordinates)
+            return ((group, values[rows]) for group, rows in rows_by_value(block[GROUP]))
+
+        return self.rows_of(groups).select(GROUP, *dict.fromkeys(coordinates)), unpack
+
     def regrouped(self, number: Column) -> Points:
         """The same points under other group numbers."""
         return replace(self, rows=self.rows.withColumn(GROUP, number.cast("long")))
@@ -128,37 +144,46 @@ class Tally(NamedTuple):
         return Tally(*(values[self.weights > 0] for values in self))
 
 
-def _assignments(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
-    """Each point once for every request of its group, with a ``site`` and the ``cost`` to it.
+def _sum_by_site(members: np.ndarray, sites: np.ndarray, nearest: np.ndarray) -> list[np.ndarray]:
+    """The sites that have members, then their weights, costs, reach, sums and farthest members."""
+    offsets = members - sites.take(nearest, axis=0)
+    costs = np.einsum("ij,ij->i", offsets, offsets)
+    weights = np.bincount(nearest)
+    reach, farthest = np.zeros(len(weights)), np.zeros(len(weights), dtype=np.intp)
+    np.maximum.at(reach, nearest, costs)
+    outermost = np.flatnonzero(costs == reach[nearest])
+    np.maximum.at(farthest, nearest[outermost], outermost)
+    used = np.flatnonzero(weights)
+    sums = sum_by_label(nearest, members, len(weights))[used]
+    sizes = weights[used].astype(float), np.bincount(nearest, costs)[used], reach[used]
+    return [used, *sizes, *sums.T, *members[farthest[used]].T]
+
 
-    The sites of all requests are numbered through. A block holds a result for each of its points
-    and requests, so the more requests a group has, the fewer points a task takes at a time.
+def _block_tallies(points: Points, requests: Sequence[Request], choose: ChooseSite) -> DataFrame:
+    """What each block of points adds to each ``site``; no single point comes back from a task.
+
+    The sites of all requests are numbered through. The more requests a group has, the fewer
+    points a task takes at a time.
     """
-    coordinates = points.coordinates
     starts = accumulate((len(sites) for _, sites in requests), initial=0)
     requests_of: dict[int, list[tuple[int, np.ndarray]]] = {}
     for start, (group, sites) in zip(starts, requests):
         requests_of.setdefault(group, []).append((start, sites))
-    slots = range(max(map(len, requests_of.values())))
-
-    def assign(block: pa.RecordBatch) -> list[np.ndarray]:
-        values = as_matrix(block, coordinates)
-        chosen, costs = np.full((len(slots), len(block)), -1), np.zeros((len(slots), len(block)))
-        for group, rows in rows_by_value(block[GROUP]):
-            members = values[rows]
-            for slot, (start, sites) in enumerate(requests_of[group]):
-                nearest = choose(members, sites)
-                offsets = members - sites[nearest]
-                chosen[slot, rows] = start + nearest
-                costs[slot, rows] = np.einsum("ij,ij->i", offsets, offsets)
-        return [*chosen, *costs]
-
-    outputs = schema_of(**{f"site{i}": LONG for i in slots}, **{f"cost{i}": DOUBLE for i in slots})
-    asked, block_rows = points.rows_of(requests_of), BLOCK_ROWS // len(slots)
-    assigned = with_computed(asked, [GROUP, *coordinates], assign, outputs, block_rows)
-    pairs = ", ".join(f"site{i}, cost{i}" for i in slots)
-    each = F.expr(f"stack({len(slots)}, {pairs}) as (site, cost)")
-    return assigned.select(*coordinates, each).where("site >= 0")
+    block_rows = BLOCK_ROWS // max(map(len, requests_of.values()))
+    axes = range(len(points.coordinates))
+    names = ["weight", "costs", "reach", *(f"{part}{i}" for part in ("sum", "far") for i in axes)]
+    asked, unpack = points.packed(list(requests_of))
+
+    def add_up(batches: Batches) -> Batches:
+        for block in in_large_blocks(batches, block_rows):
+            for group, members in unpack(block):
+                for start, sites in requests_of[group]:
+                    nearest = choose(members, sites).astype(np.intp)
+                    used, *totals = _sum_by_site(members, sites, nearest)
+                    yield pa.record_batch([start + used, *totals], ["site", *names])
+
+    schema = ", ".join(["site long", *(f"{name} double" for name in names)])
+    return map_batches(asked, add_up, schema)
 
 
 def tally(
@@ -170,12 +195,13 @@ def tally(
     """
     if not requests:
         return []
-    means = {f"mean{i}": f"avg(`{x}`)" for i, x in enumerate(points.coordinates)}
-    far = {f"far{i}": f"max_by(`{x}`, cost)" for i, x in enumerate(points.coordinates)}
-    sizes = {"weight": "double(count(*))", "costs": "sum(cost)", "reach": "max(cost)"}
+    axes = range(len(points.coordinates))
+    means = {f"mean{i}": f"sum(sum{i}) / sum(weight)" for i in axes}
+    far = {f"far{i}": f"max_by(far{i}, reach)" for i in axes}
+    sizes = {"weight": "sum(weight)", "costs": "sum(costs)", "reach": "max(reach)"}
     totals = ", ".join(f"{value} as {name}" for name, value in (means | far | sizes).items())
     found = (
-        _assignments(points, requests, choose)
+        _block_tallies(points, requests, choose)
         .groupBy("site")
         .agg(F.expr(f"struct({totals}) as totals"))
         .select("site", "totals.*")

@@ -14,3 +14,32 @@ def shuffled_rows(df):
         return own + sum(under(children.apply(i)) for i in range(children.size()))
 
     return under(df._jdf.queryExecution().executedPlan())
+
+
+def metric_total(df, metric, node=""):
+    """The sum of a metric over the executed steps whose name starts with ``node``."""
+
+    def under(plan):
+        name, children, metrics = plan.nodeName(), plan.children(), plan.metrics()
+        if name == "AdaptiveSparkPlan":
+            return under(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return under(plan.plan())
+        counts = name.startswith(node) and metrics.contains(metric)
+        own = metrics.apply(metric).value() if counts else 0
+        return own + sum(under(children.apply(i)) for i in range(children.size()))
+
+    return under(df._jdf.queryExecution().executedPlan())
+
+
+def watch_results(monkeypatch, spark, action):
+    """The DataFrames on which an action such as ``collect`` is called from now on."""
+    owner, watched = type(spark.range(0)), []
+    original = getattr(owner, action)
+
+    def recorded(df):
+        watched.append(df)
+        return original(df)
+
+    monkeypatch.setattr(owner, action, recorded)
+    return watched
