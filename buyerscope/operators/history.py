@@ -17,6 +17,7 @@ from buyerscope.functions.numeric import MONEY
 from buyerscope.functions.time import timestamp_literal, to_epoch_seconds
 from buyerscope.operators.customers import PERSON, PURCHASE, RFMS
 from buyerscope.operators.joins import over_all_cores
+from buyerscope.operators.spans import span
 from buyerscope.sources.schemas import AMOUNT, DOUBLE, LONG, TEXT, schema_of
 from buyerscope.sources.storage import materialize
 
@@ -103,13 +104,18 @@ def first_cutoff_after(cutoffs: Sequence[datetime]) -> Column:
     return F.expr(f"case {' '.join(cases)} end" if cutoffs else "int(null)")
 
 
-def snapshots(orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+def snapshots(orders: DataFrame, cutoffs: Sequence[datetime], spans: bool = False) -> DataFrame:
     """Each person's features at each cutoff, whose index is in ``snapshot``.
 
     Orders are summed once per person and period between cutoffs. Each state of a person is stored
     once and repeated on reading, so neither shuffles nor storage grow with the number of cutoffs.
     Only the purchase time is compared: a review counts even if it was answered after the cutoff.
+
+    With ``spans``, for models, a state is not repeated either: ``snapshot`` holds the span of the
+    cutoffs that see it, which must ascend, and the features are doubles.
     """
+    if spans and list(cutoffs) != sorted(cutoffs):
+        raise ValueError("Spans need ascending cutoffs.")
     by_time = sorted(range(len(cutoffs)), key=cutoffs.__getitem__)
     period = first_cutoff_after(sorted(cutoffs)).alias("period")
     periods = order_totals(orders, period).where("period is not null").groupBy(PERSON, "period")
@@ -118,6 +124,11 @@ def snapshots(orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     states = over_all_cores(periods.agg(*_combined()), PERSON).select(
         PERSON, *_combined(in_time), "period", length.alias("length")
     )
+    if spans:
+        values = [F.col(name).cast("double") for name in RFMS]
+        last = F.expr("period + length - 1 as last")
+        stored = materialize(states.select(PERSON, *values, "period", last))
+        return stored.select(span(F.col("period"), F.col("last")).alias(SNAPSHOT), PERSON, *RFMS)
     stored = materialize(states.select(PERSON, *RFMS, "period", "length"))
     valid_at = F.slice(constant(by_time, "array<int>"), F.col("period") + 1, "length")
     return stored.select(F.explode(valid_at).alias(SNAPSHOT), PERSON, *RFMS)

@@ -17,6 +17,7 @@ from buyerscope.functions.constants import VECTOR, constant, constant_for
 from buyerscope.operators.joins import join_lookup
 from buyerscope.operators.ordering import number_rows
 from buyerscope.operators.profiling import category_counts
+from buyerscope.operators.spans import has_spans, one_row_per_group
 from buyerscope.sources.literals import small_frame
 
 
@@ -45,6 +46,36 @@ def _statistics(features: Sequence[str]) -> list[Column]:
     ]
 
 
+def _pooled_statistics(df: DataFrame, features: Sequence[str], group: str) -> DataFrame:
+    """The ``_statistics`` of each group, put together from those of the spans that cover it."""
+    parts, centres, means, deviations = [], {}, [], []
+    in_group = f"over (partition by `{group}`)"
+    for i, name in enumerate(features):
+        value, part, centre = f"double(`{name}`)", f"_part{i}", f"_centre{i}"
+        parts.append(
+            f"struct(count({value}) n, sum({value}) total, var_pop({value}) variance,"
+            f" min({value}) low, max({value}) high) as {part}"
+        )
+        centres[centre] = F.expr(
+            f"try_divide(sum({part}.total) {in_group}, sum({part}.n) {in_group})"
+        )
+        offset = f"try_divide({part}.total, {part}.n) - {centre}"
+        spread = f"sqrt(sum({part}.n * ({part}.variance + pow({offset}, 2D))) / sum(_rows))"
+        varies = f"min({part}.low) < max({part}.high)"
+        means.append(f"if({varies}, min({centre}), min({part}.low))")
+        deviations.append(f"if({varies}, {spread}, 1D)")
+    per_span = df.groupBy(group).agg(F.count("*").alias("_rows"), *map(F.expr, parts))
+    return (
+        one_row_per_group(per_span, group)
+        .withColumns(centres)
+        .groupBy(group)
+        .agg(
+            F.expr(f"array({', '.join(means)}) as means"),
+            F.expr(f"array({', '.join(deviations)}) as deviations"),
+        )
+    )
+
+
 def z_score(feature: str, mean: str, deviation: str) -> str:
     """The SQL for a standardised feature, which is 0 without a value or a mean."""
     return f"coalesce((double(`{feature}`) - {mean}) / {deviation}, 0D)"
@@ -80,10 +111,17 @@ class Scaling:
 
     @classmethod
     def fit_groups(cls, df: DataFrame, features: Sequence[str], group: str) -> dict[int, Scaling]:
-        """Learn from each of a few numbered groups, such as snapshots, in one pass."""
+        """Learn from each of a few numbered groups, such as snapshots, in one pass.
+
+        ``group`` may hold spans, whose rows are summed once for all their groups.
+        """
+        if has_spans(df, group):
+            statistics = _pooled_statistics(df, features, group)
+        else:
+            statistics = df.groupBy(group).agg(*_statistics(features))
         return {
             row[group]: cls(tuple(features), tuple(row.means), tuple(row.deviations))
-            for row in df.groupBy(group).agg(*_statistics(features)).collect()
+            for row in statistics.collect()
         }
 
     @classmethod

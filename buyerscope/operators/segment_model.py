@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.geometry import squared_distance
 from buyerscope.operators.agreement import adjusted_rand_index
+from buyerscope.operators.batches import as_matrix
 from buyerscope.operators.kmeans import MICRO_CLUSTERS, TOLERANCE, fit_from_summaries
 from buyerscope.operators.microclusters import micro_clusters
-from buyerscope.operators.points import Points, nearest_centre
+from buyerscope.operators.points import Points, Unpack, nearest_centre
 from buyerscope.operators.preprocessing import Scaling, scale_groups, scaled_names, z_score
+from buyerscope.operators.spans import clip_spans, has_spans, one_row_per_group
 from buyerscope.sources.literals import small_frame
 
 MODEL_SCHEMA = (
@@ -79,20 +82,69 @@ def model_values(model: SegmentModel | None) -> tuple:
     return scaling.features, scaling.means, scaling.deviations, model.centres, model.cluster_sizes
 
 
+@dataclass(frozen=True)
+class _SharedPoints(Points):
+    """Scaled points from rows with spans, which a task reads once and scales for each group."""
+
+    unscaled: DataFrame
+    features: tuple[str, ...]
+    group: str
+    scalings: Mapping[int, Scaling]
+
+    def packed(self, groups: Collection[int]) -> tuple[DataFrame, Unpack]:
+        names = [f"x{i}" for i in range(len(self.features))]
+        learned = [
+            (n, np.array(self.scalings[n].means, float), np.array(self.scalings[n].deviations))
+            for n in groups
+        ]
+
+        def unpack(block: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            first, last = np.asarray(block["first"]), np.asarray(block["last"])
+            columns = as_matrix(block, names).T.copy()
+            for number, means, deviations in learned:
+                rows = np.flatnonzero((first <= number) & (number <= last))
+                if len(rows):
+                    scaled = (columns.take(rows, axis=1) - means[:, None]) / deviations[:, None]
+                    scaled[np.isnan(scaled)] = 0
+                    yield number, scaled.T
+
+        values = (f"double(`{feature}`) as {name}" for feature, name in zip(self.features, names))
+        asked = clip_spans(self.unscaled, self.group, groups)
+        return asked.selectExpr(f"`{self.group}`.*", *values), unpack
+
+
 class GroupFitter:
     """Fits the numbered groups of a stored table a few at a time.
 
     All groups are scaled and summarised at the start, in shared passes, so that only Lloyd's own
-    passes are left for each call of ``fit``.
+    passes are left for each call of ``fit``. ``group`` may hold spans, and ``only`` names the
+    groups to prepare if not all are wanted.
     """
 
     def __init__(
-        self, df: DataFrame, key: str, features: Sequence[str], group: str, k: int, seed: int = 0
+        self,
+        df: DataFrame,
+        key: str,
+        features: Sequence[str],
+        group: str,
+        k: int,
+        seed: int = 0,
+        only: Collection[int] | None = None,
     ):
         self.k, self.seed = k, seed
-        self.scalings = Scaling.fit_groups(df, features, group)
-        scaled = scale_groups(df, features, group, self.scalings)
-        self._points = Points.of(scaled, key, scaled_names(features), group)
+        shared = has_spans(df, group)
+        wanted = F.lit(True) if only is None else F.col(group).isin(*only)
+        if only is not None:
+            df = clip_spans(df, group, only) if shared else df.where(wanted)
+        learned = Scaling.fit_groups(df, features, group)
+        self.scalings = {n: learned[n] for n in learned if only is None or n in only}
+        rows = one_row_per_group(df, group).where(wanted)
+        scaled = scale_groups(rows, features, group, self.scalings)
+        points = Points.of(scaled, key, scaled_names(features), group)
+        if shared:
+            origin = df, tuple(features), group, self.scalings
+            points = _SharedPoints(points.rows, key, points.coordinates, *origin)
+        self._points = points
         self._summaries = micro_clusters(self._points, MICRO_CLUSTERS, seed, k)
 
     def fit(self, groups: Iterable[int], tolerance: float = TOLERANCE) -> dict[int, SegmentModel]:
@@ -145,7 +197,11 @@ class _ModelColumns:
     def label(self, df: DataFrame) -> DataFrame:
         """Add the segment that the model in each row gives it, as ``name``."""
         scaled = map(z_score, self.features, self.means, self.deviations)
-        distances = (squared_distance(self.scaled, centre) for centre in self.centres)
+        # Products give the same bits as ``pow``, without a call for each coordinate.
+        distances = (
+            F.expr(" + ".join(f"({z} - {c}) * ({z} - {c})" for z, c in zip(self.scaled, centre)))
+            for centre in self.centres
+        )
         return (
             df.withColumns(dict(zip(self.scaled, map(F.expr, scaled))))
             .withColumn("_distances", F.array(*distances))
@@ -163,6 +219,8 @@ def compare_models(
 ) -> DataFrame:
     """The agreement of two models on the rows of each numbered group that has both.
 
+    ``group`` may hold spans, whose rows count in each of their groups.
+
     The models are joined as plain columns. Looking their numbers up in arrays takes a bounds and a
     null check for each, which makes the generated method too long for the JVM to compile. Where
     there are many centres, the many columns make Spark split that method.
@@ -172,5 +230,6 @@ def compare_models(
     first, second = (_ModelColumns(name, features, k) for name in ("earlier", "later"))
     rows = [(number, *first.values(a), *second.values(b)) for number, (a, b) in pairs.items()]
     models = small_frame(df.sparkSession, rows, f"_group long, {first.schema}, {second.schema}")
-    met = df.select(group, *features).join(F.broadcast(models), F.col(group) == F.col("_group"))
+    numbered = one_row_per_group(df.select(group, *features), group)
+    met = numbered.join(F.broadcast(models), F.col(group) == F.col("_group"))
     return adjusted_rand_index(second.label(first.label(met)), first.name, second.name, [group])

@@ -154,8 +154,7 @@ def _models_at(
 
     def work_through(lane: int) -> None:
         for upcoming in batched(batches[lane::BATCHES_AT_ONCE], BATCHES_PER_SUMMARY):
-            chosen = persons.where(F.col(SNAPSHOT).isin(*chain(*upcoming)))
-            fitter = GroupFitter(chosen, PERSON, RFMS, SNAPSHOT, k, seed)
+            fitter = GroupFitter(persons, PERSON, RFMS, SNAPSHOT, k, seed, [*chain(*upcoming)])
             for batch in upcoming:
                 models.update(_refit(fitter, batch))
                 rows = [(names[number], *model_values(models[number])) for number in batch]
@@ -183,7 +182,7 @@ def _replay(
     end = history.span[1] + timedelta(seconds=1) if history.span[1] else datetime.max
     cutoffs = sorted({min(date.cutoff, end) for date in dates})
     numbers = {date: cutoffs.index(min(date.cutoff, end)) for date in dates}
-    persons = snapshots(history.orders, cutoffs)
+    persons = snapshots(history.orders, cutoffs, spans=True)
     progress = OutputFolder(spark, output.path(f"drift_progress/{stamp}"))
     models = _models_at(progress, persons, cutoffs, k, seed, dates_per_batch)
 
