@@ -311,12 +311,13 @@ def segment_stability(
 ) -> DataFrame:
     """Track drift without refitting: how labels change when only the scaling is updated."""
     history = read_history(spark, input_dir)
-    dates = history.schedule(step_days, steps)
-    persons = _snapshots_at(history, dates)
+    dates = sorted(history.schedule(step_days, steps), key=lambda date: date.cutoff)
+    persons = snapshots(history.orders, [date.cutoff for date in dates], spans=True)
     scalings = Scaling.fit_groups(persons, RFMS, SNAPSHOT)
     unlearned = Scaling.without_rows(RFMS)
     current = {n: SegmentModel(scalings.get(n, unlearned), centres) for n in range(len(dates))}
-    frozen = {n: current[n - date.step] for n, date in enumerate(dates) if date.step}
+    anchored = {date.anchor: current[n] for n, date in enumerate(dates) if not date.step}
+    frozen = {n: anchored[date.anchor] for n, date in enumerate(dates) if date.step}
     low_step = F.when(F.col("ari") < threshold, F.col("step"))
     first_below = F.col("step").eqNullSafe(F.min(low_step).over(Window.partitionBy("anchor")))
     return (
